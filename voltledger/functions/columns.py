@@ -38,3 +38,8 @@ def heaviest(value: ColumnOrName, weight: ColumnOrName) -> Column:
 def sum_where(condition: Column, weight: ColumnOrName) -> Column:
     """Aggregate: the total weight of the rows that meet the condition; 0 if there are none."""
     return F.coalesce(F.sum(F.when(condition, as_column(weight))), F.lit(0))
+
+
+def varies(value: ColumnOrName) -> Column:
+    """Aggregate: whether the values differ at all. A computed variance could show mere noise."""
+    return F.min(value) < F.max(value)

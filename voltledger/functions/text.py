@@ -37,3 +37,9 @@ def split_names(cell: ColumnOrName) -> Column:
     """The distinct, stripped, non-empty names in a cell that joins them with vertical bars."""
     pieces = F.transform(F.split(cell, r"\|"), strip)
     return F.array_distinct(F.array_remove(pieces, ""))
+
+
+def plain_label(text: ColumnOrName) -> Column:
+    """A label for loose comparison: stripped and upper-cased, and null if it says nothing."""
+    label = F.upper(strip(text))
+    return F.when(~label.isin("", UNKNOWN.upper()), label)

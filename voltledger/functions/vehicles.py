@@ -1,4 +1,4 @@
-"""Conditions on stored vehicles that many jobs share."""
+"""Expressions on stored vehicles that many jobs share."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,3 +34,8 @@ def is_priced() -> Column:
 def is_assessed() -> Column:
     """The range has been assessed; the publisher writes 0 until then."""
     return F.col("electric_range") > 0
+
+
+def mean_price() -> Column:
+    """Aggregate: the unrounded mean list price. Equal exact means give the very same double."""
+    return F.sum(F.col("base_msrp") * 100).cast("double") / (F.count("base_msrp") * 100)

@@ -83,10 +83,10 @@ def next_row(*columns: ColumnOrName) -> Figure:
     )
 
 
-def group_size() -> Figure:
-    """The number of rows in the whole group."""
+def group_size(weight: str | None = None) -> Figure:
+    """The number of rows in the whole group, each counted ``weight`` times."""
     return Figure(
-        F.lit(1),
+        F.col(weight) if weight else F.lit(1),
         over=lambda value, window: F.sum(value).over(_whole(window)),
         summarise=lambda value, _: F.sum(value),
         merge=lambda own, carried: F.coalesce(carried, own),

@@ -22,19 +22,20 @@ class PeerLevels:
         self.columns = list(dict.fromkeys(name for names in levels.values() for name in names))
 
     def _cell(self, level: str) -> Column:
-        values = [F.col(name).cast("string") for name in self._levels[level]]
-        return F.when(F.concat(*values).isNotNull(), F.array(*values).cast("array<string>"))
+        values = [F.col(name).cast("string") for name in self._levels[level]] or [F.lit("")]
+        return F.when(F.concat(*values).isNotNull(), F.array(*values))
 
-    def counts(self, rows: DataFrame, value: str) -> DataFrame:
-        """``level``, ``cell``, ``value`` and ``count``; a cell may list a value more than once.
+    def counts(self, rows: DataFrame, *values: str) -> DataFrame:
+        """``level``, ``cell``, the ``values`` and ``count``; a cell may be listed more than once.
 
         Equal rows are counted before they are repeated for each level.
         """
         cells = [term for level in self._levels for term in (F.lit(level), self._cell(level))]
+        each_level = F.stack(F.lit(len(self._levels)), *cells).alias("level", "cell")
         return (
-            rows.groupBy(*self.columns, value)
+            rows.groupBy(*self.columns, *values)
             .count()
-            .select(F.stack(F.lit(len(self._levels)), *cells).alias("level", "cell"), value, "count")
+            .select(each_level, *values, "count")
             .where(F.col("cell").isNotNull())
         )
 

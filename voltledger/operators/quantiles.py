@@ -78,3 +78,18 @@ def exact_quantiles(
         .agg(*map(interpolate, fractions))
         .select("group.*", "n", "total", *fractions)
     )
+
+
+def exact_medians(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per group, the median of each of several columns as a double, from a single scan."""
+    stacked = rows.unpivot(list(keys), list(values), "_column", "_value")
+    return (
+        exact_quantiles(stacked, [*keys, "_column"], "_value", median=0.5)
+        .groupBy(*keys)
+        .agg(
+            *(
+                F.max(F.when(F.col("_column") == name, F.col("median"))).cast("double").alias(name)
+                for name in values
+            )
+        )
+    )
