@@ -12,8 +12,14 @@ from pyspark.sql import DataFrame
 _SUBJECTS = (
     "plans.loading",
     "plans.reports",
+    "plans.steps",
     "plans.quality",
     "plans.history",
+    "plans.market",
+    "plans.geography",
+    "plans.estimates",
+    "plans.models",
+    "streaming",
 )
 
 

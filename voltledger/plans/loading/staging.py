@@ -56,8 +56,12 @@ def _verdicts(records: DataFrame, *load_columns: str) -> DataFrame:
     )
 
 
-def stage_feed(feed: DataFrame, runs: DataFrame) -> StagedLoads:
-    """Stage a record feed. A load is dated by its run's start, or not at all if it has no run."""
+def stage_feed(feed: DataFrame, runs: DataFrame | None = None) -> StagedLoads:
+    """Stage a record feed.
+
+    A load is dated by its run's start, or not at all if ``runs`` does not list it. Without any
+    ``runs``, all loads are dated now.
+    """
     numbered = ordered_scan(
         feed.select("load_id", "seq", *RAW_FIELDS),
         ["load_id"],
@@ -66,8 +70,11 @@ def stage_feed(feed: DataFrame, runs: DataFrame) -> StagedLoads:
         record_no=rows_before(),
     )
     records = materialize(clean_records(numbered.drop("seq")))
-    starts = runs.select("load_id", F.col("started_at").alias("loaded_at"))
-    loads = _verdicts(records, "load_id").join(starts, "load_id", "left")
+    loads = _verdicts(records, "load_id")
+    if runs is None:
+        loads = loads.withColumn("loaded_at", F.localtimestamp())
+    else:
+        loads = loads.join(runs.withColumnRenamed("started_at", "loaded_at"), "load_id", "left")
     return StagedLoads(records, materialize(loads.select(*_LOAD_COLUMNS)))
 
 

@@ -88,3 +88,12 @@ def stack_reports(reports: Snapshot) -> DataFrame:
     return ordered_scan(lines, ["report"], order, earlier=rows_before()).select(
         "report", (F.col("earlier") + 1).alias("line_no"), *_STACKED_TYPES
     )
+
+
+def read_report(reports: Snapshot, name: str) -> DataFrame:
+    """One published report in its own order, which a scan of its files need not keep."""
+    report, listing = reports.read(name), _LISTINGS[name]
+    own_names = dict(zip(listing.columns, report.columns))
+    labels = [own for stacked, own in own_names.items() if stacked.startswith("label")]
+    section = labels[:1] if listing.by_first_label else []
+    return report.orderBy(*section, F.desc(own_names[listing.measure]), *labels)
