@@ -26,8 +26,8 @@ from voltledger.schema import FEED_RECORDS, REGISTRATIONS
 from voltledger.sources.landing import read_landed_exports, stream_landed_exports
 from voltledger.sources.snapshots import Snapshot
 from voltledger.sources.stored_table import StoredTable
+from voltledger.sources.tables import stream_feed
 from voltledger.streaming import activity, county_ranking, export_upsert, utility_alerts, validation
-from voltledger.streaming.replay import run_available, stream_feed
 
 _FEED_STREAMS = {
     "validate": validation.validate_feed,
@@ -112,17 +112,17 @@ def _stream(args: argparse.Namespace) -> None:
     spark = _session()
     if args.job == "exports":
         export_upsert.record_empty_files(spark, args.inbox, args.output)
-        writer = export_upsert.upsert_exports(stream_landed_exports(spark, args.inbox), args.output)
+        job = export_upsert.upsert_exports(stream_landed_exports(spark, args.inbox), args.output)
     elif args.table:
-        job = _FEED_STREAMS_WITH_TABLE[args.job]
-        writer = job(stream_feed(spark, args.inbox), args.output, _table(args).rows())
+        define = _FEED_STREAMS_WITH_TABLE[args.job]
+        job = define(stream_feed(spark, args.inbox), args.output, _table(args).rows())
     else:
-        writer = _FEED_STREAMS[args.job](stream_feed(spark, args.inbox), args.output)
+        job = _FEED_STREAMS[args.job](stream_feed(spark, args.inbox), args.output)
 
     if args.every is None:
-        run_available(writer)
+        job.run_available()
     else:
-        writer.trigger(processingTime=f"{args.every} seconds").start().awaitTermination()
+        job.start(processingTime=f"{args.every} seconds").awaitTermination()
 
 
 def _query(args: argparse.Namespace) -> None:

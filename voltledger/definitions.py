@@ -15,6 +15,11 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def has_definition(name: str) -> bool:
+    """Whether SQL states this result. Estimates and models have no single right answer."""
+    return name in _files()
+
+
 def sql_definition(name: str) -> str:
     """The self-contained statement that defines the result called ``name``."""
     template = Template(_files()[name].read_text(encoding="utf-8"))

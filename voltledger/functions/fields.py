@@ -34,7 +34,7 @@ def point_numerals(raw: ColumnOrName) -> Column:
     """
     raw = as_column(raw)
     usual = F.split(F.substring_index(F.substring_index(raw, "[", -1), "]", 1), ",")
-    point = json.parse_object(json.quote_numbers(raw), "coordinates: array<string>")
+    point = json.parse_object(json.quote_wide_numbers(raw), "coordinates: array<string>")
     other = let(
         F.transform(point["coordinates"], number_numeral),
         lambda pair: F.when((F.size(pair) == 2) & F.forall(pair, F.isnotnull), pair),

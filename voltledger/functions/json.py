@@ -18,6 +18,7 @@ _STRICT = {
 # The string and number tokens of RFC 8259.
 STRING = r'"(?:[^"\\]++|\\.)*+"'
 NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_NARROW_NUMBER = r"-?[0-9.]{1,15}+(?:[eE][+-]?[0-9]{1,2}+)?+(?![0-9.eE])"
 
 # A Unicode noncharacter, which is reserved for a program's own use.
 NUMBER_MARK = chr(0xFDD0)
@@ -59,17 +60,17 @@ def may_hold_wide_number(text: Column) -> Column:
     return text.rlike(r"[0-9](?:[0-9.]{15}|[eE][+-]?[0-9]{3,}+\s*+[,\]}])")
 
 
-def quote_numbers(text: Column, mark: str = "") -> Column:
-    """JSON with every bare number made a string, so that parsing keeps its digits as written.
+def quote_wide_numbers(text: Column, mark: str = "") -> Column:
+    """JSON in which numbers too wide for a double are strings, so that parsing keeps their digits.
 
     Invalid JSON stays invalid.
     """
-    next_number = rf'\G((?:[^"0-9-]++|{STRING})*+)({NUMBER})(?=\s*+[,\]}}])'
-    return F.regexp_replace(text, next_number, f'$1"{mark}$2"')
+    passed_over = rf'(?:[^"0-9-]++|{STRING}|{_NARROW_NUMBER})*+'
+    return F.regexp_replace(text, rf"\G({passed_over})({NUMBER})(?=\s*+[,\]}}])", f'$1"{mark}$2"')
 
 
 def restore_numbers(value: Column) -> Column:
-    """Undo ``quote_numbers(text, NUMBER_MARK)`` in a scalar or nested value parsed from it."""
+    """Undo ``quote_wide_numbers(text, NUMBER_MARK)`` in a scalar or nested value parsed from it."""
     return F.regexp_replace(
         value, rf'"{NUMBER_MARK}({NUMBER})"|\A{NUMBER_MARK}({NUMBER})\z', "$1$2"
     )

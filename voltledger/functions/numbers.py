@@ -43,7 +43,7 @@ def to_decimal(numeral: Column, target: DecimalType) -> Column:
 def exact_mean(total: ColumnOrName, count: ColumnOrName, target: DecimalType) -> Column:
     """``total / count`` rounded once to ``target``, halves away from zero; null if it cannot be.
 
-    Decimal division rounds to a working scale first, and rounding twice can be off by a cent.
+    A decimal quotient is already rounded to a working scale, and rounding twice can cost a cent.
     """
     total, count = as_column(total), as_column(count)
     unit = 10**target.scale

@@ -32,10 +32,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _is_stars(edges: DataFrame) -> bool:
     """Whether every node either has no lesser neighbour, or that one as its only neighbour."""
+    is_leaf = F.bool_or(F.col("other") < F.col("node"))
     return (
         _both_ways(edges)
         .groupBy("node")
-        .agg(F.count("*").alias("links"), F.bool_or(F.col("other") < F.col("node")).alias("is_leaf"))
+        .agg(F.count("*").alias("links"), is_leaf.alias("is_leaf"))
         .where(F.col("is_leaf") & (F.col("links") > 1))
         .isEmpty()
     )

@@ -2,40 +2,50 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltledger.session import shuffle_partitions
+from voltledger.session import local_frame, shuffle_partitions
+from voltledger.sizing import fits_broadcast, is_stored, needs_shuffle
 from voltledger.sources.scratch import materialize
 
 ROWS_PER_SALT = 20_000
 SALTS_PER_PARTITION = 4
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Equi-join ``rows`` with a lookup; ``how`` is inner, left, semi or anti.
 
-    A summary of a large table looks large to the planner even when it is tiny, and Spark would
-    shuffle all rows before finding out. So the lookup is written first to measure it.
+    A small lookup is broadcast and a large one is joined with salt. A summary of a large table
+    looks large to the planner even when it is tiny, and Spark would shuffle all rows before finding
+    out. So such a lookup is written first to measure it.
     """
-    return measured_join(rows, lookup if fits_broadcast(lookup) else materialize(lookup), on, how)
-
-
-def measured_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """``lookup_join`` for a lookup that is read from files: broadcast if small, else salted."""
+    if not (fits_broadcast(lookup) or is_stored(lookup)):
+        lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, how)
+    return salted_join(materialize(rows) if needs_shuffle(rows) else rows, lookup, on, how)
+
+
+def _hot_keys(rows: DataFrame, tag: Column, rows_per_salt: int) -> DataFrame | None:
+    """``_tag`` and ``_salts`` of the largest keys, if any needs salt.
+
+    The list is limited so that it can be broadcast. A key beyond the limit is smaller than a
+    partition, and joins unsalted.
+    """
+    width = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(width))
+    hot = (
+        rows.groupBy(tag.alias("_tag"))
+        .count()
+        .where(F.col("count") > rows_per_salt)
+        .orderBy(F.desc("count"))
+        .select("_tag", salts.alias("_salts"))
+    )
+    largest = [row.asDict() for row in hot.take(width)]
+    return local_frame(rows.sparkSession, largest, hot.schema) if largest else None
 
 
 def salted_join(
@@ -47,28 +57,21 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle join that spreads each hot key of ``rows`` over tasks in proportion to its size.
 
-    Only the lookup rows of hot keys are replicated. The list of hot keys is limited so that it can
-    be broadcast; a key beyond the limit is smaller than a partition, and simply joins unsalted.
+    Only the lookup rows of hot keys are replicated. The key columns of ``rows`` are read once
+    beforehand to find those keys.
     """
-    width = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    tag = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
-    hot = (
-        rows.groupBy(tag.alias("_tag"))
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), "_tag")
-        .limit(width)
-        .select("_tag", F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(width)).alias("_n"))
-    )
-    salts = F.coalesce("_n", F.lit(1))
-    left, right = (
-        side.withColumn("_tag", tag)
-        .join(F.broadcast(hot), "_tag", "left")
-        .withColumn("_salt", salt)
-        .drop("_tag", "_n")
-        for side, salt in (
-            (rows, F.pmod(F.xxhash64(*rows.columns), salts)),
-            (lookup, F.explode(F.sequence(F.lit(0), salts - 1))),
-        )
-    )
-    return left.join(right, [*on, "_salt"], how).drop("_salt")
+    if rows.select(*on).dtypes != lookup.select(*on).dtypes:
+        raise TypeError(f"the join columns {list(on)} must have the same types on both sides")
+    tag = F.xxhash64(*on)
+    hot = _hot_keys(rows, tag, rows_per_salt)
+    if hot is None:
+        return rows.join(lookup.hint("merge"), list(on), how)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        tagged = side.withColumn("_tag", tag).join(F.broadcast(hot), "_tag", "left")
+        return tagged.select(*side.columns, salt.alias("_salt"))
+
+    salts = F.coalesce("_salts", F.lit(1))
+    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    replicated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(replicated.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -1,11 +1,12 @@
 """Upsert by key, for tables that have no ``MERGE`` of their own."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltledger.operators.joins import measured_join
+from voltledger.operators.joins import lookup_join
 from voltledger.sources.scratch import materialize
 
 
@@ -24,6 +25,7 @@ def upsert(
     fixed = [order, *keep]
     updated = [name for name in stored.columns if name not in (key, *fixed)]
     has_key = F.col(key).isNotNull()
+    stored_keys = stored.where(has_key).select(key, F.lit(True).alias("_is_stored")).distinct()
     changes = materialize(
         incoming.where(has_key)
         .groupBy(key)
@@ -31,15 +33,16 @@ def upsert(
             F.min_by(F.struct(*fixed), order).alias("first"),
             F.max_by(F.struct(*updated), order).alias("last"),
         )
-        .select(key, "first.*", "last.*")
+        .join(stored_keys.hint("merge"), key, "left")
+        .select(key, "first.*", "last.*", "_is_stored")
     )
 
-    new_values = changes.select(key, F.struct(*updated).alias("_new"))
+    new_values = changes.where("_is_stored").select(key, F.struct(*updated).alias("_new"))
     rewritten = (
-        measured_join(stored, new_values, [key], "left")
+        lookup_join(stored, new_values, [key], "left")
         .select(key, *fixed, F.coalesce("_new", F.struct(*updated)).alias("_values"))
         .select(key, *fixed, "_values.*")
     )
-    inserted = changes.join(stored.where(has_key).select(key).distinct(), key, "anti")
-    keyless = incoming.where(~has_key).select(*stored.columns)
-    return rewritten.unionByName(inserted).unionByName(keyless).select(*stored.columns)
+    inserted = changes.where(F.col("_is_stored").isNull())
+    parts = (rewritten, inserted, incoming.where(~has_key))
+    return reduce(DataFrame.union, (part.select(stored.columns) for part in parts))

@@ -6,18 +6,21 @@ that a cut passes through need more: each of their slices is summarised in one r
 runs over those few summaries, and its result is carried back into the slices.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from statistics import median_low
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from voltledger.functions.columns import ColumnOrName, as_column
 from voltledger.session import shuffle_partitions
 
-CUTS_PER_PARTITION = 8
-MAX_CUTS = 16_384
+CUTS_PER_PARTITION = 16
+MAX_CUTS = 32_767
+
+_NEGLIGIBLE_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -28,6 +31,7 @@ class Figure:
     over: Callable[[Column, WindowSpec], Column]
     summarise: Callable[[Column, Column], Column]
     merge: Callable[[Column, Column], Column]
+    counts_copies: bool = False
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -45,6 +49,7 @@ def sum_before(value: ColumnOrName) -> Figure:
         over=lambda value, window: F.sum(value).over(_earlier(window)),
         summarise=lambda value, _: F.sum(value),
         merge=lambda own, carried: F.zeroifnull(own) + F.zeroifnull(carried),
+        counts_copies=True,
     )
 
 
@@ -90,32 +95,68 @@ def group_size(weight: str | None = None) -> Figure:
         over=lambda value, window: F.sum(value).over(_whole(window)),
         summarise=lambda value, _: F.sum(value),
         merge=lambda own, carried: F.coalesce(carried, own),
+        counts_copies=True,
+    )
+
+
+def _sample_cuts(placed: DataFrame) -> list[Row]:
+    """At most ``MAX_CUTS`` places in order, one drawn from each hash bucket, with its ``rows``."""
+    count = min(MAX_CUTS, CUTS_PER_PARTITION * shuffle_partitions(placed.sparkSession) - 1)
+    draw = F.xxhash64("_place")
+    return (
+        placed.groupBy(F.pmod(draw, F.lit(count)))
+        .agg(F.min_by("_place", draw).alias("cut"), F.count("*").alias("rows"))
+        .orderBy("cut")
+        .select("cut.tag", F.to_json("cut").alias("text"), "rows")
+        .take(count)
     )
 
 
-def _cut(rows: DataFrame, group: Column, position: Column) -> tuple[Column, Column]:
-    """Each row's slice, and whether its group is one that a cut may pass through.
+def _has_hot_place(cuts: Sequence[Row]) -> bool:
+    """No cut can part the copies of one row. If they swell a bucket, they must go beforehand."""
+    sizes = [cut.rows for cut in cuts]
+    return bool(sizes) and max(sizes) > 2 * median_low([0, *sizes]) + _NEGLIGIBLE_ROWS
+
 
-    The cuts are a sample of at most ``MAX_CUTS`` rows. They enter the plan as constants, so a task
-    that is run again puts every row into the same slice.
+def _sliced(placed: DataFrame, cuts: Sequence[Row]) -> DataFrame:
+    """Add ``_slice``, the number of cuts before each row's place.
+
+    This is a binary search with one projection per level, which stays in generated code. The cuts
+    are constants of the plan, so a task that is run again puts every row into the same slice.
     """
-    count = min(MAX_CUTS, CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-    tag = F.xxhash64(group)
-    place = F.struct(tag.alias("tag"), position.alias("position"))
-    sample = (
-        rows.select(place.alias("place"), F.xxhash64(place).alias("draw"))
-        .groupBy(F.pmod("draw", F.lit(count)))
-        .agg(F.min_by("place", "draw").alias("place"))
+    list_type = ArrayType(placed.schema["_place"].dataType)
+    sliced = placed.withColumn("_slice", F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        level = ",".join(cut.text for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        probe = F.get(F.from_json(F.lit(f"[{level}]"), list_type), "_slice")
+        beyond = F.when(probe < F.col("_place"), 1).otherwise(0)
+        sliced = sliced.withColumn("_slice", 2 * F.col("_slice") + beyond)
+    return sliced
+
+
+def _carried(
+    sliced: DataFrame, cuts: Sequence[Row], figures: Mapping[str, Figure], drop_copies: bool
+) -> DataFrame:
+    """What each slice of a cut group inherits from its other slices.
+
+    A cut adds at most two summaries, which bounds both the window and the result.
+    """
+    tags = ", ".join(sorted({f"{cut.tag}L" for cut in cuts})) or "NULL"
+    values = sliced.where(f"_place.tag IN ({tags})").select(
+        "_group", "_slice", "_place", *(f.value.alias(name) for name, f in figures.items())
     )
-    drawn = sample.select("place.tag", F.to_json("place").alias("text")).collect()
-    texts = F.lit(f"[{','.join(row.text for row in drawn)}]")
-    cuts = F.sort_array(F.from_json(texts, ArrayType(sample.schema["place"].dataType)))
-    binary_search = F.aggregate(
-        F.lit([1 << bit for bit in reversed(range(count.bit_length()))]),
-        F.lit(0),
-        lambda low, step: F.when(F.get(cuts, low + step - 1) < place, low + step).otherwise(low),
+    if drop_copies and any(f.counts_copies for f in figures.values()):
+        values = values.distinct()
+    place, across = F.col("_place"), Window.partitionBy("_group").orderBy("_slice")
+    return (
+        values.groupBy("_group", "_slice")
+        .agg(*(f.summarise(F.col(name), place).alias(name) for name, f in figures.items()))
+        .select(
+            "_group",
+            "_slice",
+            *(f.over(F.col(name), across).alias(f"_carried_{name}") for name, f in figures.items()),
+        )
     )
-    return binary_search, tag.isin(sorted({row.tag for row in drawn}))
 
 
 def ordered_scan(
@@ -129,27 +170,25 @@ def ordered_scan(
     """Add one column per figure, computed per group of ``keys`` in ascending ``order``.
 
     Without keys all rows form one group. Negate a number to order by it descending. With
-    ``drop_copies``, identical rows count once. ``rows`` is read three times, so write it first if
-    it is costly.
+    ``drop_copies``, rows that agree in keys and order are copies and count once. ``rows`` is read
+    three times, two of them narrowly, so write it first if it is costly. It is shuffled once.
     """
     group = F.struct(*keys) if keys else F.lit(0)
-    position = F.struct(*(as_column(term).alias(f"_{i}") for i, term in enumerate(order)))
-    slice_no, is_cut = _cut(rows, group, position)
-    sliced = (rows.distinct() if drop_copies else rows).withColumn("_slice", slice_no)
-
-    # A cut adds at most two summaries, which bounds both this window and the broadcast.
-    across = Window.partitionBy("_group").orderBy("_slice")
-    carried = (
-        sliced.where(is_cut)
-        .groupBy(group.alias("_group"), "_slice")
-        .agg(*(f.summarise(f.value, position).alias(name) for name, f in figures.items()))
-        .select(
-            "_group",
-            "_slice",
-            *(f.over(F.col(name), across).alias(f"_carried_{name}") for name, f in figures.items()),
-        )
+    terms = [as_column(term).alias(f"term_{i}") for i, term in enumerate(order)]
+    placed = rows.withColumns(
+        {"_group": group, "_place": F.struct(F.xxhash64(group).alias("tag"), *terms)}
     )
+    cuts = _sample_cuts(placed)
+    sliced = _sliced(placed, cuts)
+    carried = _carried(sliced, cuts, figures, drop_copies)
+
     within = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    sliced = sliced.drop("_group", "_place")
+    if drop_copies and _has_hot_place(cuts):
+        sliced = sliced.distinct()
+    elif drop_copies:
+        is_first_copy = F.row_number().over(within) == F.rank().over(within)
+        sliced = sliced.withColumn("_is_first", is_first_copy).where("_is_first")
     return (
         sliced.withColumns({name: f.over(f.value, within) for name, f in figures.items()})
         .withColumn("_group", group)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltledger.operators.joins import measured_join
+from voltledger.operators.joins import lookup_join
 from voltledger.operators.quantiles import exact_quantiles
 from voltledger.sources.scratch import materialize
 
@@ -30,12 +30,14 @@ class PeerLevels:
 
         Equal rows are counted before they are repeated for each level.
         """
-        cells = [term for level in self._levels for term in (F.lit(level), self._cell(level))]
-        each_level = F.stack(F.lit(len(self._levels)), *cells).alias("level", "cell")
+        cells = [
+            F.struct(F.lit(level).alias("level"), self._cell(level).alias("cell"))
+            for level in self._levels
+        ]
         return (
             rows.groupBy(*self.columns, *values)
             .count()
-            .select(each_level, *values, "count")
+            .select(F.inline(F.array(*cells)), *values, "count")
             .where(F.col("cell").isNotNull())
         )
 
@@ -47,14 +49,14 @@ class PeerLevels:
         return medians.select("level", "cell", "n", F.col("median").cast("double"))
 
     def attach(self, rows: DataFrame, statistics: DataFrame) -> DataFrame:
-        """Add ``peers``: the statistics of those of the row's groups that exist, narrowest first."""
+        """Add ``peers``: the statistics of each of the row's known groups, narrowest first."""
         statistics = materialize(statistics)
         figures = F.struct(*(name for name in statistics.columns if name != "cell"))
         found = {level: f"_peers_{level}" for level in self._levels}
         joined = rows
         for level, name in found.items():
             lookup = statistics.where(F.col("level") == level).select("cell", figures.alias(name))
-            joined = measured_join(
+            joined = lookup_join(
                 joined.withColumn("cell", self._cell(level)), lookup, ["cell"], "left"
             )
         peers = F.array_compact(F.array(*found.values()))

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltledger.operators.joins import lookup_join, measured_join
+from voltledger.operators.joins import lookup_join
 from voltledger.operators.ordered import ordered_scan, rows_before
 from voltledger.operators.ranking import top_per_group
 from voltledger.sources.scratch import materialize
@@ -108,11 +108,11 @@ def most_similar(entries: DataFrame, limit: int, block_size: int = BLOCK_SIZE) -
         return tiles.groupBy(*tile).applyInPandas(_tile_search(limit), schema)
 
     blocks = _blocks(entries, block_size)
-    vectors = measured_join(entries, blocks.drop("angle"), ["item"])
+    vectors = lookup_join(entries, blocks.drop("angle"), ["item"])
     at_home = materialize(search(_playing(vectors, guest=True, host=True), "block"))
 
     visits = _visits(blocks, at_home, limit)
-    guests = _playing(measured_join(entries, visits, ["item"]), guest=True, host=False)
+    guests = _playing(lookup_join(entries, visits, ["item"]), guest=True, host=False)
     hosts = lookup_join(
         _playing(vectors, guest=False, host=True).withColumnRenamed("block", "visited"),
         visits.drop("item").distinct(),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltledger.functions.geo import cartesian_km, great_circle_km
-from voltledger.operators.joins import measured_join
+from voltledger.operators.joins import lookup_join
 from voltledger.sources.scratch import materialize
 
 _POINT = ("latitude", "longitude")
@@ -45,7 +45,7 @@ def centres_within(points: DataFrame, centres: DataFrame, radius_km: float) -> D
     )
     placed = _in_space(points, _POINT).select(*points.columns, _cube(radius_km).alias("_cube"))
     return (
-        measured_join(placed, reached, ["_cube"])
+        lookup_join(placed, reached, ["_cube"])
         .where(great_circle_km(*_POINT, *_CENTRE) <= radius_km)
         .drop("_cube")
     )
@@ -90,7 +90,7 @@ def nearest_centres(points: DataFrame, centres: DataFrame, label: str) -> DataFr
     open_cubes = seekers.withColumn("cube", F.explode(octants))
     for side in _CUBE_SIDES_KM[1:]:
         open_cubes = (
-            measured_join(open_cubes, cubes.where(F.col("side") == side), ["cube"])
+            lookup_join(open_cubes, cubes.where(F.col("side") == side), ["cube"])
             .withColumn("best", F.min(to_sample).over(Window.partitionBy(*_POINT)))
             .where(to_box <= F.col("best") + _ROUNDING_SLACK_KM)
             .select(*_POINT, *_AXES, F.col("child").alias("cube"))
@@ -99,7 +99,7 @@ def nearest_centres(points: DataFrame, centres: DataFrame, label: str) -> DataFr
     leaves = sites.select(_cube(_CUBE_SIDES_KM[-1]).alias("cube"), *_CENTRE, label)
     metres = F.round(great_circle_km(*_POINT, *_CENTRE) * 1000).cast("long")
     return (
-        measured_join(open_cubes, leaves, ["cube"])
+        lookup_join(open_cubes, leaves, ["cube"])
         .groupBy(*_POINT)
         .agg(F.min(F.struct(metres.alias("distance_m"), label)).alias("nearest"))
         .select(*_POINT, "nearest.*")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from voltledger.functions.text import or_unknown
 from voltledger.functions.vehicles import has_key
-from voltledger.operators.joins import measured_join
+from voltledger.operators.joins import lookup_join
 from voltledger.operators.ordered import ordered_scan, rows_before
 from voltledger.schema import KEY
 from voltledger.session import shuffle_partitions
@@ -74,17 +74,20 @@ def frequent_models(feed: DataFrame, share: float = 0.005) -> DataFrame:
         raise ValueError(f"share must be above {2 * _FREQUENCY_MARGIN}")
     fields, least_share = ("make", "model", "model_year"), share - _FREQUENCY_MARGIN
     tracked = F.lit(_TRACKED_ITEMS)
-    sketch = F.call_function("approx_top_k_accumulate", F.to_json(F.array(*fields)), tracked)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("item"), tracked)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     top = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(2 / least_share)))
     item = F.from_json("item", "array<string>")
+    items = feed.dropna(subset=fields).select(F.to_json(F.array(*fields)).alias("item"))
+    # Spark cannot combine zero sketches, so one null item is always there.
     return (
-        feed.dropna(subset=fields)
+        items.union(feed.sparkSession.range(1).select(F.lit(None)))
         .withColumn("merger", F.pmod(F.spark_partition_id(), shuffle_partitions(feed.sparkSession)))
         .groupBy("merger")
-        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        .agg(F.count("item").alias("rows"), sketch.alias("sketch"))
         .agg(F.sum("rows").alias("total_rows"), top.alias("top"))
         .select(F.inline("top"), "total_rows")
+        .dropna()
         .where(F.col("count") >= least_share * F.col("total_rows"))
         .select(
             *(item[i].alias(name) for i, name in enumerate(fields)),
@@ -113,7 +116,7 @@ def load_overlap(feed: DataFrame) -> DataFrame:
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _THETA_BITS))
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return (
-        measured_join(later, loads.toDF("load_a", "sketch_a", "place"), ["place"])
+        lookup_join(later, loads.toDF("load_a", "sketch_a", "place"), ["place"])
         .select("load_a", "load_b", either.alias("either_keys"), shared.alias("shared_keys"))
         .withColumn("shared_keys", F.least("shared_keys", "either_keys"))
     )

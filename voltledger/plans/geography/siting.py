@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from voltledger.functions.geo import KM_PER_DEGREE_LATITUDE, KM_PER_DEGREE_LONGITUDE, is_usable
 from voltledger.functions.vehicles import in_home_state
-from voltledger.operators.joins import measured_join
+from voltledger.operators.joins import lookup_join
 from voltledger.operators.kmeans import kmeans, nearest_centre
 from voltledger.operators.median_point import geometric_medians
 from voltledger.sources.scratch import materialize
@@ -31,7 +31,7 @@ def service_points(registrations: DataFrame) -> DataFrame:
     distance = F.hypot(F.col("x") - F.col("median_x"), F.col("y") - F.col("median_y"))
     scattered = F.count("*") > 1
     return (
-        measured_join(points, geometric_medians(points, "county"), ["county"])
+        lookup_join(points, geometric_medians(points, "county"), ["county"])
         .groupBy("county")
         .agg(
             F.sum("weight").alias("vehicles"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from voltledger.functions.columns import sum_where, varies
 from voltledger.functions.geo import great_circle_km, is_usable
 from voltledger.functions.vehicles import is_bev, is_priced, mean_price
-from voltledger.operators.joins import lookup_join, measured_join
+from voltledger.operators.joins import lookup_join
 from voltledger.operators.quantiles import exact_medians
 from voltledger.operators.spatial import centres_within, nearest_centres
 from voltledger.sources.scratch import materialize
@@ -40,7 +40,7 @@ def geocode_faults(registrations: DataFrame, far_km: float = 50) -> DataFrame:
     )
     points = registrations.select("id", "zip_code", *_POINT)
     return (
-        measured_join(points, zip_centres(registrations), ["zip_code"], "left")
+        lookup_join(points, zip_centres(registrations), ["zip_code"], "left")
         .select("id", "zip_code", fault.alias("fault"), distance.alias("distance_km"))
         .where(F.col("fault").isNotNull())
     )

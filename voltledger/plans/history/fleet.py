@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from voltledger.functions.columns import count_true, names_where
 from voltledger.functions.text import or_unknown
 from voltledger.functions.vehicles import has_key
-from voltledger.operators.joins import lookup_join, measured_join
+from voltledger.operators.joins import lookup_join
 from voltledger.operators.ordered import ordered_scan, sum_before
 from voltledger.operators.ranking import latest_per_key
 from voltledger.plans.loading.cleaning import clean_records, is_valid
@@ -53,7 +53,7 @@ def _leave_and_enter(old: Column, new: Column, vehicles: Column) -> Column:
 
 
 def utility_flows(registrations: DataFrame, feed: DataFrame) -> DataFrame:
-    """The vehicles that an upsert of the feed brings to, and takes from, each utility and county."""
+    """The vehicles that upserting the feed brings to, and takes from, each utility and county."""
     pair = F.struct(*map(or_unknown, _PAIR))
     stored = registrations.where(has_key()).groupBy(KEY, pair.alias("old")).count()
     latest = feed.where(has_key()).groupBy(KEY).agg(F.max_by(pair, "seq").alias("new"))
@@ -106,7 +106,7 @@ def county_fleet_by_run(registrations: DataFrame, feed: DataFrame, runs: DataFra
     stored = registrations.select(
         KEY, "county", F.lit(0).alias("run_no"), F.lit(None).alias("load_id"), "id"
     ).withColumnRenamed("id", "seq")
-    records = measured_join(feed.select(KEY, "county", "load_id", "seq"), numbers, ["load_id"])
+    records = lookup_join(feed.select(KEY, "county", "load_id", "seq"), numbers, ["load_id"])
     placed = (
         stored.unionByName(records.drop("is_run"))
         .where(has_key())
@@ -128,7 +128,7 @@ def county_fleet_by_run(registrations: DataFrame, feed: DataFrame, runs: DataFra
         .withColumn("run_no", F.explode(F.sequence("changed_at", F.col("until") - 1)))
     )
     change = F.when(F.col("run_no") == F.col("changed_at"), F.col("change")).otherwise(0)
-    return measured_join(steps, numbers.where(F.col("is_run") == 1), ["run_no"]).select(
+    return lookup_join(steps, numbers.where(F.col("is_run") == 1), ["run_no"]).select(
         "load_id", "county", "vehicles", F.when(F.col("run_no") > 0, change).alias("net_change")
     )
 
@@ -141,6 +141,6 @@ def retire_unmentioned(table: StoredTable, feed: DataFrame) -> DataFrame:
     snapshot = table.snapshot()
     rows = snapshot.read(ROWS)
     keyed, mentioned = rows.where(has_key()), materialize(feed.select(KEY).distinct())
-    retired = measured_join(keyed, mentioned, [KEY], "anti").select(rows.columns)
-    remaining = rows.where(~has_key()).unionByName(measured_join(keyed, mentioned, [KEY], "semi"))
+    retired = lookup_join(keyed, mentioned, [KEY], "anti").select(rows.columns)
+    remaining = rows.where(~has_key()).unionByName(lookup_join(keyed, mentioned, [KEY], "semi"))
     return table.publish(snapshot.write({ROWS: remaining}, append={ARCHIVE: retired})).read(ARCHIVE)

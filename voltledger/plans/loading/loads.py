@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from voltledger.functions.columns import sum_where
 from voltledger.operators.joins import lookup_join
 from voltledger.operators.merge import upsert
-from voltledger.operators.ordered import ordered_scan, sum_before
 from voltledger.plans.loading.staging import StagedLoads
 from voltledger.schema import KEY, LOADED_COLUMNS
+from voltledger.sources.scratch import scratch_scope
 from voltledger.sources.snapshots import Snapshot
 from voltledger.sources.stored_table import ROWS, StoredTable
 
@@ -33,14 +33,17 @@ def upsert_registrations(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def number_records(staged: StagedLoads, last_id: int) -> DataFrame:
     """The accepted records as table rows, each having drawn the next number after ``last_id``.
 
-    Only the loads are put in order. A record adds its own place to its load's offset.
+    Nothing is sorted here: a record adds its own place to its load's offset.
     """
-    accepted = staged.loads.where(F.col("reason").isNull()).select(
-        "load_id", "records", F.col("loaded_at").alias("created_at")
+    accepted = staged.accepted()
+    skipped = accepted.agg(F.min("offset")).scalar()
+    starts = accepted.select(
+        "load_id",
+        (F.col("offset") - skipped + (last_id + 1)).alias("first_id"),
+        F.col("loaded_at").alias("created_at"),
     )
-    offsets = ordered_scan(accepted, [], ["load_id"], offset=sum_before("records"))
-    number = F.col("offset") + F.col("record_no") + (last_id + 1)
-    return lookup_join(staged.records, offsets, ["load_id"]).select(
+    number = F.col("first_id") + F.col("record_no")
+    return lookup_join(staged.records, starts, ["load_id"]).select(
         "load_id", number.alias("id"), *LOADED_COLUMNS, "created_at"
     )
 
@@ -53,21 +56,26 @@ def describe_rejections(staged: StagedLoads) -> list[str]:
 
 def draft_loads(snapshot: Snapshot, staged: StagedLoads) -> Snapshot:
     """Write the table after these loads, and their verdicts, without publishing either."""
-    totals = staged.loads.agg(
-        F.zeroifnull(F.sum("records")).alias("offered"),
-        sum_where(F.col("reason").isNull(), "records").alias("applied"),
-        F.count("reason").alias("rejected"),
+    accepted = F.col("reason").isNull()
+    offset = F.when(accepted, F.col("offset"))
+    offered, applied, rejected, numbers_drawn = staged.loads.agg(
+        F.zeroifnull(F.sum("records")),
+        sum_where(accepted, "records"),
+        F.count("reason"),
+        F.zeroifnull(F.max(offset + F.col("records")) - F.min(offset)),
     ).first()
-    _log.info("%d records offered, %d applied, %d loads rejected", *totals)
-    if totals.rejected:
+    _log.info("%d records offered, %d applied, %d loads rejected", offered, applied, rejected)
+    if rejected:
         _log.warning("left out %s", "; ".join(describe_rejections(staged)))
 
     last_id = snapshot.properties["last_id"]
-    changed = {}
-    if totals.applied:
-        changed[ROWS] = upsert_registrations(snapshot.read(ROWS), number_records(staged, last_id))
-    draft = snapshot.write(changed, append={LOAD_REPORT: staged.loads})
-    return draft.with_properties(last_id=last_id + totals.applied)
+    with scratch_scope():
+        changed = {}
+        if applied:
+            incoming = number_records(staged, last_id)
+            changed[ROWS] = upsert_registrations(snapshot.read(ROWS), incoming)
+        draft = snapshot.write(changed, append={LOAD_REPORT: staged.verdicts()})
+    return draft.with_properties(last_id=last_id + numbers_drawn)
 
 
 def apply_loads(table: StoredTable, staged: StagedLoads) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltledger.operators.ordered import ordered_scan, rows_before
+from voltledger.operators.ordered import ordered_scan, rows_before, sum_before
 from voltledger.plans.loading.cleaning import clean_records, is_valid
 from voltledger.schema import KEY, RAW_FIELDS
 from voltledger.sources.exports import explode_records, parse_exports
@@ -25,8 +25,8 @@ class StagedLoads:
     """Loads that are ready to be applied.
 
     ``records`` has ``load_id``, ``record_no`` (from 0, without gaps) and the loaded columns.
-    ``loads`` has ``load_id``, ``loaded_at``, ``records``, ``invalid_records`` and ``reason``, which
-    is null unless the load is rejected.
+    ``loads`` has ``load_id``, ``loaded_at``, ``records`` and ``invalid_records``; ``reason``, which
+    is null unless the load is rejected; and ``offset``, the records of earlier accepted loads.
     """
 
     records: DataFrame
@@ -36,6 +36,14 @@ class StagedLoads:
         """The loads that meet a condition on ``load_id``."""
         return StagedLoads(self.records.where(condition), self.loads.where(condition))
 
+    def verdicts(self) -> DataFrame:
+        """What each load offered, and why it is rejected if it is."""
+        return self.loads.drop("offset")
+
+    def accepted(self) -> DataFrame:
+        """The loads that will be applied."""
+        return self.loads.where(F.col("reason").isNull())
+
     def rejected(self) -> DataFrame:
         """The loads that will change nothing."""
         return self.loads.where(F.col("reason").isNotNull())
@@ -56,6 +64,12 @@ def _verdicts(records: DataFrame, *load_columns: str) -> DataFrame:
     )
 
 
+def _with_offsets(loads: DataFrame) -> DataFrame:
+    verdicts = materialize(loads.select(*_LOAD_COLUMNS))
+    accepted_records = F.when(F.col("reason").isNull(), F.col("records"))
+    return materialize(ordered_scan(verdicts, [], ["load_id"], offset=sum_before(accepted_records)))
+
+
 def stage_feed(feed: DataFrame, runs: DataFrame | None = None) -> StagedLoads:
     """Stage a record feed.
 
@@ -75,18 +89,23 @@ def stage_feed(feed: DataFrame, runs: DataFrame | None = None) -> StagedLoads:
         loads = loads.withColumn("loaded_at", F.localtimestamp())
     else:
         loads = loads.join(runs.withColumnRenamed("started_at", "loaded_at"), "load_id", "left")
-    return StagedLoads(records, materialize(loads.select(*_LOAD_COLUMNS)))
+    return StagedLoads(records, _with_offsets(loads))
 
 
-def stage_exports(files: DataFrame) -> StagedLoads:
-    """Stage JSON exports. Every file is one load, dated by the time it was fetched."""
+def judge_exports(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cleaned records of JSON exports, and the verdict on each file under ``load_id``."""
     renamed = files.withColumnsRenamed({"file_id": "load_id", "fetched_at": "loaded_at"})
     rows = materialize(clean_records(explode_records(parse_exports(renamed)).drop("misshapen")))
-    loads = _verdicts(rows, "load_id", "loaded_at", "file_fault").withColumn(
+    verdicts = _verdicts(rows, "load_id", "loaded_at", "file_fault").withColumn(
         "reason", F.coalesce("file_fault", "reason")
     )
-    records = rows.where(F.col("record_no").isNotNull()).drop("loaded_at", "file_fault")
-    return StagedLoads(records, materialize(loads.select(*_LOAD_COLUMNS)))
+    return rows.where(F.col("record_no").isNotNull()).drop("loaded_at", "file_fault"), verdicts
+
+
+def stage_exports(files: DataFrame) -> StagedLoads:
+    """Stage JSON exports. Every file is one load, dated by the time it was fetched."""
+    records, verdicts = judge_exports(files)
+    return StagedLoads(records, _with_offsets(verdicts))
 
 
 def reject_repeated_keys(staged: StagedLoads) -> StagedLoads:
@@ -102,4 +121,4 @@ def reject_repeated_keys(staged: StagedLoads) -> StagedLoads:
     loads = staged.loads.join(repeats, "load_id", "left").withColumn(
         "reason", F.coalesce("reason", "repeat")
     )
-    return StagedLoads(staged.records, materialize(loads.select(*_LOAD_COLUMNS)))
+    return StagedLoads(staged.records, _with_offsets(loads))

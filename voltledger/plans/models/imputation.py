@@ -5,13 +5,12 @@ a table of peer groups, from the exact trim down to the whole fleet. It trains i
 ignores outliers, and falls back to a wider group for null, misspelt or unseen values.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltledger.functions.columns import sum_where
+from voltledger.functions.columns import ColumnOrName, sum_where
 from voltledger.functions.text import or_unknown
 from voltledger.functions.vehicles import has_known_type, is_assessed, is_bev, is_priced
 from voltledger.operators.peers import PeerLevels
@@ -40,7 +39,7 @@ def _peer_levels(widest: str) -> PeerLevels:
     )
 
 
-def _split(rows: DataFrame, labelled: Column, columns: Sequence, seed: int) -> DataFrame:
+def _split(rows: DataFrame, labelled: Column, columns: list[ColumnOrName], seed: int) -> DataFrame:
     """Add ``split``, drawn from the id, and ``vin_pattern``, the VIN without its check digit."""
     draw = F.xxhash64(F.lit(seed), "id") / 2.0**64 + 0.5
     split = F.when(labelled, F.when(draw < _TEST_SHARE, "test").otherwise("train"))
@@ -59,7 +58,7 @@ def _only(rows: DataFrame, split: str) -> DataFrame:
     return rows.where(F.col("split") == split)
 
 
-def _predict_median(rows: DataFrame, target: str, name: str, baseline: Sequence[str]) -> Predictions:
+def _predict_median(rows: DataFrame, target: str, name: str, baseline: list[str]) -> Predictions:
     """The closest peers' median, measured against the closest among the ``baseline`` levels."""
     levels = _peer_levels("ev_type")
     wide_peers = F.filter("peers", lambda group: group["level"].isin(*baseline))

@@ -58,7 +58,7 @@ def point_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_load_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records does each load offer, and would it be accepted?"""
-    return stage_feed(read_feed(spark, data_dir), read_load_runs(spark, data_dir)).loads
+    return stage_feed(read_feed(spark, data_dir), read_load_runs(spark, data_dir)).verdicts()
 
 
 def drawn_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,10 +12,10 @@ from voltledger.sources.exports import cell_index, parse_exports
 def cell_usage(files: DataFrame) -> DataFrame:
     """Per file and cell index: the field read there, whether it is loaded, and how full it is."""
     layout, name = F.col("layout"), F.col("field_name")
-    effective = F.transform(layout, lambda field, at: F.when(cell_index(layout, field) == at, field))
+    names = F.transform(layout, lambda field, at: F.when(cell_index(layout, field) == at, field))
     return (
         parse_exports(files)
-        .select("file_id", effective.alias("names"), "records")
+        .select("file_id", names.alias("names"), "records")
         .select("file_id", "names", F.explode_outer("records").alias("record"))
         .select("file_id", "names", F.posexplode("record").alias("cell_index", "text"))
         .groupBy("file_id", "cell_index", F.get("names", "cell_index").alias("field_name"))

@@ -56,7 +56,7 @@ def _irregular_sections(body: Column) -> Column:
 
     descriptors = elements(body, _descriptors_of, "{", lambda text: F.from_json(text, _DESCRIPTOR))
     records = elements(
-        json.quote_numbers(body, json.NUMBER_MARK),
+        json.quote_wide_numbers(body, json.NUMBER_MARK),
         _records_of,
         "[",
         lambda text: F.transform(F.from_json(text, _RECORD), json.restore_numbers),

@@ -31,12 +31,6 @@ class SharedPath:
         self._fs.mkdirs(self._path)
         return self
 
-    def make_temporary_folder(self, label: str) -> SharedPath:
-        """Create a new folder inside this one, to be removed when the application ends."""
-        folder = (self / f"{label}-{uuid.uuid4().hex}").make_folder()
-        self._fs.deleteOnExit(folder._path)
-        return folder
-
     def names(self) -> list[str]:
         """The sorted names inside this folder; none if it does not exist."""
         if not self.exists():
@@ -67,3 +61,20 @@ class SharedPath:
             stream.write(text.encode())
         finally:
             stream.close()
+
+
+class TemporaryFolder(SharedPath):
+    """A new, uniquely named folder inside ``parent``, gone at the latest when the application ends.
+
+    These are the only folders that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -76,7 +76,8 @@ def _empty_files(files: DataFrame) -> DataFrame:
     """Spark lists files of zero bytes but reads no row from them, so compare the two."""
     listing = ({"path": path} for path in files.inputFiles())
     listed = local_frame(files.sparkSession, listing, T.StructType.fromDDL(_FILE_SCHEMA))
-    return listed.join(files.select(F.col("_metadata.file_path").alias("path")), "path", "anti")
+    name = F.substring_index("path", "/", -1)
+    return listed.join(files.select(name.alias("name")), name == F.col("name"), "anti")
 
 
 def read_landed_exports(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,10 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltledger.sources.files import SharedPath
+from voltledger.sources.files import TemporaryFolder
+
+_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -25,9 +30,20 @@ def job_folder(spark: SparkSession, out_dir: str | None = None) -> str:
     return str(out_dir or f"{shared_root(spark)}/voltledger-job-{uuid.uuid4().hex}")
 
 
-def scratch_folder(spark: SparkSession) -> SharedPath:
-    """A new shared folder that lasts as long as the application."""
-    return SharedPath(spark, shared_root(spark)).make_temporary_folder("voltledger-scratch")
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free what ``materialize`` writes inside the block when the block ends.
+
+    Otherwise it lasts as long as the application, which a stream or a long schedule cannot afford.
+    """
+    folders: list[TemporaryFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,6 +53,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     column and has a measured size for the planner.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, shared_root(spark), "voltledger-scratch")
+    _scope.get([]).append(folder)
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -53,7 +53,13 @@ class Snapshot:
 
     def read(self, part: str) -> DataFrame:
         """The rows of a part, with the schema that they were written with."""
-        folders = self.folders(part)
+        return self._read(part, self.folders(part))
+
+    def read_added(self, part: str) -> DataFrame:
+        """The rows that the last write added to a part."""
+        return self._read(part, self.folders(part)[-1:])
+
+    def _read(self, part: str, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self.parts[part]["schema"])
         return self.spark.read.schema(schema).parquet(*folders)
 

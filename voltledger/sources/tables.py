@@ -15,6 +15,12 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema.FEED_RECORDS).parquet(f"{data_dir}/feed_records.parquet")
 
 
+def stream_feed(spark: SparkSession, inbox: str) -> DataFrame:
+    """Raw records as a stream that follows a folder of Parquet files."""
+    reader = spark.readStream.schema(schema.FEED_RECORDS)
+    return reader.parquet(str(inbox), recursiveFileLookup=True)
+
+
 def read_export_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Downloaded JSON exports, one row per file."""
     return spark.read.schema(schema.EXPORT_FILES).parquet(f"{data_dir}/export_files.parquet")

@@ -7,15 +7,14 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from voltledger.functions.text import or_unknown
 from voltledger.functions.vehicles import has_key
-from voltledger.operators.joins import measured_join
 from voltledger.schema import KEY
 from voltledger.sources.scratch import materialize
 from voltledger.sources.snapshots import Snapshot
-from voltledger.streaming.sinks import BATCH_ID, KeyedPart, snapshot_sink
+from voltledger.streaming.jobs import BATCH_ID, StreamJob
+from voltledger.streaming.keyed_part import KeyedPart
 
 SILENT_DAYS = 60
 
@@ -27,7 +26,7 @@ _SIGHTINGS = KeyedPart("last_sightings", keys=(KEY,))
 _BURSTS = KeyedPart("bursts", keys=(KEY, "first_at"))
 
 
-def count_weekly_activity(feed: DataFrame, location: str) -> DataStreamWriter:
+def count_weekly_activity(feed: DataFrame, location: str) -> StreamJob:
     """Keep records per county counted in windows of seven days that start at every midnight."""
     windows = (
         feed.where(F.col("updated_at").isNotNull())
@@ -42,7 +41,7 @@ def count_weekly_activity(feed: DataFrame, location: str) -> DataStreamWriter:
         .select(F.col("window.start").alias("window_start"), "*")
         .drop("window")
     )
-    return snapshot_sink(windows, location, _WINDOWS.upsert)
+    return StreamJob(windows, location, _WINDOWS.upsert)
 
 
 def weekly_activity(spark: SparkSession, location: str) -> DataFrame:
@@ -82,15 +81,15 @@ def _extend_bursts(snapshot: Snapshot, records: DataFrame) -> Snapshot:
         .drop("day")
     )
     if _BURSTS.name in snapshot.parts:
-        touched = measured_join(snapshot.read(_BURSTS.name), spans.select(KEY), [KEY], "semi")
-        spans = spans.unionByName(_BURSTS.current(touched).where(F.col("records") > 0))
+        touched = _BURSTS.read_for(snapshot, spans.select(KEY))
+        spans = spans.unionByName(touched.where(F.col("records") > 0))
     return _BURSTS.upsert(snapshot, _join_spans(spans))
 
 
-def track_bursts(feed: DataFrame, location: str) -> DataStreamWriter:
+def track_bursts(feed: DataFrame, location: str) -> StreamJob:
     """Keep each key's runs of updates less than 24 hours apart. A late record may join two."""
     records = feed.select("seq", KEY, "updated_at").dropna().dropDuplicates(["seq"])
-    return snapshot_sink(records, location, _extend_bursts)
+    return StreamJob(records, location, _extend_bursts)
 
 
 def update_bursts(spark: SparkSession, location: str) -> DataFrame:
@@ -98,7 +97,7 @@ def update_bursts(spark: SparkSession, location: str) -> DataFrame:
     return _BURSTS.read(Snapshot.latest(spark, location)).where(F.col("records") > 1).drop(BATCH_ID)
 
 
-def track_sightings(feed: DataFrame, location: str) -> DataStreamWriter:
+def track_sightings(feed: DataFrame, location: str) -> StreamJob:
     """Keep each key's latest dated record. The null key has a row too, as it moves the clock."""
     sightings = (
         feed.where(F.col("updated_at").isNotNull())
@@ -106,7 +105,7 @@ def track_sightings(feed: DataFrame, location: str) -> DataStreamWriter:
         .agg(F.max(F.struct("updated_at", "seq", "county")).alias("latest"))
         .select(KEY, F.col("latest.updated_at").alias("last_seen"), "latest.county")
     )
-    return snapshot_sink(sightings, location, _SIGHTINGS.upsert)
+    return StreamJob(sightings, location, _SIGHTINGS.upsert)
 
 
 def silent_vehicles(spark: SparkSession, location: str, days: int = SILENT_DAYS) -> DataFrame:

@@ -4,16 +4,16 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from voltledger.functions.vehicles import has_key, in_home_state
-from voltledger.operators.joins import measured_join
+from voltledger.operators.joins import lookup_join
 from voltledger.operators.ranking import latest_per_key
 from voltledger.plans.reports.business import TOP_COUNTIES, largest_groups
 from voltledger.schema import KEY
 from voltledger.sources.scratch import materialize
 from voltledger.sources.snapshots import Snapshot
-from voltledger.streaming.sinks import KeyedPart, snapshot_sink
+from voltledger.streaming.jobs import StreamJob
+from voltledger.streaming.keyed_part import KeyedPart
 
 _PLACE = ("state", "county")
 _COUNTS = "county_counts"
@@ -36,11 +36,11 @@ def _seed(snapshot: Snapshot, registrations: DataFrame) -> Snapshot:
 
 def _places_before(snapshot: Snapshot, keys: DataFrame) -> DataFrame:
     """Where these keys are now: at their last record, or else as stored, with a null ``seq``."""
-    stored = measured_join(snapshot.read(_STORED), keys, [KEY], "semi")
+    stored = lookup_join(snapshot.read(_STORED), keys, [KEY], "semi")
     stored = stored.withColumn("seq", F.lit(None).cast("long"))
     if _PLACED.name not in snapshot.parts:
         return stored
-    fed = _PLACED.current(measured_join(snapshot.read(_PLACED.name), keys, [KEY], "semi"))
+    fed = _PLACED.read_for(snapshot, keys)
     return fed.unionByName(stored.join(fed, KEY, "anti"))
 
 
@@ -64,10 +64,10 @@ def _apply_batch(registrations: DataFrame, snapshot: Snapshot, batch: DataFrame)
     return _PLACED.upsert(snapshot, arrived).write({_COUNTS: counts})
 
 
-def rank_counties(feed: DataFrame, location: str, registrations: DataFrame) -> DataStreamWriter:
+def rank_counties(feed: DataFrame, location: str, registrations: DataFrame) -> StreamJob:
     """Publish the home state's county counts after every batch, starting from the stored rows."""
     records = feed.select(KEY, "seq", *_PLACE).dropDuplicates(["seq"])
-    return snapshot_sink(records, location, partial(_apply_batch, registrations))
+    return StreamJob(records, location, partial(_apply_batch, registrations))
 
 
 def current_ranking(spark: SparkSession, location: str, limit: int = TOP_COUNTIES) -> DataFrame:

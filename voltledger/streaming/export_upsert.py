@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from voltledger.functions.vehicles import has_key
-from voltledger.operators.joins import measured_join
-from voltledger.plans.loading.staging import stage_exports
+from voltledger.operators.joins import lookup_join
+from voltledger.plans.loading.staging import judge_exports
 from voltledger.schema import KEY, LOADED_COLUMNS
 from voltledger.sources.landing import read_empty_exports
 from voltledger.sources.snapshots import Snapshot, publish_table
-from voltledger.streaming.sinks import BATCH_ID, KeyedPart, snapshot_sink
+from voltledger.streaming.jobs import StreamJob
+from voltledger.streaming.keyed_part import KeyedPart
 
 _REJECTED = "rejected_files"
 _EMPTY = "empty_files"
@@ -21,19 +21,19 @@ _VEHICLES = KeyedPart("vehicles", keys=(KEY, "keyless_origin"), version=_ORIGIN)
 
 
 def _upsert_batch(snapshot: Snapshot, files: DataFrame) -> Snapshot:
-    staged = stage_exports(files.drop(BATCH_ID))
-    rejected = staged.rejected().select(F.col("load_id").alias("file_id"), "reason")
-    records = staged.records.withColumnRenamed("load_id", "file_id")
-    accepted = measured_join(records, rejected, ["file_id"], "anti").select(
+    records, verdicts = (
+        table.withColumnRenamed("load_id", "file_id") for table in judge_exports(files)
+    )
+    draft = snapshot.write(append={_REJECTED: verdicts.select("file_id", "reason").dropna()})
+    accepted = lookup_join(records, draft.read_added(_REJECTED), ["file_id"], "anti").select(
         *_ORIGIN, *LOADED_COLUMNS, F.when(~has_key(), F.struct(*_ORIGIN)).alias("keyless_origin")
     )
-    draft = snapshot.write(append={_REJECTED: rejected})
     return _VEHICLES.upsert(draft, _VEHICLES.current(accepted))
 
 
-def upsert_exports(files: DataFrame, location: str) -> DataStreamWriter:
+def upsert_exports(files: DataFrame, location: str) -> StreamJob:
     """Validate each arriving file as a whole, and upsert the records of the sound ones."""
-    return snapshot_sink(files, location, _upsert_batch)
+    return StreamJob(files, location, _upsert_batch)
 
 
 def record_empty_files(spark: SparkSession, inbox: str, location: str) -> None:

@@ -1,48 +1,19 @@
-"""Exactly-once output for streams, on top of published snapshots."""
+"""A table that a stream keeps current by key."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from voltledger.operators.joins import lookup_join
 from voltledger.operators.ranking import latest_per_key
 from voltledger.sources.files import SharedPath
 from voltledger.sources.snapshots import Snapshot
-
-BATCH_ID = "batch_id"
+from voltledger.streaming.jobs import BATCH_ID
 
 _MAX_CHANGE_FOLDERS = 32
 
 
-def snapshot_sink(
-    stream: DataFrame, location: str, step: Callable[[Snapshot, DataFrame], Snapshot]
-) -> DataStreamWriter:
-    """A writer that publishes ``step(snapshot, batch)`` once for every micro-batch.
-
-    The batch has a ``batch_id`` column. That number is also published with the output, so a batch
-    that Spark repeats after a failure is recognised and changes nothing.
-    """
-    snapshot = None
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        nonlocal snapshot
-        snapshot = snapshot or Snapshot.latest(batch.sparkSession, location)
-        if batch_id <= snapshot.properties.get(BATCH_ID, -1):
-            # Stateful operators save their state only if the batch is read to its end.
-            batch.write.format("noop").mode("append").save()
-            return
-        draft = step(snapshot, batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long")))
-        snapshot = draft.with_properties(**{BATCH_ID: batch_id}).publish()
-
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{location}/_progress")
-        .foreachBatch(publish)
-    )
-
-
 @dataclass(frozen=True)
 class KeyedPart:
     """A snapshot part with one current row per key: the one with the greatest version.
@@ -65,6 +36,10 @@ class KeyedPart:
         rows = snapshot.read(self.name)
         return rows if len(snapshot.folders(self.name)) == 1 else self.current(rows)
 
+    def read_for(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
+        """The current rows that match ``wanted``, which holds some or all of the key columns."""
+        return self.current(lookup_join(snapshot.read(self.name), wanted, wanted.columns, "semi"))
+
     def upsert(self, snapshot: Snapshot, changes: DataFrame) -> Snapshot:
         """A draft with the changes, at most one row per key, applied."""
         draft = snapshot.write(append={self.name: changes})

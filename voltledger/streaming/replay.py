@@ -3,39 +3,27 @@
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from voltledger.schema import FEED_RECORDS
-from voltledger.sources.files import SharedPath
+from voltledger.sources.files import SharedPath, TemporaryFolder
 from voltledger.sources.landing import land_exports, stream_landed_exports
+from voltledger.sources.tables import stream_feed
+from voltledger.streaming.jobs import StreamJob
 
 DELIVERIES = 3
 
-Job = Callable[[DataFrame], DataStreamWriter]
+Job = Callable[[DataFrame], StreamJob]
 
 
-def stream_feed(spark: SparkSession, inbox: str) -> DataFrame:
-    """Feed records as a stream that follows a folder of Parquet files."""
-    return spark.readStream.schema(FEED_RECORDS).parquet(str(inbox), recursiveFileLookup=True)
-
-
-def run_available(writer: DataStreamWriter) -> None:
-    """Start from saved progress, process all that has arrived, and stop."""
-    query = writer.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def _deliver(outbox: SharedPath, inbox: SharedPath, job: Job, stream: DataFrame) -> None:
-    """Move one delivery at a time into the inbox. The job starts anew for each and then stops."""
-    for name in outbox.names():
-        if not name.startswith(("_", ".")):
-            (outbox / name).move_to(inbox / uuid.uuid4().hex)
-            run_available(job(stream))
+def _deliver(outbox: SharedPath, inbox: SharedPath, job: StreamJob) -> None:
+    """Move one delivery at a time into the inbox. The job restarts for each and then stops."""
+    deliveries = [name for name in outbox.names() if not name.startswith(("_", "."))]
+    for name in deliveries:
+        (outbox / name).move_to(inbox / uuid.uuid4().hex)
+        job.run_available()
+    if not deliveries:
+        job.run_available()
 
 
 def _delivery(identity: Column, deliveries: int) -> Column:
@@ -44,16 +32,16 @@ def _delivery(identity: Column, deliveries: int) -> Column:
 
 def replay_feed(feed: DataFrame, inbox: str, job: Job, deliveries: int = DELIVERIES) -> None:
     """Run a job on the feed's rows, dealt out in no order, so copies may arrive far apart."""
-    target = SharedPath(feed.sparkSession, inbox)
-    outbox = target.make_temporary_folder("_outbox")
+    spark = feed.sparkSession
+    outbox = TemporaryFolder(spark, inbox, "_outbox")
     dealt = feed.withColumn("delivery", _delivery(F.monotonically_increasing_id(), deliveries))
     dealt.write.partitionBy("delivery").mode("append").parquet(str(outbox))
-    _deliver(outbox, target, job, stream_feed(feed.sparkSession, inbox))
+    _deliver(outbox, SharedPath(spark, inbox), job(stream_feed(spark, inbox)))
 
 
 def replay_exports(exports: DataFrame, inbox: str, job: Job, deliveries: int = DELIVERIES) -> None:
     """Run a job on the exports, landed as files in no order."""
-    target = SharedPath(exports.sparkSession, inbox)
-    outbox = target.make_temporary_folder("_outbox")
+    spark = exports.sparkSession
+    outbox = TemporaryFolder(spark, inbox, "_outbox")
     land_exports(exports, str(outbox), _delivery(F.col("file_id"), deliveries))
-    _deliver(outbox, target, job, stream_landed_exports(exports.sparkSession, inbox))
+    _deliver(outbox, SharedPath(spark, inbox), job(stream_landed_exports(spark, inbox)))

@@ -4,16 +4,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from voltledger.functions.text import is_filled
 from voltledger.functions.vehicles import has_key
-from voltledger.operators.joins import measured_join
+from voltledger.operators.joins import lookup_join
 from voltledger.operators.ranking import latest_per_key
 from voltledger.schema import KEY
 from voltledger.sources.scratch import materialize
 from voltledger.sources.snapshots import Snapshot
-from voltledger.streaming.sinks import snapshot_sink
+from voltledger.streaming.jobs import StreamJob
 
 _ALERTS = "alerts"
 _STORED = "stored_utilities"
@@ -29,7 +28,7 @@ def _alert_batch(registrations: DataFrame, snapshot: Snapshot, records: DataFram
     if _STORED not in snapshot.parts:
         snapshot = snapshot.write({_STORED: _stored_utilities(registrations)})
     alerts = (
-        measured_join(materialize(records), snapshot.read(_STORED), [KEY])
+        lookup_join(materialize(records), snapshot.read(_STORED), [KEY])
         .where(F.col("old_utility") != F.col("new_utility"))
         .select(
             "seq", KEY, "id", "old_utility", "new_utility", "old_county", "new_county", "updated_at"
@@ -40,7 +39,7 @@ def _alert_batch(registrations: DataFrame, snapshot: Snapshot, records: DataFram
 
 def alert_on_utility_changes(
     feed: DataFrame, location: str, registrations: DataFrame
-) -> DataStreamWriter:
+) -> StreamJob:
     """Append one alert per record that contradicts its stored row; redeliveries stay quiet."""
     records = (
         feed.where(has_key() & is_filled("electric_utility"))
@@ -48,7 +47,7 @@ def alert_on_utility_changes(
         .withColumnsRenamed({"electric_utility": "new_utility", "county": "new_county"})
         .dropDuplicates(["seq"])
     )
-    return snapshot_sink(records, location, partial(_alert_batch, registrations))
+    return StreamJob(records, location, partial(_alert_batch, registrations))
 
 
 def utility_alerts(spark: SparkSession, location: str) -> DataFrame:

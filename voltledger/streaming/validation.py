@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from voltledger.functions.vehicles import has_key
 from voltledger.plans.loading.cleaning import check_records, cleaned_columns, is_valid
 from voltledger.plans.loading.quarantine import QUARANTINE, quarantined_records
 from voltledger.schema import KEY, MONEY_TOTAL
 from voltledger.sources.snapshots import Snapshot
-from voltledger.streaming.sinks import snapshot_sink
+from voltledger.streaming.jobs import StreamJob
 
 CLEAN = "clean"
 
@@ -23,9 +22,9 @@ def _route_batch(snapshot: Snapshot, checked: DataFrame) -> Snapshot:
         checked.unpersist()
 
 
-def validate_feed(feed: DataFrame, location: str) -> DataStreamWriter:
+def validate_feed(feed: DataFrame, location: str) -> StreamJob:
     """Append valid records cleaned, and invalid ones raw with their reasons."""
-    return snapshot_sink(check_records(feed.dropDuplicates(["seq"])), location, _route_batch)
+    return StreamJob(check_records(feed.dropDuplicates(["seq"])), location, _route_batch)
 
 
 def routing_totals(spark: SparkSession, location: str) -> DataFrame:
