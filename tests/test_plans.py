@@ -5,19 +5,21 @@ import re
 import pytest
 
 from voltledger.catalog import named_queries
+from voltledger.plans.history.changes import field_changes
+from voltledger.sources.tables import read_feed
 
 QUERIES = named_queries()
 
 
+def executed_plan(result):
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return plan.partition("\n+- == Initial Plan ==")[0]
+
+
 @pytest.fixture
 def plan_of(spark, small_dir):
-    def executed(name):
-        result = QUERIES[name](spark, small_dir)
-        result.collect()
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        return plan.partition("\n+- == Initial Plan ==")[0]
-
-    return executed
+    return lambda name: executed_plan(QUERIES[name](spark, small_dir))
 
 
 @pytest.mark.parametrize(
@@ -48,8 +50,9 @@ def test_rankings_are_trimmed_before_the_shuffle(plan_of):
         assert re.search(r"WindowGroupLimit .*Partial", plan_of(name))
 
 
-def test_history_shuffles_whole_records_once_and_by_slice(plan_of):
-    exchanges = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan_of("field_change_log"))
+def test_history_shuffles_whole_records_once_and_by_slice(spark, large_dir):
+    plan = executed_plan(field_changes(read_feed(spark, large_dir)))
+    exchanges = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
     assert sorted(re.findall(r"(\w+)#", keys) for keys in exchanges) == [
         ["_group"],
         ["_group", "_slice"],

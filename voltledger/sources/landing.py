@@ -1,6 +1,6 @@
 """The landing folder, in which every JSON export is one file.
 
-A file is called ``<file_id>.json`` or ``<file_id>_<fetched_at>.json``. The number orders the
+A file is called ``7.json`` or ``7_2025-01-06T03_17_32.json``. The number, ``file_id``, orders the
 exports. Without a time in the name, the file's modification time counts as ``fetched_at``.
 """
 
@@ -22,7 +22,10 @@ from voltledger.sources.files import SharedPath
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _FILE_OPTIONS = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
 _FILE_NAME = r"/(-?[0-9]+)(?:_([^/]+))?\.json\z"
-_TIME_FORMAT = "yyyy-MM-dd'T'HH-mm-ss.SSSSSS"
+
+# What stands for a time's space and colons in a file name. Spark's date formats are of no use
+# here: they pass through the session's time zone, which may skip an hour.
+_IN_TIME, _IN_NAME = " :", "T_"
 
 
 def land_exports(exports: DataFrame, folder: str, subfolder: Column | None = None) -> None:
@@ -46,7 +49,8 @@ def land_exports(exports: DataFrame, folder: str, subfolder: Column | None = Non
                 storage.move(pending, path)
             yield batch.select(["name"])
 
-    stem = F.concat_ws("_", "file_id", F.to_char("fetched_at", F.lit(_TIME_FORMAT)))
+    time = F.translate(F.col("fetched_at").cast("string"), _IN_TIME, _IN_NAME)
+    stem = F.concat_ws("_", "file_id", time)
     path = stem if subfolder is None else F.concat_ws("/", subfolder, stem)
     files = exports.select(
         F.concat(path, F.lit(".json")).alias("name"), F.coalesce("body", F.lit("")).alias("body")
@@ -57,11 +61,11 @@ def land_exports(exports: DataFrame, folder: str, subfolder: Column | None = Non
 def _as_exports(files: DataFrame) -> DataFrame:
     file_id = F.regexp_extract("path", _FILE_NAME, 1).try_cast("long")
     misnamed = F.raise_error(F.concat(F.lit("expected a name like 123.json, not "), "path"))
-    named_time = F.nullif(F.regexp_extract("path", _FILE_NAME, 2), F.lit(""))
+    named_time = F.regexp_extract("path", _FILE_NAME, 2)
     return files.select(
         F.coalesce(file_id, misnamed).alias("file_id"),
         F.coalesce(
-            F.to_timestamp_ntz(named_time, F.lit(_TIME_FORMAT)),
+            F.translate(named_time, _IN_NAME, _IN_TIME).try_cast("timestamp_ntz"),
             F.col("modificationTime").cast("timestamp_ntz"),
         ).alias("fetched_at"),
         F.col("content").cast("string").alias("body"),
@@ -74,7 +78,7 @@ def _scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def _empty_files(files: DataFrame) -> DataFrame:
     """Spark lists files of zero bytes but reads no row from them, so compare the two."""
-    listing = ({"path": path} for path in files.inputFiles())
+    listing = ({"path": path, "content": b""} for path in files.inputFiles())
     listed = local_frame(files.sparkSession, listing, T.StructType.fromDDL(_FILE_SCHEMA))
     name = F.substring_index("path", "/", -1)
     return listed.join(files.select(name.alias("name")), name == F.col("name"), "anti")
