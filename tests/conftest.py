@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -46,11 +47,18 @@ def settings(spark):
 
 @pytest.fixture
 def no_broadcast(settings):
-    """Makes every lookup count as too large to broadcast, as it would be on a big table."""
+    """Makes every table count as large, so that joins are salted and windows are sliced."""
     with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 
+@pytest.fixture(params=["small", "large"])
+def any_size(request):
+    """Runs a test once the way that small tables go, and once the way of large ones."""
+    if request.param == "large":
+        request.getfixturevalue("no_broadcast")
+
+
 @pytest.fixture(scope="session")
 def frames(spark):
     return Frames(spark)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tests.builders import record, rows_of
 from voltledger.functions.numbers import exact_mean
 from voltledger.functions.text import WHITE_SPACE, split_names, squeeze, strip
-from voltledger.plans.loading.cleaning import clean_records
+from voltledger.plans.loading.cleaning import check_records, clean_records
 from voltledger.schema import BEV, MONEY, PHEV, POINT
 
 NO_BREAK = "\N{NO-BREAK SPACE}"
@@ -17,7 +17,8 @@ NO_BREAK = "\N{NO-BREAK SPACE}"
 
 def cleaned(frames, field, texts, *columns):
     feed = frames.feed(*(record(seq, "k", **{field: text}) for seq, text in enumerate(texts)))
-    rows = rows_of(clean_records(feed).orderBy("seq"), *(columns or [field]), "faults")
+    records = clean_records(check_records(feed)).orderBy("seq")
+    rows = rows_of(records, *(columns or [field]), "faults")
     return dict(zip(texts, rows, strict=True))
 
 

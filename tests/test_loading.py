@@ -73,8 +73,8 @@ def test_a_bad_record_rejects_its_load_even_if_it_is_replaced(frames, table):
     apply_loads(table, reject_repeated_keys(stage_feed(feed)))
     assert contents(table) == [(1, "A", "X"), (2, "B", "Y"), (3, "F", None)]
     assert rows_of(table.snapshot().read(LOAD_REPORT).orderBy("load_id"), "records", "reason") == [
-        (2, "record 0 has invalid ev_type"),
-        (2, "record 1 has invalid base_msrp,electric_range"),
+        (2, "record 1 has invalid ev_type"),
+        (2, "record 4 has invalid base_msrp,electric_range"),
         (2, "key 'E' is repeated"),
         (1, None),
     ]
@@ -141,7 +141,7 @@ def test_quarantined_records_stay_raw_and_displace_nothing(frames, table):
     assert contents(table, "base_msrp", F.col("created_at") == F.lit(str(START))) == [
         (1, "A", "Z", Decimal(15), True),
         (2, "B", "Y", None, True),
-        (5, None, "Q", None, False),
+        (4, None, "Q", None, False),
     ]
     quarantine = table.snapshot().read(QUARANTINE)
     assert rows_of(quarantine, "seq", "base_msrp", "reasons") == [(2, " 1e10", "base_msrp,ev_type")]

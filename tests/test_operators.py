@@ -20,6 +20,8 @@ from voltledger.operators.graph import connected_components, page_rank
 from voltledger.operators.joins import lookup_join, salted_join
 from voltledger.operators.kmeans import kmeans
 from voltledger.operators.median_point import geometric_medians
+from voltledger.operators.merge import upsert
+from voltledger.operators.numbering import number_positions, pack_positions
 from voltledger.operators.quantiles import exact_quantiles
 from voltledger.operators.ranking import top_per_group
 from voltledger.operators.similarity import most_similar
@@ -52,7 +54,7 @@ def largest_partition_share(rows):
 
 @pytest.mark.parametrize("keys", [["key"], []])
 @pytest.mark.parametrize("copies", [0, 2, 9000])
-def test_ordered_scan_equals_a_plain_window(skewed, keys, copies):
+def test_ordered_scan_equals_a_plain_window(skewed, any_size, keys, copies):
     window = Window.partitionBy(*keys).orderBy("place")
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     expected = skewed.select(
@@ -80,7 +82,7 @@ def test_ordered_scan_equals_a_plain_window(skewed, keys, copies):
     assert_same_rows(actual.collect(), expected.collect())
 
 
-def test_ordered_scan_spreads_a_hot_key_over_tasks(skewed, settings):
+def test_ordered_scan_spreads_a_hot_key_over_tasks(skewed, settings, no_broadcast):
     hot = skewed.where(F.col("key") == "hot")
     with settings(UNCOALESCED):
         scanned = ordered.ordered_scan(hot, ["key"], ["place"], number=ordered.rows_before())
@@ -115,6 +117,43 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(skewed, settings):
         assert "BroadcastHashJoin" not in plan()
 
 
+def test_positions_are_numbered_across_gaps_copies_and_signs(frames, dice, any_size):
+    edges = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
+    places = [(load, at) for load in (2, -1) for at in [*edges, *range(500, 700)]]
+    places += [(dice.choice([-1, 2, 7]), dice.randrange(-900, 900)) for _ in range(1500)]
+    rows = frames.of("load long, at long", places)
+    words = pack_positions(rows, ["load"], "at")
+    numbered = number_positions(rows.where("at % 3 != 1").distinct(), words, "load", "at")
+    assert_same_rows(
+        rows_of(numbered, "load", "at", "number"),
+        [(*p, n) for n, p in enumerate(sorted(set(places)), 1) if p[1] < 0 or p[1] % 3 != 1],
+    )
+
+
+@pytest.mark.parametrize("stored_rows", [0, 60])
+def test_upsert_equals_applying_the_rows_one_by_one(frames, dice, any_size, stored_rows):
+    def key():
+        return dice.choice(["hot", None, "", "1,1", str(dice.randrange(80))])
+
+    stored = [(number, key(), "old") for number in range(stored_rows)]
+    incoming = [(n % 3, n, key(), dice.choice([None, str(n)])) for n in dice.sample(range(200), 200)]
+    table, new = [list(row) for row in stored], []
+    for *order, own_key, value in sorted(incoming):
+        matches = [row for row in table + new if own_key is not None and row[-2] == own_key]
+        for row in matches:
+            row[-1] = value
+        new += [] if matches else [[*order, own_key, value]]
+
+    merged = upsert(
+        frames.of("number int, key string, value string", stored),
+        frames.of("load int, at int, key string, value string", incoming + incoming[:50]),
+        "key",
+        ["load", "at"],
+    )
+    assert_same_rows(merged.stored.collect(), table)
+    assert_same_rows(merged.new.collect(), new)
+
+
 def test_quantiles_are_exact_across_bands(frames, dice):
     groups = {
         None: [5],
@@ -140,18 +179,20 @@ def test_quantiles_are_exact_across_bands(frames, dice):
     )
 
 
-def test_top_per_group_is_the_same_beyond_the_trimming_threshold(skewed, settings):
+def test_top_per_group_is_the_same_beyond_the_trimming_threshold(skewed, settings, any_size):
     expected = top_per_group(skewed, ["key"], [-F.col("place")], 30).collect()
     with settings({"spark.sql.optimizer.windowGroupLimitThreshold": "10"}):
         assert_same_rows(top_per_group(skewed, ["key"], [-F.col("place")], 30).collect(), expected)
 
 
-def test_components_of_a_long_chain_a_star_and_a_ring(frames, dice):
+@pytest.mark.parametrize("batch_rows", ["2", "40", "10000"])
+def test_components_of_a_long_chain_a_star_and_a_ring(frames, dice, settings, batch_rows):
     chain = dice.sample(range(200), 200)
     edges = [*pairwise(chain), *((399, leaf) for leaf in range(300, 399)), (700, 700)]
     edges += [(500, 501), (501, 502), (502, 500), (501, 500)]
     expected = [(node, 0) for node in range(1, 200)] + [(node, 300) for node in range(301, 400)]
-    found = connected_components(frames.of("source int, target int", edges))
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        found = connected_components(frames.of("source int, target int", edges))
     assert_same_rows(found.collect(), [*expected, (501, 500), (502, 500)])
 
 

@@ -8,11 +8,13 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.builders import rows_of
-from voltledger.schema import REGISTRATIONS
+from tests.builders import record, rows_of, vehicles, write_tables
+from voltledger.plans.loading.loads import apply_loads
+from voltledger.plans.loading.staging import stage_feed
+from voltledger.schema import KEY, REGISTRATIONS
 from voltledger.sources.scratch import materialize, scratch_scope, shared_root
 from voltledger.sources.snapshots import Snapshot
-from voltledger.sources.stored_table import StoredTable
+from voltledger.sources.stored_table import StoredTable, working_table
 
 
 def test_a_draft_is_invisible_until_published(spark, tmp_path):
@@ -57,6 +59,18 @@ def test_the_catalog_name_follows_the_published_rows(spark, frames, tmp_path):
     assert spark.table(name).isEmpty() and table.snapshot().properties["last_id"] == 0
 
 
+def test_adopted_files_serve_until_the_first_change_and_stay_untouched(spark, frames, tmp_path):
+    source = Path(write_tables(tmp_path / "data", registrations=vehicles({"id": 7, KEY: "A"})))
+    before = {path: path.read_bytes() for path in source.iterdir()}
+    table = working_table(spark, source, tmp_path)
+    assert rows_of(spark.table(table.name), "id") == [(7,)]
+
+    apply_loads(table, stage_feed(frames.feed(record(1, "A", city="Z"), record(2, "B"))))
+    assert sorted(rows_of(spark.table(table.name), "id", "city")) == [(7, "Z"), (9, None)]
+    table.reset()
+    assert {path: path.read_bytes() for path in source.iterdir()} == before
+
+
 def test_a_failed_creation_step_is_raised(spark, tmp_path):
     with pytest.raises(AnalysisException):
         StoredTable(spark, tmp_path, "too.many.name.parts").create()

@@ -122,7 +122,7 @@ def _stream(args: argparse.Namespace) -> None:
     if args.every is None:
         job.run_available()
     else:
-        job.start(processingTime=f"{args.every} seconds").awaitTermination()
+        job.run(processingTime=f"{args.every} seconds")
 
 
 def _query(args: argparse.Namespace) -> None:

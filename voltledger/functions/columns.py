@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -18,6 +18,14 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, but later filters read the column instead of computing it again.
+
+    Spark pushes a filter through a projection by copying the expression, but not through explode.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, sorted and joined by commas; ``''`` if none does."""
     return F.concat_ws(",", *(F.when(conditions[name], name) for name in sorted(conditions)))

@@ -9,7 +9,9 @@ from voltledger.functions.numbers import number_numeral
 from voltledger.functions.text import strip
 from voltledger.schema import EV_TYPE_PREFIXES, EV_TYPES
 
-_USUAL_POINT = rf'\A\{{"type":"Point","coordinates":\[{json.NUMBER},{json.NUMBER}\]\}}\z'
+# Nearly all points share one spelling, with plain numbers below 200. They need no JSON parser.
+_USUAL_DEGREES = r"-?(?:1[0-9][0-9]|[1-9]?[0-9])(?:\.[0-9]++)?"
+_USUAL_POINT = rf'\A\{{"type":"Point","coordinates":\[{_USUAL_DEGREES},{_USUAL_DEGREES}\]\}}\z'
 
 
 def canonical_type(raw: ColumnOrName) -> Column:
@@ -27,16 +29,23 @@ def price_numeral(raw: ColumnOrName) -> Column:
     return number_numeral(F.replace(raw, F.lit(",")))
 
 
-def point_numerals(raw: ColumnOrName) -> Column:
-    """``[longitude, latitude]`` as numerals, or null unless the GeoJSON point has exactly both.
-
-    Nearly all points share one spelling, which is cut apart without starting a JSON parser.
-    """
-    raw = as_column(raw)
-    usual = F.split(F.substring_index(F.substring_index(raw, "[", -1), "]", 1), ",")
+def _parsed_point(raw: Column) -> Column:
     point = json.parse_object(json.quote_wide_numbers(raw), "coordinates: array<string>")
-    other = let(
+    numerals = let(
         F.transform(point["coordinates"], number_numeral),
         lambda pair: F.when((F.size(pair) == 2) & F.forall(pair, F.isnotnull), pair),
     )
-    return F.when(raw.rlike(_USUAL_POINT), usual).when(raw.contains("{"), other)
+    return F.when(raw.contains('"') & raw.contains("}"), numerals)
+
+
+def point_numerals(raw: ColumnOrName) -> Column:
+    """``[longitude, latitude]`` as numerals, or null unless the GeoJSON point has exactly both."""
+    raw = as_column(raw)
+    usual = F.split(F.substring_index(F.substring_index(raw, "[", -1), "]", 1), ",")
+    return F.when(raw.rlike(_USUAL_POINT), usual).otherwise(_parsed_point(raw))
+
+
+def unusual_point_numerals(raw: ColumnOrName) -> Column:
+    """Like ``point_numerals``, but null too for the usual spelling, whose numbers are small."""
+    raw = as_column(raw)
+    return F.when(~raw.rlike(_USUAL_POINT), _parsed_point(raw))

@@ -1,12 +1,12 @@
 """Strict parsing and exact rounding of numbers.
 
 Parsing takes two steps so that callers can tell "not a number" from "too large": the
-``*_numeral`` functions keep text that spells a number of any size, and a cast then narrows it.
+``*_numeral`` functions keep text that spells a number of any size, and ``narrow`` converts it.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DataType, DecimalType
 
 from voltledger.functions.columns import ColumnOrName, as_column
 
@@ -30,14 +30,27 @@ def number_numeral(text: ColumnOrName) -> Column:
     return _numeral(text, _NUMBER)
 
 
-def to_decimal(numeral: Column, target: DecimalType) -> Column:
-    """The numeral rounded to ``target``, halves away from zero; null if it does not fit.
+def may_reach_a_billion(text: ColumnOrName) -> Column:
+    """False only for text that is too short to spell so large a number, and has no exponent."""
+    text = as_column(text)
+    return (F.octet_length(text) > 9) | text.contains("e") | text.contains("E")
+
+
+def narrow(numeral: Column, target: DataType) -> Column:
+    """The numeral as an integer or decimal, halves away from zero; null if it does not fit.
 
     The written digits are rounded, not a binary approximation of them. The approximate magnitude
     only keeps extreme exponents such as ``1e-999999999`` away from the decimal arithmetic.
     """
+    if not isinstance(target, DecimalType):
+        return numeral.try_cast(target)
     magnitude = F.abs(numeral.try_cast("double"))
-    return F.when(magnitude < 1e-40, "0").when(magnitude < 1e40, numeral).try_cast(target)
+    return (
+        F.when(~(numeral.contains("e") | numeral.contains("E")), numeral)
+        .when(magnitude < 1e-40, "0")
+        .when(magnitude < 1e40, numeral)
+        .try_cast(target)
+    )
 
 
 def exact_mean(total: ColumnOrName, count: ColumnOrName, target: DecimalType) -> Column:

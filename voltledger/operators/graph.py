@@ -1,7 +1,10 @@
 """Graph algorithms on edge tables, as joins and aggregations."""
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,24 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.stack(F.lit(2), "high", "low", "low", "high").alias("node", "other"))
 
 
+def _local_stars(edges: DataFrame) -> DataFrame:
+    """Replace each batch of edges by as few as connect the same nodes: a star per component."""
+
+    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ends, nodes = pd.factorize(pd.concat([batch["high"], batch["low"]]), sort=True)
+            ends, least = ends.reshape(2, -1), np.arange(len(nodes))
+            while (ends[0] != ends[1]).any():
+                np.minimum.at(least, ends.max(axis=0), ends.min(axis=0))
+                while (least != least[least]).any():
+                    least = least[least]
+                ends = least[ends]
+            is_leaf = least < np.arange(len(nodes))
+            yield pd.DataFrame({"high": nodes[is_leaf], "low": nodes[least[is_leaf]]})
+
+    return edges.mapInPandas(contract, edges.schema)
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to the least node around it."""
     least = edges.groupBy(F.col("high").alias("low")).agg(F.min(edges["low"]).alias("least"))
@@ -45,18 +66,20 @@ def _is_stars(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, its least connected node, for edges ``source`` to ``target``.
 
-    Nodes that are the least of their component are left out. The alternation of large and small
-    stars (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) never adds edges,
-    and needs few passes even on long chains.
+    Nodes are numbers or text, and those that are the least of their component are left out. The
+    alternation of large and small stars (Kiveris et al., "Connected Components in MapReduce and
+    Beyond", 2014) never adds edges, and needs few passes even on long chains. Between passes, each
+    task connects what it can on its own.
     """
     ends = ("source", "target")
     edges = materialize(
         edges.where(F.col("source") != F.col("target"))
         .select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
         .distinct()
+        .transform(_local_stars)
     )
     while not _is_stars(edges):
-        edges = materialize(_large_star(materialize(_small_star(edges))))
+        edges = materialize(_local_stars(_large_star(materialize(_small_star(edges)))))
     return edges.toDF("node", "component")
 
 

@@ -12,6 +12,15 @@ from voltledger.sources.scratch import materialize
 ROWS_PER_SALT = 20_000
 SALTS_PER_PARTITION = 4
 
+_SAMPLED_PER_SALT = 200
+
+
+def _require_same_types(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> None:
+    """Salt goes by a hash of the key, and equal numbers of different types hash differently."""
+    own, other = dict(rows.dtypes), dict(lookup.dtypes)
+    if any(own[name] != other[name] for name in on):
+        raise TypeError(f"the join columns {list(on)} must have the same types on both sides")
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
@@ -22,6 +31,7 @@ def lookup_join(
     looks large to the planner even when it is tiny, and Spark would shuffle all rows before finding
     out. So such a lookup is written first to measure it.
     """
+    _require_same_types(rows, lookup, on)
     if not (fits_broadcast(lookup) or is_stored(lookup)):
         lookup = materialize(lookup)
     if fits_broadcast(lookup):
@@ -32,17 +42,20 @@ def lookup_join(
 def _hot_keys(rows: DataFrame, tag: Column, rows_per_salt: int) -> DataFrame | None:
     """``_tag`` and ``_salts`` of the largest keys, if any needs salt.
 
-    The list is limited so that it can be broadcast. A key beyond the limit is smaller than a
-    partition, and joins unsalted.
+    Salt changes where a row is joined and never the result, so a sample is enough to size it. The
+    list is limited so that it can be broadcast; a key beyond the limit is smaller than a partition.
     """
     width = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(width))
+    share = min(1.0, _SAMPLED_PER_SALT / rows_per_salt)
+    salts = F.ceil(F.col("count") / (share * rows_per_salt))
     hot = (
-        rows.groupBy(tag.alias("_tag"))
+        rows.select(tag.alias("_tag"))
+        .sample(share, seed=0)
+        .groupBy("_tag")
         .count()
-        .where(F.col("count") > rows_per_salt)
+        .where(salts > 1)
         .orderBy(F.desc("count"))
-        .select("_tag", salts.alias("_salts"))
+        .select("_tag", F.least(salts, F.lit(width)).alias("_salts"))
     )
     largest = [row.asDict() for row in hot.take(width)]
     return local_frame(rows.sparkSession, largest, hot.schema) if largest else None
@@ -60,8 +73,7 @@ def salted_join(
     Only the lookup rows of hot keys are replicated. The key columns of ``rows`` are read once
     beforehand to find those keys.
     """
-    if rows.select(*on).dtypes != lookup.select(*on).dtypes:
-        raise TypeError(f"the join columns {list(on)} must have the same types on both sides")
+    _require_same_types(rows, lookup, on)
     tag = F.xxhash64(*on)
     hot = _hot_keys(rows, tag, rows_per_salt)
     if hot is None:

@@ -1,7 +1,7 @@
 """Upsert by key, for tables that have no ``MERGE`` of their own."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,39 +10,54 @@ from voltledger.operators.joins import lookup_join
 from voltledger.sources.scratch import materialize
 
 
-def upsert(
-    stored: DataFrame, incoming: DataFrame, key: str, order: str, keep: Sequence[str] = ()
-) -> DataFrame:
-    """``stored`` as if the incoming rows had been applied one by one in their unique ``order``.
+class Upserted(NamedTuple):
+    """Every stored row with its current values, and the incoming rows that found no match."""
+
+    stored: DataFrame
+    new: DataFrame
 
-    A known key overwrites its stored rows, even with nulls, except in ``order`` and the ``keep``
-    columns: those stay as they were first inserted. A null key never matches and is always
-    inserted. Rows that are not mentioned stay.
 
-    Incoming rows are reduced to one change per key before the shuffle. When the changes are small
-    enough to broadcast, the stored rows are rewritten without being shuffled.
+def upsert(
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: str,
+    order: Sequence[str],
+    convert: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Upserted:
+    """The outcome of applying the incoming rows one by one, by their integer ``order`` columns.
+
+    A known key overwrites all its stored rows, even with nulls, in the columns that both sides
+    have. A new key gives one row with its last values and its first ``order``. A null key never
+    matches anything. Incoming rows with the same ``order`` are copies and count once.
+
+    Incoming rows are reduced to one change per key before the shuffle, and only the changes pass
+    through ``convert``. While they can be broadcast, the stored rows are not shuffled.
     """
-    fixed = [order, *keep]
-    updated = [name for name in stored.columns if name not in (key, *fixed)]
-    has_key = F.col(key).isNotNull()
-    stored_keys = stored.where(has_key).select(key, F.lit(True).alias("_is_stored")).distinct()
-    changes = materialize(
-        incoming.where(has_key)
-        .groupBy(key)
+    # A row without a key is known by its order, so that such rows do not gather in one task.
+    by_key, by_order = F.concat(key, F.lit("=")), F.concat_ws(",", *reversed(order))
+    values = [name for name in incoming.columns if name not in order]
+    changes = (
+        incoming.groupBy(F.coalesce(by_key, by_order).alias("_identity"))
         .agg(
-            F.min_by(F.struct(*fixed), order).alias("first"),
-            F.max_by(F.struct(*updated), order).alias("last"),
+            F.min(F.struct(*order)).alias("first"),
+            F.max_by(F.struct(*values), F.struct(*order)).alias("last"),
         )
-        .join(stored_keys.hint("merge"), key, "left")
-        .select(key, "first.*", "last.*", "_is_stored")
+        .select("_identity", "first.*", "last.*")
+        .transform(convert)
     )
-
-    new_values = changes.where("_is_stored").select(key, F.struct(*updated).alias("_new"))
-    rewritten = (
-        lookup_join(stored, new_values, [key], "left")
-        .select(key, *fixed, F.coalesce("_new", F.struct(*updated)).alias("_values"))
-        .select(key, *fixed, "_values.*")
+    if stored.isEmpty():
+        return Upserted(stored, changes.drop("_identity"))
+
+    updated = [name for name in stored.columns if name in changes.columns and name != key]
+    known = stored.select(by_key.alias("_identity"), F.lit(True).alias("_is_known")).dropna()
+    matched = materialize(
+        changes.join(known.distinct().hint("merge"), "_identity", "left").select(
+            key, *order, F.struct(*updated).alias("_new"), "_is_known"
+        )
+    )
+    current = F.coalesce("_new", F.struct(*updated))
+    rewritten = lookup_join(stored, matched, [key], "left").select(
+        *(current[name].alias(name) if name in updated else name for name in stored.columns)
     )
-    inserted = changes.where(F.col("_is_stored").isNull())
-    parts = (rewritten, inserted, incoming.where(~has_key))
-    return reduce(DataFrame.union, (part.select(stored.columns) for part in parts))
+    new = matched.where(F.col("_is_known").isNull()).select(*order, key, "_new.*")
+    return Upserted(rewritten, new)

@@ -1,11 +1,12 @@
 """Ordered window figures over groups of any size.
 
 A plain window sorts each group in one task, and all rows if there are no groups. ``ordered_scan``
-cuts the rows into slices at sampled positions and runs the window inside each slice. Only groups
-that a cut passes through need more: each of their slices is summarised in one row, the same window
-runs over those few summaries, and its result is carried back into the slices.
+cuts large groups into slices at sampled positions and runs the window inside each slice. Each slice
+is also summarised in one row, the same window runs over those few summaries, and its result is
+carried back into the slices.
 """
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from statistics import median_low
@@ -16,10 +17,12 @@ from pyspark.sql.types import ArrayType
 
 from voltledger.functions.columns import ColumnOrName, as_column
 from voltledger.session import shuffle_partitions
+from voltledger.sizing import is_tiny
 
 CUTS_PER_PARTITION = 16
 MAX_CUTS = 32_767
 
+_CUTS_IN_LARGE_GROUP = 3
 _NEGLIGIBLE_ROWS = 1000
 
 
@@ -46,9 +49,9 @@ def sum_before(value: ColumnOrName) -> Figure:
     """The sum over the group's earlier rows; 0 in its first row."""
     return Figure(
         as_column(value),
-        over=lambda value, window: F.sum(value).over(_earlier(window)),
+        over=lambda value, window: F.zeroifnull(F.sum(value).over(_earlier(window))),
         summarise=lambda value, _: F.sum(value),
-        merge=lambda own, carried: F.zeroifnull(own) + F.zeroifnull(carried),
+        merge=lambda own, carried: own + F.zeroifnull(carried),
         counts_copies=True,
     )
 
@@ -112,6 +115,16 @@ def _sample_cuts(placed: DataFrame) -> list[Row]:
     )
 
 
+def _in_large_groups(cuts: Sequence[Row]) -> list[Row]:
+    """A group that draws hardly any cuts is a fraction of one partition, and stays whole."""
+    drawn = Counter(cut.tag for cut in cuts)
+    return [cut for cut in cuts if drawn[cut.tag] >= _CUTS_IN_LARGE_GROUP]
+
+
+def _is_cut(cuts: Sequence[Row]) -> Column:
+    return F.col("_place.tag").isin(sorted({cut.tag for cut in cuts}))
+
+
 def _has_hot_place(cuts: Sequence[Row]) -> bool:
     """No cut can part the copies of one row. If they swell a bucket, they must go beforehand."""
     sizes = [cut.rows for cut in cuts]
@@ -119,13 +132,13 @@ def _has_hot_place(cuts: Sequence[Row]) -> bool:
 
 
 def _sliced(placed: DataFrame, cuts: Sequence[Row]) -> DataFrame:
-    """Add ``_slice``, the number of cuts before each row's place.
+    """Add ``_slice``, the number of cuts before each row's place; null in groups that stay whole.
 
     This is a binary search with one projection per level, which stays in generated code. The cuts
     are constants of the plan, so a task that is run again puts every row into the same slice.
     """
     list_type = ArrayType(placed.schema["_place"].dataType)
-    sliced = placed.withColumn("_slice", F.lit(0))
+    sliced = placed.withColumn("_slice", F.when(_is_cut(cuts), 0))
     for bit in reversed(range(len(cuts).bit_length())):
         level = ",".join(cut.text for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)])
         probe = F.get(F.from_json(F.lit(f"[{level}]"), list_type), "_slice")
@@ -141,8 +154,7 @@ def _carried(
 
     A cut adds at most two summaries, which bounds both the window and the result.
     """
-    tags = ", ".join(sorted({f"{cut.tag}L" for cut in cuts})) or "NULL"
-    values = sliced.where(f"_place.tag IN ({tags})").select(
+    values = sliced.where(_is_cut(cuts)).select(
         "_group", "_slice", "_place", *(f.value.alias(name) for name, f in figures.items())
     )
     if drop_copies and any(f.counts_copies for f in figures.values()):
@@ -170,34 +182,31 @@ def ordered_scan(
     """Add one column per figure, computed per group of ``keys`` in ascending ``order``.
 
     Without keys all rows form one group. Negate a number to order by it descending. With
-    ``drop_copies``, rows that agree in keys and order are copies and count once. ``rows`` is read
-    three times, two of them narrowly, so write it first if it is costly. It is shuffled once.
+    ``drop_copies``, rows that agree in keys and order are copies and count once. ``rows`` is
+    shuffled once, and read up to twice more in a few columns, so write it first if it is costly.
     """
     group = F.struct(*keys) if keys else F.lit(0)
     terms = [as_column(term).alias(f"term_{i}") for i, term in enumerate(order)]
     placed = rows.withColumns(
         {"_group": group, "_place": F.struct(F.xxhash64(group).alias("tag"), *terms)}
     )
-    cuts = _sample_cuts(placed)
+    sample = [] if is_tiny(rows) else _sample_cuts(placed)
+    cuts = _in_large_groups(sample)
     sliced = _sliced(placed, cuts)
-    carried = _carried(sliced, cuts, figures, drop_copies)
 
     within = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    sliced = sliced.drop("_group", "_place")
-    if drop_copies and _has_hot_place(cuts):
-        sliced = sliced.distinct()
+    scanned = sliced.drop("_group", "_place")
+    if drop_copies and _has_hot_place(sample):
+        scanned = scanned.distinct()
     elif drop_copies:
         is_first_copy = F.row_number().over(within) == F.rank().over(within)
-        sliced = sliced.withColumn("_is_first", is_first_copy).where("_is_first")
-    return (
-        sliced.withColumns({name: f.over(f.value, within) for name, f in figures.items()})
-        .withColumn("_group", group)
-        .join(F.broadcast(carried), ["_group", "_slice"], "left")
-        .select(
-            *rows.columns,
-            *(
-                f.merge(F.col(name), F.col(f"_carried_{name}")).alias(name)
-                for name, f in figures.items()
-            ),
+        scanned = scanned.withColumn("_is_first", is_first_copy).where("_is_first")
+    scanned = scanned.withColumns({name: f.over(f.value, within) for name, f in figures.items()})
+    if cuts:
+        carried = F.broadcast(_carried(sliced, cuts, figures, drop_copies))
+        scanned = (
+            scanned.withColumn("_group", group)
+            .join(carried, ["_group", "_slice"], "left")
+            .withColumns({n: f.merge(F.col(n), F.col(f"_carried_{n}")) for n, f in figures.items()})
         )
-    )
+    return scanned.select(*rows.columns, *figures)

@@ -21,24 +21,30 @@ class PeerLevels:
         self._levels = levels
         self.columns = list(dict.fromkeys(name for names in levels.values() for name in names))
 
-    def _cell(self, level: str) -> Column:
-        values = [F.col(name).cast("string") for name in self._levels[level]] or [F.lit("")]
-        return F.when(F.concat(*values).isNotNull(), F.array(*values))
+    def cell(self, prefix: str = "") -> Column:
+        """All the columns as one struct, null in those that the row's ``level`` does not use."""
+
+        def if_used(name: str) -> Column:
+            users = [level for level, names in self._levels.items() if name in names]
+            return F.when(F.col("level").isin(users), F.col(prefix + name)).alias(name)
+
+        return F.struct(*map(if_used, self.columns))
 
     def counts(self, rows: DataFrame, *values: str) -> DataFrame:
         """``level``, ``cell``, the ``values`` and ``count``; a cell may be listed more than once.
 
         Equal rows are counted before they are repeated for each level.
         """
-        cells = [
-            F.struct(F.lit(level).alias("level"), self._cell(level).alias("cell"))
-            for level in self._levels
+        complete_levels = [
+            F.when(F.concat(F.lit(""), *names).isNotNull(), level)
+            for level, names in self._levels.items()
         ]
         return (
             rows.groupBy(*self.columns, *values)
             .count()
-            .select(F.inline(F.array(*cells)), *values, "count")
-            .where(F.col("cell").isNotNull())
+            .withColumn("level", F.explode(F.array(*complete_levels)))
+            .where(F.col("level").isNotNull())
+            .select("level", self.cell().alias("cell"), *values, "count")
         )
 
     def medians(self, rows: DataFrame, value: str) -> DataFrame:
@@ -49,15 +55,20 @@ class PeerLevels:
         return medians.select("level", "cell", "n", F.col("median").cast("double"))
 
     def attach(self, rows: DataFrame, statistics: DataFrame) -> DataFrame:
-        """Add ``peers``: the statistics of each of the row's known groups, narrowest first."""
+        """Add the statistics of the row's group at every level, for ``peers`` to refer to."""
         statistics = materialize(statistics)
         figures = F.struct(*(name for name in statistics.columns if name != "cell"))
-        found = {level: f"_peers_{level}" for level in self._levels}
-        joined = rows
-        for level, name in found.items():
-            lookup = statistics.where(F.col("level") == level).select("cell", figures.alias(name))
-            joined = lookup_join(
-                joined.withColumn("cell", self._cell(level)), lookup, ["cell"], "left"
+        for level, names in self._levels.items():
+            found = f"_peers_{level}"
+            groups = statistics.where(F.col("level") == level).select(
+                *(f"cell.{name}" for name in names), figures.alias(found)
             )
-        peers = F.array_compact(F.array(*found.values()))
-        return joined.select(*rows.columns, peers.alias("peers"))
+            if names:
+                rows = lookup_join(rows, groups, names, "left")
+            else:
+                rows = rows.withColumn(found, groups.scalar())
+        return rows
+
+    def peers(self, *levels: str) -> list[Column]:
+        """The attached statistics of these levels or else of all; null for an unknown group."""
+        return [F.col(f"_peers_{level}") for level in levels or self._levels]

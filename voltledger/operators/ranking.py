@@ -31,12 +31,6 @@ def top_per_group(
 def latest_per_key(
     rows: DataFrame, keys: Sequence[ColumnOrName], version: Sequence[str]
 ) -> DataFrame:
-    """The row with the greatest ``version`` for each key, reduced before the shuffle."""
-    named = [key for key in keys if isinstance(key, str)]
-    others = [name for name in rows.columns if name not in named]
-    return (
-        rows.groupBy(*keys)
-        .agg(F.max_by(F.struct(*others), F.struct(*version)).alias("_latest"))
-        .select(*named, "_latest.*")
-        .select(*rows.columns)
-    )
+    """The row with the greatest ``version`` for each key. Spark trims each key before the shuffle."""
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, version))
+    return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")

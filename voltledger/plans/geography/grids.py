@@ -66,11 +66,11 @@ def dense_areas(
     """
     cells = materialize(_on_grid(registrations, cells_per_degree).groupBy(*_CELL).count())
     located = cells.agg(F.sum("count")).first()[0]
-    dense = cells.where(F.col("count") * one_in >= located).withColumn("node", F.struct(*_CELL))
-    onward = [
-        F.struct(*((F.col(name) + by).alias(name) for name, by in zip(_CELL, shift)))
-        for shift in ((0, 1), (1, -1), (1, 0), (1, 1))
-    ]
+    # Cells are numbered row by row, with a gap between rows so that they do not wrap around.
+    row = 360 * cells_per_degree + 2
+    number = F.col("lat_cell").cast("long") * row + F.col("lon_cell")
+    dense = cells.where(F.col("count") * one_in >= located).withColumn("node", number)
+    onward = [F.col("node") + step for step in (1, row - 1, row, row + 1)]
     touching = dense.select(
         F.col("node").alias("source"), F.explode(F.array(*onward)).alias("target")
     ).join(dense.select(F.col("node").alias("target")), "target")
@@ -82,7 +82,7 @@ def dense_areas(
         .select(
             *_CELL,
             F.col("count").alias("vehicles"),
-            *(F.col("area")[name].alias(f"area_{name}") for name in _CELL),
+            *(F.min_by(name, "node").over(area).alias(f"area_{name}") for name in _CELL),
             F.count("*").over(area).alias("area_cells"),
             F.sum("count").over(area).alias("area_vehicles"),
         )

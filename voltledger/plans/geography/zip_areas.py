@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltledger.functions.columns import sum_where, varies
+from voltledger.functions.columns import sum_where, varies, with_costly_column
 from voltledger.functions.geo import great_circle_km, is_usable
 from voltledger.functions.vehicles import is_bev, is_priced, mean_price
 from voltledger.operators.joins import lookup_join
@@ -33,15 +33,16 @@ def geocode_faults(registrations: DataFrame, far_km: float = 50) -> DataFrame:
     distance = F.when(is_usable(), great_circle_km(*_POINT, *_CENTRE))
     fault = (
         F.when(latitude.isNull() | longitude.isNull(), "missing")
-        .when(is_usable(), F.when(distance > far_km, "far_from_zip"))
+        .when(is_usable(), F.when(F.col("distance_km") > far_km, "far_from_zip"))
         .when((latitude == 0) & (longitude == 0), "zero")
         .when(is_usable(longitude, latitude), "swapped")
         .otherwise("out_of_range")
     )
     points = registrations.select("id", "zip_code", *_POINT)
+    centred = lookup_join(points, zip_centres(registrations), ["zip_code"], "left")
     return (
-        lookup_join(points, zip_centres(registrations), ["zip_code"], "left")
-        .select("id", "zip_code", fault.alias("fault"), distance.alias("distance_km"))
+        with_costly_column(centred, "distance_km", distance)
+        .select("id", "zip_code", fault.alias("fault"), "distance_km")
         .where(F.col("fault").isNotNull())
     )
 

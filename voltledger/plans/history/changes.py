@@ -3,7 +3,9 @@
 A placeholder key can hold much of the feed, so sequences are walked with ``ordered_scan``.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltledger.functions.columns import count_true
@@ -20,6 +22,8 @@ from voltledger.operators.ordered import (
 from voltledger.schema import KEY, RAW_ATTRIBUTES, RAW_FIELDS
 from voltledger.sources.scratch import materialize
 
+VERSION = ("from_feed", "number")
+
 _ADDRESS = ("state", "county", "city", "zip_code")
 _DESCRIPTIVE_FIELDS = (
     "vin_1_10",
@@ -36,12 +40,12 @@ _DESCRIPTIVE_FIELDS = (
 def vehicle_versions(registrations: DataFrame, feed: DataFrame, *fields: str) -> DataFrame:
     """Text fields of all keyed rows, redeliveries included.
 
-    ``version`` sorts a key's stored rows by id, ahead of its feed records by seq.
+    The ``VERSION`` columns sort a key's stored rows by id, ahead of its feed records by seq.
     """
 
     def versions(rows: DataFrame, from_feed: bool, number: str) -> DataFrame:
-        version = F.struct(F.lit(from_feed).alias("from_feed"), F.col(number).alias("number"))
-        return rows.where(has_key()).select(KEY, version.alias("version"), *fields)
+        selected = rows.where(has_key()).select(KEY, F.lit(from_feed), number, *fields)
+        return selected.toDF(KEY, *VERSION, *fields)
 
     return versions(registrations, False, "id").union(versions(feed, True, "seq"))
 
@@ -121,15 +125,30 @@ def stale_records(feed: DataFrame) -> DataFrame:
 
 def best_known_values(registrations: DataFrame, feed: DataFrame) -> DataFrame:
     """Each descriptive field's last filled value, and how many of them the last version lacks."""
-    last_filled = {name: F.when(is_filled(name), F.col("version")) for name in _DESCRIPTIVE_FIELDS}
-    restored = count_true(*(F.max(version) < F.max("version") for version in last_filled.values()))
+
+    def filled_fields(row: Callable[[str], Column]) -> Column:
+        return count_true(*(is_filled(row(name)) for name in _DESCRIPTIVE_FIELDS))
+
+    def last_known(rows: DataFrame, order: str, name: str) -> DataFrame:
+        values = [
+            F.max_by(field, F.when(is_filled(field), F.col(order))).alias(field)
+            for field in _DESCRIPTIVE_FIELDS
+        ]
+        in_last = F.max_by(filled_fields(F.col), order).alias("filled_in_last")
+        known = rows.where(has_key()).groupBy(KEY).agg(F.struct(*values, in_last).alias(name))
+        return known.hint("merge")
+
+    def best(name: str) -> Column:
+        return F.coalesce(F.col("fed")[name], F.col("stored")[name])
+
+    versions = vehicle_versions(registrations, feed).distinct().groupBy(KEY).count()
     return (
-        vehicle_versions(registrations, feed, *_DESCRIPTIVE_FIELDS)
-        .distinct()
-        .groupBy(KEY)
-        .agg(
-            *(F.max_by(name, version).alias(name) for name, version in last_filled.items()),
-            F.count("*").alias("versions"),
-            restored.alias("restored"),
+        versions.join(last_known(registrations, "id", "stored"), KEY, "left")
+        .join(last_known(feed, "seq", "fed"), KEY, "left")
+        .select(
+            KEY,
+            *(best(name).alias(name) for name in _DESCRIPTIVE_FIELDS),
+            F.col("count").alias("versions"),
+            (filled_fields(best) - best("filled_in_last")).alias("restored"),
         )
     )

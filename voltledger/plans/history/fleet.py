@@ -9,8 +9,8 @@ from voltledger.functions.vehicles import has_key
 from voltledger.operators.joins import lookup_join
 from voltledger.operators.ordered import ordered_scan, sum_before
 from voltledger.operators.ranking import latest_per_key
-from voltledger.plans.loading.cleaning import clean_records, is_valid
-from voltledger.schema import ATTRIBUTES, KEY
+from voltledger.plans.loading.cleaning import check_records, clean_records, is_valid
+from voltledger.schema import ATTRIBUTES, KEY, RAW_FIELDS
 from voltledger.sources.scratch import materialize
 from voltledger.sources.stored_table import ROWS, StoredTable
 
@@ -21,13 +21,12 @@ _PAIR = ["electric_utility", "county"]
 
 def preview_merge(registrations: DataFrame, feed: DataFrame) -> DataFrame:
     """Per key, what its last valid record would do to its stored row. Nothing is written."""
-
-    def latest(rows: DataFrame, version: str, name: str) -> DataFrame:
-        values = rows.where(has_key()).select(KEY, version, F.struct(*ATTRIBUTES).alias(name))
-        return latest_per_key(values, [KEY], [version])
-
-    stored = latest(registrations, "id", "old")
-    offered = latest(clean_records(feed).where(is_valid()), "seq", "new")
+    values = F.struct(*ATTRIBUTES)
+    rows = latest_per_key(registrations.where(has_key()).drop("created_at"), [KEY], ["id"])
+    valid = check_records(feed.where(has_key())).where(is_valid()).select("seq", *RAW_FIELDS)
+    records = clean_records(latest_per_key(valid, [KEY], ["seq"]))
+    stored = rows.select(KEY, "id", values.alias("old"))
+    offered = records.select(KEY, "seq", values.alias("new"))
     old, new = F.col("old"), F.col("new")
     action = (
         F.when(old.isNull(), "insert")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from voltledger.functions.text import is_filled
 from voltledger.operators.graph import page_rank
 from voltledger.operators.ordered import ordered_scan, previous_row
-from voltledger.plans.history.changes import vehicle_versions
+from voltledger.plans.history.changes import VERSION, vehicle_versions
 from voltledger.schema import KEY
 
 
@@ -18,7 +18,7 @@ def moves(registrations: DataFrame, feed: DataFrame, place: str) -> DataFrame:
     versions = ordered_scan(
         vehicle_versions(registrations, feed, "vin_1_10", place),
         [KEY],
-        ["version"],
+        VERSION,
         drop_copies=True,
         previous=previous_row("vin_1_10", place),
     )

@@ -7,7 +7,7 @@ from voltledger.plans.history import changes, fleet, moves
 from voltledger.plans.reports.business import utility_county_counts
 from voltledger.sources.scratch import job_folder
 from voltledger.sources.snapshots import Snapshot, publish_table
-from voltledger.sources.stored_table import working_copy
+from voltledger.sources.stored_table import working_table
 from voltledger.sources.tables import read_feed, read_load_runs, read_registrations
 
 
@@ -63,7 +63,7 @@ def retire_missing_vehicles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Move stored vehicles that the feed no longer lists to an archive, and return the archive."""
-    table = working_copy(spark, data_dir, job_folder(spark, out_dir))
+    table = working_table(spark, data_dir, job_folder(spark, out_dir))
     return fleet.retire_unmentioned(table, read_feed(spark, data_dir))
 
 

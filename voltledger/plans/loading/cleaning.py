@@ -1,71 +1,80 @@
-"""Raw text fields to typed columns, with the checks that the stored table imposes.
+"""Raw text fields to typed columns, and the checks that the stored table imposes.
 
 Text that is no number becomes null silently. A number too large for its column, or an unknown
 vehicle type, is a fault, and a record with a fault is invalid.
+
+Checking costs a fraction of cleaning, because most values are too short to be too large. So a load
+checks every record, but cleans only those that end up in the table.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltledger.functions.columns import names_where
-from voltledger.functions.fields import canonical_type, point_numerals, price_numeral
-from voltledger.functions.numbers import integer_numeral, to_decimal
-from voltledger.schema import DEGREES, EV_TYPES, LOADED_COLUMNS, MONEY, POINT, RAW_FIELDS
+from voltledger.functions.columns import let, names_where, with_costly_column
+from voltledger.functions.fields import (
+    canonical_type,
+    point_numerals,
+    price_numeral,
+    unusual_point_numerals,
+)
+from voltledger.functions.numbers import integer_numeral, may_reach_a_billion, narrow
+from voltledger.schema import EV_TYPES, LOADED_COLUMNS, POINT, RAW_FIELDS, REGISTRATIONS
 
-CLEANED_COLUMNS = ("latitude", "longitude", "model_year", "ev_type", "electric_range", "base_msrp")
+_PARSERS = {
+    "model_year": integer_numeral,
+    "electric_range": integer_numeral,
+    "base_msrp": price_numeral,
+}
 
 
-def is_valid() -> Column:
-    """Whether a row of ``check_records`` or ``clean_records`` has no fault."""
-    return F.col("faults") == ""
+def _coordinates(pair: str) -> dict[str, Column]:
+    return {"longitude": F.get(pair, 0), "latitude": F.get(pair, 1)}
 
 
-def check_records(raw: DataFrame) -> DataFrame:
-    """Keep the raw fields and add ``clean``, a struct of the cleaned columns, and ``faults``.
-
-    ``faults`` lists the offending columns, sorted and joined by commas. It is empty if the record
-    is valid.
-    """
-    numerals = {
-        "_year": integer_numeral("model_year"),
-        "_range": integer_numeral("electric_range"),
-        "_price": price_numeral("base_msrp"),
-        "_type": canonical_type("ev_type"),
-    }
-    sources = {
-        "latitude": F.get("_point", 1),
-        "longitude": F.get("_point", 0),
-        "model_year": F.col("_year"),
-        "electric_range": F.col("_range"),
-        "base_msrp": F.col("_price"),
-    }
-    typed = {
-        "latitude": to_decimal(sources["latitude"], DEGREES),
-        "longitude": to_decimal(sources["longitude"], DEGREES),
-        "model_year": sources["model_year"].try_cast("int"),
-        "ev_type": F.col("_type"),
-        "electric_range": sources["electric_range"].try_cast("int"),
-        "base_msrp": to_decimal(sources["base_msrp"], MONEY),
-    }
-    clean = F.col("clean")
-    too_large = {name: text.isNotNull() & clean[name].isNull() for name, text in sources.items()}
-    faults = names_where({**too_large, "ev_type": ~clean["ev_type"].isin(*EV_TYPES)})
-
-    # Exploding a single value keeps a filter on faults from being pushed into a second parse.
+def _stored_value(name: str, numeral: Column) -> Column:
+    return narrow(numeral, REGISTRATIONS[name].dataType)
+
+
+def _is_too_large(name: str, numeral: Column) -> Column:
+    return let(numeral, lambda text: text.isNotNull() & _stored_value(name, text).isNull())
+
+
+@cache
+def _faults() -> Column:
+    conditions = {"ev_type": ~canonical_type("ev_type").isin(*EV_TYPES)}
+    for name, parse in _PARSERS.items():
+        conditions[name] = may_reach_a_billion(name) & _is_too_large(name, parse(name))
+    for name, numeral in _coordinates("_point").items():
+        conditions[name] = F.isnotnull("_point") & _is_too_large(name, numeral)
+    return names_where(conditions)
+
+
+@cache
+def _cleaning_steps() -> tuple[dict[str, Column], dict[str, Column]]:
+    """Raw fields to numerals, and numerals to stored values. Building these takes a while."""
+    parsed = {name: parse(name) for name, parse in _PARSERS.items()}
+    numerals = {**{name: F.col(name) for name in parsed}, **_coordinates(POINT)}
     return (
-        raw.withColumns({**numerals, "_point": point_numerals(POINT)})
-        .withColumn("clean", F.struct(*(typed[name].alias(name) for name in CLEANED_COLUMNS)))
-        .select(*raw.columns, "clean", F.explode(F.array(faults)).alias("faults"))
+        {**parsed, POINT: point_numerals(POINT), "ev_type": canonical_type("ev_type")},
+        {name: _stored_value(name, numeral) for name, numeral in numerals.items()},
     )
 
 
-def cleaned_columns(checked: DataFrame) -> DataFrame:
-    """Rows of ``check_records`` with the loaded columns in place of the raw fields."""
-    carried = [name for name in checked.columns if name not in (*RAW_FIELDS, "clean", "faults")]
-    loaded = [f"clean.{name}" if name in CLEANED_COLUMNS else name for name in LOADED_COLUMNS]
-    return checked.select(*carried, *loaded, "faults")
+def is_valid() -> Column:
+    """Whether a row of ``check_records`` has no fault."""
+    return F.col("faults") == ""
+
+
+def check_records(raw: DataFrame) -> DataFrame:
+    """Add ``faults``: the offending columns, sorted and joined by commas, or else empty text."""
+    pointed = raw.withColumn("_point", unusual_point_numerals(POINT))
+    return with_costly_column(pointed, "faults", _faults()).drop("_point")
 
 
 def clean_records(raw: DataFrame) -> DataFrame:
-    """Turn the 16 raw fields into the 17 loaded columns and ``faults``. No row is dropped."""
-    return cleaned_columns(check_records(raw))
+    """Turn the 16 raw fields into the 17 loaded columns, after any others. No row is dropped."""
+    parse, convert = _cleaning_steps()
+    carried = [name for name in raw.columns if name not in RAW_FIELDS]
+    return raw.withColumns(parse).withColumns(convert).select(*carried, *LOADED_COLUMNS)

@@ -6,6 +6,7 @@ just one merge and one rewrite of the table.
 """
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 from voltledger.functions.columns import sum_where
 from voltledger.operators.joins import lookup_join
 from voltledger.operators.merge import upsert
-from voltledger.plans.loading.staging import StagedLoads
-from voltledger.schema import KEY, LOADED_COLUMNS
-from voltledger.sources.scratch import scratch_scope
+from voltledger.operators.numbering import number_positions
+from voltledger.plans.loading.cleaning import clean_records
+from voltledger.plans.loading.staging import ORIGIN, StagedLoads
+from voltledger.schema import KEY, REGISTRATIONS
+from voltledger.sources.scratch import materialize, scratch_scope
 from voltledger.sources.snapshots import Snapshot
 from voltledger.sources.stored_table import ROWS, StoredTable
 
@@ -25,27 +28,22 @@ _LOGGED_REJECTIONS = 20
 _log = logging.getLogger(__name__)
 
 
-def upsert_registrations(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge rows that carry the id and creation time they would get if they were inserted."""
-    return upsert(stored, incoming, key=KEY, order="id", keep=["created_at"])
+class DraftedLoads(NamedTuple):
+    """The table after some loads, not yet published, and its new rows with their ``load_id``."""
 
+    draft: Snapshot
+    inserted: DataFrame
 
-def number_records(staged: StagedLoads, last_id: int) -> DataFrame:
-    """The accepted records as table rows, each having drawn the next number after ``last_id``.
 
-    Nothing is sorted here: a record adds its own place to its load's offset.
+def draw_ids(records: DataFrame, staged: StagedLoads, last_id: int) -> DataFrame:
+    """Add ``id`` and ``created_at`` to some or all of the distinct accepted records.
+
+    Every accepted record draws the next number after ``last_id``, whether it is inserted or not.
     """
-    accepted = staged.accepted()
-    skipped = accepted.agg(F.min("offset")).scalar()
-    starts = accepted.select(
-        "load_id",
-        (F.col("offset") - skipped + (last_id + 1)).alias("first_id"),
-        F.col("loaded_at").alias("created_at"),
-    )
-    number = F.col("first_id") + F.col("record_no")
-    return lookup_join(staged.records, starts, ["load_id"]).select(
-        "load_id", number.alias("id"), *LOADED_COLUMNS, "created_at"
-    )
+    dates = staged.accepted().select("load_id", F.col("loaded_at").alias("created_at"))
+    words = materialize(lookup_join(staged.words, dates, ["load_id"]))
+    numbered = number_positions(records, words, *ORIGIN)
+    return numbered.withColumn("id", F.col("number") + last_id).drop("number")
 
 
 def describe_rejections(staged: StagedLoads) -> list[str]:
@@ -54,30 +52,34 @@ def describe_rejections(staged: StagedLoads) -> list[str]:
     return [f"load {row.load_id}: {row.reason}" for row in first.take(_LOGGED_REJECTIONS)]
 
 
-def draft_loads(snapshot: Snapshot, staged: StagedLoads) -> Snapshot:
-    """Write the table after these loads, and their verdicts, without publishing either."""
-    accepted = F.col("reason").isNull()
-    offset = F.when(accepted, F.col("offset"))
-    offered, applied, rejected, numbers_drawn = staged.loads.agg(
+def _count_and_log_accepted(staged: StagedLoads) -> int:
+    offered, accepted, rejected = staged.loads.agg(
         F.zeroifnull(F.sum("records")),
-        sum_where(accepted, "records"),
+        sum_where(F.col("reason").isNull(), "records"),
         F.count("reason"),
-        F.zeroifnull(F.max(offset + F.col("records")) - F.min(offset)),
     ).first()
-    _log.info("%d records offered, %d applied, %d loads rejected", offered, applied, rejected)
+    _log.info("%d records offered, %d accepted, %d loads rejected", offered, accepted, rejected)
     if rejected:
         _log.warning("left out %s", "; ".join(describe_rejections(staged)))
+    return accepted
 
-    last_id = snapshot.properties["last_id"]
-    with scratch_scope():
-        changed = {}
-        if applied:
-            incoming = number_records(staged, last_id)
-            changed[ROWS] = upsert_registrations(snapshot.read(ROWS), incoming)
-        draft = snapshot.write(changed, append={LOAD_REPORT: staged.verdicts()})
-    return draft.with_properties(last_id=last_id + numbers_drawn)
+
+def draft_loads(snapshot: Snapshot, staged: StagedLoads) -> DraftedLoads:
+    """Write the table after these loads, and their verdicts, without publishing either."""
+    accepted, last_id = _count_and_log_accepted(staged), snapshot.properties["last_id"]
+    stored, report = snapshot.read(ROWS), {LOAD_REPORT: staged.loads}
+    if not accepted:
+        nothing = stored.limit(0).withColumn("load_id", F.lit(None).cast("long"))
+        return DraftedLoads(snapshot.write(append=report), nothing)
+
+    merged = upsert(stored, staged.accepted_records(), KEY, ORIGIN, convert=clean_records)
+    inserted = draw_ids(merged.new, staged, last_id)
+    rows = merged.stored.union(inserted.select(REGISTRATIONS.names))
+    draft = snapshot.write({ROWS: rows}, append=report)
+    return DraftedLoads(draft.with_properties(last_id=last_id + accepted), inserted)
 
 
 def apply_loads(table: StoredTable, staged: StagedLoads) -> DataFrame:
     """Apply the accepted loads, publish the table, and return its rows as read back."""
-    return table.publish(draft_loads(table.snapshot(), staged)).read(ROWS)
+    with scratch_scope():
+        return table.publish(draft_loads(table.snapshot(), staged).draft).read(ROWS)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltledger.operators.ordered import ordered_scan, rows_before
-from voltledger.plans.loading.cleaning import check_records, cleaned_columns, is_valid
-from voltledger.plans.loading.loads import upsert_registrations
+from voltledger.functions.vehicles import has_key
+from voltledger.plans.loading.cleaning import check_records, is_valid
+from voltledger.plans.loading.loads import draft_loads
+from voltledger.plans.loading.staging import stage_feed
 from voltledger.schema import KEY
-from voltledger.sources.scratch import materialize
+from voltledger.sources.scratch import materialize, scratch_scope
 from voltledger.sources.stored_table import ROWS, StoredTable
 
 QUARANTINE = "quarantine"
@@ -15,15 +16,15 @@ QUARANTINE = "quarantine"
 
 def quarantined_records(checked: DataFrame) -> DataFrame:
     """The invalid rows of ``check_records``, raw, with their offending columns as ``reasons``."""
-    return checked.where(~is_valid()).drop("clean").withColumnRenamed("faults", "reasons")
+    return checked.where(~is_valid()).withColumnRenamed("faults", "reasons")
 
 
 def _outcomes(checked: DataFrame, stored: DataFrame) -> DataFrame:
     """Winners are joined back on their unique ``seq``, so a hot key is never joined on."""
-    has_key = F.col(KEY).isNotNull()
-    stored_keys = stored.where(has_key).select(KEY, F.lit("updated").alias("won")).distinct()
+    records = materialize(checked.select("seq", KEY, "faults"))
+    stored_keys = stored.where(has_key()).select(KEY, F.lit("updated").alias("won")).distinct()
     winners = (
-        checked.where(is_valid() & has_key)
+        records.where(is_valid() & has_key())
         .groupBy(KEY)
         .agg(F.max("seq").alias("seq"))
         .join(stored_keys, KEY, "left")
@@ -31,26 +32,22 @@ def _outcomes(checked: DataFrame, stored: DataFrame) -> DataFrame:
     )
     outcome = (
         F.when(~is_valid(), "quarantined")
-        .when(~has_key, "inserted")
+        .when(~has_key(), "inserted")
         .otherwise(F.coalesce("won", F.lit("superseded")))
     )
-    return checked.join(winners, "seq", "left").select(
-        "seq", KEY, outcome.alias("outcome"), F.nullif("faults", F.lit("")).alias("reasons")
+    reasons = F.nullif("faults", F.lit(""))
+    return (
+        records.dropDuplicates(["seq"])
+        .join(winners, "seq", "left")
+        .select("seq", KEY, outcome.alias("outcome"), reasons.alias("reasons"))
     )
 
 
-def load_valid_records(table: StoredTable, feed: DataFrame) -> DataFrame:
+def load_valid_records(table: StoredTable, feed: DataFrame, load_id: int = 0) -> DataFrame:
     """Upsert a feed as one load, publish table and quarantine together, account for each record."""
-    snapshot = table.snapshot()
-    stored, last_id = snapshot.read(ROWS), snapshot.properties["last_id"]
-    numbered = ordered_scan(feed, [], ["seq"], drop_copies=True, record_no=rows_before())
-    checked = materialize(check_records(numbered).withColumn("created_at", F.localtimestamp()))
-    incoming = cleaned_columns(checked.where(is_valid())).withColumn(
-        "id", F.col("record_no") + (last_id + 1)
-    )
-    draft = snapshot.write(
-        {ROWS: upsert_registrations(stored, incoming)},
-        append={QUARANTINE: quarantined_records(checked).drop("record_no", "created_at")},
-    )
-    table.publish(draft.with_properties(last_id=last_id + checked.count()))
-    return _outcomes(checked, stored)
+    snapshot, checked = table.snapshot(), check_records(feed)
+    valid = checked.where(is_valid()).withColumn("load_id", F.lit(load_id).cast("long"))
+    with scratch_scope():
+        draft = draft_loads(snapshot, stage_feed(valid)).draft
+    table.publish(draft.write(append={QUARANTINE: quarantined_records(checked).distinct()}))
+    return _outcomes(checked, snapshot.read(ROWS))

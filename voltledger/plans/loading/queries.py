@@ -9,24 +9,28 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltledger.plans.loading.cleaning import clean_records, is_valid
+from voltledger.plans.loading.cleaning import check_records, clean_records, is_valid
 from voltledger.plans.loading.loads import apply_loads
 from voltledger.plans.loading.quarantine import load_valid_records
 from voltledger.plans.loading.resuming import draft_pending_loads, resume_loads
 from voltledger.plans.loading.runs import RunOptions, run_once, run_schedule
-from voltledger.plans.loading.staging import StagedLoads, stage_exports, stage_feed
+from voltledger.plans.loading.staging import (
+    StagedLoads,
+    publish_export_records,
+    stage_exports,
+    stage_feed,
+)
 from voltledger.plans.reports.publishing import stack_reports
 from voltledger.schema import RAW_FIELDS
-from voltledger.sources.exports import explode_records, parse_exports
 from voltledger.sources.landing import land_exports, read_landed_exports
 from voltledger.sources.scratch import job_folder
-from voltledger.sources.snapshots import Snapshot
-from voltledger.sources.stored_table import StoredTable, working_copy
+from voltledger.sources.stored_table import StoredTable, working_table
 from voltledger.sources.tables import (
     distinct_records,
     read_export_archive,
     read_feed,
     read_load_runs,
+    read_registrations,
 )
 
 _log = logging.getLogger(__name__)
@@ -41,10 +45,15 @@ def _staged_feed(spark: SparkSession, data_dir: str) -> StagedLoads:
     return stage_feed(read_feed(spark, data_dir), read_load_runs(spark, data_dir))
 
 
+def _filled_table(spark: SparkSession, data_dir: str, folder: str) -> StoredTable:
+    table = StoredTable(spark, f"{folder}/table").create()
+    return table.import_rows(read_registrations(spark, data_dir))
+
+
 def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed record in typed columns, marked by whether the stored table would accept it."""
     records = distinct_records(read_feed(spark, data_dir), "load_id", *RAW_FIELDS)
-    return clean_records(records).withColumn("is_valid", is_valid()).drop("faults")
+    return clean_records(check_records(records)).withColumn("is_valid", is_valid()).drop("faults")
 
 
 def read_export_records(
@@ -52,39 +61,33 @@ def read_export_records(
 ) -> DataFrame:
     """Land the exports and stage their records as named raw fields; list the unreadable files."""
     folder = job_folder(spark, out_dir)
-    rows = explode_records(parse_exports(_landed_exports(spark, data_dir, folder)))
-    draft = Snapshot.latest(spark, f"{folder}/staging").write({"records": rows})
-    unreadable = draft.read("records").select("file_id", "file_fault").dropna()
-    staging = draft.write({"unreadable": unreadable}).publish()
-    _log.info("unreadable files are listed in %s", *staging.folders("unreadable"))
-    records = staging.read("records").where(F.col("record_no").isNotNull())
-    return records.select("file_id", "record_no", *RAW_FIELDS)
+    return publish_export_records(_landed_exports(spark, data_dir, folder), f"{folder}/staging")
 
 
 def create_stored_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Set up the table, fill it, repeat the set-up as every later run will, and read it by name."""
-    table = working_copy(spark, data_dir, job_folder(spark, out_dir))
+    table = _filled_table(spark, data_dir, job_folder(spark, out_dir))
     return spark.table(table.create().name)
 
 
 def load_export_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert every sound JSON export into the stored vehicles, and return the new table."""
     folder = job_folder(spark, out_dir)
-    table = working_copy(spark, data_dir, folder)
+    table = working_table(spark, data_dir, folder)
     return apply_loads(table, stage_exports(_landed_exports(spark, data_dir, folder)))
 
 
 def load_feed_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert every sound load of the feed into the stored vehicles, and return the new table."""
-    table = working_copy(spark, data_dir, job_folder(spark, out_dir))
+    table = working_table(spark, data_dir, job_folder(spark, out_dir))
     return apply_loads(table, _staged_feed(spark, data_dir))
 
 
 def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Discard the stored vehicles and rebuild the table from the feed, with ids from 1."""
-    table = working_copy(spark, data_dir, job_folder(spark, out_dir))
+    table = _filled_table(spark, data_dir, job_folder(spark, out_dir))
     staged = _staged_feed(spark, data_dir)
     table.reset()
     return apply_loads(table, staged)
@@ -94,7 +97,7 @@ def load_with_quarantine(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Upsert the feed's valid records, set the others aside, and return each record's outcome."""
-    table = working_copy(spark, data_dir, job_folder(spark, out_dir))
+    table = working_table(spark, data_dir, job_folder(spark, out_dir))
     return load_valid_records(table, read_feed(spark, data_dir))
 
 
@@ -106,7 +109,7 @@ def resume_stopped_loads(
     The earlier half of the loads is finished, and the rest is written but never published. Two
     restarts follow that know only the table's location: one finishes, and one finds nothing to do.
     """
-    table = working_copy(spark, data_dir, job_folder(spark, out_dir))
+    table = working_table(spark, data_dir, job_folder(spark, out_dir))
     staged = _staged_feed(spark, data_dir)
     midway = staged.loads.agg(F.percentile_approx("load_id", 0.5)).first()[0]
     resume_loads(table, staged.where(F.col("load_id") <= midway))
@@ -123,7 +126,7 @@ def run_scheduled_loads(
     """Perform the scheduled runs with their flags, and return what each of them did."""
     folder = job_folder(spark, out_dir)
     return run_schedule(
-        working_copy(spark, data_dir, folder),
+        working_table(spark, data_dir, folder),
         _staged_feed(spark, data_dir),
         read_load_runs(spark, data_dir),
         f"{folder}/reports",

@@ -7,35 +7,28 @@ disagree, and a restart applies exactly the loads that the ledger lacks.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltledger.functions.vehicles import has_key
 from voltledger.operators.ordered import max_before, ordered_scan, sum_before
-from voltledger.plans.loading.loads import draft_loads, number_records
+from voltledger.plans.loading.loads import draft_loads
 from voltledger.plans.loading.staging import StagedLoads
-from voltledger.schema import KEY
-from voltledger.sources.scratch import materialize
+from voltledger.sources.scratch import materialize, scratch_scope
 from voltledger.sources.snapshots import Snapshot
 from voltledger.sources.stored_table import ROWS, StoredTable
 
 LEDGER = "ledger"
 
 
-def _ledger_entries(before: Snapshot, after: Snapshot, staged: StagedLoads) -> DataFrame:
-    """The table's size just after each load, from the load that inserted each new row."""
-    last_id = before.properties["last_id"]
+def _ledger_entries(loads: DataFrame, stored: DataFrame, inserted: DataFrame) -> DataFrame:
+    """The table's size just after each load, from the rows before and those that each one added."""
     measures = (
         F.count("*").alias("rows"),
-        F.count_if(F.col(KEY).isNull()).alias("keyless"),
+        F.count_if(~has_key()).alias("keyless"),
         F.max("id").alias("max_id"),
     )
-    start = before.read(ROWS).agg(*measures).first()
-    inserted = (
-        after.read(ROWS)
-        .where(F.col("id") > last_id)
-        .join(number_records(staged, last_id).select("id", "load_id"), "id")
-        .groupBy("load_id")
-        .agg(*measures)
-    )
+    start = stored.agg(*measures).first()
+    added = loads.join(inserted.groupBy("load_id").agg(*measures), "load_id", "left")
     running = ordered_scan(
-        materialize(staged.loads.join(inserted, "load_id", "left").fillna(0, ["rows", "keyless"])),
+        materialize(added.fillna(0, ["rows", "keyless"])),
         [],
         ["load_id"],
         earlier_rows=sum_before("rows"),
@@ -54,13 +47,15 @@ def _ledger_entries(before: Snapshot, after: Snapshot, staged: StagedLoads) -> D
 
 def draft_pending_loads(snapshot: Snapshot, staged: StagedLoads) -> Snapshot | None:
     """Write rows and ledger after the unfinished loads; None if the ledger has them all."""
-    if LEDGER in snapshot.parts:
-        pending = materialize(staged.loads.join(snapshot.read(LEDGER), "load_id", "anti"))
-        if pending.isEmpty():
-            return None
-        staged = StagedLoads(staged.records, pending)
-    draft = draft_loads(snapshot, staged)
-    return draft.write(append={LEDGER: _ledger_entries(snapshot, draft, staged)})
+    with scratch_scope():
+        if LEDGER in snapshot.parts:
+            finished = snapshot.read(LEDGER)
+            staged = staged.with_verdicts(staged.loads.join(finished, "load_id", "anti"))
+            if staged.loads.isEmpty():
+                return None
+        draft, inserted = draft_loads(snapshot, staged)
+        entries = _ledger_entries(staged.loads, snapshot.read(ROWS), inserted)
+        return draft.write(append={LEDGER: entries})
 
 
 def resume_loads(table: StoredTable, staged: StagedLoads) -> DataFrame:

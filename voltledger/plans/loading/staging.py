@@ -1,44 +1,60 @@
-"""Bring either source into one form: cleaned records, and a verdict on every load.
+"""Bring either source into one form: raw records, and a verdict on every load.
 
-Every record is validated before repeated keys are reduced, so a bad record rejects its load even
-if a later one would replace it. The records are written once, so no source is parsed twice.
+Every record is checked before repeated keys are reduced, so a bad record rejects its load even if
+a later one would replace it. No record is shuffled here, and no export is parsed twice.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import dataclasses
+import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltledger.operators.ordered import ordered_scan, rows_before, sum_before
-from voltledger.plans.loading.cleaning import clean_records, is_valid
+from voltledger.functions.columns import sum_where
+from voltledger.functions.vehicles import has_key
+from voltledger.operators.joins import lookup_join
+from voltledger.operators.numbering import pack_positions, positions_held
+from voltledger.plans.loading.cleaning import check_records, is_valid
 from voltledger.schema import KEY, RAW_FIELDS
+from voltledger.session import session_defaults
 from voltledger.sources.exports import explode_records, parse_exports
+from voltledger.sources.landing import SMALL_FILE_SETTINGS
 from voltledger.sources.scratch import materialize
+from voltledger.sources.snapshots import Snapshot
 
-_LOAD_COLUMNS = ("load_id", "loaded_at", "records", "invalid_records", "reason")
+ORIGIN = ("load_id", "record_no")
 
+_VERDICT = ("load_id", "loaded_at", "records", "invalid_records", "reason")
+_log = logging.getLogger(__name__)
 
-@dataclass(frozen=True)
+
+@dataclasses.dataclass(frozen=True)
 class StagedLoads:
     """Loads that are ready to be applied.
 
-    ``records`` has ``load_id``, ``record_no`` (from 0, without gaps) and the loaded columns.
-    ``loads`` has ``load_id``, ``loaded_at``, ``records`` and ``invalid_records``; ``reason``, which
-    is null unless the load is rejected; and ``offset``, the records of earlier accepted loads.
+    ``records`` has ``load_id``, ``record_no`` and the raw fields. The number orders a load's
+    records: it is the place in an export, or the ``seq`` in a feed, which copies repeat.
+
+    ``words`` holds each load's record numbers as ``pack_positions`` packs them.
+
+    ``loads`` has ``load_id``, ``loaded_at``, the counts ``records`` and ``invalid_records``, and
+    ``reason``, which is null unless the load is rejected. Only loads listed here are applied.
     """
 
     records: DataFrame
+    words: DataFrame
     loads: DataFrame
 
     def where(self, condition: Column) -> StagedLoads:
-        """The loads that meet a condition on ``load_id``."""
-        return StagedLoads(self.records.where(condition), self.loads.where(condition))
+        """The loads that meet a condition on ``load_id``, which reaches the scan of the records."""
+        tables = (self.records, self.words, self.loads)
+        return StagedLoads(*(table.where(condition) for table in tables))
 
-    def verdicts(self) -> DataFrame:
-        """What each load offered, and why it is rejected if it is."""
-        return self.loads.drop("offset")
+    def with_verdicts(self, loads: DataFrame) -> StagedLoads:
+        """The same records under fewer verdicts, or stricter ones."""
+        return dataclasses.replace(self, loads=materialize(loads.select(*_VERDICT)))
 
     def accepted(self) -> DataFrame:
         """The loads that will be applied."""
@@ -48,77 +64,78 @@ class StagedLoads:
         """The loads that will change nothing."""
         return self.loads.where(F.col("reason").isNotNull())
 
+    def accepted_records(self) -> DataFrame:
+        """The records that will be applied."""
+        return lookup_join(self.records, self.accepted().select("load_id"), ["load_id"], "semi")
 
-def _verdicts(records: DataFrame, *load_columns: str) -> DataFrame:
-    first = F.min(F.when(~is_valid(), F.struct("record_no", "faults")))
-    reason = F.concat(F.lit("record "), first.record_no, F.lit(" has invalid "), first.faults)
-    return (
-        records.groupBy(*load_columns, "faults")
-        .agg(F.count("record_no").alias("n"), F.min("record_no").alias("record_no"))
-        .groupBy(*load_columns)
-        .agg(
-            F.sum("n").alias("records"),
-            F.sum(F.when(is_valid(), 0).otherwise(F.col("n"))).alias("invalid_records"),
-            reason.alias("reason"),
-        )
+
+def _verdicts(words: DataFrame, *load_columns: str) -> DataFrame:
+    fault = F.min(F.when(~is_valid(), F.struct("first", "faults")))
+    reason = F.concat(F.lit("record "), fault["first"], F.lit(" has invalid "), fault["faults"])
+    return words.groupBy(*load_columns).agg(
+        F.sum(positions_held()).alias("records"),
+        sum_where(~is_valid(), positions_held()).alias("invalid_records"),
+        reason.alias("reason"),
     )
 
 
-def _with_offsets(loads: DataFrame) -> DataFrame:
-    verdicts = materialize(loads.select(*_LOAD_COLUMNS))
-    accepted_records = F.when(F.col("reason").isNull(), F.col("records"))
-    return materialize(ordered_scan(verdicts, [], ["load_id"], offset=sum_before(accepted_records)))
+def _staged(records: DataFrame, words: DataFrame, loads: DataFrame) -> StagedLoads:
+    return StagedLoads(
+        records.where(F.col("record_no").isNotNull()).select(*ORIGIN, *RAW_FIELDS),
+        words.select("load_id", "word", "bits").dropna(),
+        materialize(loads.select(*_VERDICT)),
+    )
 
 
 def stage_feed(feed: DataFrame, runs: DataFrame | None = None) -> StagedLoads:
-    """Stage a record feed.
+    """Stage a record feed, which is read again when its loads are applied.
 
     A load is dated by its run's start, or not at all if ``runs`` does not list it. Without any
     ``runs``, all loads are dated now.
     """
-    numbered = ordered_scan(
-        feed.select("load_id", "seq", *RAW_FIELDS),
-        ["load_id"],
-        ["seq"],
-        drop_copies=True,
-        record_no=rows_before(),
-    )
-    records = materialize(clean_records(numbered.drop("seq")))
-    loads = _verdicts(records, "load_id")
+    records = feed.withColumnRenamed("seq", "record_no").select(*ORIGIN, *RAW_FIELDS)
+    words = materialize(pack_positions(check_records(records), ["load_id", "faults"], "record_no"))
+    loads = _verdicts(words, "load_id")
     if runs is None:
         loads = loads.withColumn("loaded_at", F.localtimestamp())
     else:
         loads = loads.join(runs.withColumnRenamed("started_at", "loaded_at"), "load_id", "left")
-    return StagedLoads(records, _with_offsets(loads))
-
-
-def judge_exports(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The cleaned records of JSON exports, and the verdict on each file under ``load_id``."""
-    renamed = files.withColumnsRenamed({"file_id": "load_id", "fetched_at": "loaded_at"})
-    rows = materialize(clean_records(explode_records(parse_exports(renamed)).drop("misshapen")))
-    verdicts = _verdicts(rows, "load_id", "loaded_at", "file_fault").withColumn(
-        "reason", F.coalesce("file_fault", "reason")
-    )
-    return rows.where(F.col("record_no").isNotNull()).drop("loaded_at", "file_fault"), verdicts
+    return _staged(records, words, loads)
 
 
 def stage_exports(files: DataFrame) -> StagedLoads:
     """Stage JSON exports. Every file is one load, dated by the time it was fetched."""
-    records, verdicts = judge_exports(files)
-    return StagedLoads(records, _with_offsets(verdicts))
+    file = ("load_id", "loaded_at", "file_fault")
+    renamed = files.withColumnsRenamed({"file_id": "load_id", "fetched_at": "loaded_at"})
+    with session_defaults(files.sparkSession, SMALL_FILE_SETTINGS):
+        records = materialize(check_records(explode_records(parse_exports(renamed))))
+    words = materialize(pack_positions(records, [*file, "faults"], "record_no"))
+    loads = _verdicts(words, *file).withColumn("reason", F.coalesce("file_fault", "reason"))
+    return _staged(records, words, loads)
+
+
+def publish_export_records(files: DataFrame, location: str) -> DataFrame:
+    """Save the exports' raw ``records``, unjudged, beside a list of the ``unreadable`` files."""
+    spark = files.sparkSession
+    with session_defaults(spark, SMALL_FILE_SETTINGS):
+        rows = explode_records(parse_exports(files))
+        draft = Snapshot.latest(spark, location).write({"records": rows})
+    unreadable = draft.read("records").select("file_id", "file_fault").dropna()
+    staging = draft.write({"unreadable": unreadable}).publish()
+    _log.info("unreadable files are listed in %s", *staging.folders("unreadable"))
+    records = staging.read("records").where(F.col("record_no").isNotNull())
+    return records.select("file_id", "record_no", *RAW_FIELDS)
 
 
 def reject_repeated_keys(staged: StagedLoads) -> StagedLoads:
     """Also reject loads in which a key occurs twice, instead of letting its last record win."""
     repeats = (
-        staged.records.where(F.col(KEY).isNotNull())
+        staged.records.where(has_key())
         .groupBy("load_id", KEY)
-        .count()
-        .where(F.col("count") > 1)
+        .agg((F.min("record_no") < F.max("record_no")).alias("is_repeated"))
+        .where("is_repeated")
         .groupBy("load_id")
         .agg(F.format_string("key '%s' is repeated", F.min(KEY)).alias("repeat"))
     )
-    loads = staged.loads.join(repeats, "load_id", "left").withColumn(
-        "reason", F.coalesce("reason", "repeat")
-    )
-    return StagedLoads(staged.records, _with_offsets(loads))
+    loads = staged.loads.join(repeats, "load_id", "left")
+    return staged.with_verdicts(loads.withColumn("reason", F.coalesce("reason", "repeat")))

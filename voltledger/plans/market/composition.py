@@ -154,10 +154,11 @@ def district_eligibility(registrations: DataFrame) -> DataFrame:
     counts = materialize(home.groupBy(*map(or_unknown, keys)).count())
     categories = counts.groupBy("cafv_type").agg(F.sum("count").alias("of_category"))
     category_count, total = categories.agg(F.count("*"), F.sum("of_category")).first()
+    category_numbers = F.sequence(F.lit(0).cast("long"), F.lit(category_count - 1))
     cells = (
         counts.groupBy("legislative_district")
         .agg(F.sum("count").alias("of_district"))
-        .withColumn("category_no", F.explode(F.sequence(F.lit(0), F.lit(category_count - 1))))
+        .withColumn("category_no", F.explode(category_numbers))
     )
     numbered = ordered_scan(categories, [], ["cafv_type"], category_no=rows_before())
     vehicles = F.zeroifnull("count")

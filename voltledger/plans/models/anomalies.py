@@ -51,18 +51,19 @@ def unusual_rows(registrations: DataFrame) -> DataFrame:
     values are not unusual.
     """
     rows, levels = _traits(registrations), PeerLevels(**_TRAITS)
+    comparable = PeerLevels(**{trait: columns[:-1] for trait, columns in _TRAITS.items()})
     sizes = materialize(
         levels.counts(rows)
         .groupBy("level", "cell")
         .agg(F.sum("count").alias("n"))
-        .withColumn("context", F.slice("cell", 1, F.size("cell") - 1))
+        .withColumn("context", comparable.cell(prefix="cell."))
     )
     commonest = sizes.groupBy("level", "context").agg(F.max("n").alias("commonest"))
     rarities = lookup_join(sizes, commonest, ["level", "context"]).select(
         F.log(F.col("commonest") / F.col("n")).alias("rarity"), "level", "cell"
     )
-    squares = F.aggregate("peers", F.lit(0.0), lambda total, trait: total + trait["rarity"] ** 2)
-    rarest = F.array_max("peers")
+    squares = sum(F.zeroifnull(trait["rarity"]) ** 2 for trait in levels.peers())
+    rarest = F.greatest(*levels.peers())
     scored = materialize(
         levels.attach(rows, rarities).select(
             "id",

@@ -28,7 +28,9 @@ def _code(name: str) -> Column:
 def _sightings(registrations: DataFrame, feed: DataFrame) -> DataFrame:
     def normalised(rows: DataFrame, source: str, number: str) -> DataFrame:
         return rows.select(
-            F.struct(F.lit(source).alias("source"), F.col(number).alias("record_id")).alias("node"),
+            F.lit(source).alias("source"),
+            F.col(number).alias("record_id"),
+            F.concat(F.lit(f"{source}:"), number).alias("node"),
             KEY,
             _code(KEY).alias("key"),
             plain_label("vin_1_10").alias("vin"),
@@ -96,15 +98,13 @@ def resolve_identities(registrations: DataFrame, feed: DataFrame) -> DataFrame:
     firsts = unmatched.groupBy(_FINGERPRINT).agg(F.min("source").alias("target"))
     clusters = connected_components(lookup_join(unmatched, firsts, _FINGERPRINT))
 
-    first = F.coalesce("component", "node")
-    vehicle_id = F.coalesce(
-        F.concat(F.lit("key:"), F.coalesce("key", "holder")),
-        F.concat_ws(":", first["source"], first["record_id"]),
-    )
+    by_key = F.concat(F.lit("key:"), F.coalesce("key", "holder"))
+    vehicle_id = F.coalesce(by_key, "component", "node")
     matched_by = F.when(trusted, "key").when(F.col("holder").isNotNull(), "fingerprint")
     placed = matches.unionByName(clusters, allowMissingColumns=True)
     return sightings.join(placed, "node", "left").select(
-        "node.*",
+        "source",
+        "record_id",
         KEY,
         vehicle_id.alias("vehicle_id"),
         matched_by.otherwise("unkeyed").alias("matched_by"),

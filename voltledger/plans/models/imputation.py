@@ -61,13 +61,12 @@ def _only(rows: DataFrame, split: str) -> DataFrame:
 def _predict_median(rows: DataFrame, target: str, name: str, baseline: list[str]) -> Predictions:
     """The closest peers' median, measured against the closest among the ``baseline`` levels."""
     levels = _peer_levels("ev_type")
-    wide_peers = F.filter("peers", lambda group: group["level"].isin(*baseline))
     predicted = levels.attach(rows, levels.medians(_only(rows, "train"), target)).select(
         "id",
         target,
         "split",
-        F.get("peers", 0)["median"].alias(name),
-        F.get(wide_peers, 0)["median"].alias("baseline"),
+        F.coalesce(*levels.peers())["median"].alias(name),
+        F.coalesce(*levels.peers(*baseline))["median"].alias("baseline"),
     )
     accuracy = _only(predicted, "test").agg(
         F.count("*").alias("test_rows"),
@@ -101,11 +100,10 @@ def classify_types(registrations: DataFrame, seed: int = 0) -> Predictions:
         .groupBy("level", "cell")
         .agg(F.sum("count").alias("n"), sum_where(is_bev(), "count").alias("bev"))
     )
-    probability = F.aggregate(
-        F.reverse("peers"),
-        F.lit(0.5),
-        lambda wider, group: (group["bev"] + wider / 2) / (group["n"] + 0.5),
-    )
+    probability = F.lit(0.5)
+    for group in reversed(levels.peers()):
+        bev, size = F.zeroifnull(group["bev"]), F.zeroifnull(group["n"])
+        probability = (bev + probability / 2) / (size + 0.5)
     predicted = (
         levels.attach(rows, shares)
         .select("id", "ev_type", "split", probability.alias("bev_probability"))

@@ -7,8 +7,11 @@ from voltledger.functions.columns import heaviest, sum_where
 from voltledger.functions.fields import canonical_type
 from voltledger.functions.text import is_filled, strip
 from voltledger.functions.vehicles import has_key
-from voltledger.plans.loading.cleaning import check_records, is_valid
-from voltledger.schema import EV_TYPES, KEY, POINT, RAW_ATTRIBUTES, RAW_FIELDS
+from voltledger.operators.joins import lookup_join
+from voltledger.operators.numbering import pack_positions, positions_held
+from voltledger.plans.loading.cleaning import check_records, clean_records, is_valid
+from voltledger.schema import EV_TYPES, KEY, POINT, RAW_ATTRIBUTES
+from voltledger.sources.scratch import materialize
 from voltledger.sources.tables import distinct_records
 
 # The raw fields that hold numbers, and the stored columns that each of them fills.
@@ -23,17 +26,23 @@ _PARSE_OUTCOMES = ("missing", "unparsable", "too_large", "parsed")
 
 def repeated_keys(feed: DataFrame) -> DataFrame:
     """Keys with several records in one load. One version means that they are plain copies."""
-    return (
-        distinct_records(feed.where(has_key()), "load_id", *RAW_FIELDS)
-        .groupBy("load_id", KEY)
+    keyed, group = feed.where(has_key()), ["load_id", KEY]
+    repeated = materialize(
+        keyed.groupBy(group)
         .agg(
-            F.count("*").alias("records"),
+            F.count_distinct("seq").alias("records"),
             F.min("seq").alias("first_seq"),
             F.max("seq").alias("last_seq"),
-            F.count_distinct(F.struct(*RAW_ATTRIBUTES)).alias("versions"),
         )
         .where(F.col("records") > 1)
     )
+    versions = (
+        lookup_join(keyed.select(*group, *RAW_ATTRIBUTES), repeated, group, "semi")
+        .distinct()
+        .groupBy(group)
+        .agg(F.count("*").alias("versions"))
+    )
+    return repeated.join(versions, group)
 
 
 def unknown_types(feed: DataFrame) -> DataFrame:
@@ -67,24 +76,25 @@ def parse_losses(feed: DataFrame) -> DataFrame:
     """Per load and numeric field, how its raw values fare, and the commonest unparsable text."""
     faults, judged = F.split("faults", ","), []
     for field, columns in _NUMERIC_FIELDS.items():
+        text = F.col("raw")[field]
         outcome = (
-            F.when(F.arrays_overlap(faults, F.lit(columns)), "too_large")
-            .when(F.col("clean")[columns[0]].isNotNull(), "parsed")
-            .when(is_filled(strip(field)), "unparsable")
+            F.when(~is_valid() & F.arrays_overlap(faults, F.lit(columns)), "too_large")
+            .when(F.col(columns[0]).isNotNull(), "parsed")
+            .when(is_filled(strip(text)), "unparsable")
             .otherwise("missing")
         )
-        judged += [F.lit(field), outcome, F.col(field)]
+        judged += [F.lit(field), outcome, text]
 
-    outcome = F.col("outcome")
-    return (
-        check_records(distinct_records(feed, "load_id", "ev_type", *_NUMERIC_FIELDS))
-        .select(
-            "load_id",
-            F.stack(F.lit(len(_NUMERIC_FIELDS)), *judged).alias("field_name", "outcome", "text"),
-        )
+    outcome, kind = F.col("outcome"), ["load_id", "field_name", "outcome", "text"]
+    values = (
+        clean_records(check_records(feed).withColumn("raw", F.struct(*_NUMERIC_FIELDS)))
+        .select("seq", "load_id", F.stack(F.lit(len(_NUMERIC_FIELDS)), *judged).alias(*kind[1:]))
         .withColumn("text", F.when(outcome == "unparsable", F.col("text")))
-        .groupBy("load_id", "field_name", "outcome", "text")
-        .count()
+    )
+    return (
+        pack_positions(values, kind, "seq")
+        .groupBy(kind)
+        .agg(F.sum(positions_held()).alias("count"))
         .groupBy("load_id", "field_name")
         .agg(
             *(sum_where(outcome == name, "count").alias(name) for name in _PARSE_OUTCOMES),
@@ -95,11 +105,17 @@ def parse_losses(feed: DataFrame) -> DataFrame:
 
 def shared_keys(feed: DataFrame) -> DataFrame:
     """Keys that come with several VIN prefixes, under which an upsert merges different vehicles."""
-    loads = feed.groupBy(KEY).agg(F.count_distinct("load_id").alias("loads"))
-    feed_records = feed.agg(F.count_distinct("seq")).scalar()
-    return (
+    shared = materialize(
         feed.where(has_key())
-        .groupBy(KEY, "vin_1_10")
+        .groupBy(KEY)
+        .agg(F.count_distinct("vin_1_10").alias("vins"))
+        .where(F.col("vins") > 1)
+    )
+    records = lookup_join(feed.select(KEY, "vin_1_10", "load_id", "seq"), shared, [KEY], "semi")
+    loads = records.groupBy(KEY).agg(F.count_distinct("load_id").alias("loads"))
+    feed_records = pack_positions(feed, [], "seq").agg(F.sum(positions_held())).scalar()
+    return (
+        records.groupBy(KEY, "vin_1_10")
         .agg(F.count_distinct("seq").alias("n"))
         .groupBy(KEY)
         .agg(
@@ -107,7 +123,6 @@ def shared_keys(feed: DataFrame) -> DataFrame:
             F.count("vin_1_10").alias("vins"),
             heaviest("vin_1_10", "n").alias("top_vin"),
         )
-        .where(F.col("vins") > 1)
         .join(loads, KEY)
         .select(KEY, "records", "vins", "loads", "top_vin")
         .withColumn("feed_share", F.col("records") / feed_records)

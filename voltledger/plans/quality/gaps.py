@@ -42,7 +42,7 @@ def propose_ranges(registrations: DataFrame) -> DataFrame:
     lacking = registrations.where(~is_assessed().eqNullSafe(True)).select(
         "id", "ev_type", "make", "model", "model_year"
     )
-    closest = F.get("peers", 0)
+    closest = F.coalesce(*levels.peers())
     return levels.attach(lacking, medians).select(
         "id",
         F.coalesce(closest["level"], F.lit("none")).alias("basis"),

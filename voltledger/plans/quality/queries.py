@@ -11,7 +11,7 @@ from voltledger.plans.quality import (
     table_audits,
 )
 from voltledger.sources.scratch import job_folder
-from voltledger.sources.stored_table import working_copy
+from voltledger.sources.stored_table import working_table
 from voltledger.sources.tables import read_export_archive, read_feed, read_registrations
 
 
@@ -94,4 +94,4 @@ def collapse_keyless_copies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Publish the table without the copies among its keyless rows, and list those removed."""
-    return keyless.remove_surplus_copies(working_copy(spark, data_dir, job_folder(spark, out_dir)))
+    return keyless.remove_surplus_copies(working_table(spark, data_dir, job_folder(spark, out_dir)))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltledger.functions.fields import canonical_type, point_numerals, price_numeral
-from voltledger.functions.numbers import integer_numeral, to_decimal
+from voltledger.functions.numbers import integer_numeral, narrow
 from voltledger.operators.ordered import ordered_scan, rows_before
-from voltledger.plans.loading.loads import number_records
-from voltledger.plans.loading.staging import stage_feed
+from voltledger.plans.loading.loads import draw_ids
+from voltledger.plans.loading.staging import ORIGIN, stage_feed
 from voltledger.plans.reports import business
 from voltledger.plans.steps import tracing
 from voltledger.schema import DEGREES, KEY, MONEY, POINT
@@ -39,7 +39,7 @@ def integer_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What does the cleaning make of each raw price?"""
-    price = to_decimal(price_numeral("raw_text"), MONEY)
+    price = narrow(price_numeral("raw_text"), MONEY)
     return tracing.spellings(_raw_texts(spark, data_dir, "base_msrp"), base_msrp=price)
 
 
@@ -51,21 +51,22 @@ def type_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What does the cleaning make of each raw point?"""
-    longitude, latitude = (to_decimal(point_numerals("raw_text")[i], DEGREES) for i in (0, 1))
+    longitude, latitude = (narrow(point_numerals("raw_text")[i], DEGREES) for i in (0, 1))
     texts = _raw_texts(spark, data_dir, POINT)
     return tracing.spellings(texts, latitude=latitude, longitude=longitude)
 
 
 def feed_load_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records does each load offer, and would it be accepted?"""
-    return stage_feed(read_feed(spark, data_dir), read_load_runs(spark, data_dir)).verdicts()
+    return stage_feed(read_feed(spark, data_dir), read_load_runs(spark, data_dir)).loads
 
 
 def drawn_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which id and creation time would each accepted record get, were it inserted?"""
     last_id = read_registrations(spark, data_dir).agg(F.max("id")).first()[0] or 0
     staged = stage_feed(read_feed(spark, data_dir), read_load_runs(spark, data_dir))
-    return number_records(staged, last_id).select("load_id", "id", KEY, "created_at")
+    records = staged.accepted_records().select(*ORIGIN, KEY).distinct()
+    return draw_ids(records, staged, last_id).select("load_id", "id", KEY, "created_at")
 
 
 def stored_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

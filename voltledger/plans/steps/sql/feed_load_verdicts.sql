@@ -1,5 +1,5 @@
 SELECT load_id, any_value(created_at) AS loaded_at, count(*) AS records,
        count(*) FILTER (faults <> '') AS invalid_records,
-       first('record ' || record_no || ' has invalid ' || faults ORDER BY seq) FILTER (faults <> '') AS reason
-FROM (SELECT *, row_number() OVER (PARTITION BY load_id ORDER BY seq) - 1 AS record_no FROM ${offered_feed})
+       first('record ' || seq || ' has invalid ' || faults ORDER BY seq) FILTER (faults <> '') AS reason
+FROM ${offered_feed}
 GROUP BY load_id

@@ -1,41 +1,47 @@
-"""What a DataFrame's plan says about its size and cost, without running it."""
+"""Size checks, by which operators choose between a plain way and one that holds at any scale.
 
-from collections.abc import Iterator
+They look at the sizes of a DataFrame's files, as ``explain("cost")`` shows them, and run no job.
+"""
+
+import re
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
+# Spark merges shuffle partitions that are several times this size into one task.
+_TINY_BYTES = 2**18
+
 # By default Spark makes no file split smaller than this.
-_LEAST_SPLIT_BYTES = 4 * 2**20
-_SHUFFLING_NODES = {"Aggregate", "Join", "Window", "Repartition", "Sort"}
+_LEAST_SPLIT_BYTES = 2**22
 
 
-def _plan(table: DataFrame) -> JavaObject:
+def _plan(table: DataFrame):
     return table._jdf.queryExecution().optimizedPlan()
 
 
-def _nodes(plan: JavaObject) -> Iterator[JavaObject]:
-    yield plan
-    children = plan.children()
-    for index in range(children.size()):
-        yield from _nodes(children.apply(index))
+def _broadcast_threshold(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def size_in_bytes(table: DataFrame) -> int:
-    """The size of the files behind a table, or the planner's estimate if that is greater.
+    """The size of the files behind a table, or Spark's estimate of the result if that is greater.
 
     The estimate alone is too hopeful about a few columns of a wide, well compressed table.
     """
     plan = _plan(table)
-    sources = [node for node in _nodes(plan) if node.children().isEmpty()]
-    estimate, *files = (int(str(node.stats().sizeInBytes())) for node in (plan, *sources))
+    sources = plan.collectLeaves()
+    parts = [plan, *(sources.apply(index) for index in range(sources.size()))]
+    estimate, *files = (int(str(part.stats().sizeInBytes())) for part in parts)
     return max(estimate, sum(files))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return size_in_bytes(table) <= settings.autoBroadcastJoinThreshold()
+    return size_in_bytes(table) <= _broadcast_threshold(table)
+
+
+def is_tiny(table: DataFrame) -> bool:
+    """Whether the table is too small to be worth splitting. With broadcasts off, none is."""
+    return size_in_bytes(table) <= min(_TINY_BYTES, _broadcast_threshold(table))
 
 
 def is_stored(table: DataFrame) -> bool:
@@ -45,11 +51,11 @@ def is_stored(table: DataFrame) -> bool:
 
 def needs_shuffle(table: DataFrame) -> bool:
     """Whether computing the table takes more than one pass over its files."""
-    return any(node.nodeName() in _SHUFFLING_NODES for node in _nodes(_plan(table)))
+    return bool(re.search(r"\b(Aggregate|Join|Window|Sort)\b", _plan(table).toString()))
 
 
 def use_all_cores(table: DataFrame) -> DataFrame:
     """Deal out an input that is too small to be split, ahead of work that is costly per row."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    leaves_cores_idle = 2 * size_in_bytes(table) < cores * _LEAST_SPLIT_BYTES
+    leaves_cores_idle = _TINY_BYTES < size_in_bytes(table) < cores * _LEAST_SPLIT_BYTES / 2
     return table.repartition(cores) if leaves_cores_idle else table

@@ -8,12 +8,13 @@ The functions here take one row per file, with the file's text in ``body``.
 """
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltledger.functions import json
-from voltledger.functions.columns import let
+from voltledger.functions.columns import let, with_costly_column
 from voltledger.functions.text import is_filled
 from voltledger.schema import RAW_FIELDS
 
@@ -66,6 +67,14 @@ def _irregular_sections(body: Column) -> Column:
     )
 
 
+@cache
+def _sections() -> Column:
+    """Both sections of ``body``; null unless it is JSON. Building this takes a while."""
+    body = F.col("body")
+    parsed = F.coalesce(_regular_sections(body), _irregular_sections(body))
+    return F.when(F.is_valid_utf8(body), parsed)
+
+
 def _visible_name(descriptor: Column) -> Column:
     name = descriptor["fieldName"]
     hidden = F.to_json(descriptor["flags"]).eqNullSafe('["hidden"]')
@@ -79,18 +88,14 @@ def parse_exports(files: DataFrame) -> DataFrame:
     hidden. ``file_fault`` says why a file cannot be read; the other two columns are then null.
     """
     body, sections = F.col("body"), F.col("_sections")
-    parsed = F.when(
-        F.is_valid_utf8(body), F.coalesce(_regular_sections(body), _irregular_sections(body))
-    )
     fault = (
         F.when(~is_filled(body), "empty")
         .when(sections.isNull(), "not_json")
         .when(sections["descriptors"].isNull(), "no_columns")
         .when(sections["records"].isNull(), "no_data")
     )
-    # Exploding a single value keeps later filters from being pushed into a second parse.
     return (
-        files.withColumn("_sections", F.explode(F.array(parsed)))
+        with_costly_column(files, "_sections", _sections())
         .withColumns(
             {
                 "file_fault": fault,

@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltledger.session import local_frame
-from voltledger.sources.files import SharedPath
+from voltledger.sources.files import SharedPath, input_files
+
+# Spark counts opening a file as reading 4 MB, which would start a task for every 32 small exports.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "8k"}
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _FILE_OPTIONS = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
@@ -78,10 +81,11 @@ def _scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def _empty_files(files: DataFrame) -> DataFrame:
     """Spark lists files of zero bytes but reads no row from them, so compare the two."""
-    listing = ({"path": path, "content": b""} for path in files.inputFiles())
+    listing = ({"path": path, "content": b""} for path in input_files(files))
     listed = local_frame(files.sparkSession, listing, T.StructType.fromDDL(_FILE_SCHEMA))
     name = F.substring_index("path", "/", -1)
-    return listed.join(files.select(name.alias("name")), name == F.col("name"), "anti")
+    read = files.select(name.alias("name"))
+    return listed.join(read, name == F.col("name"), "anti").hint("rebalance")
 
 
 def read_landed_exports(spark: SparkSession, folder: str) -> DataFrame:

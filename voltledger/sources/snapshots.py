@@ -49,17 +49,12 @@ class Snapshot:
         """The folders that hold a part, oldest first."""
         if part not in self.parts:
             raise FileNotFoundError(f"no {part!r} has been published at {self.location}")
-        return [f"{self.location}/{folder}" for folder in self.parts[part]["folders"]]
+        written = [f"{self.location}/{folder}" for folder in self.parts[part]["folders"]]
+        return [*self.parts[part].get("adopted", []), *written]
 
     def read(self, part: str) -> DataFrame:
         """The rows of a part, with the schema that they were written with."""
-        return self._read(part, self.folders(part))
-
-    def read_added(self, part: str) -> DataFrame:
-        """The rows that the last write added to a part."""
-        return self._read(part, self.folders(part)[-1:])
-
-    def _read(self, part: str, folders: Sequence[str]) -> DataFrame:
+        folders = self.folders(part)
         schema = StructType.fromJson(self.parts[part]["schema"])
         return self.spark.read.schema(schema).parquet(*folders)
 
@@ -74,13 +69,20 @@ class Snapshot:
         parts, writes = dict(self.parts), []
         for part, rows in {**(replace or {}), **append}.items():
             folder = f"{part}/v{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
-            earlier = parts[part]["folders"] if part in append and part in parts else []
-            parts[part] = {"folders": [*earlier, folder], "schema": rows.schema.jsonValue()}
+            kept = parts.get(part, {}) if part in append else {}
+            folders = [*kept.get("folders", []), folder]
+            parts[part] = {**kept, "folders": folders, "schema": rows.schema.jsonValue()}
             writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
             writes.append(partial(writer.parquet, f"{self.location}/{folder}"))
         run_together(self.spark, writes)
         return dataclasses.replace(self, parts=parts)
 
+    def adopt(self, part: str, path: str, schema: StructType) -> Snapshot:
+        """A draft in which Parquet files from elsewhere are a part. They are only ever read."""
+        adopted = [str(SharedPath(self.spark, path))]
+        entry = {"adopted": adopted, "folders": [], "schema": schema.jsonValue()}
+        return dataclasses.replace(self, parts={**self.parts, part: entry})
+
     def with_properties(self, **properties: Any) -> Snapshot:
         """A draft with these properties changed."""
         return dataclasses.replace(self, properties={**self.properties, **properties})

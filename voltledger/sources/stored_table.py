@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from voltledger.schema import REGISTRATIONS
 from voltledger.session import local_frame
 from voltledger.sources.snapshots import Snapshot
-from voltledger.sources.tables import read_registrations
+from voltledger.sources.tables import table_path
 
 ROWS = "registrations"
 
@@ -61,15 +61,21 @@ class StoredTable:
 
     def import_rows(self, rows: DataFrame) -> StoredTable:
         """Start the table anew from rows that already have ids. New ids follow the largest."""
-        draft = self._blank(self.snapshot()).write({ROWS: rows.to(REGISTRATIONS)})
-        largest = draft.read(ROWS).agg(F.max("id")).first()[0]
-        self.publish(draft.with_properties(last_id=largest or 0))
-        return self
+        return self._start_from(self._blank(self.snapshot()).write({ROWS: rows.to(REGISTRATIONS)}))
+
+    def adopt_files(self, path: str) -> StoredTable:
+        """Like ``import_rows``, but without a copy: the files serve until the first change."""
+        return self._start_from(self._blank(self.snapshot()).adopt(ROWS, path, REGISTRATIONS))
 
     def reset(self) -> None:
         """Discard all rows and the record of earlier loads, so that ids restart at 1."""
         self.publish(self._emptied(self.snapshot()))
 
+    def _start_from(self, draft: Snapshot) -> StoredTable:
+        largest = draft.read(ROWS).agg(F.max("id")).first()[0]
+        self.publish(draft.with_properties(last_id=largest or 0))
+        return self
+
     def _blank(self, snapshot: Snapshot) -> Snapshot:
         return Snapshot(self.spark, snapshot.location, snapshot.version, properties={"last_id": 0})
 
@@ -83,7 +89,7 @@ class StoredTable:
         )
 
 
-def working_copy(spark: SparkSession, data_dir: str, folder: str) -> StoredTable:
+def working_table(spark: SparkSession, data_dir: str, folder: str) -> StoredTable:
     """A table in ``folder`` that starts from a data folder's vehicles, for a job to change."""
-    table = StoredTable(spark, f"{folder}/table").create()
-    return table.import_rows(read_registrations(spark, data_dir))
+    table = StoredTable(spark, f"{folder}/table")
+    return table.adopt_files(table_path(data_dir, "registrations")).create()

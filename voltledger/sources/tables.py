@@ -3,16 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voltledger import schema
+from voltledger.operators.ranking import top_per_group
+from voltledger.sizing import use_all_cores
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table, as one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored vehicles, one row per ``id``."""
-    return spark.read.schema(schema.REGISTRATIONS).parquet(f"{data_dir}/registrations.parquet")
+    return spark.read.schema(schema.REGISTRATIONS).parquet(table_path(data_dir, "registrations"))
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records as delivered. Rows with the same ``seq`` are copies of one record."""
-    return spark.read.schema(schema.FEED_RECORDS).parquet(f"{data_dir}/feed_records.parquet")
+    return spark.read.schema(schema.FEED_RECORDS).parquet(table_path(data_dir, "feed_records"))
 
 
 def stream_feed(spark: SparkSession, inbox: str) -> DataFrame:
@@ -22,15 +29,16 @@ def stream_feed(spark: SparkSession, inbox: str) -> DataFrame:
 
 
 def read_export_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Downloaded JSON exports, one row per file."""
-    return spark.read.schema(schema.EXPORT_FILES).parquet(f"{data_dir}/export_files.parquet")
+    """Downloaded JSON exports, one row per file. Even a small archive is much text to parse."""
+    path = table_path(data_dir, "export_files")
+    return use_all_cores(spark.read.schema(schema.EXPORT_FILES).parquet(path))
 
 
 def read_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schedule: one row per run, with its start time and flags."""
-    return spark.read.schema(schema.LOAD_RUNS).parquet(f"{data_dir}/load_runs.parquet")
+    return spark.read.schema(schema.LOAD_RUNS).parquet(table_path(data_dir, "load_runs"))
 
 
 def distinct_records(feed: DataFrame, *columns: str) -> DataFrame:
     """One row per ``seq`` with the given columns. Redeliveries collapse before the shuffle."""
-    return feed.select("seq", *columns).distinct()
+    return top_per_group(feed.select("seq", *columns), ["seq"], ["seq"], 1).drop("rank_no")

@@ -16,6 +16,7 @@ from voltledger.sources.snapshots import Snapshot
 from voltledger.streaming.jobs import BATCH_ID, StreamJob
 from voltledger.streaming.keyed_part import KeyedPart
 
+FIELDS = ("seq", KEY, "updated_at", "county")
 SILENT_DAYS = 60
 
 _DAY = timedelta(days=1)

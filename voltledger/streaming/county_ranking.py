@@ -15,6 +15,8 @@ from voltledger.sources.snapshots import Snapshot
 from voltledger.streaming.jobs import StreamJob
 from voltledger.streaming.keyed_part import KeyedPart
 
+FIELDS = (KEY, "seq", "state", "county")
+
 _PLACE = ("state", "county")
 _COUNTS = "county_counts"
 _STORED = "stored_places"
@@ -48,7 +50,7 @@ def _apply_batch(registrations: DataFrame, snapshot: Snapshot, batch: DataFrame)
     if _STORED not in snapshot.parts:
         snapshot = _seed(snapshot, registrations)
     vehicle = [KEY, F.when(~has_key(), F.col("seq"))]
-    records = materialize(latest_per_key(batch.select(KEY, "seq", *_PLACE), vehicle, ["seq"]))
+    records = materialize(latest_per_key(batch.select(*FIELDS), vehicle, ["seq"]))
     keyed, keyless = records.where(has_key()), records.where(~has_key())
     before = materialize(_places_before(snapshot, keyed.select(KEY)))
 
@@ -66,7 +68,7 @@ def _apply_batch(registrations: DataFrame, snapshot: Snapshot, batch: DataFrame)
 
 def rank_counties(feed: DataFrame, location: str, registrations: DataFrame) -> StreamJob:
     """Publish the home state's county counts after every batch, starting from the stored rows."""
-    records = feed.select(KEY, "seq", *_PLACE).dropDuplicates(["seq"])
+    records = feed.select(*FIELDS).dropDuplicates(["seq"])
     return StreamJob(records, location, partial(_apply_batch, registrations))
 
 

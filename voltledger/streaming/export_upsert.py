@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltledger.functions.vehicles import has_key
-from voltledger.operators.joins import lookup_join
-from voltledger.plans.loading.staging import judge_exports
-from voltledger.schema import KEY, LOADED_COLUMNS
-from voltledger.sources.landing import read_empty_exports
+from voltledger.plans.loading.cleaning import clean_records
+from voltledger.plans.loading.staging import stage_exports
+from voltledger.schema import KEY
+from voltledger.sources.landing import SMALL_FILE_SETTINGS, read_empty_exports
 from voltledger.sources.snapshots import Snapshot, publish_table
 from voltledger.streaming.jobs import StreamJob
 from voltledger.streaming.keyed_part import KeyedPart
@@ -21,19 +21,20 @@ _VEHICLES = KeyedPart("vehicles", keys=(KEY, "keyless_origin"), version=_ORIGIN)
 
 
 def _upsert_batch(snapshot: Snapshot, files: DataFrame) -> Snapshot:
-    records, verdicts = (
-        table.withColumnRenamed("load_id", "file_id") for table in judge_exports(files)
+    staged = stage_exports(files)
+    rejected = staged.rejected().select(F.col("load_id").alias("file_id"), "reason")
+    records = (
+        staged.accepted_records()
+        .withColumnRenamed("load_id", "file_id")
+        .withColumn("keyless_origin", F.when(~has_key(), F.struct(*_ORIGIN)))
     )
-    draft = snapshot.write(append={_REJECTED: verdicts.select("file_id", "reason").dropna()})
-    accepted = lookup_join(records, draft.read_added(_REJECTED), ["file_id"], "anti").select(
-        *_ORIGIN, *LOADED_COLUMNS, F.when(~has_key(), F.struct(*_ORIGIN)).alias("keyless_origin")
-    )
-    return _VEHICLES.upsert(draft, _VEHICLES.current(accepted))
+    draft = snapshot.write(append={_REJECTED: rejected})
+    return _VEHICLES.upsert(draft, clean_records(_VEHICLES.current(records)))
 
 
 def upsert_exports(files: DataFrame, location: str) -> StreamJob:
     """Validate each arriving file as a whole, and upsert the records of the sound ones."""
-    return StreamJob(files, location, _upsert_batch)
+    return StreamJob(files, location, _upsert_batch, SMALL_FILE_SETTINGS)
 
 
 def record_empty_files(spark: SparkSession, inbox: str, location: str) -> None:

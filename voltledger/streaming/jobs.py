@@ -1,42 +1,32 @@
 """A stream with exactly-once output, on top of published snapshots."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from voltledger.session import local_frame
+from voltledger.session import local_frame, session_defaults
 from voltledger.sources.scratch import scratch_scope
 from voltledger.sources.snapshots import Snapshot
 
 BATCH_ID = "batch_id"
 
 _BEFORE_FIRST_BATCH = -1
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# No record is ever too late, so state is never dropped, and it must be able to leave the heap.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, just while a query copies them."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, _STATE_DEFAULTS[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        # No record is ever too late, so state is never dropped and must be able to leave the heap.
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+        # A file source looks up every file of a batch again, by default in a task of its own.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+    }
 
 
 class StreamJob:
@@ -44,35 +34,41 @@ class StreamJob:
 
     The batch has a ``batch_id`` column. That number is also published with the output, so a batch
     that Spark repeats after a failure is recognised and changes nothing. The stream's progress is
-    saved at the same location.
+    saved at the same location. ``settings`` hold during a run, unless the session has its own.
     """
 
     def __init__(
-        self, stream: DataFrame, location: str, step: Callable[[Snapshot, DataFrame], Snapshot]
+        self,
+        stream: DataFrame,
+        location: str,
+        step: Callable[[Snapshot, DataFrame], Snapshot],
+        settings: Mapping[str, str] | None = None,
     ):
         self._stream = stream
         self._step = step
+        self._settings = {**_stream_defaults(stream.sparkSession), **(settings or {})}
         self._snapshot = Snapshot(stream.sparkSession, str(location))
 
-    def start(self, **trigger: Any) -> StreamingQuery:
-        """Start from saved progress; the arguments are those of ``DataStreamWriter.trigger``."""
+    def run(self, **trigger: Any) -> None:
+        """Run from saved progress until the stream ends, with a ``DataStreamWriter.trigger``."""
         spark = self._stream.sparkSession
         self._snapshot = Snapshot.latest(spark, self._snapshot.location)
-        writer = (
-            self._stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self._snapshot.location}/_progress")
-            .foreachBatch(self._on_batch)
-        )
-        with _state_defaults(spark):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        with session_defaults(spark, self._settings):
+            query = (
+                self._stream.writeStream.outputMode("update")
+                .option("checkpointLocation", f"{self._snapshot.location}/_progress")
+                .foreachBatch(self._on_batch)
+                .trigger(**trigger)
+                .start()
+            )
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
 
     def run_available(self) -> None:
         """Process all that has arrived and stop. The output then exists, even if nothing came."""
-        query = self.start(availableNow=True)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        self.run(availableNow=True)
         if not self._snapshot.parts:
             nothing = local_frame(self._stream.sparkSession, [], self._stream.schema)
             self._publish(nothing, _BEFORE_FIRST_BATCH)

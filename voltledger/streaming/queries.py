@@ -15,13 +15,17 @@ from voltledger.streaming import activity, county_ranking, export_upsert, utilit
 from voltledger.streaming.replay import replay_exports, replay_feed
 
 
-def _run_on_feed(spark: SparkSession, data_dir: str, out_dir: str | None, job: Callable) -> str:
-    folder = job_folder(spark, out_dir)
+def _run_on(feed: DataFrame, out_dir: str | None, job: Callable) -> str:
+    folder = job_folder(feed.sparkSession, out_dir)
     location = f"{folder}/output"
-    replay_feed(read_feed(spark, data_dir), f"{folder}/inbox", partial(job, location=location))
+    replay_feed(feed, f"{folder}/inbox", partial(job, location=location))
     return location
 
 
+def _activity_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_feed(spark, data_dir).select(*activity.FIELDS)
+
+
 def stream_export_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -38,7 +42,7 @@ def stream_validate_feed(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Route each record to a clean table or a quarantine, and return the totals per load."""
-    location = _run_on_feed(spark, data_dir, out_dir, validation.validate_feed)
+    location = _run_on(read_feed(spark, data_dir), out_dir, validation.validate_feed)
     return validation.routing_totals(spark, location)
 
 
@@ -47,14 +51,15 @@ def stream_top_counties(
 ) -> DataFrame:
     """Keep the county ranking live as records add or move vehicles, and return its final state."""
     job = partial(county_ranking.rank_counties, registrations=read_registrations(spark, data_dir))
-    return county_ranking.current_ranking(spark, _run_on_feed(spark, data_dir, out_dir, job))
+    feed = read_feed(spark, data_dir).select(*county_ranking.FIELDS)
+    return county_ranking.current_ranking(spark, _run_on(feed, out_dir, job))
 
 
 def stream_weekly_activity(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Count changes per county in seven-day windows that slide by a day."""
-    location = _run_on_feed(spark, data_dir, out_dir, activity.count_weekly_activity)
+    location = _run_on(_activity_feed(spark, data_dir), out_dir, activity.count_weekly_activity)
     return activity.weekly_activity(spark, location)
 
 
@@ -64,14 +69,15 @@ def stream_utility_alerts(
     """Raise an alert whenever a stored vehicle is reported under another utility."""
     registrations = read_registrations(spark, data_dir)
     job = partial(utility_alerts.alert_on_utility_changes, registrations=registrations)
-    return utility_alerts.utility_alerts(spark, _run_on_feed(spark, data_dir, out_dir, job))
+    feed = read_feed(spark, data_dir).select(*utility_alerts.FIELDS)
+    return utility_alerts.utility_alerts(spark, _run_on(feed, out_dir, job))
 
 
 def stream_update_bursts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Find the bursts in which a vehicle's record is rewritten less than a day apart."""
-    location = _run_on_feed(spark, data_dir, out_dir, activity.track_bursts)
+    location = _run_on(_activity_feed(spark, data_dir), out_dir, activity.track_bursts)
     return activity.update_bursts(spark, location)
 
 
@@ -79,5 +85,5 @@ def stream_silent_vehicles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Find the vehicles that the feed has not mentioned for 60 days."""
-    location = _run_on_feed(spark, data_dir, out_dir, activity.track_sightings)
+    location = _run_on(_activity_feed(spark, data_dir), out_dir, activity.track_sightings)
     return activity.silent_vehicles(spark, location)

@@ -14,6 +14,8 @@ from voltledger.sources.scratch import materialize
 from voltledger.sources.snapshots import Snapshot
 from voltledger.streaming.jobs import StreamJob
 
+FIELDS = ("seq", KEY, "electric_utility", "county", "updated_at")
+
 _ALERTS = "alerts"
 _STORED = "stored_utilities"
 
@@ -43,7 +45,7 @@ def alert_on_utility_changes(
     """Append one alert per record that contradicts its stored row; redeliveries stay quiet."""
     records = (
         feed.where(has_key() & is_filled("electric_utility"))
-        .select("seq", KEY, "electric_utility", "county", "updated_at")
+        .select(*FIELDS)
         .withColumnsRenamed({"electric_utility": "new_utility", "county": "new_county"})
         .dropDuplicates(["seq"])
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltledger.functions.vehicles import has_key
-from voltledger.plans.loading.cleaning import check_records, cleaned_columns, is_valid
+from voltledger.plans.loading.cleaning import check_records, clean_records, is_valid
 from voltledger.plans.loading.quarantine import QUARANTINE, quarantined_records
 from voltledger.schema import KEY, MONEY_TOTAL
 from voltledger.sources.snapshots import Snapshot
@@ -14,7 +14,7 @@ CLEAN = "clean"
 
 
 def _route_batch(snapshot: Snapshot, checked: DataFrame) -> Snapshot:
-    clean = cleaned_columns(checked.persist().where(is_valid())).drop("faults")
+    clean = clean_records(checked.persist().where(is_valid())).drop("faults")
     try:
         draft = snapshot.write(append={CLEAN: clean})
         return draft.write(append={QUARANTINE: quarantined_records(checked)})
