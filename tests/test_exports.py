@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from tests.builders import export_body, rows_of
 from tests.comparing import assert_same_rows
 from voltledger.schema import KEY, POINT
-from voltledger.sources.exports import explode_records, parse_exports
-from voltledger.sources.landing import land_exports, read_landed_exports
+from voltledger.sources.exports import export_records, parse_exports
+from voltledger.sources.landing import land_exports, read_landed_exports, read_landed_records
 
 META = '"meta":{"view":{"columns":[{"fieldName":"city"}]}}'
 
 
 def records_of(files, *columns):
-    rows = explode_records(parse_exports(files)).where(F.col("record_no").isNotNull())
+    rows = export_records(files).where(F.col("record_no").isNotNull())
     return rows_of(rows.orderBy("file_id", "record_no"), *columns)
 
 
@@ -124,3 +124,10 @@ def test_files_from_elsewhere_need_only_a_number(spark, tmp_path):
     (tmp_path / "rows.json").write_text("{}")
     with pytest.raises(SparkRuntimeException, match="expected a name"):
         read_landed_exports(spark, tmp_path).collect()
+
+
+def test_two_files_with_one_number_are_refused(spark, tmp_path):
+    for name in ("7.json", "7_2025-01-06T03_17_32.json"):
+        (tmp_path / name).write_text("{}")
+    with pytest.raises(ValueError, match="number 7"):
+        read_landed_records(spark, tmp_path)

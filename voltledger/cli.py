@@ -23,7 +23,7 @@ from voltledger.plans.loading.staging import (
 from voltledger.plans.reports.adhoc import run_sql
 from voltledger.plans.reports.publishing import ReportLimits, publish_reports, read_report
 from voltledger.schema import FEED_RECORDS, REGISTRATIONS
-from voltledger.sources.landing import read_landed_exports, stream_landed_exports
+from voltledger.sources.landing import read_landed_records, stream_landed_exports
 from voltledger.sources.snapshots import Snapshot
 from voltledger.sources.stored_table import StoredTable
 from voltledger.sources.tables import stream_feed
@@ -70,7 +70,7 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 def _stage(args: argparse.Namespace) -> StagedLoads:
     if args.exports:
-        staged = stage_exports(read_landed_exports(_session(), args.exports))
+        staged = stage_exports(read_landed_records(_session(), args.exports))
     else:
         staged = stage_feed(_session().read.schema(FEED_RECORDS).parquet(args.feed))
     return reject_repeated_keys(staged) if args.reject_repeated_keys else staged
@@ -187,7 +187,7 @@ def build_parser() -> argparse.ArgumentParser:
     run = command("run", _run)
     _add_table(run)
     source = run.add_mutually_exclusive_group()
-    source.add_argument("--exports", metavar="DIR", help="load this folder of JSON exports")
+    source.add_argument("--exports", metavar="PATH", help="load a JSON export, or a folder of them")
     source.add_argument("--feed", metavar="PATH", help="load these raw records, in Parquet")
     for flag, text in (
         ("--reset", "discard the stored rows first"),

@@ -22,7 +22,7 @@ from voltledger.plans.loading.staging import (
 )
 from voltledger.plans.reports.publishing import stack_reports
 from voltledger.schema import RAW_FIELDS
-from voltledger.sources.landing import land_exports, read_landed_exports
+from voltledger.sources.landing import land_exports, read_landed_records
 from voltledger.sources.scratch import job_folder
 from voltledger.sources.stored_table import StoredTable, working_table
 from voltledger.sources.tables import (
@@ -36,9 +36,9 @@ from voltledger.sources.tables import (
 _log = logging.getLogger(__name__)
 
 
-def _landed_exports(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+def _landed_records(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     land_exports(read_export_archive(spark, data_dir), f"{folder}/landing")
-    return read_landed_exports(spark, f"{folder}/landing")
+    return read_landed_records(spark, f"{folder}/landing")
 
 
 def _staged_feed(spark: SparkSession, data_dir: str) -> StagedLoads:
@@ -61,7 +61,7 @@ def read_export_records(
 ) -> DataFrame:
     """Land the exports and stage their records as named raw fields; list the unreadable files."""
     folder = job_folder(spark, out_dir)
-    return publish_export_records(_landed_exports(spark, data_dir, folder), f"{folder}/staging")
+    return publish_export_records(_landed_records(spark, data_dir, folder), f"{folder}/staging")
 
 
 def create_stored_table(
@@ -76,7 +76,7 @@ def load_export_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Upsert every sound JSON export into the stored vehicles, and return the new table."""
     folder = job_folder(spark, out_dir)
     table = working_table(spark, data_dir, folder)
-    return apply_loads(table, stage_exports(_landed_exports(spark, data_dir, folder)))
+    return apply_loads(table, stage_exports(_landed_records(spark, data_dir, folder)))
 
 
 def load_feed_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -138,7 +138,7 @@ def exports_to_reports(spark: SparkSession, data_dir: str, out_dir: str | None =
     folder = job_folder(spark, out_dir)
     reports = run_once(
         StoredTable(spark, f"{folder}/table"),
-        lambda: stage_exports(_landed_exports(spark, data_dir, folder)),
+        lambda: stage_exports(_landed_records(spark, data_dir, folder)),
         f"{folder}/reports",
         RunOptions(reset=True, skip_rejected=True),
     )

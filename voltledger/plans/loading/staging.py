@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import dataclasses
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,6 @@ from voltledger.operators.numbering import pack_positions, positions_held
 from voltledger.plans.loading.cleaning import check_records, is_valid
 from voltledger.schema import KEY, RAW_FIELDS
 from voltledger.session import session_defaults
-from voltledger.sources.exports import explode_records, parse_exports
 from voltledger.sources.landing import SMALL_FILE_SETTINGS
 from voltledger.sources.scratch import materialize
 from voltledger.sources.snapshots import Snapshot
@@ -69,13 +69,17 @@ class StagedLoads:
         return lookup_join(self.records, self.accepted().select("load_id"), ["load_id"], "semi")
 
 
-def _verdicts(words: DataFrame, *load_columns: str) -> DataFrame:
+def _verdicts(words: DataFrame, load: Sequence[str], unreadable: Column) -> DataFrame:
+    """``unreadable`` is an aggregate that says why a load has no records to count, if so."""
     fault = F.min(F.when(~is_valid(), F.struct("first", "faults")))
     reason = F.concat(F.lit("record "), fault["first"], F.lit(" has invalid "), fault["faults"])
-    return words.groupBy(*load_columns).agg(
-        F.sum(positions_held()).alias("records"),
-        sum_where(~is_valid(), positions_held()).alias("invalid_records"),
-        reason.alias("reason"),
+    counts = {
+        "records": F.sum(positions_held()),
+        "invalid_records": sum_where(~is_valid(), positions_held()),
+    }
+    return words.groupBy(*load).agg(
+        *(F.when(unreadable.isNull(), n).otherwise(0).alias(name) for name, n in counts.items()),
+        F.coalesce(unreadable, reason).alias("reason"),
     )
 
 
@@ -95,7 +99,7 @@ def stage_feed(feed: DataFrame, runs: DataFrame | None = None) -> StagedLoads:
     """
     records = feed.withColumnRenamed("seq", "record_no").select(*ORIGIN, *RAW_FIELDS)
     words = materialize(pack_positions(check_records(records), ["load_id", "faults"], "record_no"))
-    loads = _verdicts(words, "load_id")
+    loads = _verdicts(words, ["load_id"], unreadable=F.lit(None))
     if runs is None:
         loads = loads.withColumn("loaded_at", F.localtimestamp())
     else:
@@ -103,28 +107,26 @@ def stage_feed(feed: DataFrame, runs: DataFrame | None = None) -> StagedLoads:
     return _staged(records, words, loads)
 
 
-def stage_exports(files: DataFrame) -> StagedLoads:
-    """Stage JSON exports. Every file is one load, dated by the time it was fetched."""
-    file = ("load_id", "loaded_at", "file_fault")
-    renamed = files.withColumnsRenamed({"file_id": "load_id", "fetched_at": "loaded_at"})
-    with session_defaults(files.sparkSession, SMALL_FILE_SETTINGS):
-        records = materialize(check_records(explode_records(parse_exports(renamed))))
-    words = materialize(pack_positions(records, [*file, "faults"], "record_no"))
-    loads = _verdicts(words, *file).withColumn("reason", F.coalesce("file_fault", "reason"))
-    return _staged(records, words, loads)
+def stage_exports(rows: DataFrame) -> StagedLoads:
+    """Stage the rows of ``export_records``. Every file is one load, dated when it was fetched."""
+    file = ("load_id", "loaded_at")
+    renamed = rows.withColumnsRenamed({"file_id": "load_id", "fetched_at": "loaded_at"})
+    with session_defaults(rows.sparkSession, SMALL_FILE_SETTINGS):
+        records = materialize(check_records(renamed))
+    words = materialize(pack_positions(records, [*file, "file_fault", "faults"], "record_no"))
+    return _staged(records, words, _verdicts(words, file, unreadable=F.max("file_fault")))
 
 
-def publish_export_records(files: DataFrame, location: str) -> DataFrame:
-    """Save the exports' raw ``records``, unjudged, beside a list of the ``unreadable`` files."""
-    spark = files.sparkSession
-    with session_defaults(spark, SMALL_FILE_SETTINGS):
-        rows = explode_records(parse_exports(files))
-        draft = Snapshot.latest(spark, location).write({"records": rows})
-    unreadable = draft.read("records").select("file_id", "file_fault").dropna()
-    staging = draft.write({"unreadable": unreadable}).publish()
+def publish_export_records(rows: DataFrame, location: str) -> DataFrame:
+    """Save the rows of ``export_records`` and a list of unreadable files; return the records."""
+    with session_defaults(rows.sparkSession, SMALL_FILE_SETTINGS):
+        draft = Snapshot.latest(rows.sparkSession, location).write({"records": rows})
+    faults = draft.read("records").select("file_id", "file_fault").dropna().distinct()
+    staging = draft.write({"unreadable": faults}).publish()
     _log.info("unreadable files are listed in %s", *staging.folders("unreadable"))
     records = staging.read("records").where(F.col("record_no").isNotNull())
-    return records.select("file_id", "record_no", *RAW_FIELDS)
+    readable = lookup_join(records, staging.read("unreadable"), ["file_id"], "anti")
+    return readable.select("file_id", F.col("record_no").cast("int"), *RAW_FIELDS)
 
 
 def reject_repeated_keys(staged: StagedLoads) -> StagedLoads:

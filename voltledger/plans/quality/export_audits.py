@@ -7,7 +7,7 @@ from voltledger.functions.text import is_filled
 from voltledger.operators.joins import lookup_join
 from voltledger.operators.ordered import ordered_scan, previous_row
 from voltledger.plans.loading.cleaning import check_records, is_valid
-from voltledger.sources.exports import cell_index, explode_records, parse_exports
+from voltledger.sources.exports import cell_index, export_records, parse_exports
 from voltledger.sources.scratch import materialize
 
 
@@ -77,7 +77,7 @@ def file_verdicts(files: DataFrame) -> DataFrame:
     }
     judged = F.when(counts["invalid_records"] > 0, "invalid").otherwise("ok")
     verdicts = materialize(
-        check_records(explode_records(parse_exports(digested)))
+        check_records(export_records(digested))
         .groupBy("file_id", "digest", "file_fault")
         .agg(
             F.coalesce("file_fault", judged).alias("status"),

@@ -1,10 +1,10 @@
 """Self-describing JSON exports: ``{"meta": {"view": {"columns": [...]}}, "data": [...]}``.
 
 Each export lists its own column descriptors, and its records are arrays of cells in that order.
-Layouts differ between files, so fields are located by name, once per file. A JSON document cannot
-be split: one file is parsed by one task, and scale comes from the number of files.
+Layouts differ between files, so fields are located by name, once per file.
 
-The functions here take one row per file, with the file's text in ``body``.
+The functions here take one row per file, with the file's text in ``body``. ``large_exports`` cuts
+files that are too large for that into pieces of this form.
 """
 
 from collections.abc import Callable
@@ -18,6 +18,8 @@ from voltledger.functions.columns import let, with_costly_column
 from voltledger.functions.text import is_filled
 from voltledger.schema import RAW_FIELDS
 
+RECORD_COLUMNS = ("record_no", "misshapen", *RAW_FIELDS)
+
 _DESCRIPTOR = "struct<fieldName: variant, flags: variant>"
 _RECORD = "array<string>"
 _EXPORT = (f"meta: struct<view: struct<columns: array<{_DESCRIPTOR}>>>", f"data: array<{_RECORD}>")
@@ -135,3 +137,8 @@ def explode_records(parsed: DataFrame) -> DataFrame:
             *(F.get(cells, F.col("_indexes")[i]).alias(name) for i, name in enumerate(RAW_FIELDS)),
         )
     )
+
+
+def export_records(files: DataFrame) -> DataFrame:
+    """Replace ``body`` by ``file_fault`` and the ``RECORD_COLUMNS``, as ``explode_records`` does."""
+    return explode_records(parse_exports(files))

@@ -1,7 +1,8 @@
 """The landing folder, in which every JSON export is one file.
 
 A file is called ``7.json`` or ``7_2025-01-06T03_17_32.json``. The number, ``file_id``, orders the
-exports. Without a time in the name, the file's modification time counts as ``fetched_at``.
+exports. Without a time in the name, the file's modification time counts as ``fetched_at``. The
+path of a single file may stand in for the folder, and that file may have any name.
 """
 
 import posixpath
@@ -16,8 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voltledger.session import local_frame
+from voltledger.session import local_frame, session_defaults
+from voltledger.sources.exports import export_records
 from voltledger.sources.files import SharedPath, input_files
+from voltledger.sources.large_exports import CHUNK_BYTES, large_export_records
+from voltledger.sources.scratch import materialize
 
 # Spark counts opening a file as reading 4 MB, which would start a task for every 32 small exports.
 SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "8k"}
@@ -25,6 +29,10 @@ SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "8k"}
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _FILE_OPTIONS = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
 _FILE_NAME = r"/(-?[0-9]+)(?:_([^/]+))?\.json\z"
+_CHUNKS_IN_LARGE_FILE = 8
+
+# Hadoop's names for the scheme that Arrow calls s3.
+_S3_SCHEMES = r"\As3[an]:"
 
 # What stands for a time's space and colons in a file name. Spark's date formats are of no use
 # here: they pass through the session's time zone, which may skip an hour.
@@ -38,7 +46,7 @@ def land_exports(exports: DataFrame, folder: str, subfolder: Column | None = Non
     is complete, and a retried task writes the same bytes under the same name.
     """
     target = str(SharedPath(exports.sparkSession, folder).make_folder())
-    uri = quote(re.sub(r"\As3[an]:", "s3:", target), safe=":/@")
+    uri = quote(re.sub(_S3_SCHEMES, "s3:", target), safe=":/@")
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = FileSystem.from_uri(uri)
@@ -61,46 +69,83 @@ def land_exports(exports: DataFrame, folder: str, subfolder: Column | None = Non
     files.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
 
 
-def _as_exports(files: DataFrame) -> DataFrame:
+def _identified(files: DataFrame, folder: str, *columns: Column | str) -> DataFrame:
+    """``file_id`` and ``fetched_at`` from each file's name, and the given columns."""
     file_id = F.regexp_extract("path", _FILE_NAME, 1).try_cast("long")
     misnamed = F.raise_error(F.concat(F.lit("expected a name like 123.json, not "), "path"))
-    named_time = F.regexp_extract("path", _FILE_NAME, 2)
+    unnumbered = F.lit(1) if str(folder).endswith(".json") else misnamed
+    named_time = F.translate(F.regexp_extract("path", _FILE_NAME, 2), _IN_NAME, _IN_TIME)
+    modified = F.col("modificationTime").cast("timestamp_ntz")
     return files.select(
-        F.coalesce(file_id, misnamed).alias("file_id"),
-        F.coalesce(
-            F.translate(named_time, _IN_NAME, _IN_TIME).try_cast("timestamp_ntz"),
-            F.col("modificationTime").cast("timestamp_ntz"),
-        ).alias("fetched_at"),
-        F.col("content").cast("string").alias("body"),
+        F.coalesce(file_id, unnumbered).alias("file_id"),
+        F.coalesce(named_time.try_cast("timestamp_ntz"), modified).alias("fetched_at"),
+        *columns,
     )
 
 
+def _with_bodies(files: DataFrame, folder: str) -> DataFrame:
+    return _identified(files, folder, F.col("content").cast("string").alias("body"))
+
+
 def _scan(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.load(str(folder), "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS)
 
 
-def _empty_files(files: DataFrame) -> DataFrame:
-    """Spark lists files of zero bytes but reads no row from them, so compare the two."""
+def _empty_files(files: DataFrame, found: DataFrame) -> DataFrame:
+    """Spark lists files of zero bytes but reads no row from them, so compare with those found."""
     listing = ({"path": path, "content": b""} for path in input_files(files))
     listed = local_frame(files.sparkSession, listing, T.StructType.fromDDL(_FILE_SCHEMA))
-    name = F.substring_index("path", "/", -1)
-    read = files.select(name.alias("name"))
-    return listed.join(read, name == F.col("name"), "anti").hint("rebalance")
+    same_name = F.substring_index("path", "/", -1) == F.substring_index("uri", "/", -1)
+    return listed.join(found.select("uri"), same_name, "anti").hint("rebalance")
+
+
+def _without_content(files: DataFrame) -> DataFrame:
+    return files.withColumn("uri", F.col("_metadata.file_path")).drop("content")
 
 
 def read_landed_exports(spark: SparkSession, folder: str) -> DataFrame:
     """One row per landed file, empty ones included: ``file_id``, ``fetched_at`` and ``body``."""
     files = _scan(spark, folder)
-    return _as_exports(files.unionByName(_empty_files(files)))
+    return _with_bodies(files.unionByName(_empty_files(files, _without_content(files))), folder)
+
+
+def read_landed_records(
+    spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
+    """``export_records`` of all landed files. A file of many chunks is parsed by many tasks.
+
+    A file is unreadable if any of its rows has a ``file_fault``.
+    """
+    files = _scan(spark, folder)
+    is_large = F.col("length") > _CHUNKS_IN_LARGE_FILE * chunk_bytes
+    with session_defaults(spark, SMALL_FILE_SETTINGS):
+        found = materialize(_without_content(files))
+    any_large, repeated_id = (
+        _identified(found, folder, "length")
+        .groupBy("file_id")
+        .agg(F.max("length").alias("length"), F.count("*").alias("files"))
+        .agg(F.bool_or(is_large), F.min(F.when(F.col("files") > 1, F.col("file_id"))))
+        .first()
+    )
+    if repeated_id is not None:
+        raise ValueError(f"several files in {folder} have the number {repeated_id}")
+
+    small = files.where(~is_large).unionByName(_empty_files(files, found))
+    records = export_records(_with_bodies(small, folder))
+    if not any_large:
+        return records
+    uri = F.regexp_replace("uri", _S3_SCHEMES, "s3:").alias("uri")
+    large = _identified(found.where(is_large), folder, uri, "length")
+    return records.unionByName(large_export_records(large, chunk_bytes))
 
 
 def read_empty_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The landed files of zero bytes, which a stream never delivers."""
-    return _as_exports(_empty_files(_scan(spark, folder)))
+    files = _scan(spark, folder)
+    return _with_bodies(_empty_files(files, _without_content(files)), folder)
 
 
 def stream_landed_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that have content, as a stream that follows the folder."""
-    return _as_exports(
-        spark.readStream.load(str(folder), "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS)
-    )
+    """The files that have content, as a stream that follows the folder. Each is read whole."""
+    files = spark.readStream.load(str(folder), "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS)
+    return _with_bodies(files, folder)

@@ -7,6 +7,8 @@ from voltledger.functions.vehicles import has_key
 from voltledger.plans.loading.cleaning import clean_records
 from voltledger.plans.loading.staging import stage_exports
 from voltledger.schema import KEY
+from voltledger.session import session_defaults
+from voltledger.sources.exports import export_records
 from voltledger.sources.landing import SMALL_FILE_SETTINGS, read_empty_exports
 from voltledger.sources.snapshots import Snapshot, publish_table
 from voltledger.streaming.jobs import StreamJob
@@ -21,7 +23,7 @@ _VEHICLES = KeyedPart("vehicles", keys=(KEY, "keyless_origin"), version=_ORIGIN)
 
 
 def _upsert_batch(snapshot: Snapshot, files: DataFrame) -> Snapshot:
-    staged = stage_exports(files)
+    staged = stage_exports(export_records(files))
     rejected = staged.rejected().select(F.col("load_id").alias("file_id"), "reason")
     records = (
         staged.accepted_records()
@@ -40,7 +42,8 @@ def upsert_exports(files: DataFrame, location: str) -> StreamJob:
 def record_empty_files(spark: SparkSession, inbox: str, location: str) -> None:
     """List the inbox's files of zero bytes, which Spark's file stream passes over in silence."""
     empty = read_empty_exports(spark, inbox).select("file_id", F.lit("empty").alias("reason"))
-    publish_table(empty, f"{location}/{_EMPTY}", _EMPTY)
+    with session_defaults(spark, SMALL_FILE_SETTINGS):
+        publish_table(empty, f"{location}/{_EMPTY}", _EMPTY)
 
 
 def current_vehicles(spark: SparkSession, location: str) -> DataFrame:
