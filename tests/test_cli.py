@@ -51,13 +51,24 @@ def test_a_run_loads_reports_fails_and_resets(spark, tmp_path, capsys):
     assert Snapshot.latest(spark, tmp_path / "out").version == 1
 
 
+def test_a_resumed_run_loads_only_the_new_files(spark, tmp_path):
+    exports, table = tmp_path / "exports", StoredTable(spark, tmp_path / "table")
+    exports.mkdir()
+    run = ["run", "--table", table.location, "--exports", exports, "--skip-reports", "--resume"]
+    for number in (2, 1):
+        (exports / f"{number}.json").write_text(export_body(FIELDS, [[None, "WA", str(number)]]))
+        assert call(*run) == 0
+    assert sorted(rows_of(table.rows(), "id", "county")) == [(1, "2"), (2, "1")]
+
+
 def test_imported_rows_answer_sql_and_reports(spark, small_dir, tmp_path):
     table = ["--table", tmp_path / "table"]
     assert call("reports", *table, "--reports", tmp_path / "reports") == 1
     assert call("import", f"{small_dir}/registrations.parquet", *table) == 0
     assert call("reports", *table, "--reports", tmp_path / "reports", "--show", 0) == 0
+    assert call("cluster", "--by", "city", "make", *table) == 0
 
-    statement = "SELECT id FROM ev_registrations ORDER BY id LIMIT :n"
+    statement = "SELECT id FROM ev.ev_registrations JOIN ev_registrations USING (id) LIMIT :n"
     assert call("sql", statement, "--values", '{"n": 3}', *table, "--output", tmp_path / "ids") == 0
     assert spark.read.parquet(str(tmp_path / "ids")).count() == 3
 

@@ -160,3 +160,16 @@ def test_removing_keyless_copies_twice_removes_nothing_more(frames, table):
     assert rows_of(remove_surplus_copies(table)) == [(2, 1, 2)]
     assert remove_surplus_copies(table).isEmpty()
     assert [row[0] for row in contents(table)] == [1, 3, 4, 5]
+
+
+def test_a_small_box_meets_few_files_of_the_clustered_table(spark, medium_dir, settings):
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        clustered = queries.cluster_by_location(spark, medium_dir)
+
+    def may_hold(column, low, high):
+        return (F.min(column) <= high) & (F.max(column) >= low)
+
+    files = clustered.groupBy(F.input_file_name()).agg(
+        (may_hold("latitude", 47.2, 47.4) & may_hold("longitude", -122.6, -122.4)).alias("is_read")
+    )
+    assert files.count() == 8 and files.where("is_read").count() <= 3

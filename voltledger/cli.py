@@ -13,6 +13,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from voltledger.catalog import named_queries
+from voltledger.functions.geo import z_order
+from voltledger.plans.loading.clustering import cluster_table
 from voltledger.plans.loading.runs import LoadRejected, RunOptions, run_once
 from voltledger.plans.loading.staging import (
     StagedLoads,
@@ -23,12 +25,14 @@ from voltledger.plans.loading.staging import (
 from voltledger.plans.reports.adhoc import run_sql
 from voltledger.plans.reports.publishing import ReportLimits, publish_reports, read_report
 from voltledger.schema import FEED_RECORDS, REGISTRATIONS
+from voltledger.session import session_builder
 from voltledger.sources.landing import read_landed_records, stream_landed_exports
 from voltledger.sources.snapshots import Snapshot
 from voltledger.sources.stored_table import StoredTable
 from voltledger.sources.tables import stream_feed
 from voltledger.streaming import activity, county_ranking, export_upsert, utility_alerts, validation
 
+_TABLE_NAME = "ev.ev_registrations"
 _FEED_STREAMS = {
     "validate": validation.validate_feed,
     "weekly-activity": activity.count_weekly_activity,
@@ -43,7 +47,7 @@ _log = logging.getLogger(__name__)
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("voltledger").getOrCreate()
+    return session_builder().getOrCreate()
 
 
 def _table(args: argparse.Namespace) -> StoredTable:
@@ -83,7 +87,12 @@ def _run(args: argparse.Namespace) -> None:
     if not (args.skip_reports or args.reports):
         args.refuse("give --reports or --skip-reports")
     options = RunOptions(
-        args.reset, args.skip_load, args.skip_reports, args.skip_rejected, _limits(args)
+        reset=args.reset,
+        skip_load=args.skip_load,
+        skip_reports=args.skip_reports,
+        skip_rejected=args.skip_rejected,
+        resume=args.resume,
+        limits=_limits(args),
     )
     reports = run_once(_table(args), partial(_stage, args), args.reports, options)
     if reports:
@@ -92,7 +101,16 @@ def _run(args: argparse.Namespace) -> None:
 
 def _import(args: argparse.Namespace) -> None:
     """Start the stored table anew from Parquet rows that already have ids."""
-    _table(args).create().import_rows(_session().read.schema(REGISTRATIONS).parquet(args.source))
+    table = _table(args).create()
+    if args.in_place:
+        table.adopt_files(args.source)
+    else:
+        table.import_rows(_session().read.schema(REGISTRATIONS).parquet(args.source))
+
+
+def _cluster(args: argparse.Namespace) -> None:
+    """Sort the stored table so that selective queries skip most of its files."""
+    cluster_table(_table(args), *(args.by or [z_order()]))
 
 
 def _reports(args: argparse.Namespace) -> None:
@@ -101,8 +119,11 @@ def _reports(args: argparse.Namespace) -> None:
 
 
 def _sql(args: argparse.Namespace) -> None:
-    """Run a statement in which ev_registrations is the stored table."""
-    _deliver(run_sql(_table(args).rows(), args.statement, args.values), args)
+    """Run a statement in which ev_registrations, or the catalog name, is the stored table."""
+    table = _table(args)
+    rows = table.rows()
+    table.create()
+    _deliver(run_sql(rows, args.statement, args.values), args)
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -151,7 +172,8 @@ def _bound_values(text: str) -> dict[str, Any] | list[Any]:
 
 def _add_table(parser: argparse.ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--table", metavar="DIR", required=required, help="the stored table")
-    parser.add_argument("--table-name", metavar="NAMESPACE.NAME", help="its name in the catalog")
+    text = f"its name in the catalog (default {_TABLE_NAME})"
+    parser.add_argument("--table-name", metavar="NAMESPACE.NAME", default=_TABLE_NAME, help=text)
 
 
 def _add_reports(parser: argparse.ArgumentParser, required: bool) -> None:
@@ -194,6 +216,7 @@ def build_parser() -> argparse.ArgumentParser:
         ("--skip-load", "do not load"),
         ("--skip-reports", "do not report"),
         ("--skip-rejected", "leave bad files or loads out instead of failing"),
+        ("--resume", "keep a ledger, and pass over the loads that earlier runs have put in it"),
         ("--reject-repeated-keys", "treat a load that repeats a key as bad"),
     ):
         run.add_argument(flag, action="store_true", help=text)
@@ -201,8 +224,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     importing = command("import", _import)
     importing.add_argument("source", metavar="PATH")
+    importing.add_argument("--in-place", action="store_true", help="use the files without a copy")
     _add_table(importing)
 
+    cluster = command("cluster", _cluster)
+    text = "columns to sort by (default: position on the map)"
+    cluster.add_argument("--by", nargs="+", choices=REGISTRATIONS.names, metavar="NAME", help=text)
+    _add_table(cluster)
+
     reports = command("reports", _reports)
     _add_table(reports)
     _add_reports(reports, required=True)

@@ -24,6 +24,15 @@ def grid_cell(degrees: ColumnOrName, cells_per_degree: int) -> Column:
     return F.floor(as_column(degrees) * cells_per_degree).cast("int")
 
 
+def z_order(latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "longitude") -> Column:
+    """A sort key that keeps nearby points together: the bits of their 500 m cells, interleaved."""
+    cells = (grid_cell(as_column(axis) + 256, 256) for axis in (longitude, latitude))
+
+    # Reading a number's binary digits in base four leaves a free bit beside each of them.
+    east, north = (F.conv(F.bin(F.greatest(cell, F.lit(0))), 4, 10).cast("long") for cell in cells)
+    return 2 * north + east
+
+
 def great_circle_km(
     latitude: ColumnOrName,
     longitude: ColumnOrName,

@@ -9,7 +9,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltledger.functions.geo import z_order
 from voltledger.plans.loading.cleaning import check_records, clean_records, is_valid
+from voltledger.plans.loading.clustering import cluster_table
 from voltledger.plans.loading.loads import apply_loads
 from voltledger.plans.loading.quarantine import load_valid_records
 from voltledger.plans.loading.resuming import draft_pending_loads, resume_loads
@@ -72,6 +74,13 @@ def create_stored_table(
     return spark.table(table.create().name)
 
 
+def cluster_by_location(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Rewrite the stored vehicles so that a lookup by coordinates skips most of the files."""
+    return cluster_table(working_table(spark, data_dir, job_folder(spark, out_dir)), z_order())
+
+
 def load_export_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert every sound JSON export into the stored vehicles, and return the new table."""
     folder = job_folder(spark, out_dir)

@@ -45,14 +45,19 @@ def _ledger_entries(loads: DataFrame, stored: DataFrame, inserted: DataFrame) ->
     )
 
 
+def pending_loads(snapshot: Snapshot, staged: StagedLoads) -> StagedLoads:
+    """The loads that the snapshot's ledger does not list as committed or rolled back."""
+    if LEDGER not in snapshot.parts:
+        return staged
+    return staged.with_verdicts(staged.loads.join(snapshot.read(LEDGER), "load_id", "anti"))
+
+
 def draft_pending_loads(snapshot: Snapshot, staged: StagedLoads) -> Snapshot | None:
     """Write rows and ledger after the unfinished loads; None if the ledger has them all."""
     with scratch_scope():
-        if LEDGER in snapshot.parts:
-            finished = snapshot.read(LEDGER)
-            staged = staged.with_verdicts(staged.loads.join(finished, "load_id", "anti"))
-            if staged.loads.isEmpty():
-                return None
+        staged = pending_loads(snapshot, staged)
+        if LEDGER in snapshot.parts and staged.loads.isEmpty():
+            return None
         draft, inserted = draft_loads(snapshot, staged)
         entries = _ledger_entries(staged.loads, snapshot.read(ROWS), inserted)
         return draft.write(append={LEDGER: entries})

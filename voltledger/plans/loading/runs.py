@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voltledger.plans.loading.loads import apply_loads, describe_rejections
+from voltledger.plans.loading.resuming import pending_loads, resume_loads
 from voltledger.plans.loading.staging import StagedLoads
 from voltledger.plans.reports.publishing import ReportLimits, publish_reports
 from voltledger.session import local_frame
+from voltledger.sources.scratch import scratch_scope
 from voltledger.sources.snapshots import Snapshot
 from voltledger.sources.stored_table import StoredTable
 
@@ -29,15 +31,30 @@ class LoadRejected(Exception):
 
 @dataclass(frozen=True)
 class RunOptions:
-    """Which stages a run performs. With ``skip_rejected``, bad loads do not fail the run."""
+    """Which stages a run performs.
+
+    With ``skip_rejected``, bad loads do not fail the run. With ``resume``, finished loads are
+    entered in the table's ledger, and those already in it are passed over.
+    """
 
     reset: bool = False
     skip_load: bool = False
     skip_reports: bool = False
     skip_rejected: bool = False
+    resume: bool = False
     limits: ReportLimits = ReportLimits()
 
 
+def _load(table: StoredTable, staged: StagedLoads, options: RunOptions) -> None:
+    if options.resume:
+        staged = pending_loads(table.snapshot(), staged)
+    rejections = [] if options.skip_rejected else describe_rejections(staged)
+    if rejections:
+        raise LoadRejected("; ".join(rejections))
+    apply = resume_loads if options.resume else apply_loads
+    apply(table, staged)
+
+
 def run_once(
     table: StoredTable,
     stage: Callable[[], StagedLoads],
@@ -52,11 +69,8 @@ def run_once(
         table.reset()
     table.create()
     if not options.skip_load:
-        staged = stage()
-        rejections = [] if options.skip_rejected else describe_rejections(staged)
-        if rejections:
-            raise LoadRejected("; ".join(rejections))
-        apply_loads(table, staged)
+        with scratch_scope():
+            _load(table, stage(), options)
     if options.skip_reports:
         return None
     return publish_reports(table.rows(), reports_dir, options.limits)

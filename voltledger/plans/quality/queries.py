@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voltledger.plans.quality import (
+    comparisons,
     export_audits,
     feed_audits,
     gaps,
@@ -55,6 +56,17 @@ def shared_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audits.shared_keys(read_feed(spark, data_dir))
 
 
+def load_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which loads bring a mix of labels unlike that of the stored table?"""
+    return comparisons.load_drift(read_registrations(spark, data_dir), read_feed(spark, data_dir))
+
+
+def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which columns do exports and feed disagree about the same vehicles?"""
+    files, feed = read_export_archive(spark, data_dir), read_feed(spark, data_dir)
+    return comparisons.source_agreement(files, feed)
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete and how tidy is each stored column?"""
     return table_audits.column_profile(read_registrations(spark, data_dir))

@@ -14,6 +14,15 @@ from pyspark.sql.types import StructType
 Result = TypeVar("Result")
 
 
+def session_builder() -> SparkSession.Builder:
+    """A session for these jobs. Master, memory and shuffle width are left to the cluster.
+
+    Plans are built faster without recording the Python call site of every column expression.
+    """
+    builder = SparkSession.builder.appName("voltledger")
+    return builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, from which operators size their own splits."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
