@@ -25,7 +25,7 @@ from voltledger.operators.numbering import number_positions, pack_positions
 from voltledger.operators.quantiles import exact_quantiles
 from voltledger.operators.ranking import top_per_group
 from voltledger.operators.similarity import most_similar
-from voltledger.operators.spatial import centres_within, nearest_centres
+from voltledger.operators.spatial import nearest_centres, totals_within
 from voltledger.plans.history.queries import zip_move_rank
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -271,18 +271,22 @@ def test_spatial_joins_hold_at_the_poles_and_the_date_line(frames, dice):
             for north, east, wide in spots
         ]
 
-    places, sites = [*scatter(150), (-90.0, 0.0), (-47.0, 58.0)], scatter(60)
-    sites.append(sites[0])
-    points = frames.of("latitude double, longitude double", places)
+    places, sites = [*scatter(900), (-90.0, 0.0), (-47.0, 58.0)], scatter(60)
+    places, sites = places + places[:30], sites + sites[:1]
+    numbered = [(number, *place) for number, place in enumerate(places)]
+    points = frames.of("no int, latitude double, longitude double", numbered)
     centres = frames.of(
         "site int, centre_latitude double, centre_longitude double",
         [(number, *site) for number, site in enumerate(sites)],
     )
-    assert_same_rows(
-        rows_of(centres_within(points, centres, 20), "latitude", "longitude", "site"),
-        [(*p, n) for p in places for n, site in enumerate(sites) if kilometres(p, site) <= 20],
-    )
-    assert_same_rows(
-        nearest_centres(points, centres, "site").collect(),
-        [(*p, *min((round(1000 * kilometres(p, s)), n) for n, s in enumerate(sites))) for p in places],
-    )
+    near = {site: [n for n, p in enumerate(places) if kilometres(p, site) <= 20] for site in sites}
+    for pairs_per_point in (0, 32):
+        totals = totals_within(points, centres, 20, pairs_per_point, n=F.lit(1), total=F.col("no"))
+        expected = [(*site, len(found), sum(found)) for site, found in near.items() if found]
+        assert_same_rows(totals.collect(), expected)
+
+    def nearest(place):
+        return min((round(1000 * kilometres(place, site)), n) for n, site in enumerate(sites))
+
+    expected = [(*place, *nearest(place)) for place in set(places)]
+    assert_same_rows(nearest_centres(points, centres, "site").collect(), expected)

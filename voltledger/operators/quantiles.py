@@ -82,9 +82,10 @@ def exact_quantiles(
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Per group, the median of each of several columns as a double, from a single scan."""
-    stacked = rows.unpivot(list(keys), list(values), "_column", "_value")
+    counts = rows.groupBy(*keys, *values).count()
+    stacked = counts.unpivot([*keys, "count"], list(values), "_column", "_value")
     return (
-        exact_quantiles(stacked, [*keys, "_column"], "_value", median=0.5)
+        exact_quantiles(stacked, [*keys, "_column"], "_value", weight="count", median=0.5)
         .groupBy(*keys)
         .agg(
             *(

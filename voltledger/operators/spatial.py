@@ -1,17 +1,20 @@
-"""Spatial joins on the globe, as equi-joins on cubes of a grid in space.
+"""Searches on the globe, as equi-joins on ever smaller cubes of a grid in space.
 
 Points have ``latitude`` and ``longitude``; centres have ``centre_latitude`` and
 ``centre_longitude``. The straight line between two places is never longer than the way along the
-surface and grows with it, so cubes can rule candidates out without ever losing a match.
+surface and grows with it, so cubes can rule candidates in or out without ever losing a match.
 """
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import pairwise, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltledger.functions.geo import cartesian_km, great_circle_km
+from voltledger.functions.columns import sum_where
+from voltledger.functions.geo import EARTH_RADIUS_KM, cartesian_km, great_circle_km
 from voltledger.operators.joins import lookup_join
 from voltledger.sources.scratch import materialize
 
@@ -22,6 +25,7 @@ _AXES = ("_x", "_y", "_z")
 # Sides of nested cubes. Eight of the largest hold the whole globe.
 _CUBE_SIDES_KM = (8192, 1024, 256, 64, 16, 4)
 _ROUNDING_SLACK_KM = 0.002
+_PAIRS_PER_POINT = 32
 
 
 def _in_space(rows: DataFrame, place: Sequence[str]) -> DataFrame:
@@ -32,23 +36,77 @@ def _cube(side_km: float | Column) -> Column:
     return F.array(*(F.floor(F.col(axis) / side_km) for axis in _AXES))
 
 
-def centres_within(points: DataFrame, centres: DataFrame, radius_km: float) -> DataFrame:
-    """One row for every point and centre at most ``radius_km`` apart, with the columns of both."""
-    around = F.explode(F.lit([list(shift) for shift in product((-1, 0, 1), repeat=3)]))
-    reached = materialize(
-        _in_space(centres, _CENTRE)
-        .withColumn("_shift", around)
-        .select(
-            *centres.columns,
-            F.zip_with(_cube(radius_km), "_shift", lambda at, by: at + by).alias("_cube"),
-        )
-    )
-    placed = _in_space(points, _POINT).select(*points.columns, _cube(radius_km).alias("_cube"))
-    return (
-        lookup_join(placed, reached, ["_cube"])
-        .where(great_circle_km(*_POINT, *_CENTRE) <= radius_km)
-        .drop("_cube")
+def _each_cube(*indexes: int) -> Column:
+    cubes = [list(cube) for cube in product(indexes, repeat=len(_AXES))]
+    return F.explode(F.from_json(F.lit(str(cubes)), "array<array<long>>"))
+
+
+def _bounding_box() -> list[Column]:
+    """Aggregates: the corners ``low`` and ``high`` of the box around a group's places."""
+    return [F.array(*map(F.min, _AXES)).alias("low"), F.array(*map(F.max, _AXES)).alias("high")]
+
+
+def _length(extents: Sequence[Column]) -> Column:
+    return F.sqrt(sum(extent**2 for extent in extents))
+
+
+def _beyond_box() -> list[tuple[Column, Column]]:
+    """Per axis, how far the row's place lies below the box and above it; negative if it doesn't."""
+    low, high = F.col("low"), F.col("high")
+    return [(low[i] - F.col(axis), F.col(axis) - high[i]) for i, axis in enumerate(_AXES)]
+
+
+def _to_box() -> Column:
+    return _length([F.greatest(*beyond, F.lit(0.0)) for beyond in _beyond_box()])
+
+
+def _to_farthest_corner() -> Column:
+    return _length([F.least(*beyond) for beyond in _beyond_box()])
+
+
+def totals_within(
+    points: DataFrame,
+    centres: DataFrame,
+    radius_km: float,
+    pairs_per_point: float = _PAIRS_PER_POINT,
+    **values: Column,
+) -> DataFrame:
+    """Sums of ``values`` over the points within ``radius_km`` of each distinct centre that has any.
+
+    Centres are not paired with all their points. A cube that lies wholly within reach adds its
+    sums at once. Cubes on the rim are split until their points make no more than about
+    ``pairs_per_point`` pairs for each point there is, and only those distances are measured.
+    """
+    sums = [F.sum(name).alias(name) for name in values]
+    places = points.withColumns(values).groupBy(*_POINT).agg(*sums)
+    places = materialize(_in_space(places, _POINT))
+    chord = 2 * EARTH_RADIUS_KM * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
+    is_reached = _to_box() <= chord + _ROUNDING_SLACK_KM
+    is_inside = _to_farthest_corner() <= chord - _ROUNDING_SLACK_KM
+
+    side, found = radius_km, []
+    rim = (
+        _in_space(centres.select(*_CENTRE).distinct(), _CENTRE)
+        .withColumn("shift", _each_cube(-1, 0, 1))
+        .select(*_CENTRE, *_AXES, F.zip_with(_cube(side), "shift", F.try_add).alias("cube"))
     )
+    pairs, affordable_pairs = math.inf, pairs_per_point * places.count()
+    while pairs > affordable_pairs and side > _ROUNDING_SLACK_KM:
+        outer, side = side, side / 4
+        cubes = places.groupBy(_cube(outer).alias("cube"), _cube(side).alias("child")).agg(
+            *_bounding_box(), F.count("*").alias("places"), *sums
+        )
+        met = lookup_join(rim, cubes, ["cube"]).where(is_reached).withColumn("inside", is_inside)
+        met = materialize(met.drop("cube", "low", "high"))
+        found.append(met.where("inside"))
+        rim = met.where("NOT inside").select(*_CENTRE, *_AXES, F.col("child").alias("cube"))
+        pairs = met.agg(sum_where(~F.col("inside"), "places")).first()[0]
+
+    leaves = places.select(_cube(side).alias("cube"), *_POINT, *values)
+    is_near = great_circle_km(*_POINT, *_CENTRE) <= radius_km
+    found.append(lookup_join(rim, leaves, ["cube"]).where(is_near))
+    parts = (part.select(*_CENTRE, *values) for part in found)
+    return reduce(DataFrame.union, parts).groupBy(*_CENTRE).agg(*sums)
 
 
 def _occupied_cubes(centres: DataFrame) -> DataFrame:
@@ -58,11 +116,7 @@ def _occupied_cubes(centres: DataFrame) -> DataFrame:
     return materialize(
         centres.withColumn("sides", nesting)
         .groupBy(inner.alias("side"), _cube(outer).alias("cube"), _cube(inner).alias("child"))
-        .agg(
-            F.array(*map(F.min, _AXES)).alias("low"),
-            F.array(*map(F.max, _AXES)).alias("high"),
-            F.min(F.array(*_AXES)).alias("sample"),
-        )
+        .agg(*_bounding_box(), F.min(F.array(*_AXES)).alias("sample"))
     )
 
 
@@ -76,18 +130,11 @@ def nearest_centres(points: DataFrame, centres: DataFrame, label: str) -> DataFr
     sites = materialize(
         _in_space(centres.groupBy(*_CENTRE).agg(F.min(label).alias(label)), _CENTRE)
     )
-    cubes = _occupied_cubes(sites)
-
-    def distance_to(place: Sequence[Column]) -> Column:
-        return F.sqrt(sum((F.col(axis) - at) ** 2 for axis, at in zip(_AXES, place)))
-
-    low, high = F.col("low"), F.col("high")
-    to_box = distance_to([F.least(F.greatest(a, low[i]), high[i]) for i, a in enumerate(_AXES)])
-    to_sample = distance_to([F.col("sample")[i] for i in range(len(_AXES))])
-    octants = F.lit([list(cube) for cube in product((-1, 0), repeat=3)]).cast("array<array<long>>")
+    cubes, to_box = _occupied_cubes(sites), _to_box()
+    to_sample = _length([F.col(axis) - F.col("sample")[i] for i, axis in enumerate(_AXES)])
 
     seekers = _in_space(points.select(*_POINT).distinct(), _POINT)
-    open_cubes = seekers.withColumn("cube", F.explode(octants))
+    open_cubes = seekers.withColumn("cube", _each_cube(-1, 0))
     for side in _CUBE_SIDES_KM[1:]:
         open_cubes = (
             lookup_join(open_cubes, cubes.where(F.col("side") == side), ["cube"])

@@ -8,7 +8,7 @@ from voltledger.functions.geo import great_circle_km, is_usable
 from voltledger.functions.vehicles import is_bev, is_priced, mean_price
 from voltledger.operators.joins import lookup_join
 from voltledger.operators.quantiles import exact_medians
-from voltledger.operators.spatial import centres_within, nearest_centres
+from voltledger.operators.spatial import nearest_centres, totals_within
 from voltledger.sources.scratch import materialize
 
 _POINT = ["latitude", "longitude"]
@@ -48,23 +48,21 @@ def geocode_faults(registrations: DataFrame, far_km: float = 50) -> DataFrame:
 
 
 def vehicles_near_centres(registrations: DataFrame, radius_km: float = 10) -> DataFrame:
-    """Vehicles within reach of each code's centre. Vehicles that share a point are one row."""
-    centres = zip_centres(registrations)
-    points = (
-        registrations.where(is_usable())
-        .groupBy(*_POINT, F.col("zip_code").alias("registered_in"))
-        .agg(F.count("*").alias("n"), F.count_if(is_bev()).alias("bev"))
-    )
-    near = (
-        centres_within(points, centres, radius_km)
+    """Vehicles within reach of each code's centre, and how many of them bear another code."""
+    centres, located = zip_centres(registrations), registrations.where(is_usable())
+    near = totals_within(located, centres, radius_km, vehicles=F.lit(1), bev=is_bev().cast("int"))
+    own = (
+        lookup_join(located.groupBy("zip_code", *_POINT).count(), centres, ["zip_code"])
         .groupBy("zip_code")
-        .agg(
-            F.sum("n").alias("vehicles"),
-            sum_where(~F.equal_null("registered_in", "zip_code"), "n").alias("from_other_zips"),
-            F.sum("bev").alias("bev"),
-        )
+        .agg(sum_where(great_circle_km(*_POINT, *_CENTRE) <= radius_km, "count").alias("own"))
+    )
+    return (
+        lookup_join(centres, near, _CENTRE, "left")
+        .join(own, "zip_code")
+        .fillna(0, ["vehicles", "bev"])
+        .withColumn("from_other_zips", F.col("vehicles") - F.col("own"))
+        .select("zip_code", *_CENTRE, "vehicles", "from_other_zips", "bev")
     )
-    return centres.join(near, "zip_code", "left").fillna(0)
 
 
 def propose_zip_codes(registrations: DataFrame) -> DataFrame:
@@ -89,19 +87,16 @@ def price_hot_spots(
         .where(F.col("prices") >= min_prices)
         .join(zip_centres(registrations), "zip_code")
     )
-    others = codes.select("zip_code", "mean_msrp", *_CENTRE).toDF("other", "other_msrp", *_POINT)
-    around = (
-        centres_within(others, codes.select("zip_code", *_CENTRE), radius_km)
-        .where(F.col("other") != F.col("zip_code"))
-        .groupBy("zip_code")
-        .agg(F.count("*").alias("neighbours"), F.avg("other_msrp").alias("neighbour_msrp"))
-    )
-    own = F.col("mean_msrp")
+    # Sums within reach include the code itself. As decimals, they give it back without loss.
+    own, exact = F.col("mean_msrp"), F.col("mean_msrp").cast("decimal(28, 16)")
+    as_points = codes.withColumnsRenamed(dict(zip(_CENTRE, _POINT)))
+    around = totals_within(as_points, codes, radius_km, n=F.lit(1), total=exact)
+    neighbour_msrp = F.try_divide((F.col("total") - exact).cast("double"), F.col("n") - 1)
     mean, variance = codes.agg(F.avg(own), F.when(varies(own), F.var_pop(own))).first()
-    return codes.join(around, "zip_code", "left").select(
+    return lookup_join(codes, around, _CENTRE).select(
         "zip_code",
         own,
-        F.zeroifnull("neighbours").alias("neighbours"),
-        "neighbour_msrp",
-        ((own - mean) * (F.col("neighbour_msrp") - mean) / variance).alias("local_moran"),
+        (F.col("n") - 1).alias("neighbours"),
+        neighbour_msrp.alias("neighbour_msrp"),
+        ((own - mean) * (neighbour_msrp - mean) / variance).alias("local_moran"),
     )

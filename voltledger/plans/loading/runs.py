@@ -1,19 +1,20 @@
 """The whole job in one application: optional reset, create, optional load, optional reports."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voltledger.plans.loading.loads import apply_loads, describe_rejections
 from voltledger.plans.loading.resuming import pending_loads, resume_loads
 from voltledger.plans.loading.staging import StagedLoads
-from voltledger.plans.reports.publishing import ReportLimits, publish_reports
-from voltledger.session import local_frame
+from voltledger.plans.reports.publishing import ReportLimits, publish_reports, read_report
+from voltledger.session import local_frame, run_together
 from voltledger.sources.scratch import scratch_scope
 from voltledger.sources.snapshots import Snapshot
 from voltledger.sources.stored_table import StoredTable
@@ -45,14 +46,20 @@ class RunOptions:
     limits: ReportLimits = ReportLimits()
 
 
-def _load(table: StoredTable, staged: StagedLoads, options: RunOptions) -> None:
-    if options.resume:
-        staged = pending_loads(table.snapshot(), staged)
-    rejections = [] if options.skip_rejected else describe_rejections(staged)
-    if rejections:
-        raise LoadRejected("; ".join(rejections))
-    apply = resume_loads if options.resume else apply_loads
-    apply(table, staged)
+def update_table(table: StoredTable, stage: Callable[[], StagedLoads], options: RunOptions) -> None:
+    """The stages before the reports. ``stage`` reads the source, and is called only for a load."""
+    if options.reset:
+        table.reset()
+    table.create()
+    if options.skip_load:
+        return
+    with scratch_scope():
+        staged = pending_loads(table.snapshot(), stage()) if options.resume else stage()
+        rejections = [] if options.skip_rejected else describe_rejections(staged)
+        if rejections:
+            raise LoadRejected("; ".join(rejections))
+        apply = resume_loads if options.resume else apply_loads
+        apply(table, staged)
 
 
 def run_once(
@@ -61,26 +68,43 @@ def run_once(
     reports_dir: str,
     options: RunOptions = RunOptions(),
 ) -> Snapshot | None:
-    """Perform one run and return its published reports, if any. The first failing stage ends it.
-
-    ``stage`` reads the source, and is called only if the run loads.
-    """
-    if options.reset:
-        table.reset()
-    table.create()
-    if not options.skip_load:
-        with scratch_scope():
-            _load(table, stage(), options)
+    """Perform one run and return its published reports, if any. The first failing stage ends it."""
+    update_table(table, stage, options)
     if options.skip_reports:
         return None
     return publish_reports(table.rows(), reports_dir, options.limits)
 
 
-def _leading_county(reports: Snapshot | None) -> tuple[str | None, int | None]:
-    if reports is None:
-        return None, None
-    first = reports.read("top_counties").orderBy(F.desc("ev_count"), "county").first()
-    return first or (None, None)
+def _scheduled_load(table: StoredTable, staged: StagedLoads, run: Row, rows: int) -> dict[str, Any]:
+    """Perform a run up to its reports on a table of ``rows`` rows, and start its log entry."""
+    status = "skipped" if run.skip_load else "loaded"
+    try:
+        own_load = partial(staged.where, F.col("load_id") == run.load_id)
+        update_table(table, own_load, RunOptions(run.do_reset, run.skip_load))
+    except LoadRejected as rejection:
+        _log.error("run %d failed: %s", run.load_id, rejection)
+        status = "failed"
+
+    rows_before = 0 if run.do_reset else rows
+    inserted = table.rows().count() - rows_before if status == "loaded" else 0
+    return {
+        "load_id": run.load_id,
+        "status": status,
+        "offered": 0 if run.skip_load else run.records,
+        "inserted": inserted,
+        "updated": run.records - inserted if status == "loaded" else 0,
+        "table_rows": rows_before + inserted,
+        "reported": status != "failed" and not run.skip_reports,
+    }
+
+
+def _scheduled_reports(entry: dict[str, Any], rows: DataFrame, reports_dir: str) -> dict[str, Any]:
+    """Publish a run's reports, if it has any, and finish its log entry."""
+    if not entry["reported"]:
+        return entry
+    reports = publish_reports(rows, f"{reports_dir}/run-{entry['load_id']}")
+    county, vehicles = read_report(reports, "top_counties").first() or (None, None)
+    return {**entry, "top_county": county, "top_county_count": vehicles}
 
 
 def run_schedule(
@@ -88,38 +112,18 @@ def run_schedule(
 ) -> DataFrame:
     """Perform the runs in order, each on its own load, and return one log row for each.
 
-    A failed run does not stop later ones. Reports go to ``reports_dir/run-<load_id>``.
+    A failed run does not stop later ones. Reports go to ``reports_dir/run-<load_id>``. They read a
+    snapshot that never changes, so the next run can load while they are still being written.
     """
-    schedule = runs.join(staged.loads.select("load_id", "records"), "load_id", "left")
-    log, table_rows = [], table.rows().count()
-    for run in schedule.drop("started_at").fillna(0).orderBy("load_id").toLocalIterator():
-        status = "skipped" if run.skip_load else "loaded"
-        try:
-            reports = run_once(
-                table,
-                partial(staged.where, F.col("load_id") == run.load_id),
-                f"{reports_dir}/run-{run.load_id}",
-                RunOptions(run.do_reset, run.skip_load, run.skip_reports),
-            )
-        except LoadRejected as rejection:
-            _log.error("run %d failed: %s", run.load_id, rejection)
-            status, reports = "failed", None
-
-        rows_before = 0 if run.do_reset else table_rows
-        table_rows = table.rows().count() if status == "loaded" else rows_before
-        inserted = table_rows - rows_before
-        county, vehicles = _leading_county(reports)
-        log.append(
-            {
-                "load_id": run.load_id,
-                "status": status,
-                "offered": 0 if run.skip_load else run.records,
-                "inserted": inserted,
-                "updated": run.records - inserted if status == "loaded" else 0,
-                "table_rows": table_rows,
-                "reported": reports is not None,
-                "top_county": county,
-                "top_county_count": vehicles,
-            }
-        )
+    offers = staged.loads.select("load_id", "records")
+    schedule = runs.drop("started_at").join(offers, "load_id", "left").fillna(0).orderBy("load_id")
+
+    def reports_after_each_load() -> Iterator[Callable[[], dict[str, Any]]]:
+        rows = table.rows().count()
+        for run in schedule.toLocalIterator():
+            entry = _scheduled_load(table, staged, run, rows)
+            rows = entry["table_rows"]
+            yield partial(_scheduled_reports, entry, table.rows(), reports_dir)
+
+    log = run_together(table.spark, reports_after_each_load())
     return local_frame(table.spark, log, StructType.fromDDL(_RUN_LOG))

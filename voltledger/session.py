@@ -49,7 +49,7 @@ def local_frame(
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Submit independent Spark actions at once, so that their stages share the cluster."""
+    """Start independent Spark actions as they come, so that their stages share the cluster."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
