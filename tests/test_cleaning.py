@@ -69,7 +69,9 @@ def price_by_hand(text):
     return (cents, "") if abs(cents) < 10**10 else (None, "base_msrp")
 
 
-NEAR_PRICES = st.from_regex(r"[ \t]?[+-]?[0459,]{0,12}\.?[0459]{0,24}(e-?[0-9]{1,2})?", fullmatch=True)
+NEAR_PRICES = st.from_regex(
+    r"[ \t]?[+-]?[0459,]{0,12}\.?[0459]{0,24}(e-?[0-9]{1,2})?", fullmatch=True
+)
 
 
 @settings(max_examples=4, deadline=None, database=None)

@@ -77,7 +77,8 @@ def test_a_stream_runs_on_an_inbox(spark, tmp_path):
     write_tables(tmp_path, feed_records=[record(1, "A"), record(2, "B", ev_type="?")])
     (tmp_path / "inbox").mkdir()
     (tmp_path / "feed_records.parquet").rename(tmp_path / "inbox" / "1.parquet")
-    assert call("stream", "validate", "--inbox", tmp_path / "inbox", "--output", tmp_path / "o") == 0
+    folders = ["--inbox", tmp_path / "inbox", "--output", tmp_path / "o"]
+    assert call("stream", "validate", *folders) == 0
     assert rows_of(Snapshot.latest(spark, tmp_path / "o").read("clean"), KEY) == [("A",)]
 
 

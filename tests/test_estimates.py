@@ -30,7 +30,8 @@ def grouped(data_dir, statement):
 
 
 def test_price_quantiles_keep_their_rank_error(spark, data_dir):
-    prices = grouped(data_dir, "SELECT zip_code, base_msrp FROM registrations WHERE zip_code NOTNULL")
+    coded = "SELECT zip_code, base_msrp FROM registrations WHERE zip_code NOTNULL"
+    prices = grouped(data_dir, coded)
     expected = {code: values for code, values in prices.items() if len(values) >= 10}
     expected[None] = [price for values in prices.values() for price in values]
     result = queries.approx_msrp_by_zip(spark, data_dir).collect()

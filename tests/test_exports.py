@@ -32,7 +32,8 @@ def test_fields_are_found_by_their_last_visible_descriptor(frames):
         {"fieldName": "make", "flags": ["hidden"]},
         "Model",
     ]
-    records = [["s", "x", "100", "Shadowed", " Birch ", "Ash", "Acme", "One", 9], ["s", "x", 101], None]
+    too_long = ["s", "x", "100", "Shadowed", " Birch ", "Ash", "Acme", "One", 9]
+    records = [too_long, ["s", "x", 101], None]
     files = frames.exports(export_body(fields, records), export_body(["city", KEY], [["Elm", "7"]]))
     assert records_of(files, "record_no", KEY, "county", "city", "make", "model", "misshapen") == [
         (0, "100", "Ash", " Birch ", None, None, True),
@@ -76,7 +77,8 @@ def test_only_one_strict_object_with_both_sections_is_readable(frames):
 
 
 def test_elements_of_the_wrong_kind_keep_their_places(frames):
-    columns = [5, '{"fieldName":"make"}', {"fieldName": 7}, None, {"fieldName": "city", "flags": "hidden"}]
+    city = {"fieldName": "city", "flags": "hidden"}
+    columns = [5, '{"fieldName":"make"}', {"fieldName": 7}, None, city]
     data = [[0, 1, 2, 3, "Birch"], '[0,1,2,3,"text"]', {"4": "x"}, 7, [0, 1, 2, 3, {"a": [True]}]]
     files = frames.exports(json.dumps({"meta": {"view": {"columns": columns}}, "data": data}))
     assert rows_of(parse_exports(files), "layout") == [([None, None, None, None, "city"],)]
@@ -111,7 +113,8 @@ def test_landed_files_come_back_byte_for_byte(spark, frames, tmp_path):
 def test_a_fetch_time_survives_a_skipped_hour(spark, frames, settings, tmp_path):
     rows = [(-5, datetime(2025, 3, 9, 2, 30, 0, 7), "{}")]
     with settings({"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        land_exports(frames.of("file_id long, fetched_at timestamp_ntz, body string", rows), tmp_path)
+        exports = frames.of("file_id long, fetched_at timestamp_ntz, body string", rows)
+        land_exports(exports, tmp_path)
         assert rows_of(read_landed_exports(spark, tmp_path)) == rows
 
 

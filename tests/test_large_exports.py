@@ -26,7 +26,8 @@ def awkward_records(dice, count):
     def cells(number):
         return [str(number), dice.choice(MISLEADING), dice.choice([{"coordinates": [1, 2]}, [[]]])]
 
-    return [dice.choice([cells(n)] * 6 + [None, [], 7, "a,b", {"a": 1, "b": 2}]) for n in range(count)]
+    misshapen = [None, [], 7, "a,b", {"a": 1, "b": 2}]
+    return [dice.choice([cells(number)] * 6 + misshapen) for number in range(count)]
 
 
 def awkward_bodies():
@@ -74,7 +75,8 @@ def test_the_sample_exports_read_the_same_in_pieces(spark, small_dir, tmp_path):
 def test_one_file_of_any_name_is_spread_over_tasks(spark, tmp_path):
     download = tmp_path / "all rows.json"
     download.write_text(export_body([KEY], [[str(number)] for number in range(5000)]))
-    rows = rows_of(read_landed_records(spark, download, 500), "record_no", KEY, F.spark_partition_id())
+    records = read_landed_records(spark, download, chunk_bytes=500)
+    rows = rows_of(records, "record_no", KEY, F.spark_partition_id())
     assert sorted(row[:2] for row in rows) == [(number, str(number)) for number in range(5000)]
     tasks = Counter(task for _, _, task in rows)
     assert max(tasks.values()) < 2 * len(rows) / spark.sparkContext.defaultParallelism

@@ -136,7 +136,8 @@ def test_upsert_equals_applying_the_rows_one_by_one(frames, dice, any_size, stor
         return dice.choice(["hot", None, "", "1,1", str(dice.randrange(80))])
 
     stored = [(number, key(), "old") for number in range(stored_rows)]
-    incoming = [(n % 3, n, key(), dice.choice([None, str(n)])) for n in dice.sample(range(200), 200)]
+    shuffled = dice.sample(range(200), 200)
+    incoming = [(n % 3, n, key(), dice.choice([None, str(n)])) for n in shuffled]
     table, new = [list(row) for row in stored], []
     for *order, own_key, value in sorted(incoming):
         matches = [row for row in table + new if own_key is not None and row[-2] == own_key]
@@ -170,13 +171,13 @@ def test_quantiles_are_exact_across_bands(frames, dice):
         low, high = ranked[math.floor(position)], ranked[math.ceil(position)]
         return (low + (high - low) * (position % 1)) / 100
 
-    expected = [
-        (key, len(cents), Decimal(sum(cents)) / 100, *(by_hand(cents, q) for q in fractions.values()))
-        for key, cents in groups.items()
-    ]
-    assert sorted(rows_of(exact_quantiles(values, ["key"], "price", **fractions)), key=str) == sorted(
-        expected, key=str
-    )
+    def figures(cents):
+        quantiles = (by_hand(cents, fraction) for fraction in fractions.values())
+        return len(cents), Decimal(sum(cents)) / 100, *quantiles
+
+    expected = [(key, *figures(cents)) for key, cents in groups.items()]
+    actual = rows_of(exact_quantiles(values, ["key"], "price", **fractions))
+    assert sorted(actual, key=str) == sorted(expected, key=str)
 
 
 def test_top_per_group_is_the_same_beyond_the_trimming_threshold(skewed, settings, any_size):
@@ -254,7 +255,7 @@ def test_most_similar_is_exact_across_blocks(frames, dice):
 
     expected = []
     for item, own in vectors.items():
-        others = [(other, cosine(own, theirs)) for other, theirs in vectors.items() if other != item]
+        others = [(other, cosine(own, vectors[other])) for other in vectors if other != item]
         others.sort(key=lambda pair: (-round(pair[1], 9), pair[0]))
         expected += [(item, rank, *pair) for rank, pair in enumerate(others[:3], 1) if pair[1] > 0]
 
@@ -265,10 +266,10 @@ def test_most_similar_is_exact_across_blocks(frames, dice):
 
 def test_spatial_joins_hold_at_the_poles_and_the_date_line(frames, dice):
     def scatter(count):
-        spots = dice.choices([(89.7, 0, 180), (10, 180, 0.4), (47, -122, 0.4), (0, 90, 0.4)], k=count)
+        spots = [(89.7, 0, 180), (10, 180, 0.4), (47, -122, 0.4), (0, 90, 0.4)]
         return [
             (north + dice.uniform(-0.3, 0.3), (east + dice.uniform(-wide, wide) + 180) % 360 - 180)
-            for north, east, wide in spots
+            for north, east, wide in dice.choices(spots, k=count)
         ]
 
     places, sites = [*scatter(900), (-90.0, 0.0), (-47.0, 58.0)], scatter(60)

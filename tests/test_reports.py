@@ -72,7 +72,8 @@ def test_bound_values_are_data(frames):
 
 
 def test_a_county_is_read_from_its_own_folder_and_a_rerun_replaces_it(frames, tmp_path):
-    labels = ["Ash", "ash", "007", "7", "../a=%2F", "__HIVE_DEFAULT_PARTITION__", "\N{AUTOMOBILE}" * 300]
+    very_long = "\N{AUTOMOBILE}" * 300
+    labels = ["Ash", "ash", "007", "7", "../a=%2F", "__HIVE_DEFAULT_PARTITION__", very_long]
     rows = frames.vehicles(*({"county": label} for label in [*labels, "", None]))
     extracts.write_county_extracts(frames.vehicles({"county": "Gone"}), tmp_path)
     published = extracts.write_county_extracts(rows, tmp_path)

@@ -21,7 +21,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _local_stars(edges: DataFrame) -> DataFrame:
     """Replace each batch of edges by as few as connect the same nodes: a star per component."""
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def connect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ends, nodes = pd.factorize(pd.concat([batch["high"], batch["low"]]), sort=True)
             ends, least = ends.reshape(2, -1), np.arange(len(nodes))
@@ -33,7 +33,7 @@ def _local_stars(edges: DataFrame) -> DataFrame:
             is_leaf = least < np.arange(len(nodes))
             yield pd.DataFrame({"high": nodes[is_leaf], "low": nodes[least[is_leaf]]})
 
-    return edges.mapInPandas(contract, edges.schema)
+    return edges.mapInPandas(connect, edges.schema)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

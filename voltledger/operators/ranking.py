@@ -31,6 +31,6 @@ def top_per_group(
 def latest_per_key(
     rows: DataFrame, keys: Sequence[ColumnOrName], version: Sequence[str]
 ) -> DataFrame:
-    """The row with the greatest ``version`` for each key. Spark trims each key before the shuffle."""
+    """The row with the greatest ``version`` for each key, trimmed before the shuffle."""
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, version))
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")

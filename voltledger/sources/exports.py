@@ -140,5 +140,5 @@ def explode_records(parsed: DataFrame) -> DataFrame:
 
 
 def export_records(files: DataFrame) -> DataFrame:
-    """Replace ``body`` by ``file_fault`` and the ``RECORD_COLUMNS``, as ``explode_records`` does."""
+    """Parse and explode: ``file_fault`` and the ``RECORD_COLUMNS`` take the place of ``body``."""
     return explode_records(parse_exports(files))

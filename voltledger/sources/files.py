@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def input_files(table: DataFrame) -> list[str]:
-    """``table.inputFiles()`` in one transfer from the JVM, not one per file. URIs have no spaces."""
+    """``table.inputFiles()`` in one call to the JVM, not one per file. URIs have no spaces."""
     strings = table.sparkSession._jvm.org.apache.hadoop.util.StringUtils
     return [uri for uri in strings.join(" ", table._jdf.inputFiles()).split(" ") if uri]
 

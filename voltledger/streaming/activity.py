@@ -15,6 +15,7 @@ from voltledger.sources.scratch import materialize
 from voltledger.sources.snapshots import Snapshot
 from voltledger.streaming.jobs import BATCH_ID, StreamJob
 from voltledger.streaming.keyed_part import KeyedPart
+from voltledger.streaming.redeliveries import first_deliveries
 
 FIELDS = ("seq", KEY, "updated_at", "county")
 SILENT_DAYS = 60
@@ -32,7 +33,7 @@ def count_weekly_activity(feed: DataFrame, location: str) -> StreamJob:
     windows = (
         feed.where(F.col("updated_at").isNotNull())
         .select("seq", "updated_at", or_unknown("county"), (~has_key()).alias("is_keyless"))
-        .dropDuplicates(["seq"])
+        .transform(first_deliveries)
         .groupBy(F.window("updated_at", "7 days", "1 day"), "county")
         .agg(
             F.count("*").alias("records"),
@@ -89,7 +90,7 @@ def _extend_bursts(snapshot: Snapshot, records: DataFrame) -> Snapshot:
 
 def track_bursts(feed: DataFrame, location: str) -> StreamJob:
     """Keep each key's runs of updates less than 24 hours apart. A late record may join two."""
-    records = feed.select("seq", KEY, "updated_at").dropna().dropDuplicates(["seq"])
+    records = feed.select("seq", KEY, "updated_at").dropna().transform(first_deliveries)
     return StreamJob(records, location, _extend_bursts)
 
 

@@ -14,6 +14,7 @@ from voltledger.sources.scratch import materialize
 from voltledger.sources.snapshots import Snapshot
 from voltledger.streaming.jobs import StreamJob
 from voltledger.streaming.keyed_part import KeyedPart
+from voltledger.streaming.redeliveries import first_deliveries
 
 FIELDS = (KEY, "seq", "state", "county")
 
@@ -68,7 +69,7 @@ def _apply_batch(registrations: DataFrame, snapshot: Snapshot, batch: DataFrame)
 
 def rank_counties(feed: DataFrame, location: str, registrations: DataFrame) -> StreamJob:
     """Publish the home state's county counts after every batch, starting from the stored rows."""
-    records = feed.select(*FIELDS).dropDuplicates(["seq"])
+    records = feed.select(*FIELDS).transform(first_deliveries)
     return StreamJob(records, location, partial(_apply_batch, registrations))
 
 

@@ -13,6 +13,7 @@ from voltledger.schema import KEY
 from voltledger.sources.scratch import materialize
 from voltledger.sources.snapshots import Snapshot
 from voltledger.streaming.jobs import StreamJob
+from voltledger.streaming.redeliveries import first_deliveries
 
 FIELDS = ("seq", KEY, "electric_utility", "county", "updated_at")
 
@@ -47,7 +48,7 @@ def alert_on_utility_changes(
         feed.where(has_key() & is_filled("electric_utility"))
         .select(*FIELDS)
         .withColumnsRenamed({"electric_utility": "new_utility", "county": "new_county"})
-        .dropDuplicates(["seq"])
+        .transform(first_deliveries)
     )
     return StreamJob(records, location, partial(_alert_batch, registrations))
 

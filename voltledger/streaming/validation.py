@@ -7,24 +7,23 @@ from voltledger.functions.vehicles import has_key
 from voltledger.plans.loading.cleaning import check_records, clean_records, is_valid
 from voltledger.plans.loading.quarantine import QUARANTINE, quarantined_records
 from voltledger.schema import KEY, MONEY_TOTAL
+from voltledger.sources.scratch import materialize
 from voltledger.sources.snapshots import Snapshot
 from voltledger.streaming.jobs import StreamJob
+from voltledger.streaming.redeliveries import first_deliveries
 
 CLEAN = "clean"
 
 
-def _route_batch(snapshot: Snapshot, checked: DataFrame) -> Snapshot:
-    clean = clean_records(checked.persist().where(is_valid())).drop("faults")
-    try:
-        draft = snapshot.write(append={CLEAN: clean})
-        return draft.write(append={QUARANTINE: quarantined_records(checked)})
-    finally:
-        checked.unpersist()
+def _route_batch(snapshot: Snapshot, records: DataFrame) -> Snapshot:
+    checked = materialize(check_records(records))
+    clean = clean_records(checked.where(is_valid()).drop("faults"))
+    return snapshot.write(append={CLEAN: clean, QUARANTINE: quarantined_records(checked)})
 
 
 def validate_feed(feed: DataFrame, location: str) -> StreamJob:
     """Append valid records cleaned, and invalid ones raw with their reasons."""
-    return StreamJob(check_records(feed.dropDuplicates(["seq"])), location, _route_batch)
+    return StreamJob(first_deliveries(feed), location, _route_batch)
 
 
 def routing_totals(spark: SparkSession, location: str) -> DataFrame:
