@@ -47,6 +47,9 @@ def test_a_run_loads_reports_fails_and_resets(spark, tmp_path, capsys):
     (exports / "3.json").write_text(export_body(FIELDS, [["5", "WA", "Elm"]]))
     assert call(*run) == 1 and table.rows().count() == 3
     assert call(*run, "--skip-rejected", "--skip-reports") == 0 and table.rows().count() == 4
+    assert call("show", table.location) == 0 and "load_report:" in capsys.readouterr().out
+    assert call("show", table.location, "load_report") == 0
+    assert "record 0 has invalid ev_type" in capsys.readouterr().out
     assert call(*run, "--reset", "--skip-load", "--skip-reports") == 0 and table.rows().isEmpty()
     assert Snapshot.latest(spark, tmp_path / "out").version == 1
 

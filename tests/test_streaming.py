@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import START, export_body, record, rows_of
 from voltledger.schema import KEY
 from voltledger.sources.landing import stream_landed_exports
+from voltledger.sources.large_exports import CHUNK_BYTES
 from voltledger.sources.snapshots import Snapshot
 from voltledger.sources.tables import stream_feed
 from voltledger.streaming import activity, county_ranking, export_upsert
@@ -91,11 +92,13 @@ def test_a_late_record_joins_two_bursts(spark, inbox, output, deliver):
     assert bursts_after(12, 1, -3, 50) == [(at(-3), at(26), 6)]
 
 
-def test_a_late_export_loses_and_bad_ones_are_recorded(spark, inbox, output):
+@pytest.mark.parametrize("chunk_bytes", [2, CHUNK_BYTES])
+def test_a_late_export_loses_and_bad_ones_are_recorded(spark, inbox, output, chunk_bytes):
     def load(**bodies):
         for name, body in bodies.items():
             (inbox / f"{name.removeprefix('file_')}.json").write_text(body)
-        export_upsert.upsert_exports(stream_landed_exports(spark, inbox), output).run_available()
+        files = stream_landed_exports(spark, inbox, chunk_bytes)
+        export_upsert.upsert_exports(files, output).run_available()
 
     fields = [KEY, "city", "ev_type"]
     load(file_5=export_body(fields, [["A", None], [None, "Q"]]), file_6="", file_7="{")

@@ -33,16 +33,18 @@ from voltledger.sources.tables import stream_feed
 from voltledger.streaming import activity, county_ranking, export_upsert, utility_alerts, validation
 
 _TABLE_NAME = "ev.ev_registrations"
-_FEED_STREAMS = {
-    "validate": validation.validate_feed,
-    "weekly-activity": activity.count_weekly_activity,
-    "bursts": activity.track_bursts,
-    "sightings": activity.track_sightings,
-}
-_FEED_STREAMS_WITH_TABLE = {
-    "top-counties": county_ranking.rank_counties,
-    "utility-alerts": utility_alerts.alert_on_utility_changes,
+
+# For each stream: how to define it, and how to read what it has written.
+_STREAMS = {
+    "exports": (export_upsert.upsert_exports, export_upsert.current_vehicles),
+    "validate": (validation.validate_feed, validation.routing_totals),
+    "weekly-activity": (activity.count_weekly_activity, activity.weekly_activity),
+    "bursts": (activity.track_bursts, activity.update_bursts),
+    "sightings": (activity.track_sightings, activity.silent_vehicles),
+    "top-counties": (county_ranking.rank_counties, county_ranking.current_ranking),
+    "utility-alerts": (utility_alerts.alert_on_utility_changes, utility_alerts.utility_alerts),
 }
+_STREAMS_WITH_TABLE = ("top-counties", "utility-alerts")
 _log = logging.getLogger(__name__)
 
 
@@ -128,24 +130,34 @@ def _sql(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     """Run a streaming job on an inbox, from where it last stopped."""
-    if (args.job in _FEED_STREAMS_WITH_TABLE) != bool(args.table):
-        args.refuse(f"--table goes with {' and '.join(_FEED_STREAMS_WITH_TABLE)}, which need it")
-    spark = _session()
+    if (args.job in _STREAMS_WITH_TABLE) != bool(args.table):
+        args.refuse(f"--table goes with {' and '.join(_STREAMS_WITH_TABLE)}, which need it")
+    spark, (define, read) = _session(), _STREAMS[args.job]
     if args.job == "exports":
         export_upsert.record_empty_files(spark, args.inbox, args.output)
-        job = export_upsert.upsert_exports(stream_landed_exports(spark, args.inbox), args.output)
-    elif args.table:
-        define = _FEED_STREAMS_WITH_TABLE[args.job]
-        job = define(stream_feed(spark, args.inbox), args.output, _table(args).rows())
+        source = stream_landed_exports(spark, args.inbox)
     else:
-        job = _FEED_STREAMS[args.job](stream_feed(spark, args.inbox), args.output)
+        source = stream_feed(spark, args.inbox)
+    job = define(source, args.output, *([_table(args).rows()] if args.table else []))
 
     if args.every is None:
         job.run_available()
+        read(spark, args.output).show(args.show, truncate=False)
     else:
         job.run(processingTime=f"{args.every} seconds")
 
 
+def _show(args: argparse.Namespace) -> None:
+    """List what is published at a location, or show one part, such as a table's load_report."""
+    snapshot = Snapshot.latest(_session(), args.location)
+    if args.part:
+        _deliver(snapshot.read(args.part), args)
+        return
+    print(f"version {snapshot.version} {json.dumps(snapshot.properties)}")
+    for part in snapshot.parts:
+        print(f"{part}:", *snapshot.folders(part))
+
+
 def _query(args: argparse.Namespace) -> None:
     """Run a named query on a data folder."""
     _deliver(named_queries()[args.name](_session(), args.data), args)
@@ -243,12 +255,18 @@ def build_parser() -> argparse.ArgumentParser:
     _add_output(sql)
 
     stream = command("stream", _stream)
-    stream.add_argument("job", choices=["exports", *_FEED_STREAMS, *_FEED_STREAMS_WITH_TABLE])
+    stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--inbox", metavar="DIR", required=True, help="where new files arrive")
     stream.add_argument("--output", metavar="DIR", required=True, help="tables and saved progress")
     stream.add_argument("--every", type=_count, metavar="SECONDS", help="keep running at this pace")
+    stream.add_argument("--show", type=_count, default=50, metavar="N", help="else print N rows")
     _add_table(stream, required=False)
 
+    show = command("show", _show)
+    show.add_argument("location", metavar="DIR")
+    show.add_argument("part", nargs="?")
+    _add_output(show)
+
     query = command("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--data", metavar="DIR", required=True, help="folder with the input tables")

@@ -30,9 +30,10 @@ def write_county_extracts(registrations: DataFrame, location: str) -> Snapshot:
 
     Rebalancing gathers each small county in one file and splits a large one over several tasks.
     """
-    routed = registrations.withColumn("county_folder", _folder_name(_county_label()))
+    gathered = registrations.hint("rebalance", "county")
+    routed = gathered.withColumn("county_folder", _folder_name(_county_label()))
     draft = Snapshot.latest(registrations.sparkSession, location).write(
-        {EXTRACTS: routed.hint("rebalance", "county_folder")}, partition_by=["county_folder"]
+        {EXTRACTS: routed}, partition_by=["county_folder"]
     )
     manifest = (
         draft.read(EXTRACTS)

@@ -103,6 +103,15 @@ def _without_content(files: DataFrame) -> DataFrame:
     return files.withColumn("uri", F.col("_metadata.file_path")).drop("content")
 
 
+def _is_large(chunk_bytes: int) -> Column:
+    return F.col("length") > _CHUNKS_IN_LARGE_FILE * chunk_bytes
+
+
+def _with_addresses(found: DataFrame, folder: str) -> DataFrame:
+    uri = F.regexp_replace("uri", _S3_SCHEMES, "s3:")
+    return _identified(found, folder, uri.alias("uri"), "length")
+
+
 def read_landed_exports(spark: SparkSession, folder: str) -> DataFrame:
     """One row per landed file, empty ones included: ``file_id``, ``fetched_at`` and ``body``."""
     files = _scan(spark, folder)
@@ -116,8 +125,7 @@ def read_landed_records(
 
     A file is unreadable if any of its rows has a ``file_fault``.
     """
-    files = _scan(spark, folder)
-    is_large = F.col("length") > _CHUNKS_IN_LARGE_FILE * chunk_bytes
+    files, is_large = _scan(spark, folder), _is_large(chunk_bytes)
     with session_defaults(spark, SMALL_FILE_SETTINGS):
         found = materialize(_without_content(files))
     any_large, repeated_id = (
@@ -134,8 +142,7 @@ def read_landed_records(
     records = export_records(_with_bodies(small, folder))
     if not any_large:
         return records
-    uri = F.regexp_replace("uri", _S3_SCHEMES, "s3:").alias("uri")
-    large = _identified(found.where(is_large), folder, uri, "length")
+    large = _with_addresses(found.where(is_large), folder)
     return records.unionByName(large_export_records(large, chunk_bytes))
 
 
@@ -145,7 +152,14 @@ def read_empty_exports(spark: SparkSession, folder: str) -> DataFrame:
     return _with_bodies(_empty_files(files, _without_content(files)), folder)
 
 
-def stream_landed_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that have content, as a stream that follows the folder. Each is read whole."""
+def stream_landed_exports(
+    spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
+    """The files that have content, as a stream that follows the folder.
+
+    A small file comes with its ``body``, and one of many chunks with ``uri`` and ``length``.
+    """
     files = spark.readStream.load(str(folder), "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS)
-    return _with_bodies(files, folder)
+    small = _with_bodies(files.where(~_is_large(chunk_bytes)), folder)
+    large = _with_addresses(_without_content(files).where(_is_large(chunk_bytes)), folder)
+    return small.unionByName(large, allowMissingColumns=True)

@@ -1,6 +1,6 @@
 """Keep a table of vehicles current from JSON exports that land in any order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltledger.functions.vehicles import has_key
@@ -10,6 +10,8 @@ from voltledger.schema import KEY
 from voltledger.session import session_defaults
 from voltledger.sources.exports import export_records
 from voltledger.sources.landing import SMALL_FILE_SETTINGS, read_empty_exports
+from voltledger.sources.large_exports import large_export_records
+from voltledger.sources.scratch import materialize
 from voltledger.sources.snapshots import Snapshot, publish_table
 from voltledger.streaming.jobs import StreamJob
 from voltledger.streaming.keyed_part import KeyedPart
@@ -22,18 +24,31 @@ _ORIGIN = ("file_id", "record_no")
 _VEHICLES = KeyedPart("vehicles", keys=(KEY, "keyless_origin"), version=_ORIGIN)
 
 
-def _upsert_batch(snapshot: Snapshot, files: DataFrame) -> Snapshot:
-    staged = stage_exports(export_records(files))
-    rejected = staged.rejected().select(F.col("load_id").alias("file_id"), "reason")
+def _came_without_body() -> Column:
+    """A stream delivers no empty file. Only large files, which come without a body, look empty."""
+    return F.col("reason") == "empty"
+
+
+def _upsert_staged(snapshot: Snapshot, staged: StagedLoads) -> Snapshot:
+    rejected = staged.rejected().where(~_came_without_body()).select("load_id", "reason")
     records = (
         staged.accepted_records()
         .withColumnRenamed("load_id", "file_id")
         .withColumn("keyless_origin", F.when(~has_key(), F.struct(*_ORIGIN)))
     )
-    draft = snapshot.write(append={_REJECTED: rejected})
+    draft = snapshot.write(append={_REJECTED: rejected.toDF("file_id", "reason")})
     return _VEHICLES.upsert(draft, clean_records(_VEHICLES.current(records)))
 
 
+def _upsert_batch(snapshot: Snapshot, files: DataFrame) -> Snapshot:
+    staged = stage_exports(export_records(files))
+    draft = _upsert_staged(snapshot, staged)
+    if staged.loads.where(_came_without_body()).isEmpty():
+        return draft
+    large = materialize(files.where(F.col("body").isNull()).drop("body"))
+    return _upsert_staged(draft, stage_exports(large_export_records(large)))
+
+
 def upsert_exports(files: DataFrame, location: str) -> StreamJob:
     """Validate each arriving file as a whole, and upsert the records of the sound ones."""
     return StreamJob(files, location, _upsert_batch, SMALL_FILE_SETTINGS)
