@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from voltledger.functions.vehicles import has_key
 from voltledger.plans.loading.cleaning import clean_records
-from voltledger.plans.loading.staging import stage_exports
+from voltledger.plans.loading.staging import StagedLoads, stage_exports
 from voltledger.schema import KEY
 from voltledger.session import session_defaults
 from voltledger.sources.exports import export_records
