@@ -13,11 +13,9 @@ from statistics import median_low
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from voltledger.functions.columns import ColumnOrName, as_column
 from voltledger.session import shuffle_partitions
-from voltledger.sizing import is_tiny
 
 CUTS_PER_PARTITION = 16
 MAX_CUTS = 32_767
@@ -137,11 +135,14 @@ def _sliced(placed: DataFrame, cuts: Sequence[Row]) -> DataFrame:
     This is a binary search with one projection per level, which stays in generated code. The cuts
     are constants of the plan, so a task that is run again puts every row into the same slice.
     """
-    list_type = ArrayType(placed.schema["_place"].dataType)
-    sliced = placed.withColumn("_slice", F.when(_is_cut(cuts), 0))
+    # Places get the very type of the parsed cuts, or else every comparison would copy them.
+    place_type = placed.schema["_place"].dataType.simpleString()
+    sliced = placed.withColumns(
+        {"_place": F.col("_place").cast(place_type), "_slice": F.when(_is_cut(cuts), 0)}
+    )
     for bit in reversed(range(len(cuts).bit_length())):
         level = ",".join(cut.text for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)])
-        probe = F.get(F.from_json(F.lit(f"[{level}]"), list_type), "_slice")
+        probe = F.get(F.from_json(F.lit(f"[{level}]"), f"array<{place_type}>"), "_slice")
         beyond = F.when(probe < F.col("_place"), 1).otherwise(0)
         sliced = sliced.withColumn("_slice", 2 * F.col("_slice") + beyond)
     return sliced
@@ -190,7 +191,7 @@ def ordered_scan(
     placed = rows.withColumns(
         {"_group": group, "_place": F.struct(F.xxhash64(group).alias("tag"), *terms)}
     )
-    sample = [] if is_tiny(rows) else _sample_cuts(placed)
+    sample = _sample_cuts(placed)
     cuts = _in_large_groups(sample)
     sliced = _sliced(placed, cuts)
 

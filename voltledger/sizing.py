@@ -5,23 +5,17 @@ They look at the sizes of a DataFrame's files, as ``explain("cost")`` shows them
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
-# Spark merges shuffle partitions that are several times this size into one task.
-_TINY_BYTES = 2**18
-
 # By default Spark makes no file split smaller than this.
 _LEAST_SPLIT_BYTES = 2**22
 
 
-def _plan(table: DataFrame):
+def _plan(table: DataFrame) -> JavaObject:
     return table._jdf.queryExecution().optimizedPlan()
 
 
-def _broadcast_threshold(table: DataFrame) -> int:
-    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def size_in_bytes(table: DataFrame) -> int:
     """The size of the files behind a table, or Spark's estimate of the result if that is greater.
 
@@ -36,12 +30,8 @@ def size_in_bytes(table: DataFrame) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return size_in_bytes(table) <= _broadcast_threshold(table)
-
-
-def is_tiny(table: DataFrame) -> bool:
-    """Whether the table is too small to be worth splitting. With broadcasts off, none is."""
-    return size_in_bytes(table) <= min(_TINY_BYTES, _broadcast_threshold(table))
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return size_in_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
 def is_stored(table: DataFrame) -> bool:
@@ -57,5 +47,5 @@ def needs_shuffle(table: DataFrame) -> bool:
 def use_all_cores(table: DataFrame) -> DataFrame:
     """Deal out an input that is too small to be split, ahead of work that is costly per row."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    leaves_cores_idle = _TINY_BYTES < size_in_bytes(table) < cores * _LEAST_SPLIT_BYTES / 2
+    leaves_cores_idle = size_in_bytes(table) < cores * _LEAST_SPLIT_BYTES / 2
     return table.repartition(cores) if leaves_cores_idle else table

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltledger.session import session_defaults
 from voltledger.sources.files import SharedPath, TemporaryFolder
 from voltledger.sources.landing import land_exports, stream_landed_exports
 from voltledger.sources.tables import stream_feed
@@ -13,6 +14,8 @@ from voltledger.streaming.jobs import StreamJob
 
 DELIVERIES = 3
 
+_BYTES_PER_STORE = 2**30
+
 Job = Callable[[DataFrame], StreamJob]
 
 
@@ -31,12 +34,18 @@ def _delivery(identity: Column, deliveries: int) -> Column:
 
 
 def replay_feed(feed: DataFrame, inbox: str, job: Job, deliveries: int = DELIVERIES) -> None:
-    """Run a job on the feed's rows, dealt out in no order, so copies may arrive far apart."""
+    """Run a job on the feed's rows, dealt out in no order, so copies may arrive far apart.
+
+    Spark opens one state store per shuffle partition, and never merges them. Unless the session
+    sets their number, it follows the size of the feed.
+    """
     spark = feed.sparkSession
     outbox = TemporaryFolder(spark, inbox, "_outbox")
     dealt = feed.withColumn("delivery", _delivery(F.monotonically_increasing_id(), deliveries))
     dealt.write.partitionBy("delivery").mode("append").parquet(str(outbox))
-    _deliver(outbox, SharedPath(spark, inbox), job(stream_feed(spark, inbox)))
+    stores = max(spark.sparkContext.defaultParallelism, outbox.size() // _BYTES_PER_STORE)
+    with session_defaults(spark, {"spark.sql.shuffle.partitions": str(stores)}):
+        _deliver(outbox, SharedPath(spark, inbox), job(stream_feed(spark, inbox)))
 
 
 def replay_exports(exports: DataFrame, inbox: str, job: Job, deliveries: int = DELIVERIES) -> None:
