@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import START, export_body, record, rows_of
 from voltledger.schema import KEY
-from voltledger.sources.landing import stream_landed_exports
+from voltledger.sources.landing import SMALL_FILE_SETTINGS, stream_landed_exports
 from voltledger.sources.large_exports import CHUNK_BYTES
 from voltledger.sources.snapshots import Snapshot
 from voltledger.sources.tables import stream_feed
@@ -121,6 +121,17 @@ def test_a_late_export_loses_and_bad_ones_are_recorded(spark, inbox, output, chu
     ]
 
 
+def test_one_task_can_stream_thousands_of_files(spark, inbox, output):
+    def count_files(state, batch):
+        return state.with_properties(files=batch.count())
+
+    for number in range(10_000):
+        (inbox / f"{number}.json").write_text("{}")
+    in_one_task = {**SMALL_FILE_SETTINGS, "spark.sql.files.minPartitionNum": "1"}
+    StreamJob(stream_landed_exports(spark, inbox), output, count_files, in_one_task).run_available()
+    assert Snapshot.latest(spark, output).properties["files"] == 10_000
+
+
 def test_small_changes_are_added_and_large_ones_compacted(spark, output):
     def rows(count, batch_id):
         return spark.range(0, count, 1, 1).withColumn("batch_id", F.lit(batch_id))

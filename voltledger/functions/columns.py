@@ -18,7 +18,7 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+def with_fenced_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, but later filters read the column instead of computing it again.
 
     Spark pushes a filter through a projection by copying the expression, but not through explode.

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltledger.functions.columns import sum_where, varies, with_costly_column
+from voltledger.functions.columns import sum_where, varies, with_fenced_column
 from voltledger.functions.geo import great_circle_km, is_usable
 from voltledger.functions.vehicles import is_bev, is_priced, mean_price
 from voltledger.operators.joins import lookup_join
@@ -41,7 +41,7 @@ def geocode_faults(registrations: DataFrame, far_km: float = 50) -> DataFrame:
     points = registrations.select("id", "zip_code", *_POINT)
     centred = lookup_join(points, zip_centres(registrations), ["zip_code"], "left")
     return (
-        with_costly_column(centred, "distance_km", distance)
+        with_fenced_column(centred, "distance_km", distance)
         .select("id", "zip_code", fault.alias("fault"), "distance_km")
         .where(F.col("fault").isNotNull())
     )

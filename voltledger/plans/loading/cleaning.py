@@ -12,7 +12,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltledger.functions.columns import let, names_where, with_costly_column
+from voltledger.functions.columns import let, names_where, with_fenced_column
 from voltledger.functions.fields import (
     canonical_type,
     point_numerals,
@@ -70,7 +70,7 @@ def is_valid() -> Column:
 def check_records(raw: DataFrame) -> DataFrame:
     """Add ``faults``: the offending columns, sorted and joined by commas, or else empty text."""
     pointed = raw.withColumn("_point", unusual_point_numerals(POINT))
-    return with_costly_column(pointed, "faults", _faults()).drop("_point")
+    return with_fenced_column(pointed, "faults", _faults()).drop("_point")
 
 
 def clean_records(raw: DataFrame) -> DataFrame:

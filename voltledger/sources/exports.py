@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltledger.functions import json
-from voltledger.functions.columns import let, with_costly_column
+from voltledger.functions.columns import let, with_fenced_column
 from voltledger.functions.text import is_filled
 from voltledger.schema import RAW_FIELDS
 
@@ -97,7 +97,7 @@ def parse_exports(files: DataFrame) -> DataFrame:
         .when(sections["records"].isNull(), "no_data")
     )
     return (
-        with_costly_column(files, "_sections", _sections())
+        with_fenced_column(files, "_sections", _sections())
         .withColumns(
             {
                 "file_fault": fault,

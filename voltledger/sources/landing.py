@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voltledger.functions.columns import with_fenced_column
 from voltledger.session import local_frame, session_defaults
 from voltledger.sources.exports import export_records
 from voltledger.sources.files import SharedPath, input_files
@@ -161,5 +162,8 @@ def stream_landed_exports(
     """
     files = spark.readStream.load(str(folder), "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS)
     small = _with_bodies(files.where(~_is_large(chunk_bytes)), folder)
-    large = _with_addresses(_without_content(files).where(_is_large(chunk_bytes)), folder)
+
+    # This filter must stay out of the scan, which recurses for every file that it passes over.
+    sized = with_fenced_column(_without_content(files), "is_large", _is_large(chunk_bytes))
+    large = _with_addresses(sized.where("is_large"), folder)
     return small.unionByName(large, allowMissingColumns=True)

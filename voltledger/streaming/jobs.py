@@ -69,7 +69,7 @@ class StreamJob:
     def run_available(self) -> None:
         """Process all that has arrived and stop. The output then exists, even if nothing came."""
         self.run(availableNow=True)
-        if not self._snapshot.parts:
+        if BATCH_ID not in self._snapshot.properties:
             nothing = local_frame(self._stream.sparkSession, [], self._stream.schema)
             self._publish(nothing, _BEFORE_FIRST_BATCH)
 
