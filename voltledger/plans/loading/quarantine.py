@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from voltledger.functions.vehicles import has_key
 from voltledger.plans.loading.cleaning import check_records, is_valid
 from voltledger.plans.loading.loads import draft_loads
-from voltledger.plans.loading.staging import stage_feed
+from voltledger.plans.loading.staging import stage_checked_feed
 from voltledger.schema import KEY
 from voltledger.sources.scratch import materialize, scratch_scope
 from voltledger.sources.stored_table import ROWS, StoredTable
+from voltledger.sources.tables import distinct_records
 
 QUARANTINE = "quarantine"
 
@@ -19,12 +20,11 @@ def quarantined_records(checked: DataFrame) -> DataFrame:
     return checked.where(~is_valid()).withColumnRenamed("faults", "reasons")
 
 
-def _outcomes(checked: DataFrame, stored: DataFrame) -> DataFrame:
+def _outcomes(checks: DataFrame, stored: DataFrame) -> DataFrame:
     """Winners are joined back on their unique ``seq``, so a hot key is never joined on."""
-    records = materialize(checked.select("seq", KEY, "faults"))
     stored_keys = stored.where(has_key()).select(KEY, F.lit("updated").alias("won")).distinct()
     winners = (
-        records.where(is_valid() & has_key())
+        checks.where(is_valid() & has_key())
         .groupBy(KEY)
         .agg(F.max("seq").alias("seq"))
         .join(stored_keys, KEY, "left")
@@ -37,7 +37,7 @@ def _outcomes(checked: DataFrame, stored: DataFrame) -> DataFrame:
     )
     reasons = F.nullif("faults", F.lit(""))
     return (
-        records.dropDuplicates(["seq"])
+        distinct_records(checks, KEY, "faults")
         .join(winners, "seq", "left")
         .select("seq", KEY, outcome.alias("outcome"), reasons.alias("reasons"))
     )
@@ -45,9 +45,14 @@ def _outcomes(checked: DataFrame, stored: DataFrame) -> DataFrame:
 
 def load_valid_records(table: StoredTable, feed: DataFrame, load_id: int = 0) -> DataFrame:
     """Upsert a feed as one load, publish table and quarantine together, account for each record."""
+
+    def as_one_load(rows: DataFrame) -> DataFrame:
+        return rows.where(is_valid()).withColumn("load_id", F.lit(load_id).cast("long"))
+
     snapshot, checked = table.snapshot(), check_records(feed)
-    valid = checked.where(is_valid()).withColumn("load_id", F.lit(load_id).cast("long"))
+    checks = materialize(checked.select("seq", KEY, "faults"))
     with scratch_scope():
-        draft = draft_loads(snapshot, stage_feed(valid)).draft
+        staged = stage_checked_feed(as_one_load(checked), as_one_load(checks))
+        draft = draft_loads(snapshot, staged).draft
     table.publish(draft.write(append={QUARANTINE: quarantined_records(checked).distinct()}))
-    return _outcomes(checked, snapshot.read(ROWS))
+    return _outcomes(checks, snapshot.read(ROWS))

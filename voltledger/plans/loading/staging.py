@@ -97,8 +97,15 @@ def stage_feed(feed: DataFrame, runs: DataFrame | None = None) -> StagedLoads:
     A load is dated by its run's start, or not at all if ``runs`` does not list it. Without any
     ``runs``, all loads are dated now.
     """
-    records = feed.withColumnRenamed("seq", "record_no").select(*ORIGIN, *RAW_FIELDS)
-    words = materialize(pack_positions(check_records(records), ["load_id", "faults"], "record_no"))
+    return stage_checked_feed(feed, check_records(feed), runs)
+
+
+def stage_checked_feed(
+    feed: DataFrame, checks: DataFrame, runs: DataFrame | None = None
+) -> StagedLoads:
+    """Like ``stage_feed``, given ``checks``: each record's ``load_id``, ``seq`` and ``faults``."""
+    records, checks = (rows.withColumnRenamed("seq", "record_no") for rows in (feed, checks))
+    words = materialize(pack_positions(checks, ["load_id", "faults"], "record_no"))
     loads = _verdicts(words, ["load_id"], unreadable=F.lit(None))
     if runs is None:
         loads = loads.withColumn("loaded_at", F.localtimestamp())

@@ -68,8 +68,12 @@ def _apply_batch(registrations: DataFrame, snapshot: Snapshot, batch: DataFrame)
 
 
 def rank_counties(feed: DataFrame, location: str, registrations: DataFrame) -> StreamJob:
-    """Publish the home state's county counts after every batch, starting from the stored rows."""
-    records = feed.select(*FIELDS).transform(first_deliveries)
+    """Publish the home state's county counts after every batch, starting from the stored rows.
+
+    A repeated keyed record is no newer than its key's last, so only keyless ones need state.
+    """
+    feed = feed.select(*FIELDS)
+    records = feed.where(has_key()).union(first_deliveries(feed.where(~has_key())))
     return StreamJob(records, location, partial(_apply_batch, registrations))
 
 
