@@ -27,6 +27,7 @@ from voltledger.operators.ranking import top_per_group
 from voltledger.operators.similarity import most_similar
 from voltledger.operators.spatial import nearest_centres, totals_within
 from voltledger.plans.history.queries import zip_move_rank
+from voltledger.sizing import MAX_BROADCAST_BYTES, fits_broadcast
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -117,6 +118,12 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(skewed, settings):
         assert "BroadcastHashJoin" not in plan()
 
 
+def test_a_generous_threshold_does_not_lift_the_broadcast_bound(spark, settings):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "4g"}):
+        assert fits_broadcast(spark.range(MAX_BROADCAST_BYTES // 8))
+        assert not fits_broadcast(spark.range(MAX_BROADCAST_BYTES // 8 + 1))
+
+
 def test_positions_are_numbered_across_gaps_copies_and_signs(frames, dice, any_size):
     edges = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
     places = [(load, at) for load in (2, -1) for at in [*edges, *range(500, 700)]]

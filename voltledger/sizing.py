@@ -8,6 +8,9 @@ import re
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
+# Compressed files grow many times over in memory, so a generous session threshold is not followed.
+MAX_BROADCAST_BYTES = 16 * 2**20
+
 # By default Spark makes no file split smaller than this.
 _LEAST_SPLIT_BYTES = 2**22
 
@@ -29,9 +32,9 @@ def size_in_bytes(table: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the table's size is within both the session's broadcast threshold and our own."""
     settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return size_in_bytes(table) <= settings.autoBroadcastJoinThreshold()
+    return size_in_bytes(table) <= min(settings.autoBroadcastJoinThreshold(), MAX_BROADCAST_BYTES)
 
 
 def is_stored(table: DataFrame) -> bool:
