@@ -83,6 +83,18 @@ def test_ordered_scan_equals_a_plain_window(skewed, keys, copies):
     assert_same_rows(actual.collect(), expected.collect())
 
 
+@pytest.mark.parametrize("rows", [3000, 3_000_000])
+def test_ordered_scan_slices_well_from_a_sample_even_if_the_input_was_overrated(
+    spark, settings, rows
+):
+    with settings(UNCOALESCED):
+        numbers = spark.range(3_000_000).where(F.col("id") < rows)
+        scanned = ordered.ordered_scan(numbers, [], ["id"], number=ordered.rows_before())
+        tasks = scanned.where("number = id").groupBy(F.spark_partition_id()).count()
+        most, total = tasks.agg(F.max("count"), F.sum("count")).first()
+    assert total == rows and most < 0.3 * rows
+
+
 def test_ordered_scan_spreads_a_hot_key_over_tasks(skewed, settings):
     hot = skewed.where(F.col("key") == "hot")
     with settings(UNCOALESCED):
@@ -204,11 +216,13 @@ def test_components_of_a_long_chain_a_star_and_a_ring(frames, dice, settings, ba
     assert_same_rows(found.collect(), [*expected, (501, 500), (502, 500)])
 
 
-def test_page_rank_reaches_the_exact_limit(frames, dice):
+@pytest.mark.parametrize("rows_per_salt", [3, 1000])
+def test_page_rank_reaches_the_exact_limit(frames, dice, rows_per_salt):
     weights = Counter((dice.randrange(12), dice.randrange(20)) for _ in range(60))
     weights.update([(20, 21), (21, 20), (0, 20)])
     edges = frames.of("source int, target int, weight long", [(*e, n) for e, n in weights.items()])
-    assert_same_rows(page_rank(edges).collect(), page_rank_limit(weights))
+    ranks = page_rank(edges, rows_per_salt=rows_per_salt)
+    assert_same_rows(ranks.collect(), page_rank_limit(weights))
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])

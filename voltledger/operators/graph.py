@@ -5,10 +5,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltledger.operators.joins import lookup_join
+from voltledger.operators.joins import ROWS_PER_SALT, lookup_join
 from voltledger.sources.scratch import materialize
 
 _STEPS_PER_WRITE = 8
@@ -83,47 +83,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.toDF("node", "component")
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """``node``, ``weight_in``, ``weight_out`` and ``score`` for ``source``, ``target``, ``weight``.
-
-    The scores add up to 1, and their errors to at most about ``tolerance``.
-
-    Jumps are routed through one extra state, the hub, so a step is a single join and aggregation
-    with no global sum in between. The walk's shares outside the hub are proportional to PageRank.
-    Every state, the hub too, enters the hub with probability 1 - damping or more, so each step
-    shrinks the error by the damping factor.
-    """
-    edges = materialize(edges)
-    zero = F.lit(0).cast(edges.schema["weight"].dataType)
-    ends = F.stack(F.lit(2), "source", zero, "weight", "target", "weight", zero)
-    nodes = materialize(
-        edges.select(ends.alias("node", "weight_in", "weight_out"))
-        .groupBy("node")
-        .agg(F.sum("weight_in").alias("weight_in"), F.sum("weight_out").alias("weight_out"))
-    )
-    count = nodes.count()
-    if count == 0:
-        return nodes.withColumn("score", F.lit(0.0))
-
-    def state(node):
-        return F.struct(node.cast(nodes.schema["node"].dataType).alias("node"))
-
-    hub, own = state(F.lit(None)), state(F.col("node"))
-    follow = lookup_join(edges.withColumnRenamed("source", "node"), nodes, ["node"]).select(
-        own, state(F.col("target")), damping * F.col("weight") / F.col("weight_out")
+def _walk_steps(edges: DataFrame, nodes: DataFrame, hub: Column, damping: float) -> DataFrame:
+    """The ``chance`` of every step from a ``state`` to the ``next``, and its ``salt``."""
+    sources = nodes.select(F.col("node").alias("source"), "state", "weight_out")
+    targets = nodes.select("node", "state").toDF("target", "next")
+    follow = lookup_join(lookup_join(edges, sources, ["source"]), targets, ["target"]).select(
+        "state", "next", (damping * F.col("weight") / F.col("weight_out")).alias("chance")
     )
-    jump = nodes.select(own, hub, F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0))
-    land = nodes.select(hub, own, F.lit(damping / count))
+    jump = nodes.select("state", hub, F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0))
+    land = nodes.select(hub, "state", damping * F.col("share"))
     stay = edges.sparkSession.range(1).select(hub, hub, F.lit(1 - damping))
-    steps = materialize(follow.union(jump).union(land).union(stay).toDF("state", "next", "chance"))
+    steps = follow.union(jump).union(land).union(stay)
+    return steps.withColumn("salt", F.pmod(F.xxhash64("next"), "state.salts"))
 
-    shares = nodes.select(own.alias("state"), F.lit(1 / count).alias("share"))
+
+def _settled_shares(
+    steps: DataFrame, shares: DataFrame, damping: float, tolerance: float
+) -> DataFrame:
+    """Walk on until the change between two written states bounds the error by ``tolerance``."""
+    each_salt = F.explode(F.sequence(F.lit(0), F.col("state.salts") - 1))
     shrink = damping**_STEPS_PER_WRITE
     for _ in range(math.ceil(math.log(tolerance / 2, shrink))):
         earlier = shares
         for _ in range(_STEPS_PER_WRITE):
             shares = (
-                steps.join(shares, "state")
+                steps.join(shares.withColumn("salt", each_salt), ["state", "salt"])
                 .groupBy(F.col("next").alias("state"))
                 .agg(F.sum(F.col("share") * F.col("chance")).alias("share"))
             )
@@ -137,7 +121,47 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         )
         if moved * shrink / (1 - shrink) <= tolerance:
             break
+    return shares
+
+
+def page_rank(
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-9,
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """``node``, ``weight_in``, ``weight_out`` and ``score`` for ``source``, ``target``, ``weight``.
+
+    The scores add up to 1, and their errors to at most about ``tolerance``.
+
+    Jumps are routed through one extra state, the hub, so a step is a single join and aggregation
+    with no global sum in between. The walk's shares outside the hub are proportional to PageRank.
+    Every state, the hub too, enters the hub with probability 1 - damping or more, so each step
+    shrinks the error by the damping factor. States with many links are salted once for all steps.
+    """
+    edges = materialize(edges)
+    zero = F.lit(0).cast(edges.schema["weight"].dataType)
+    ends = F.stack(F.lit(2), "source", zero, "weight", "target", "weight", zero)
+    weights = ("weight_in", "weight_out")
+    nodes = materialize(
+        edges.select(ends.alias("node", *weights))
+        .groupBy("node")
+        .agg(*(F.sum(name).alias(name) for name in weights), F.count("*").alias("links"))
+    )
+    count = nodes.count()
+    if count == 0:
+        return nodes.select("node", *weights, F.lit(0.0).alias("score"))
+
+    def state(node: Column, links: Column) -> Column:
+        salts = F.floor(links / rows_per_salt) + 1
+        node = node.cast(edges.schema["source"].dataType)
+        return F.struct(node.alias("node"), salts.alias("salts"))
+
+    own, hub = state(F.col("node"), F.col("links")), state(F.lit(None), F.lit(count))
+    start = nodes.withColumns({"state": own, "share": F.lit(1 / count)})
+    steps = materialize(_walk_steps(edges, start, hub, damping))
+    shares = _settled_shares(steps, start.select("state", "share"), damping, tolerance)
 
     scores = shares.select("state.node", "share").dropna()
-    total = scores.agg(F.sum("share")).scalar()
-    return nodes.join(scores, "node").withColumn("score", F.col("share") / total).drop("share")
+    score = F.col("share") / scores.agg(F.sum("share")).scalar()
+    return nodes.join(scores, "node").select("node", *weights, score.alias("score"))

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from voltledger.functions.columns import ColumnOrName, as_column
 from voltledger.session import shuffle_partitions
+from voltledger.sizing import size_in_bytes
 
 CUTS_PER_PARTITION = 16
 MAX_CUTS = 32_767
 
 _CUTS_IN_LARGE_GROUP = 3
 _NEGLIGIBLE_ROWS = 1000
+_SAMPLED_BYTES_PER_CUT = 2**16
 
 
 @dataclass(frozen=True)
@@ -100,9 +102,8 @@ def group_size(weight: str | None = None) -> Figure:
     )
 
 
-def _sample_cuts(placed: DataFrame) -> list[Row]:
-    """At most ``MAX_CUTS`` places in order, one drawn from each hash bucket, with its ``rows``."""
-    count = min(MAX_CUTS, CUTS_PER_PARTITION * shuffle_partitions(placed.sparkSession) - 1)
+def _draw_cuts(placed: DataFrame, count: int) -> list[Row]:
+    """Up to ``count`` places in order, one drawn from each hash bucket, with its ``rows``."""
     draw = F.xxhash64("_place")
     return (
         placed.groupBy(F.pmod(draw, F.lit(count)))
@@ -113,6 +114,18 @@ def _sample_cuts(placed: DataFrame) -> list[Row]:
     )
 
 
+def _sample_cuts(placed: DataFrame) -> list[Row]:
+    """At most ``MAX_CUTS`` cuts. They decide only where rows are processed, never the result.
+
+    A large input is sampled first, unless it turns out to have far fewer rows than it seemed to.
+    """
+    count = min(MAX_CUTS, CUTS_PER_PARTITION * shuffle_partitions(placed.sparkSession) - 1)
+    places = placed.select("_place")
+    share = count * _SAMPLED_BYTES_PER_CUT / max(1, size_in_bytes(places))
+    cuts = _draw_cuts(places.sample(share, seed=0), count) if share < 1 else []
+    return cuts if len(cuts) == count else _draw_cuts(places, count)
+
+
 def _in_large_groups(cuts: Sequence[Row]) -> list[Row]:
     """A group that draws hardly any cuts is a fraction of one partition, and stays whole."""
     drawn = Counter(cut.tag for cut in cuts)
