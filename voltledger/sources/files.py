@@ -61,10 +61,14 @@ class SharedPath:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        """Write a small new text file."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Write a small new file."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

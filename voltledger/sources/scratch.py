@@ -2,16 +2,20 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltledger.session import session_defaults
 from voltledger.sources.files import TemporaryFolder
 
 _scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
 
+# Once rows are written, nothing reads the shuffles that made them again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
@@ -46,14 +50,26 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def _write(rows: DataFrame, owner: list[TemporaryFolder]) -> DataFrame:
+    spark = rows.sparkSession
+    folder = TemporaryFolder(spark, shared_root(spark), "voltledger-scratch")
+    owner.append(folder)
+    with session_defaults(spark, _FREE_SHUFFLES):
+        rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to shared scratch space and read them back.
 
     Unlike a cache, the result survives lost executors, cuts the lineage, can be read column by
     column and has a measured size for the planner.
     """
-    spark = rows.sparkSession
-    folder = TemporaryFolder(spark, shared_root(spark), "voltledger-scratch")
-    _scope.get([]).append(folder)
-    rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    return _write(rows, _scope.get([]))
+
+
+def settle(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of ``build``, and free all that it materialized on the way."""
+    owner = _scope.get([])
+    with scratch_scope():
+        return _write(build(), owner)
