@@ -29,6 +29,7 @@ _BUCKET_BITS = 16
 _BUCKETS = 2**_BUCKET_BITS
 _ORDERS = (1, 2, 3, 4, 5)
 _UNIFORM_SHARE = 0.01
+_FAMILIAR_SHARE = 1e-4
 _EXHAUSTIVE_UP_TO = 6
 _CODEBOOK_TRIALS = 200
 
@@ -38,7 +39,8 @@ def codebook(languages: int) -> np.ndarray:
     if languages <= _EXHAUSTIVE_UP_TO:
         splits = np.arange(1, max(2, 2 ** (languages - 1)))
         return (splits >> np.arange(languages)[:, None] & 1) * 2 - 1
-    halves = np.tile(np.arange(languages)[:, None] % 2 * 2 - 1, math.ceil(10 * math.log2(languages)))
+    bits = math.ceil(10 * math.log2(languages))
+    halves = np.tile(np.arange(languages)[:, None] % 2 * 2 - 1, bits)
     random, apart = np.random.default_rng(0), np.triu_indices(languages, 1)
     trials = (random.permuted(halves, axis=0) for _ in range(_CODEBOOK_TRIALS))
     return min(trials, key=lambda codes: (codes @ codes.T)[apart].max())
@@ -65,18 +67,25 @@ def _word_grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``codes`` and ``trust`` by language and bit, and each bit's ``weights`` by bucket."""
+    """``codes`` and ``trust`` by language and bit, and each bit's ``weights`` by bucket.
+
+    ``familiar`` marks the buckets that are common in some language. A word counts only as far as
+    its bytes are familiar, or else an unknown script would be judged by chance hash collisions.
+    """
 
     languages: tuple[str, ...]
     codes: np.ndarray
     weights: np.ndarray
+    familiar: np.ndarray
     trust: np.ndarray
 
     def margins(self, texts: pa.Array) -> np.ndarray:
         """Each classifier's log odds for each text, scaled down by the root of its length."""
         words = _split(texts)
         grams, offsets = _word_grams(words)
-        per_word = (item_sums(bit[grams].sum(axis=0), offsets) for bit in self.weights)
+        known_bytes = (item_sums(self.familiar[grams[0]].astype(int), offsets) - 1).clip(0)
+        credit = known_bytes / (np.diff(offsets) - 1)
+        per_word = (credit * item_sums(bit[grams].sum(axis=0), offsets) for bit in self.weights)
         odds = [item_sums(own[words.codes], words.offsets) for own in per_word]
         return (np.array(odds) / np.sqrt(len(_ORDERS) * np.diff(words.offsets).clip(1))).T
 
@@ -94,8 +103,8 @@ def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}").eqNullSafe(True)
 
 
-def _bit_weights(examples: DataFrame, codes: np.ndarray) -> np.ndarray:
-    """Per bit and bucket, the log odds of its two sides. All languages of a side weigh alike."""
+def _gram_shares(examples: DataFrame, languages: int) -> np.ndarray:
+    """Per language, each bucket's share of its n-grams."""
 
     def tally(texts: pa.Array, labels: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for label in labels.unique():
@@ -104,8 +113,12 @@ def _bit_weights(examples: DataFrame, codes: np.ndarray) -> np.ndarray:
             uses = np.repeat(np.bincount(words.codes), np.diff(offsets))
             yield from ((label.as_py() * _BUCKETS + row, uses) for row in grams)
 
-    counts = sum_slots(examples, tally, len(codes) * _BUCKETS).reshape(len(codes), -1)
-    shares = counts / counts.sum(axis=1, keepdims=True).clip(1)
+    counts = sum_slots(examples, tally, languages * _BUCKETS).reshape(languages, -1)
+    return counts / counts.sum(axis=1, keepdims=True).clip(1)
+
+
+def _bit_weights(shares: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Per bit and bucket, the log odds of its two sides. All languages of a side weigh alike."""
     ones, minus_ones = (
         side @ shares / side.sum(axis=1, keepdims=True).clip(1) + _UNIFORM_SHARE / _BUCKETS
         for side in (codes.T > 0, codes.T < 0)
@@ -154,7 +167,9 @@ def learn_languages(
     with scratch_scope():
         pairs = drawn.select(F.make_valid_utf8("text").alias("text"), label.alias("label"))
         examples = materialize(pairs.distinct())
-        model = LanguageModel(languages, codes, _bit_weights(examples, codes), np.ones(codes.shape))
+        grams = _gram_shares(examples, len(languages))
+        weights, familiar = _bit_weights(grams, codes), grams.max(axis=0) > _FAMILIAR_SHARE
+        model = LanguageModel(languages, codes, weights, familiar, np.ones(codes.shape))
         return replace(model, trust=_trust(examples, model))
 
 

@@ -250,7 +250,7 @@ KINDS = {
         write=_write_date,
     ),
     "credential": Kind(
-        rf"AKIA[A-Z\d]{{16}}(?![0-9A-Za-z])|{_SECRET_LABEL}(?=[A-Za-z_-]*+\d)[\w-]{{8,}}+",
+        rf"AKIA[A-Z\d]{{16}}(?![0-9A-Za-z])|{_SECRET_LABEL}(?=[A-Za-z_-]*+\d)[\w-]{{8,}}+[\"']?",
         _matches(r"\w"),
         prefix=f"AKIA|{_SECRET_LABEL}",
     ),

@@ -79,7 +79,7 @@ def _root(vocabulary: _Vocabulary, least: int) -> tuple[dict[bytes, int], Suffix
     smoothed[RARE] = vocabulary.smoothed_total - smoothed[END] - smoothed[FIRST_WORD:].sum()
     counts[RARE], counts[START] = vocabulary.tokens - counts.sum(), vocabulary.texts
     symbols = {word: n for n, word in enumerate(frequent["word"].to_pylist(), FIRST_WORD)}
-    return symbols, SuffixTree.root(counts, smoothed / vocabulary.smoothed_total)
+    return symbols, SuffixTree.root(counts, smoothed.clip(1) / vocabulary.smoothed_total)
 
 
 def _encode(rows: DataFrame, symbols: dict[bytes, int]) -> DataFrame:
@@ -149,7 +149,7 @@ def _scores(rows: DataFrame, settings: TreeSettings) -> DataFrame:
         if not len(found):
             break
         tree = tree.grown(found["code"].to_numpy(), found["n"].to_numpy(), settings.penalty)
-    base_score = F.col("frequent") + F.zeroifnull("rare")
+    base_score, unknown_ends = F.col("frequent") + F.zeroifnull("rare"), int(not vocabulary.texts)
     return (
         _symbol_scores(encoded.drop("rare"), tree)
         .join(_rare_scores(encoded, vocabulary), "key", "left")
@@ -157,7 +157,7 @@ def _scores(rows: DataFrame, settings: TreeSettings) -> DataFrame:
             "id",
             "held_out",
             "n_tokens",
-            (F.col("n_tokens") - F.zeroifnull("unknown") - int(not vocabulary.texts)).alias("n_known"),
+            (F.col("n_tokens") - F.zeroifnull("unknown") - unknown_ends).alias("n_known"),
             F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
             base_score.alias("base_score"),
             (base_score + F.col("gain")).alias("score"),
