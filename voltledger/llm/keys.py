@@ -36,3 +36,12 @@ def key_rows(table: DataFrame, id_column: str, value_column: str) -> Keyed:
     ordered = rows.orderBy(F.asc_nulls_last("id"), F.xxhash64("value"))
     numbered = materialize(ordered.withColumn("key", F.monotonically_increasing_id()))
     return Keyed(numbered, keys_are_ids=False)
+
+
+def join_facts(rows: DataFrame, facts: DataFrame, on: str = "key", how: str = "left") -> DataFrame:
+    """Join wide rows with one narrow row of facts per unique key.
+
+    The facts grow with the corpus, so they are never gathered for a broadcast. Hashing them by
+    partition spares the wide rows a sort.
+    """
+    return rows.join(facts.hint("shuffle_hash"), on, how)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from voltledger.llm import arrays
 from voltledger.llm.arrays import Lists, changes, covered, joined_bytes, ranges, runs
-from voltledger.llm.keys import key_rows
+from voltledger.llm.keys import join_facts, key_rows
 from voltledger.llm.suffix_sort import suffix_arrays
 from voltledger.llm.tasks import Columns, map_groups, map_texts
 from voltledger.operators.joins import lookup_join
@@ -126,7 +126,7 @@ def _distinct_passages(docs: DataFrame, shared: DataFrame, width: int) -> DataFr
         passages = arrays.binary_column(content, arrays.offsets_of(lengths))
         return homes[is_first][source], passages, keys.to_numpy()[text], starts
 
-    texts = docs.join(shared, "key").select("value", "key", "shared")
+    texts = join_facts(docs, shared, how="inner").select("value", "key", "shared")
     return (
         map_texts(texts, cut_passages, "home long, passage binary, key long, start int")
         .groupBy("home", "passage")
@@ -239,7 +239,7 @@ def remove_repeats(
     rows = key_rows(docs, id_column, text_column).rows
     verdicts = settle(lambda: _window_verdicts(rows, min_bytes, shard_bytes))
     cut = map_texts(
-        rows.join(verdicts, "key", "left").select("value", "id", "shared", "unique"),
+        join_facts(rows, verdicts).select("value", "id", "shared", "unique"),
         cut_repeats,
         f"id {dict(rows.dtypes)['id']}, n_bytes long, "
         "spans array<struct<start: long, stop: long>>, kept_bytes binary",
