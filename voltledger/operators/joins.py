@@ -29,14 +29,20 @@ def lookup_join(
 
     A small lookup is broadcast and a large one is joined with salt. A summary of a large table
     looks large to the planner even when it is tiny, and Spark would shuffle all rows before finding
-    out. So such a lookup is written first to measure it.
+    out. So such a lookup is written first to measure it. Few rows pick their part of a large lookup
+    where it lies.
     """
     _require_same_types(rows, lookup, on)
     if not (fits_broadcast(lookup) or is_stored(lookup)):
         lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(materialize(rows) if needs_shuffle(rows) else rows, lookup, on, how)
+    if needs_shuffle(rows):
+        rows = materialize(rows)
+    if fits_broadcast(rows):
+        wanted = lookup.join(F.broadcast(rows.select(*on)), list(on), "semi")
+        return rows.join(wanted, list(on), how)
+    return salted_join(rows, lookup, on, how)
 
 
 def _hot_keys(rows: DataFrame, tag: Column, rows_per_salt: int) -> DataFrame | None:
@@ -84,6 +90,7 @@ def salted_join(
         return tagged.select(*side.columns, salt.alias("_salt"))
 
     salts = F.coalesce("_salts", F.lit(1))
-    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    # The partition parts equal rows, and unlike a random number it is the same in a retried task.
+    spread = salted(rows, F.pmod(F.hash(*rows.columns) % salts + F.spark_partition_id(), salts))
     replicated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(replicated.hint("merge"), [*on, "_salt"], how).drop("_salt")

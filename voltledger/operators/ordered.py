@@ -13,10 +13,13 @@ from statistics import median_low
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from voltledger.functions.columns import ColumnOrName, as_column
+from voltledger.operators.joins import lookup_join
 from voltledger.session import shuffle_partitions
 from voltledger.sizing import size_in_bytes
+from voltledger.sources.scratch import materialize
 
 CUTS_PER_PARTITION = 16
 MAX_CUTS = 32_767
@@ -185,6 +188,14 @@ def _carried(
     )
 
 
+def _with_carried(scanned: DataFrame, carried: DataFrame) -> DataFrame:
+    """The cuts bound the size of plain numbers. Text and records have to be measured."""
+    on = ["_group", "_slice"]
+    if all(isinstance(field.dataType, NumericType) for field in carried.schema):
+        return scanned.join(F.broadcast(carried), on, "left")
+    return lookup_join(scanned, materialize(carried), on, "left")
+
+
 def ordered_scan(
     rows: DataFrame,
     keys: Sequence[str],
@@ -217,10 +228,8 @@ def ordered_scan(
         scanned = scanned.withColumn("_is_first", is_first_copy).where("_is_first")
     scanned = scanned.withColumns({name: f.over(f.value, within) for name, f in figures.items()})
     if cuts:
-        carried = F.broadcast(_carried(sliced, cuts, figures, drop_copies))
-        scanned = (
-            scanned.withColumn("_group", group)
-            .join(carried, ["_group", "_slice"], "left")
-            .withColumns({n: f.merge(F.col(n), F.col(f"_carried_{n}")) for n, f in figures.items()})
+        carried = _carried(sliced, cuts, figures, drop_copies)
+        scanned = _with_carried(scanned.withColumn("_group", group), carried).withColumns(
+            {name: f.merge(F.col(name), F.col(f"_carried_{name}")) for name, f in figures.items()}
         )
     return scanned.select(*rows.columns, *figures)
