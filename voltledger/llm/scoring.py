@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltledger.llm.arrays import binary_column, item_sums, joined_bytes, list_column, ranges
-from voltledger.llm.keys import key_rows
+from voltledger.llm.keys import join_facts, key_rows
 from voltledger.llm.suffix_tree import START, SuffixTree
 from voltledger.llm.tasks import Columns, annotate, map_texts
 from voltledger.llm.words import split_words
@@ -150,18 +150,15 @@ def _scores(rows: DataFrame, settings: TreeSettings) -> DataFrame:
             break
         tree = tree.grown(found["code"].to_numpy(), found["n"].to_numpy(), settings.penalty)
     base_score, unknown_ends = F.col("frequent") + F.zeroifnull("rare"), int(not vocabulary.texts)
-    return (
-        _symbol_scores(encoded.drop("rare"), tree)
-        .join(_rare_scores(encoded, vocabulary), "key", "left")
-        .select(
-            "id",
-            "held_out",
-            "n_tokens",
-            (F.col("n_tokens") - F.zeroifnull("unknown") - unknown_ends).alias("n_known"),
-            F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-            base_score.alias("base_score"),
-            (base_score + F.col("gain")).alias("score"),
-        )
+    scored = _symbol_scores(encoded.drop("rare"), tree)
+    return join_facts(scored, _rare_scores(encoded, vocabulary)).select(
+        "id",
+        "held_out",
+        "n_tokens",
+        (F.col("n_tokens") - F.zeroifnull("unknown") - unknown_ends).alias("n_known"),
+        F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
+        base_score.alias("base_score"),
+        (base_score + F.col("gain")).alias("score"),
     )
 
 
