@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from voltledger.llm.arrays import Lists, changes, list_column, mix, offsets_of, owners, ranges
 from voltledger.llm.incidence import overlaps
-from voltledger.llm.keys import Keyed, key_rows
+from voltledger.llm.keys import Keyed, join_facts, key_rows
 from voltledger.llm.linking import SLICE_ITEMS, Similarity, link_rows
 from voltledger.llm.tasks import Columns, map_texts
 from voltledger.llm.words import split_words
@@ -91,7 +91,7 @@ def _matrix_rows(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     own = materialize(_own_columns(docs, width, threshold))
     id_type = dict(docs.dtypes)["id"]
     return map_texts(
-        docs.join(own, "key", "left").select("value", "key", "id", "own"),
+        join_facts(docs, own).select("value", "key", "id", "own"),
         matrix_rows,
         f"key long, id {id_type}, n_shingles long, digest binary, payload array<long>",
     )
@@ -175,5 +175,5 @@ def drop_near_duplicates(
     """One row of every class of ``jaccard_join``, with all its columns: one with the least id."""
     keyed = key_rows(docs, id_column, text_column)
     classes = _classes(keyed, width, threshold, SLICE_ITEMS)
-    surplus = materialize(classes.where(F.col("key") != F.col("component")).select("key"))
-    return keyed.rows.join(surplus, "key", "anti").select("row.*")
+    surplus = classes.where(F.col("key") != F.col("component")).select("key")
+    return join_facts(keyed.rows, surplus, how="anti").select("row.*")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from voltledger.llm.arrays import Lists
 from voltledger.llm.incidence import overlaps
+from voltledger.llm.keys import join_facts
 from voltledger.llm.tasks import Columns, map_groups
 from voltledger.operators.graph import connected_components
 from voltledger.operators.joins import lookup_join
@@ -91,13 +92,12 @@ def _slicing(members: DataFrame, slice_items: int) -> DataFrame:
 def _tiles(members: DataFrame, items: DataFrame, slice_items: int) -> DataFrame:
     """Each item once per tile (``block``, ``low``, ``high``), with its lesser blocks."""
     seat = F.struct("block", "resides", "core", "core_slices", "outer_slices")
-    seated = (
+    seats = (
         lookup_join(members, _slicing(members, slice_items), ["block"])
         .groupBy("item")
         .agg(F.min("clique").alias("clique"), F.collect_list(seat).alias("seats"))
-        .join(items, "item")
-        .select("item", "clique", "copies", "payload", "seats", F.inline("seats"))
     )
+    seated = join_facts(items, seats, "item", "inner").select("*", F.inline("seats"))
     draw, outer, core = F.xxhash64("block", "item"), F.col("outer_slices"), F.col("core_slices")
     in_core = F.col("clique") == F.col("core")
     own = F.when(in_core, outer + F.pmod(draw, core)).otherwise(F.pmod(draw, outer))
