@@ -33,6 +33,9 @@ SLICE_ITEMS = 1024
 # A long payload takes the room of several items in a slice.
 _VALUES_PER_ITEM = 512
 
+# A few full tiles would leave most cores idle, so up to so many slices are cut so many times finer.
+_FINE_SLICES, _FINENESS = 24, 10
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -72,6 +75,11 @@ def _cliques(
 
 def _slicing(members: DataFrame, slice_items: int) -> DataFrame:
     """For each block with work to do: its largest clique, and the slices of that and the rest."""
+
+    def slices(room: Column) -> Column:
+        fine = F.least(F.ceil(room * _FINENESS / slice_items), F.lit(_FINE_SLICES))
+        return F.greatest(F.ceil(room / slice_items), fine)
+
     clique_room = F.when(F.col("clique").isNotNull(), F.col("room"))
     core_room = F.zeroifnull(F.max(clique_room))
     return (
@@ -81,8 +89,8 @@ def _slicing(members: DataFrame, slice_items: int) -> DataFrame:
         .agg(
             ((F.sum("n") > 1) & F.max("any")).alias("has_pairs"),
             F.max_by("clique", clique_room).alias("core"),
-            F.ceil(core_room / slice_items).alias("core_slices"),
-            F.ceil((F.sum("room") - core_room) / slice_items).alias("outer_slices"),
+            slices(core_room).alias("core_slices"),
+            slices(F.sum("room") - core_room).alias("outer_slices"),
         )
         .where(F.col("has_pairs") & (F.col("outer_slices") > 0))
         .drop("has_pairs")
