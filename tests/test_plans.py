@@ -53,11 +53,11 @@ def test_rankings_are_trimmed_before_the_shuffle(plan_of):
 def test_history_shuffles_whole_records_once_and_by_slice(spark, large_dir):
     plan = executed_plan(field_changes(read_feed(spark, large_dir)))
     exchanges = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
-    assert sorted(re.findall(r"(\w+)#", keys) for keys in exchanges) == [
-        ["_group"],
-        ["_group", "_slice"],
-        ["dol_vehicle_id", "_slice"],
-    ]
+    assert [re.findall(r"(\w+)#", keys) for keys in exchanges] == [["dol_vehicle_id", "_slice"]]
+
+
+def test_the_range_report_needs_no_join(plan_of):
+    assert "Join" not in plan_of("range_by_type")
 
 
 @pytest.mark.parametrize(

@@ -1,10 +1,11 @@
 """Weighted k-means in a few dimensions, with repeatable results.
 
 MLlib's seeding ignores weights and depends on the partitioning. Here the points are first summed
-up on a grid of bounded size, where many seedings can be tried for little. Lloyd's algorithm then
-refines the best one over all points, with one aggregation per pass.
+up on a grid of bounded size, where many seedings can be tried for little. The one that costs
+least on all points is then refined by Lloyd's algorithm, with one aggregation per pass.
 """
 
+import json
 from collections.abc import Sequence
 
 import numpy as np
@@ -67,8 +68,8 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def _seeding(
     cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, list[Centre]]:
-    """Greedy k-means++ and a few Lloyd passes on the grid; returns the cost and the centres."""
+) -> list[Centre]:
+    """Greedy k-means++ and a few Lloyd passes on the grid."""
     chosen = [random.choice(len(cells), p=weights / weights.sum())]
     costs = weights * _squared_distances(cells, cells[chosen])[:, 0]
     while len(chosen) < k and costs.sum() > 0:
@@ -85,8 +86,25 @@ def _seeding(
         earlier, centres = centres, totals / np.bincount(owner, weights)[:, None]
         if np.array_equal(earlier, centres):
             break
-    cost = weights @ _squared_distances(cells, centres).min(axis=1)
-    return cost, sorted(map(tuple, centres.tolist()))
+    return sorted(map(tuple, centres.tolist()))
+
+
+def _cheapest(
+    points: DataFrame, axes: Sequence[Column], seedings: Sequence[Sequence[Centre]]
+) -> list[Centre]:
+    """The seeding with the least cost on all points, from one aggregation."""
+
+    def squared(centre: Column) -> Column:
+        return sum((axis - centre[index]) ** 2 for index, axis in enumerate(axes))
+
+    offers = F.from_json(F.lit(json.dumps(seedings)), "array<array<array<double>>>")
+    cost = F.col("weight") * F.array_min(F.transform("centres", squared))
+    costs = (
+        points.select("*", F.posexplode(offers).alias("seeding", "centres"))
+        .groupBy("seeding")
+        .agg(F.sum(cost.cast("decimal(38, 9)")).alias("cost"))
+    )
+    return list(seedings[costs.orderBy("cost", "seeding").first().seeding])
 
 
 def kmeans(
@@ -109,7 +127,8 @@ def kmeans(
     if len(cells) == 0:
         return []
     random = np.random.default_rng(seed)
-    _, centres = min(_seeding(cells, weights, k, random) for _ in range(SEEDINGS))
+    seedings = {tuple(_seeding(cells, weights, k, random)) for _ in range(SEEDINGS)}
+    centres = _cheapest(points, axes, sorted(seedings))
 
     tried = set()
     while tuple(centres) not in tried:

@@ -14,8 +14,8 @@ from voltledger.sources.scratch import materialize
 _SECTOR_ANGLE = math.pi / 128
 _RING_RATIO = 1.05
 _INNERMOST_RING = 1e-5
-_MAX_PASSES = 10
-_MAX_STEPS = 2000
+_MAX_PASSES = 100
+_LEAST_GAIN = 1e-14
 
 
 def _cell_solver(key: str) -> Callable[[pd.DataFrame], pd.DataFrame]:
@@ -29,17 +29,16 @@ def _cell_solver(key: str) -> Callable[[pd.DataFrame], pd.DataFrame]:
         points = cells["x"].to_numpy() + 1j * cells["y"].to_numpy()
         weights = cells["weight"].to_numpy(float)
         start = at = complex(cells["median_x"].iat[0], cells["median_y"].iat[0])
-        for _ in range(_MAX_STEPS):
-            distances = np.abs(points - at)
-            near = distances.argmin()
+        distances, cost = np.abs(points - at), math.inf
+        while weights @ distances < cost * (1 - _LEAST_GAIN):
+            cost, near = weights @ distances, distances.argmin()
             pulls = weights / np.maximum(distances, 1e-12)
             pulls[near] = 0
             force = pulls @ (points - points[near])
             surplus = abs(force) - weights[near]
             step = force / abs(force) * surplus / pulls.sum() if surplus > 0 else 0
-            earlier, at = at, points[near] + step
-            if abs(at - earlier) < 1e-9:
-                break
+            at = points[near] + step
+            distances = np.abs(points - at)
         before, after = (weights @ np.abs(points - place) for place in (start, at))
         gain = 1 - after / before if before > 0 else 0.0
         found = {key: cells[key].iat[0], "median_x": at.real, "median_y": at.imag, "gain": gain}
@@ -73,5 +72,5 @@ def geometric_medians(points: DataFrame, key: str, tolerance: float = 1e-6) -> D
             .applyInPandas(_cell_solver(key), medians.schema)
         )
         if medians.where(F.col("gain") > tolerance).isEmpty():
-            break
-    return medians.drop("gain")
+            return medians.drop("gain")
+    raise ArithmeticError(f"the medians did not settle to {tolerance} in {_MAX_PASSES} passes")

@@ -55,19 +55,24 @@ class PeerLevels:
         return medians.select("level", "cell", "n", F.col("median").cast("double"))
 
     def attach(self, rows: DataFrame, statistics: DataFrame) -> DataFrame:
-        """Add the statistics of the row's group at every level, for ``peers`` to refer to."""
-        statistics = materialize(statistics)
+        """Add the statistics of the row's group at every level, for ``peers`` to refer to.
+
+        The levels are looked up per distinct combination of values, and the rows are joined once.
+        """
+        statistics, combination = materialize(statistics), F.struct(*self.columns)
         figures = F.struct(*(name for name in statistics.columns if name != "cell"))
+        kinds = materialize(rows.select(self.columns).distinct())
         for level, names in self._levels.items():
             found = f"_peers_{level}"
             groups = statistics.where(F.col("level") == level).select(
                 *(f"cell.{name}" for name in names), figures.alias(found)
             )
             if names:
-                rows = lookup_join(rows, groups, names, "left")
+                kinds = lookup_join(kinds, groups, names, "left")
             else:
-                rows = rows.withColumn(found, groups.scalar())
-        return rows
+                kinds = kinds.withColumn(found, groups.scalar())
+        kinds = materialize(kinds.withColumn("_kind", combination).drop(*self.columns))
+        return lookup_join(rows.withColumn("_kind", combination), kinds, ["_kind"]).drop("_kind")
 
     def peers(self, *levels: str) -> list[Column]:
         """The attached statistics of these levels or else of all; null for an unknown group."""

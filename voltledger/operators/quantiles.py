@@ -15,7 +15,13 @@ BAND_DIGITS = 6
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None, **fractions: float
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    weight: str | None = None,
+    *,
+    few_values: bool = False,
+    **fractions: float,
 ) -> DataFrame:
     """Per group: ``n`` and ``total`` of the non-null values, and one column per named fraction.
 
@@ -23,7 +29,8 @@ def exact_quantiles(
     among the sorted values and is returned as an exact decimal. A row counts ``weight`` times.
 
     Values are counted, and the counts are summed per band of neighbouring values. The running
-    totals of the bands show which of them hold a wanted position, and only those are sorted.
+    totals of the bands show which of them hold a wanted position, and only those are sorted. With
+    ``few_values``, such as whole miles, one running total over each group's counts is enough.
     """
     value_type = rows.schema[value].dataType
     exact = value_type if isinstance(value_type, DecimalType) else DecimalType(19, 0)
@@ -45,6 +52,10 @@ def exact_quantiles(
         wider = DecimalType(exact.precision + places, exact.scale + places)
         return (low + (high - low) * step).cast(wider).alias(name)
 
+    def summarise(ranked: DataFrame) -> DataFrame:
+        groups = ranked.groupBy("group", "n", "total").agg(*map(interpolate, fractions))
+        return groups.select("group.*", "n", "total", *fractions)
+
     band_width = 10.0 ** (BAND_DIGITS - exact.scale)
     counts = (
         rows.where(F.col(value).isNotNull())
@@ -58,6 +69,13 @@ def exact_quantiles(
         )
     )
     whole_group = Window.partitionBy("group")
+    if few_values:
+        totals = {
+            "below": rows_before("group", "value"),
+            "n": F.sum("count").over(whole_group),
+            "total": F.sum(F.col("value") * F.col("count")).over(whole_group),
+        }
+        return summarise(counts.withColumns(totals))
     wanted_bands = (
         counts.groupBy("group", "band")
         .agg(F.sum("count").alias("count"), F.sum(F.col("value") * F.col("count")).alias("total"))
@@ -71,18 +89,15 @@ def exact_quantiles(
         .where(reduce(or_, (holds(F.floor(p)) | holds(F.ceil(p)) for p in positions.values())))
         .drop("count")
     )
-    return (
-        counts.join(wanted_bands, ["group", "band"])
-        .withColumn("below", F.col("below") + rows_before("group", "band", "value"))
-        .groupBy("group", "n", "total")
-        .agg(*map(interpolate, fractions))
-        .select("group.*", "n", "total", *fractions)
-    )
+    below = F.col("below") + rows_before("group", "band", "value")
+    return summarise(counts.join(wanted_bands, ["group", "band"]).withColumn("below", below))
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+def exact_medians(
+    rows: DataFrame, keys: Sequence[str], values: Sequence[str], weight: str | None = None
+) -> DataFrame:
     """Per group, the median of each of several columns as a double, from a single scan."""
-    counts = rows.groupBy(*keys, *values).count()
+    counts = rows.groupBy(*keys, *values).agg(F.sum(weight or F.lit(1)).alias("count"))
     stacked = counts.unpivot([*keys, "count"], list(values), "_column", "_value")
     return (
         exact_quantiles(stacked, [*keys, "_column"], "_value", weight="count", median=0.5)

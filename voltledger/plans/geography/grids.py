@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltledger.functions.columns import heaviest
@@ -26,13 +26,16 @@ class Box:
     west: Decimal = Decimal("-123")
     east: Decimal = Decimal("-121.5")
 
+    def contains(self) -> Column:
+        """Whether a row's point lies inside."""
+        is_level = F.col("latitude").between(self.south, self.north)
+        return is_level & F.col("longitude").between(self.west, self.east)
+
 
 def vehicles_in_box(registrations: DataFrame, box: Box) -> DataFrame:
     """The vehicles inside a box. The bounds reach the Parquet scan as filters."""
-    return registrations.where(
-        F.col("latitude").between(box.south, box.north)
-        & F.col("longitude").between(box.west, box.east)
-    ).select("id", KEY, "latitude", "longitude", "zip_code", "make", "model", "ev_type")
+    inside = registrations.where(box.contains())
+    return inside.select("id", KEY, "latitude", "longitude", "zip_code", "make", "model", "ev_type")
 
 
 def _on_grid(registrations: DataFrame, cells_per_degree: int) -> DataFrame:

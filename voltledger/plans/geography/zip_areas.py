@@ -21,10 +21,11 @@ def _is_well_formed() -> Column:
     return code.isNotNull() & code.rlike(r"\A[0-9]{5}\z") & ~code.isin(*_PLACEHOLDER_CODES)
 
 
-def zip_centres(registrations: DataFrame) -> DataFrame:
+def zip_centres(registrations: DataFrame, weight: str | None = None) -> DataFrame:
     """Each code's median latitude and longitude, which a few misplaced points cannot move."""
     located = registrations.where(is_usable() & ~F.col("zip_code").isin(*_PLACEHOLDER_CODES))
-    return materialize(exact_medians(located, ["zip_code"], _POINT).toDF("zip_code", *_CENTRE))
+    medians = exact_medians(located, ["zip_code"], _POINT, weight)
+    return materialize(medians.toDF("zip_code", *_CENTRE))
 
 
 def geocode_faults(registrations: DataFrame, far_km: float = 50) -> DataFrame:
@@ -49,10 +50,15 @@ def geocode_faults(registrations: DataFrame, far_km: float = 50) -> DataFrame:
 
 def vehicles_near_centres(registrations: DataFrame, radius_km: float = 10) -> DataFrame:
     """Vehicles within reach of each code's centre, and how many of them bear another code."""
-    centres, located = zip_centres(registrations), registrations.where(is_usable())
-    near = totals_within(located, centres, radius_km, vehicles=F.lit(1), bev=is_bev().cast("int"))
+    places = materialize(
+        registrations.where(is_usable())
+        .groupBy("zip_code", *_POINT)
+        .agg(F.count("*").alias("count"), F.count_if(is_bev()).alias("bev"))
+    )
+    centres = zip_centres(places, weight="count")
+    near = totals_within(places, centres, radius_km, vehicles=F.col("count"), bev=F.col("bev"))
     own = (
-        lookup_join(located.groupBy("zip_code", *_POINT).count(), centres, ["zip_code"])
+        lookup_join(places, centres, ["zip_code"])
         .groupBy("zip_code")
         .agg(sum_where(great_circle_km(*_POINT, *_CENTRE) <= radius_km, "count").alias("own"))
     )

@@ -4,9 +4,7 @@ A single county's counts are too noisy to show a trend. So the trend is fitted t
 robustly enough to pass over bulk loads, and each county gets its recent share of it.
 """
 
-from itertools import combinations
-from statistics import median
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,25 +17,39 @@ from voltledger.sources.scratch import materialize
 PERIOD_DAYS = 28
 HORIZON = 3
 
-_TREND_PERIODS = 13
-_SHARE_DECAY = 0.9
+# Every period counts, and each this much less than the one after it.
+_DECAY = 0.9
+_SLOPE_TOLERANCE = 1e-9
 
 
 def _state_trend(counts: DataFrame, origin: int) -> tuple[float, float]:
-    """Theil-Sen intercept and slope of the statewide totals in the year that ends at ``origin``."""
-    recent = counts.where(F.col("period").between(origin - _TREND_PERIODS + 1, origin))
-    totals = dict(recent.groupBy("period").agg(F.sum("n")).collect())
-    series = [(at, totals.get(at, 0)) for at in range(min(totals, default=origin), origin + 1)]
-    slopes = [(later - n) / (then - at) for (at, n), (then, later) in combinations(series, 2)]
-    slope = median(slopes) if slopes else 0.0
-    return median(n - slope * at for at, n in series), slope
+    """Intercept and slope with the least weighted absolute error on all totals up to ``origin``."""
+    totals = dict(counts.where(F.col("period") <= origin).groupBy("period").sum("n").collect())
+    periods = np.arange(min(totals, default=origin), origin + 1)
+    series, weights = np.array([totals.get(at, 0) for at in periods]), _DECAY ** (origin - periods)
+
+    def fit(slope: float) -> tuple[float, float]:
+        """The error at this slope, and its best intercept: the weighted median of what is left."""
+        rest = series - slope * periods
+        intercept = np.quantile(rest, 0.5, weights=weights, method="inverted_cdf")
+        return weights @ np.abs(rest - intercept), float(intercept)
+
+    # The error is convex in the slope, so a third of the range can be ruled out at each step.
+    spread = float(np.ptp(series))
+    low, high = -spread, spread
+    while (third := (high - low) / 3) > _SLOPE_TOLERANCE * spread:
+        if fit(low + third) < fit(high - third):
+            high -= third
+        else:
+            low += third
+    return fit(low)[1], low
 
 
 def _forecast(counts: DataFrame, origin: int) -> DataFrame:
     """Every county's next periods after ``origin``, from that period and earlier ones only."""
     period, n = F.col("period"), F.col("n")
     intercept, slope = _state_trend(counts, origin)
-    weight = sum_where(period <= origin, n * F.pow(_SHARE_DECAY, origin - period))
+    weight = sum_where(period <= origin, n * F.pow(_DECAY, origin - period))
     share = weight / (counts.agg(weight).first()[0] or 1.0)
 
     def outlook(period_no: int) -> Column:

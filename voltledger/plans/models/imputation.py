@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltledger.functions.columns import ColumnOrName, sum_where
-from voltledger.functions.text import or_unknown
 from voltledger.functions.vehicles import has_known_type, is_assessed, is_bev, is_priced
 from voltledger.operators.peers import PeerLevels
 from voltledger.schema import BEV, PHEV
@@ -84,7 +83,9 @@ def predict_prices(registrations: DataFrame, seed: int = 0) -> Predictions:
 
 def predict_ranges(registrations: DataFrame, seed: int = 0) -> Predictions:
     """Ranges as peer medians, measured against predicting the median of the vehicle's type."""
-    rows = _split(registrations, is_assessed(), [or_unknown("ev_type"), "electric_range"], seed)
+    # Null is a type of its own, so it gets a label that no stored type can have.
+    kind = F.coalesce(F.concat("ev_type", F.lit("=")), F.lit("")).alias("ev_type")
+    rows = _split(registrations, is_assessed(), [kind, "electric_range"], seed)
     return _predict_median(rows, "electric_range", "predicted_range", baseline=["kind", "fleet"])
 
 

@@ -79,7 +79,7 @@ def range_by_type(registrations: DataFrame) -> DataFrame:
     """Mean and median electric range of battery vehicles and of plug-in hybrids."""
     typed = registrations.where(has_known_type())
     return (
-        exact_quantiles(typed, ["ev_type"], "electric_range", median=0.5)
+        exact_quantiles(typed, ["ev_type"], "electric_range", few_values=True, median=0.5)
         .select(
             "ev_type",
             F.col("n").alias("vehicles"),
