@@ -134,3 +134,12 @@ def test_two_files_with_one_number_are_refused(spark, tmp_path):
         (tmp_path / name).write_text("{}")
     with pytest.raises(ValueError, match="number 7"):
         read_landed_records(spark, tmp_path)
+
+
+def test_a_number_of_over_a_thousand_digits_is_still_json(frames):
+    wide = "1." + "1" * 1100
+    fields = ["base_msrp", {"fieldName": "wide"}, {"fieldName": "city", "id": "wide"}]
+    bodies = [export_body(fields, [["wide", 0, "Ash"], *odd]) for odd in ([], ["no array"])]
+    files = frames.exports(*(body.replace('"wide"', wide) for body in bodies))
+    assert rows_of(parse_exports(files), "layout") == [(["base_msrp", None, "city"],)] * 2
+    assert records_of(files, "base_msrp", "city").count((wide, "Ash")) == 2

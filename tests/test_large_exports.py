@@ -14,6 +14,8 @@ from tests.builders import export_body, rows_of
 from tests.comparing import assert_matches_definition, assert_same_rows
 from voltledger.plans.loading.staging import publish_export_records, stage_exports
 from voltledger.schema import KEY, POINT
+from voltledger.sources import large_exports
+from voltledger.sources.byte_ranges import with_bytes
 from voltledger.sources.exports import export_records
 from voltledger.sources.landing import land_exports, read_landed_records
 from voltledger.sources.tables import read_export_archive
@@ -80,3 +82,16 @@ def test_one_file_of_any_name_is_spread_over_tasks(spark, tmp_path):
     assert sorted(row[:2] for row in rows) == [(number, str(number)) for number in range(5000)]
     tasks = Counter(task for _, _, task in rows)
     assert max(tasks.values()) < 2 * len(rows) / spark.sparkContext.defaultParallelism
+
+
+def test_a_stray_quote_refuses_a_large_file_without_reading_it_whole(spark, tmp_path, monkeypatch):
+    def with_few_bytes(stretches, name, start, end):
+        is_short = F.assert_true(F.col(end) - F.col(start) < 2000).isNull()
+        return with_bytes(stretches.where(is_short), name, start, end)
+
+    sound = export_body([KEY], [[str(number)] for number in range(2000)])
+    (tmp_path / "1.json").write_text(sound.replace('["3"]', '["3""]'))
+    (tmp_path / "2.json").write_text(sound.replace('["999"]', "[oops]").replace("meta", "mate"))
+    monkeypatch.setattr(large_exports, "with_bytes", with_few_bytes)
+    staged = stage_exports(read_landed_records(spark, tmp_path, chunk_bytes=500))
+    assert rows_of(staged.loads, "reason") == [("not_json",)] * 2

@@ -20,7 +20,7 @@ from voltledger.operators.graph import connected_components, page_rank
 from voltledger.operators.joins import lookup_join, salted_join
 from voltledger.operators.kmeans import kmeans
 from voltledger.operators.median_point import geometric_medians
-from voltledger.operators.merge import upsert
+from voltledger.operators.merge import net_changes, upsert
 from voltledger.operators.numbering import number_positions, pack_positions
 from voltledger.operators.quantiles import exact_quantiles
 from voltledger.operators.ranking import top_per_group
@@ -28,6 +28,7 @@ from voltledger.operators.similarity import most_similar
 from voltledger.operators.spatial import nearest_centres, totals_within
 from voltledger.plans.history.queries import zip_move_rank
 from voltledger.sizing import MAX_BROADCAST_BYTES, fits_broadcast
+from voltledger.sources.scratch import materialize
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -115,6 +116,22 @@ def test_salted_join_spreads_a_hot_key_over_tasks(frames, skewed, settings):
         assert largest_partition_share(salted_join(skewed, lookup, ["key"], rows_per_salt=50)) < 0.3
 
 
+def test_salted_join_spreads_equal_rows_over_tasks(spark, frames, settings):
+    equal = spark.range(0, 4000, 1, 40).select(F.lit("hot").alias("key"))
+    lookup = frames.of("key string, extra int", [("hot", 1)])
+    with settings(UNCOALESCED):
+        joined = salted_join(materialize(equal), lookup, ["key"], rows_per_salt=50)
+        assert largest_partition_share(joined) <= 0.5
+
+
+def test_few_rows_pick_their_part_of_a_large_lookup_before_any_shuffle(spark, settings):
+    few, lookup = materialize(spark.range(0, 20, 1, 1)), materialize(spark.range(100_000))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        joined = lookup_join(few, lookup, ["id"], "left")
+        assert len(joined.collect()) == 20
+    assert "LeftSemi, BuildRight" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_salted_join_refuses_keys_that_would_hash_differently(frames, skewed):
     with pytest.raises(TypeError, match="same types"):
         salted_join(skewed, frames.of("value int", [(1,)]), ["value"])
@@ -154,7 +171,7 @@ def test_upsert_equals_applying_the_rows_one_by_one(frames, dice, any_size, stor
     def key():
         return dice.choice(["hot", None, "", "1,1", str(dice.randrange(80))])
 
-    stored = [(number, key(), "old") for number in range(stored_rows)]
+    stored = [(-1, number, key(), "old") for number in range(stored_rows)]
     shuffled = dice.sample(range(200), 200)
     incoming = [(n % 3, n, key(), dice.choice([None, str(n)])) for n in shuffled]
     table, new = [list(row) for row in stored], []
@@ -164,14 +181,10 @@ def test_upsert_equals_applying_the_rows_one_by_one(frames, dice, any_size, stor
             row[-1] = value
         new += [] if matches else [[*order, own_key, value]]
 
-    merged = upsert(
-        frames.of("number int, key string, value string", stored),
-        frames.of("load int, at int, key string, value string", incoming + incoming[:50]),
-        "key",
-        ["load", "at"],
-    )
-    assert_same_rows(merged.stored.collect(), table)
-    assert_same_rows(merged.new.collect(), new)
+    columns, order = "load int, at int, key string, value string", ["load", "at"]
+    changes = net_changes(frames.of(columns, incoming + incoming[:50]), "key", order)
+    merged = upsert(frames.of(columns, stored), changes, "key", lasting=order)
+    assert_same_rows(merged.collect(), table + new)
 
 
 def test_quantiles_are_exact_across_bands(frames, dice):

@@ -79,6 +79,8 @@ def test_a_county_is_read_from_its_own_folder_and_a_rerun_replaces_it(frames, tm
     published = extracts.write_county_extracts(rows, tmp_path)
 
     stored = rows.collect()
+    on_disk = (pq.read_metadata(file) for file in (tmp_path / "extracts").rglob("*.parquet"))
+    assert sum(file.num_rows for file in on_disk) == len(stored)
     for label, row in zip(labels, stored):
         assert extracts.read_county_extract(published, label).collect() == [row]
     assert_same_rows(extracts.read_county_extract(published, "Unknown").collect(), stored[-2:])

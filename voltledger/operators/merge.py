@@ -1,63 +1,41 @@
 """Upsert by key, for tables that have no ``MERGE`` of their own."""
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltledger.operators.joins import lookup_join
-from voltledger.sources.scratch import materialize
 
+def net_changes(incoming: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """One row per key, with its last values and its first ``order``, which are integer columns.
 
-class Upserted(NamedTuple):
-    """Every stored row with its current values, and the incoming rows that found no match."""
-
-    stored: DataFrame
-    new: DataFrame
-
-
-def upsert(
-    stored: DataFrame,
-    incoming: DataFrame,
-    key: str,
-    order: Sequence[str],
-    convert: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> Upserted:
-    """The outcome of applying the incoming rows one by one, by their integer ``order`` columns.
-
-    A known key overwrites all its stored rows, even with nulls, in the columns that both sides
-    have. A new key gives one row with its last values and its first ``order``. A null key never
-    matches anything. Incoming rows with the same ``order`` are copies and count once.
-
-    Incoming rows are reduced to one change per key before the shuffle, and only the changes pass
-    through ``convert``. While they can be broadcast, the stored rows are not shuffled.
+    Rows with a null key all stay. Rows with the same ``order`` are copies and count once. Each task
+    reduces its own rows before the shuffle.
     """
     # A row without a key is known by its order, so that such rows do not gather in one task.
     by_key, by_order = F.concat(key, F.lit("=")), F.concat_ws(",", *reversed(order))
     values = [name for name in incoming.columns if name not in order]
-    changes = (
-        incoming.groupBy(F.coalesce(by_key, by_order).alias("_identity"))
+    return (
+        incoming.groupBy(F.coalesce(by_key, by_order))
         .agg(
             F.min(F.struct(*order)).alias("first"),
             F.max_by(F.struct(*values), F.struct(*order)).alias("last"),
         )
-        .select("_identity", "first.*", "last.*")
-        .transform(convert)
-    )
-    if stored.isEmpty():
-        return Upserted(stored, changes.drop("_identity"))
-
-    updated = [name for name in stored.columns if name in changes.columns and name != key]
-    known = stored.select(by_key.alias("_identity"), F.lit(True).alias("_is_known")).dropna()
-    matched = materialize(
-        changes.join(known.distinct().hint("merge"), "_identity", "left").select(
-            key, *order, F.struct(*updated).alias("_new"), "_is_known"
-        )
-    )
-    current = F.coalesce("_new", F.struct(*updated))
-    rewritten = lookup_join(stored, matched, [key], "left").select(
-        *(current[name].alias(name) if name in updated else name for name in stored.columns)
+        .select("first.*", "last.*")
     )
-    new = matched.where(F.col("_is_known").isNull()).select(*order, key, "_new.*")
-    return Upserted(rewritten, new)
+
+
+def upsert(stored: DataFrame, changes: DataFrame, key: str, lasting: Sequence[str]) -> DataFrame:
+    """The stored rows after the changes, which have their columns and at most one row per key.
+
+    A known key overwrites all its stored rows, even with nulls, except in the ``lasting`` columns.
+    Any other change is added. This is one join, which shuffles no side that is bucketed by the key.
+    """
+    old, new = F.col("_old"), F.col("_new")
+    sides = [
+        rows.select(key, F.struct(*stored.columns).alias(name))
+        for rows, name in ((stored, "_old"), (changes, "_new"))
+    ]
+    first, last = F.coalesce(old, new), F.coalesce(new, old)
+    merged = [(first if name in lasting else last)[name].alias(name) for name in stored.columns]
+    return sides[0].join(sides[1], key, "full").select(merged)

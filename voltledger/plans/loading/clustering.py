@@ -1,8 +1,8 @@
 """Lay the stored table out for selective queries, which a database would serve by an index.
 
 Parquet keeps each column's least and greatest value per row group, and Spark skips the groups that
-a filter rules out. That pays off once rows with similar values lie together. A load that shuffles
-the table undoes the order, so cluster after loading.
+a filter rules out. That pays off once rows with similar values lie together. This order over the
+whole table lasts until the next load; ``StoredTable.arrange`` sets one that loads keep.
 """
 
 from pyspark.sql import DataFrame

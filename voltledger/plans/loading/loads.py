@@ -2,7 +2,7 @@
 
 The outcome is that of applying the loads one after another, each completely or not at all. Since a
 key's last record wins and its first record fixes id and creation time, any number of loads takes
-just one merge and one rewrite of the table.
+just one merge and one rewrite of the buckets that they touch.
 """
 
 import logging
@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltledger.functions.columns import sum_where
+from voltledger.functions.vehicles import has_key
 from voltledger.operators.joins import lookup_join
-from voltledger.operators.merge import upsert
+from voltledger.operators.merge import net_changes, upsert
 from voltledger.operators.numbering import number_positions
 from voltledger.plans.loading.cleaning import clean_records
 from voltledger.plans.loading.staging import ORIGIN, StagedLoads
 from voltledger.schema import KEY, REGISTRATIONS
+from voltledger.sources.buckets import buckets_of
 from voltledger.sources.scratch import materialize, scratch_scope
 from voltledger.sources.snapshots import Snapshot
 from voltledger.sources.stored_table import ROWS, StoredTable
@@ -72,10 +74,14 @@ def draft_loads(snapshot: Snapshot, staged: StagedLoads) -> DraftedLoads:
         nothing = stored.limit(0).withColumn("load_id", F.lit(None).cast("long"))
         return DraftedLoads(snapshot.write(append=report), nothing)
 
-    merged = upsert(stored, staged.accepted_records(), KEY, ORIGIN, convert=clean_records)
-    inserted = draw_ids(merged.new, staged, last_id)
-    rows = merged.stored.union(inserted.select(REGISTRATIONS.names))
-    draft = snapshot.write({ROWS: rows}, append=report)
+    cleaned = clean_records(net_changes(staged.accepted_records(), KEY, ORIGIN))
+    changes = materialize(draw_ids(cleaned, staged, last_id).drop("record_no"))
+    rows, buckets = changes.select(REGISTRATIONS.names), buckets_of(snapshot, changes)
+    keyed = rows.where(has_key()).repartition(buckets.count, KEY)
+    merged = upsert(buckets.read(), keyed, KEY, lasting=["id", "created_at"])
+    draft = buckets.write(merged, rows.where(~has_key()), **report)
+    new_keys = changes.where(has_key()).join(stored.select(KEY).distinct(), KEY, "anti")
+    inserted = changes.where(~has_key()).unionByName(new_keys)
     return DraftedLoads(draft.with_properties(last_id=last_id + accepted), inserted)
 
 

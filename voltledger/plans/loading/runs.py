@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from voltledger.plans.loading.loads import apply_loads, describe_rejections
+from voltledger.plans.loading.loads import LOAD_REPORT, apply_loads, describe_rejections
 from voltledger.plans.loading.resuming import pending_loads, resume_loads
 from voltledger.plans.loading.staging import StagedLoads
 from voltledger.plans.reports.publishing import ReportLimits, publish_reports, read_report
@@ -27,7 +27,7 @@ _log = logging.getLogger(__name__)
 
 
 class LoadRejected(Exception):
-    """A run's load was refused. The table is as it was before the load."""
+    """A run's load was refused. The rows are as before, and the load report has every reason."""
 
 
 @dataclass(frozen=True)
@@ -57,6 +57,7 @@ def update_table(table: StoredTable, stage: Callable[[], StagedLoads], options:
         staged = pending_loads(table.snapshot(), stage()) if options.resume else stage()
         rejections = [] if options.skip_rejected else describe_rejections(staged)
         if rejections:
+            table.publish(table.snapshot().write(append={LOAD_REPORT: staged.rejected()}))
             raise LoadRejected("; ".join(rejections))
         apply = resume_loads if options.resume else apply_loads
         apply(table, staged)
@@ -113,9 +114,10 @@ def run_schedule(
     """Perform the runs in order, each on its own load, and return one log row for each.
 
     A failed run does not stop later ones. Reports go to ``reports_dir/run-<load_id>``. They read a
-    snapshot that never changes, so the next run can load while they are still being written.
+    snapshot that never changes, so the next run can load while they are still being written. The
+    states between the first and the last are freed at the end.
     """
-    offers = staged.loads.select("load_id", "records")
+    start, offers = table.snapshot(), staged.loads.select("load_id", "records")
     schedule = runs.drop("started_at").join(offers, "load_id", "left").fillna(0).orderBy("load_id")
 
     def reports_after_each_load() -> Iterator[Callable[[], dict[str, Any]]]:
@@ -126,4 +128,5 @@ def run_schedule(
             yield partial(_scheduled_reports, entry, table.rows(), reports_dir)
 
     log = run_together(table.spark, reports_after_each_load())
+    table.snapshot().free_superseded(start)
     return local_frame(table.spark, log, StructType.fromDDL(_RUN_LOG))

@@ -128,7 +128,8 @@ def publish_export_records(rows: DataFrame, location: str) -> DataFrame:
     """Save the rows of ``export_records`` and a list of unreadable files; return the records."""
     with session_defaults(rows.sparkSession, SMALL_FILE_SETTINGS):
         draft = Snapshot.latest(rows.sparkSession, location).write({"records": rows})
-    faults = draft.read("records").select("file_id", "file_fault").dropna().distinct()
+    faults = draft.read("records").select("file_id", "file_fault").dropna()
+    faults = faults.groupBy("file_id").agg(F.max("file_fault").alias("file_fault"))
     staging = draft.write({"unreadable": faults}).publish()
     _log.info("unreadable files are listed in %s", *staging.folders("unreadable"))
     records = staging.read("records").where(F.col("record_no").isNotNull())

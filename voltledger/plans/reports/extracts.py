@@ -46,7 +46,7 @@ def write_county_extracts(registrations: DataFrame, location: str) -> Snapshot:
             F.sum("base_msrp").cast(MONEY_TOTAL).alias("msrp_total"),
         )
     )
-    return draft.write({MANIFEST: manifest}).publish()
+    return draft.write({MANIFEST: manifest}).publish().free_superseded()
 
 
 def read_county_extract(extracts: Snapshot, county_label: str) -> DataFrame:

@@ -66,6 +66,14 @@ EXPORT_FILES = (
     .add("body", T.StringType())
 )
 
+DOWNLOAD_CHUNKS = (
+    T.StructType()
+    .add("chunk_id", T.LongType())
+    .add("download_id", T.LongType())
+    .add("fetched_at", T.TimestampNTZType())
+    .add("content", T.StringType())
+)
+
 LOAD_RUNS = (
     T.StructType()
     .add("load_id", T.LongType())

@@ -37,7 +37,7 @@ def _records_of(export: Column) -> Column:
 def _regular_sections(body: Column) -> Column:
     """Both sections in one typed pass; null if anything in the file departs from the schema."""
     return let(
-        F.when(~json.may_hold_wide_number(body), json.parse_object(body, *_EXPORT)),
+        json.parse_object(body, *_EXPORT),
         lambda export: F.when(
             export.isNotNull(),
             F.struct(
@@ -50,20 +50,15 @@ def _regular_sections(body: Column) -> Column:
 def _irregular_sections(body: Column) -> Column:
     """Both sections element by element. Elements of the wrong kind become null in their place."""
 
-    def elements(text: Column, section: Callable, opening: str, parse: Callable) -> Column:
+    def elements(section: Callable, opening: str, parse: Callable) -> Column:
         return F.zip_with(
-            section(F.from_json(text, _EXPORT_AS_TEXT)),
+            section(F.from_json(body, _EXPORT_AS_TEXT)),
             section(F.from_json(json.outline(body), _EXPORT_AS_TEXT)),
             lambda element, shape: F.when(shape.startswith(opening), parse(element)),
         )
 
-    descriptors = elements(body, _descriptors_of, "{", lambda text: F.from_json(text, _DESCRIPTOR))
-    records = elements(
-        json.quote_wide_numbers(body, json.NUMBER_MARK),
-        _records_of,
-        "[",
-        lambda text: F.transform(F.from_json(text, _RECORD), json.restore_numbers),
-    )
+    descriptors = elements(_descriptors_of, "{", lambda text: F.from_json(text, _DESCRIPTOR))
+    records = elements(_records_of, "[", lambda text: F.from_json(text, _RECORD))
     return F.when(
         json.is_object(body), F.struct(descriptors.alias("descriptors"), records.alias("records"))
     )
@@ -71,16 +66,33 @@ def _irregular_sections(body: Column) -> Column:
 
 @cache
 def _sections() -> Column:
-    """Both sections of ``body``; null unless it is JSON. Building this takes a while."""
+    """Both sections of ``body``; null unless it is JSON. Building this takes a while.
+
+    Numbers that the parser would round or refuse pass through it as marked strings.
+    """
+
+    def restored(sections: Column) -> Column:
+        records = F.transform(sections["records"], lambda row: F.transform(row, json.restore_numbers))
+        return sections.withField("records", records)
+
+    def parse(text: Column) -> Column:
+        is_marked = text.contains(json.NUMBER_MARK)
+        return let(
+            F.coalesce(_regular_sections(text), _irregular_sections(text)),
+            lambda sections: F.when(is_marked, restored(sections)).otherwise(sections),
+        )
+
     body = F.col("body")
-    parsed = F.coalesce(_regular_sections(body), _irregular_sections(body))
-    return F.when(F.is_valid_utf8(body), parsed)
+    quoted = json.quote_wide_numbers(body, json.NUMBER_MARK)
+    text = F.when(json.may_hold_wide_number(body), quoted).otherwise(body)
+    return F.when(F.is_valid_utf8(body), let(text, parse))
 
 
 def _visible_name(descriptor: Column) -> Column:
     name = descriptor["fieldName"]
     hidden = F.to_json(descriptor["flags"]).eqNullSafe('["hidden"]')
-    return F.when((F.schema_of_variant(name) == "STRING") & ~hidden, name.cast("string"))
+    text = F.when((F.schema_of_variant(name) == "STRING") & ~hidden, name.cast("string"))
+    return let(text, lambda text: F.when(~text.startswith(json.NUMBER_MARK), text))
 
 
 def parse_exports(files: DataFrame) -> DataFrame:

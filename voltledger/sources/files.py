@@ -7,10 +7,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def input_files(table: DataFrame) -> list[str]:
-    """``table.inputFiles()`` in one call to the JVM, not one per file. URIs have no spaces."""
-    strings = table.sparkSession._jvm.org.apache.hadoop.util.StringUtils
-    return [uri for uri in strings.join(" ", table._jdf.inputFiles()).split(" ") if uri]
+def listed_files(table: DataFrame) -> DataFrame:
+    """The ``path`` of each file in Spark's own listing of a table. The list stays in the JVM."""
+    spark, jvm = table.sparkSession, table.sparkSession._jvm
+    paths = jvm.scala.Predef.genericWrapArray(table._jdf.inputFiles()).toSeq()
+    listing = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("path")
 
 
 class SharedPath:
@@ -32,6 +34,10 @@ class SharedPath:
         """Whether there is a file or folder at this path."""
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether there is a file, not a folder, at this path."""
+        return self._fs.isFile(self._path)
+
     def make_folder(self) -> SharedPath:
         """Create this folder and its parents where they are absent."""
         self._fs.mkdirs(self._path)
@@ -73,18 +79,26 @@ class SharedPath:
             stream.close()
 
 
-class TemporaryFolder(SharedPath):
-    """A new, uniquely named folder inside ``parent``, gone at the latest when the application ends.
+class OwnFolder(SharedPath):
+    """A folder inside ``parent`` under a name that is made up here, so that no one else has it.
 
     These are the only folders that the library ever removes.
     """
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
-        self.make_folder()
-        self._fs.deleteOnExit(self._path)
+        self.name = f"{label}-{uuid.uuid4().hex[:16]}"
+        super().__init__(spark, f"{parent}/{self.name}")
 
     def remove(self) -> None:
         """Remove the folder now."""
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
+
+
+class TemporaryFolder(OwnFolder):
+    """A new folder that is gone at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, parent, label)
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)

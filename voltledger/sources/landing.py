@@ -9,27 +9,31 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from functools import cache
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from voltledger.functions.columns import with_fenced_column
-from voltledger.session import local_frame, session_defaults
+from voltledger.operators.joins import lookup_join
+from voltledger.session import session_defaults
 from voltledger.sources.exports import export_records
-from voltledger.sources.files import SharedPath, input_files
+from voltledger.sources.files import SharedPath, listed_files
 from voltledger.sources.large_exports import CHUNK_BYTES, large_export_records
 from voltledger.sources.scratch import materialize
+from voltledger.sources.tables import FILES_OF_ANY_AGE
 
 # Spark counts opening a file as reading 4 MB, which would start a task for every 32 small exports.
 SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "8k"}
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_FILE_OPTIONS = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
-_FILE_NAME = r"/(-?[0-9]+)(?:_([^/]+))?\.json\z"
+_FOLDER_OPTIONS = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
+_FILE_NAME = r"/(-?[0-9]+)(?:_([^/]+))?\.json$"
 _CHUNKS_IN_LARGE_FILE = 8
 
 # Hadoop's names for the scheme that Arrow calls s3.
@@ -40,41 +44,74 @@ _S3_SCHEMES = r"\As3[an]:"
 _IN_TIME, _IN_NAME = " :", "T_"
 
 
-def land_exports(exports: DataFrame, folder: str, subfolder: Column | None = None) -> None:
-    """Write each ``body`` byte for byte to its own file, from the executors.
+def _write_files(pieces: DataFrame, folder: str) -> None:
+    """Write each run of rows with one ``name`` to that file, ``body`` after ``body``.
 
     Spark's writers cannot name their files or leave one empty. A file gets its name only once it
     is complete, and a retried task writes the same bytes under the same name.
     """
-    target = str(SharedPath(exports.sparkSession, folder).make_folder())
+    target = str(SharedPath(pieces.sparkSession, folder).make_folder())
     uri = quote(re.sub(_S3_SCHEMES, "s3:", target), safe=":/@")
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            for name, body in zip(batch["name"], batch["body"]):
-                path = f"{root}/{name.as_py()}"
-                pending = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.pending"
-                storage.create_dir(posixpath.dirname(path))
-                with storage.open_output_stream(pending) as stream:
+        create_once = cache(storage.create_dir)
+        rows = (row for batch in batches for row in zip(batch["name"].to_pylist(), batch["body"]))
+        for name, parts in groupby(rows, itemgetter(0)):
+            parent = posixpath.dirname(f"{root}/{name}")
+            pending = f"{parent}/.{uuid.uuid4().hex}.pending"
+            create_once(parent)
+            with storage.open_output_stream(pending) as stream:
+                for _, body in parts:
                     stream.write(body.as_buffer())
-                storage.move(pending, path)
-            yield batch.select(["name"])
+            storage.move(pending, f"{root}/{name}")
+        return iter(())
+
+    pieces.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
 
+
+def _file_name(file_id: str) -> Column:
     time = F.translate(F.col("fetched_at").cast("string"), _IN_TIME, _IN_NAME)
-    stem = F.concat_ws("_", "file_id", time)
-    path = stem if subfolder is None else F.concat_ws("/", subfolder, stem)
-    files = exports.select(
-        F.concat(path, F.lit(".json")).alias("name"), F.coalesce("body", F.lit("")).alias("body")
+    return F.concat(F.concat_ws("_", file_id, time), F.lit(".json"))
+
+
+def land_exports(exports: DataFrame, folder: str, subfolder: Column | None = None) -> None:
+    """Write each ``body`` byte for byte to its own file, from the executors."""
+    name = _file_name("file_id")
+    path = name if subfolder is None else F.concat_ws("/", subfolder, name)
+    _write_files(exports.select(path, F.coalesce("body", F.lit(""))).toDF("name", "body"), folder)
+
+
+def land_downloads(chunks: DataFrame, folder: str) -> None:
+    """Join each download's chunks into one file, dated by the last to arrive.
+
+    A file can have only one writer, so one task copies it, chunk by chunk.
+    """
+    arrivals = chunks.groupBy("download_id").agg(F.max("fetched_at").alias("fetched_at"))
+    ordered = (
+        lookup_join(chunks.drop("fetched_at"), arrivals, ["download_id"])
+        .repartition("download_id")
+        .sortWithinPartitions("download_id", "chunk_id")
     )
-    files.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
+    _write_files(ordered.select(_file_name("download_id"), "content").toDF("name", "body"), folder)
+
+
+def is_unnumbered_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names one file whose name does not tell it from an earlier download."""
+    named = SharedPath(spark, path)
+    return named.is_file() and not re.search(_FILE_NAME, str(named))
+
+
+def has_landed_files(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark finds any export at this path."""
+    return SharedPath(spark, folder).exists() and not listed_files(_scan(spark, folder)).isEmpty()
 
 
 def _identified(files: DataFrame, folder: str, *columns: Column | str) -> DataFrame:
     """``file_id`` and ``fetched_at`` from each file's name, and the given columns."""
     file_id = F.regexp_extract("path", _FILE_NAME, 1).try_cast("long")
     misnamed = F.raise_error(F.concat(F.lit("expected a name like 123.json, not "), "path"))
-    unnumbered = F.lit(1) if str(folder).endswith(".json") else misnamed
+    unnumbered = F.lit(1) if SharedPath(files.sparkSession, folder).is_file() else misnamed
     named_time = F.translate(F.regexp_extract("path", _FILE_NAME, 2), _IN_NAME, _IN_TIME)
     modified = F.col("modificationTime").cast("timestamp_ntz")
     return files.select(
@@ -89,13 +126,13 @@ def _with_bodies(files: DataFrame, folder: str) -> DataFrame:
 
 
 def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.load(str(folder), "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS)
+    options = {} if SharedPath(spark, folder).is_file() else _FOLDER_OPTIONS
+    return spark.read.load(str(folder), "binaryFile", _FILE_SCHEMA, **options)
 
 
 def _empty_files(files: DataFrame, found: DataFrame) -> DataFrame:
     """Spark lists files of zero bytes but reads no row from them, so compare with those found."""
-    listing = ({"path": path, "content": b""} for path in input_files(files))
-    listed = local_frame(files.sparkSession, listing, T.StructType.fromDDL(_FILE_SCHEMA))
+    listed = listed_files(files).withColumn("content", F.lit(b"")).to(files.schema)
     same_name = F.substring_index("path", "/", -1) == F.substring_index("uri", "/", -1)
     return listed.join(found.select("uri"), same_name, "anti").hint("rebalance")
 
@@ -160,7 +197,8 @@ def stream_landed_exports(
 
     A small file comes with its ``body``, and one of many chunks with ``uri`` and ``length``.
     """
-    files = spark.readStream.load(str(folder), "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS)
+    options = _FOLDER_OPTIONS | FILES_OF_ANY_AGE
+    files = spark.readStream.load(str(folder), "binaryFile", _FILE_SCHEMA, **options)
     small = _with_bodies(files.where(~_is_large(chunk_bytes)), folder)
 
     # This filter must stay out of the scan, which recurses for every file that it passes over.

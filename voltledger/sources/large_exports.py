@@ -35,7 +35,23 @@ def _total_before(value: ColumnOrName) -> Column:
     return F.zeroifnull(F.sum(value).over(earlier))
 
 
-def _pieces(chunks: DataFrame) -> DataFrame:
+def _nested(chunks: DataFrame) -> DataFrame:
+    """Each chunk's summary in the case that holds, with its ``lowest`` depth in the whole file."""
+    return (
+        summarise_nesting(chunks)
+        .withColumn("case", F.get("cases", (_total_before("quotes") % 2).cast("int")))
+        .select("uri", "start", "quotes", "case.*")
+        .withColumn("lowest", F.col("lowest") + _total_before("rise"))
+    )
+
+
+def _unbalanced(nested: DataFrame) -> DataFrame:
+    """The files whose quotes or brackets do not pair up. They need no parsing to be refused."""
+    is_broken = (F.sum("quotes") % 2 != 0) | (F.sum("rise") != 0) | (F.min("lowest") < 0)
+    return nested.groupBy("uri").agg(is_broken.alias("is_broken")).where("is_broken")
+
+
+def _pieces(nested: DataFrame) -> DataFrame:
     """``start`` and ``end`` of the pieces of each file's longest array, and their element counts.
 
     A run of chunks that never leave the depth of records, and meet no colon there, lies within one
@@ -47,11 +63,7 @@ def _pieces(chunks: DataFrame) -> DataFrame:
     run = F.struct(F.count("*").over(Window.partitionBy("uri", "run_no")), "run_no")
     file = Window.partitionBy("uri")
     return (
-        summarise_nesting(chunks)
-        .withColumn("case", F.get("cases", (_total_before("quotes") % 2).cast("int")))
-        .select("uri", "start", "case.*")
-        .withColumn("lowest", lowest + _total_before("rise"))
-        .withColumn("run_no", _total_before(ends_run.cast("int")))
+        nested.withColumn("run_no", _total_before(ends_run.cast("int")))
         .where(at_record_depth & ~ends_run & F.col("cut").isNotNull())
         .withColumn("run", run)
         .withColumn("longest_run", F.max("run").over(file))
@@ -102,7 +114,8 @@ def _frame_records(frames: DataFrame) -> DataFrame:
 
 
 def _piece_records(pieces: DataFrame, frames: DataFrame, tasks: int) -> DataFrame:
-    sound = frames.where(F.col("file_fault").isNull()).drop("file_fault", "records")
+    """A frame that lacks a section is no verdict yet: a piece may show that it is no JSON at all."""
+    sound = frames.where(~F.col("file_fault").eqNullSafe("not_json")).drop("file_fault", "records")
     body = F.concat(F.lit(_BEFORE_PIECE), F.col("body").cast("string"), F.lit(_AFTER_PIECE))
     two_commas_in_a_row = F.when(F.size("records") == 0, "not_json")
     return (
@@ -121,7 +134,8 @@ def _piece_records(pieces: DataFrame, frames: DataFrame, tasks: int) -> DataFram
 def large_export_records(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """What ``export_records`` gives, for files that have ``uri`` and ``length`` but no ``body``.
 
-    A piece's ``file_fault`` shows only in one row of its own, and condemns the whole file.
+    A piece's ``file_fault`` shows only in one row of its own, and condemns the whole file. Of a
+    file's faults, the last in alphabetical order holds.
     """
     length = F.col("length")
     chunk_count = files.agg(F.zeroifnull(F.sum(F.ceil(length / chunk_bytes)))).first()[0]
@@ -132,8 +146,11 @@ def large_export_records(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Da
         .withColumn("end", F.least(F.col("start") + chunk_bytes, length))
         .repartition(tasks)
     )
-    pieces = materialize(_pieces(chunks))
-    frames = materialize(_parsed_frames(files, pieces))
+    nested = materialize(_nested(chunks))
+    pieces, broken = materialize(_pieces(nested)), _unbalanced(nested)
+    frames = materialize(_parsed_frames(files.join(broken, "uri", "anti"), pieces))
     columns = [*files.drop("uri", "length").columns, "file_fault", *RECORD_COLUMNS]
     in_pieces = _piece_records(pieces, frames, tasks)
-    return _frame_records(frames).select(columns).union(in_pieces.select(columns))
+    parsed = _frame_records(frames).select(columns).union(in_pieces.select(columns))
+    refused = files.join(broken, "uri", "semi").withColumn("file_fault", F.lit("not_json"))
+    return parsed.unionByName(refused.drop("uri", "length"), allowMissingColumns=True)

@@ -5,7 +5,8 @@ new folder, and one small numbered manifest then names the folders that are curr
 stops before its manifest appears has changed nothing that a reader can see. One manifest may cover
 several parts, such as a table and its ledger, which therefore always agree.
 
-A location takes one writer at a time. Superseded folders stay, for readers that still use them.
+A location takes one writer at a time. Superseded folders stay, for readers that still use them,
+until the application that wrote them frees them. Those of earlier applications are only listed.
 """
 
 from __future__ import annotations
@@ -13,18 +14,26 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
+from os.path import commonprefix
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voltledger.session import run_together
-from voltledger.sources.files import SharedPath
+from voltledger.sources.files import OwnFolder, SharedPath
+
+MAX_FOLDERS = 48
 
 _MANIFESTS = "_manifests"
 
+# By location, the folders that this application has written.
+_written: dict[str, dict[str, OwnFolder]] = defaultdict(dict)
+
 
 @dataclasses.dataclass(frozen=True)
 class Snapshot:
@@ -46,12 +55,32 @@ class Snapshot:
         return cls(spark, str(root), **saved)
 
     def folders(self, part: str) -> list[str]:
-        """The folders that hold a part, oldest first."""
+        """The folders that hold a part, oldest first, and then any single files."""
         if part not in self.parts:
             raise FileNotFoundError(f"no {part!r} has been published at {self.location}")
-        written = [f"{self.location}/{folder}" for folder in self.parts[part]["folders"]]
+        written = [f"{self.location}/{path}" for path in self._own_paths(part)]
         return [*self.parts[part].get("adopted", []), *written]
 
+    def _own_paths(self, part: str) -> list[str]:
+        return [*self.parts[part]["folders"], *self.parts[part].get("files", [])]
+
+    def _used_folders(self) -> set[str]:
+        paths = (path for part in self.parts for path in self._own_paths(part))
+        return {"/".join(path.split("/")[:2]) for path in paths}
+
+    def new_folder(self, part: str) -> str:
+        """An unused folder for the next state of a part, relative to the location."""
+        folder = OwnFolder(self.spark, f"{self.location}/{part}", f"v{self.version + 1:06d}")
+        _written[self.location][f"{part}/{folder.name}"] = folder
+        return f"{part}/{folder.name}"
+
+    def _surplus(self, folders: list[str]) -> list[str]:
+        """Once a part has too many folders, the smaller half, to be merged into the next one."""
+        if len(folders) < MAX_FOLDERS:
+            return []
+        root = SharedPath(self.spark, self.location)
+        return sorted(folders, key=lambda folder: (root / folder).size())[: len(folders) // 2]
+
     def read(self, part: str) -> DataFrame:
         """The rows of a part, with the schema that they were written with."""
         folders = self.folders(part)
@@ -68,9 +97,12 @@ class Snapshot:
         append = append or {}
         parts, writes = dict(self.parts), []
         for part, rows in {**(replace or {}), **append}.items():
-            folder = f"{part}/v{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
+            folder = self.new_folder(part)
             kept = parts.get(part, {}) if part in append else {}
-            folders = [*kept.get("folders", []), folder]
+            if merged := self._surplus(kept.get("folders", [])):
+                paths = (f"{self.location}/{old}" for old in merged)
+                rows = rows.union(self.spark.read.schema(rows.schema).parquet(*paths))
+            folders = [*(old for old in kept.get("folders", []) if old not in merged), folder]
             parts[part] = {**kept, "folders": folders, "schema": rows.schema.jsonValue()}
             writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
             writes.append(partial(writer.parquet, f"{self.location}/{folder}"))
@@ -83,6 +115,10 @@ class Snapshot:
         entry = {"adopted": adopted, "folders": [], "schema": schema.jsonValue()}
         return dataclasses.replace(self, parts={**self.parts, part: entry})
 
+    def with_part(self, part: str, **entries: Any) -> Snapshot:
+        """A draft with these entries of a part changed, such as its ``folders`` or ``files``."""
+        return dataclasses.replace(self, parts={**self.parts, part: self.parts[part] | entries})
+
     def with_properties(self, **properties: Any) -> Snapshot:
         """A draft with these properties changed."""
         return dataclasses.replace(self, properties={**self.properties, **properties})
@@ -98,6 +134,34 @@ class Snapshot:
         pending.move_to(manifests / f"{version:012d}.json")
         return dataclasses.replace(self, version=version)
 
+    def free_superseded(self, *still_read: Snapshot) -> Snapshot:
+        """Remove what this application wrote here, and neither this state nor those given use."""
+        used = self._used_folders().union(*(other._used_folders() for other in still_read))
+        own = _written[self.location]
+        for folder in own.keys() - used:
+            own.pop(folder).remove()
+        return self
+
+    def superseded(self) -> list[str]:
+        """The folders of this state's parts that are still on disk but no longer in use."""
+        root, used = SharedPath(self.spark, self.location), self._used_folders()
+        found = (f"{part}/{name}" for part in self.parts for name in (root / part).names())
+        return [f"{self.location}/{folder}" for folder in found if folder not in used]
+
+
+def written_in_version() -> Column:
+    """The version of the state that wrote a row's file; 0 for an adopted file."""
+    number = F.regexp_extract("_metadata.file_path", r"/v(\d+)-[0-9a-f]+/[^/]+$", 1)
+    return F.zeroifnull(number.try_cast("long"))
+
+
+def one_pattern(paths: Sequence[str]) -> str:
+    """A glob for several paths of one location, since a catalog table takes only one."""
+    if len(paths) == 1:
+        return paths[0]
+    parent = commonprefix(paths).rpartition("/")[0]
+    return f"{parent}/{{{','.join(path[len(parent) + 1 :] for path in paths)}}}"
+
 
 def publish_table(rows: DataFrame, location: str, part: str) -> DataFrame:
     """Replace one part at a location and return its rows as read back."""

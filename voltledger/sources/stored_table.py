@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,10 @@ from pyspark.sql import functions as F
 
 from voltledger.schema import REGISTRATIONS
 from voltledger.session import local_frame
-from voltledger.sources.snapshots import Snapshot
+from voltledger.sources.buckets import ROWS, Layout, all_buckets
+from voltledger.sources.snapshots import Snapshot, one_pattern
 from voltledger.sources.tables import table_path
 
-ROWS = "registrations"
-
 
 class StoredTable:
     """A typed table that changes only by whole snapshots.
@@ -39,7 +39,7 @@ class StoredTable:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({REGISTRATIONS.toDDL()}) "
             "USING parquet LOCATION :location",
-            {"name": self.name, "location": snapshot.folders(ROWS)[0]},
+            {"name": self.name, "location": one_pattern(snapshot.folders(ROWS))},
         )
         self._point_catalog_at(snapshot)
         return self
@@ -67,6 +67,13 @@ class StoredTable:
         """Like ``import_rows``, but without a copy: the files serve until the first change."""
         return self._start_from(self._blank(self.snapshot()).adopt(ROWS, path, REGISTRATIONS))
 
+    def arrange(self, layout: Layout) -> StoredTable:
+        """Rewrite the table in a layout that all later loads keep."""
+        snapshot = self.snapshot().with_properties(layout=dataclasses.asdict(layout))
+        buckets = all_buckets(snapshot)
+        self.publish(buckets.write(buckets.read(), snapshot.read(ROWS).limit(0)))
+        return self
+
     def reset(self) -> None:
         """Discard all rows and the record of earlier loads, so that ids restart at 1."""
         self.publish(self._emptied(self.snapshot()))
@@ -77,7 +84,7 @@ class StoredTable:
         return self
 
     def _blank(self, snapshot: Snapshot) -> Snapshot:
-        return Snapshot(self.spark, snapshot.location, snapshot.version, properties={"last_id": 0})
+        return dataclasses.replace(snapshot, parts={}).with_properties(last_id=0)
 
     def _emptied(self, snapshot: Snapshot) -> Snapshot:
         return self._blank(snapshot).write({ROWS: local_frame(self.spark, [], REGISTRATIONS)})
@@ -85,7 +92,7 @@ class StoredTable:
     def _point_catalog_at(self, snapshot: Snapshot) -> None:
         self.spark.sql(
             "ALTER TABLE IDENTIFIER(:name) SET LOCATION :location",
-            {"name": self.name, "location": snapshot.folders(ROWS)[0]},
+            {"name": self.name, "location": one_pattern(snapshot.folders(ROWS))},
         )
 
 

@@ -1,4 +1,4 @@
-"""The four input tables of a data folder, read with their declared schemas."""
+"""The input tables of a data folder, read with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,6 +6,9 @@ from voltledger import schema
 from voltledger.operators.ranking import top_per_group
 from voltledger.sizing import use_all_cores
 
+# By default a stream passes over files that are a week older than the newest that it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "3650000d"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one Parquet file or a folder of them."""
@@ -24,7 +27,7 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed(spark: SparkSession, inbox: str) -> DataFrame:
     """Raw records as a stream that follows a folder of Parquet files."""
-    reader = spark.readStream.schema(schema.FEED_RECORDS)
+    reader = spark.readStream.schema(schema.FEED_RECORDS).options(**FILES_OF_ANY_AGE)
     return reader.parquet(str(inbox), recursiveFileLookup=True)
 
 
@@ -34,6 +37,16 @@ def read_export_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(spark.read.schema(schema.EXPORT_FILES).parquet(path))
 
 
+def read_download_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Large JSON exports as they were received, one row per piece."""
+    return spark.read.schema(schema.DOWNLOAD_CHUNKS).parquet(table_path(data_dir, "download_chunks"))
+
+
+def read_pending_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records, like those of the feed, in loads that await approval."""
+    return spark.read.schema(schema.FEED_RECORDS).parquet(table_path(data_dir, "pending_records"))
+
+
 def read_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schedule: one row per run, with its start time and flags."""
     return spark.read.schema(schema.LOAD_RUNS).parquet(table_path(data_dir, "load_runs"))
