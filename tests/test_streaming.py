@@ -1,5 +1,7 @@
 """Late records, redeliveries, failures and restarts in the streaming jobs."""
 
+import os
+import time
 from datetime import timedelta
 
 import pytest
@@ -12,7 +14,7 @@ from voltledger.sources.landing import SMALL_FILE_SETTINGS, stream_landed_export
 from voltledger.sources.large_exports import CHUNK_BYTES
 from voltledger.sources.snapshots import Snapshot
 from voltledger.sources.tables import stream_feed
-from voltledger.streaming import activity, county_ranking, export_upsert
+from voltledger.streaming import activity, county_ranking, export_upsert, validation
 from voltledger.streaming.jobs import StreamJob
 from voltledger.streaming.keyed_part import KeyedPart
 
@@ -144,3 +146,41 @@ def test_small_changes_are_added_and_large_ones_compacted(spark, output):
     snapshot = part.upsert(snapshot, rows(6000, 2))
     assert len(snapshot.folders("rows")) == 1
     assert dict(part.read(snapshot).groupBy("batch_id").count().collect()) == {2: 6000}
+
+
+def backdate(files):
+    for file in files:
+        os.utime(file, (time.time() - timedelta(days=400).total_seconds(),) * 2)
+
+
+def test_a_feed_file_that_is_long_out_of_date_is_still_read(spark, inbox, output, deliver):
+    deliver(record(1, "A"))
+    validation.validate_feed(stream_feed(spark, inbox), output).run_available()
+    earlier = set(inbox.iterdir())
+    deliver(record(1, "A"), record(2, "B"), record(2, "B"))
+    backdate(set(inbox.iterdir()) - earlier)
+    validation.validate_feed(stream_feed(spark, inbox), output).run_available()
+    assert sorted(rows_of(Snapshot.latest(spark, output).read("clean"), KEY)) == [("A",), ("B",)]
+
+
+def test_a_running_stream_sees_old_and_empty_exports(spark, inbox, output):
+    def note_ids(state, batch):
+        return state.write(append={"rejected_files": batch.select("file_id", F.lit("x").alias("r"))})
+
+    def meanwhile():
+        export_upsert.record_empty_files(spark, inbox, output)
+        batches = Snapshot.latest(spark, output).version
+        if batches == 2 or time.time() > deadline:
+            raise InterruptedError
+        if batches == 1 and not (inbox / "3.json").exists():
+            (inbox / "3.json").touch()
+            (inbox / "late").write_text("{}")
+            backdate([inbox / "late"])
+            (inbox / "late").rename(inbox / "2.json")
+
+    (inbox / "1.json").write_text("{}")
+    deadline = time.time() + 60
+    with pytest.raises(InterruptedError):
+        StreamJob(stream_landed_exports(spark, inbox), output, note_ids).run_every(1, meanwhile)
+    seen = sorted(rows_of(export_upsert.rejected_files(spark, output)))
+    assert seen == [(1, "x"), (2, "x"), (3, "empty")]

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltledger.functions.columns import ColumnOrName
+from voltledger.operators.joins import lookup_join
 from voltledger.operators.ordered import ordered_scan, sum_before
 from voltledger.sizing import fits_broadcast
 
@@ -54,3 +55,12 @@ def number_positions(rows: DataFrame, words: DataFrame, key: str, position: str)
         .withColumn("number", F.col("start") + F.bit_count(up_to_own_bit))
         .drop("word", "bits", "first", "start")
     )
+
+
+def without_positions(rows: DataFrame, words: DataFrame, position: str) -> DataFrame:
+    """The rows whose position is in none of the packed ``words``, which may repeat a word."""
+    wanted = rows.select(_word(position)).distinct()
+    held = lookup_join(words, wanted, ["word"], "semi").groupBy("word").agg(F.bit_or("bits"))
+    placed = rows.select("*", _word(position))
+    joined = lookup_join(placed, held.toDF("word", "bits"), ["word"], "left")
+    return joined.where(F.getbit(F.zeroifnull("bits"), _bit(position)) == 0).drop("word", "bits")

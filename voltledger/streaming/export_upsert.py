@@ -12,7 +12,7 @@ from voltledger.sources.exports import export_records
 from voltledger.sources.landing import SMALL_FILE_SETTINGS, read_empty_exports
 from voltledger.sources.large_exports import large_export_records
 from voltledger.sources.scratch import materialize
-from voltledger.sources.snapshots import Snapshot, publish_table
+from voltledger.sources.snapshots import Snapshot
 from voltledger.streaming.jobs import StreamJob
 from voltledger.streaming.keyed_part import KeyedPart
 
@@ -58,7 +58,10 @@ def record_empty_files(spark: SparkSession, inbox: str, location: str) -> None:
     """List the inbox's files of zero bytes, which Spark's file stream passes over in silence."""
     empty = read_empty_exports(spark, inbox).select("file_id", F.lit("empty").alias("reason"))
     with session_defaults(spark, SMALL_FILE_SETTINGS):
-        publish_table(empty, f"{location}/{_EMPTY}", _EMPTY)
+        known = Snapshot.latest(spark, f"{location}/{_EMPTY}")
+        new = empty.subtract(known.read(_EMPTY)) if known.parts else empty
+        if not new.isEmpty():
+            known.write(append={_EMPTY: new}).publish().free_superseded(known)
 
 
 def current_vehicles(spark: SparkSession, location: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """A stream with exactly-once output, on top of published snapshots."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from voltledger.session import local_frame, session_defaults
 from voltledger.sources.scratch import scratch_scope
@@ -35,6 +37,7 @@ class StreamJob:
     The batch has a ``batch_id`` column. That number is also published with the output, so a batch
     that Spark repeats after a failure is recognised and changes nothing. The stream's progress is
     saved at the same location. ``settings`` hold during a run, unless the session has its own.
+    Readers of the state before the last are safe; older output of this application is freed.
     """
 
     def __init__(
@@ -49,8 +52,8 @@ class StreamJob:
         self._settings = {**_stream_defaults(stream.sparkSession), **(settings or {})}
         self._snapshot = Snapshot(stream.sparkSession, str(location))
 
-    def run(self, **trigger: Any) -> None:
-        """Run from saved progress until the stream ends, with a ``DataStreamWriter.trigger``."""
+    @contextmanager
+    def _started(self, **trigger: Any) -> Iterator[StreamingQuery]:
         spark = self._stream.sparkSession
         self._snapshot = Snapshot.latest(spark, self._snapshot.location)
         with session_defaults(spark, self._settings):
@@ -62,13 +65,20 @@ class StreamJob:
                 .start()
             )
             try:
-                query.awaitTermination()
+                yield query
             finally:
                 query.stop()
 
+    def run_every(self, seconds: int, meanwhile: Callable[[], None] = lambda: None) -> None:
+        """Keep running from saved progress, and call ``meanwhile`` at about the same pace."""
+        with self._started(processingTime=f"{seconds} seconds") as query:
+            while not query.awaitTermination(max(1, seconds)):
+                meanwhile()
+
     def run_available(self) -> None:
         """Process all that has arrived and stop. The output then exists, even if nothing came."""
-        self.run(availableNow=True)
+        with self._started(availableNow=True) as query:
+            query.awaitTermination()
         if BATCH_ID not in self._snapshot.properties:
             nothing = local_frame(self._stream.sparkSession, [], self._stream.schema)
             self._publish(nothing, _BEFORE_FIRST_BATCH)
@@ -84,4 +94,5 @@ class StreamJob:
         numbered = batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
         with scratch_scope():
             draft = self._step(self._snapshot, numbered)
-        self._snapshot = draft.with_properties(**{BATCH_ID: batch_id}).publish()
+        published = draft.with_properties(**{BATCH_ID: batch_id}).publish()
+        self._snapshot = published.free_superseded(self._snapshot)

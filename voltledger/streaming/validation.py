@@ -4,26 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltledger.functions.vehicles import has_key
+from voltledger.operators.numbering import pack_positions, without_positions
 from voltledger.plans.loading.cleaning import check_records, clean_records, is_valid
 from voltledger.plans.loading.quarantine import QUARANTINE, quarantined_records
 from voltledger.schema import KEY, MONEY_TOTAL
 from voltledger.sources.scratch import materialize
 from voltledger.sources.snapshots import Snapshot
+from voltledger.sources.tables import distinct_records
 from voltledger.streaming.jobs import StreamJob
-from voltledger.streaming.redeliveries import first_deliveries
 
 CLEAN = "clean"
 
+# Every ``seq`` that has been routed, at one bit each, published together with the records.
+_SEEN = "seen"
+
 
 def _route_batch(snapshot: Snapshot, records: DataFrame) -> Snapshot:
-    checked = materialize(check_records(records))
-    clean = clean_records(checked.where(is_valid()).drop("faults"))
-    return snapshot.write(append={CLEAN: clean, QUARANTINE: quarantined_records(checked)})
+    if _SEEN in snapshot.parts:
+        records = without_positions(records, snapshot.read(_SEEN), "seq")
+    checked = materialize(check_records(distinct_records(records, *records.drop("seq").columns)))
+    routed = {
+        CLEAN: clean_records(checked.where(is_valid()).drop("faults")),
+        QUARANTINE: quarantined_records(checked),
+        _SEEN: pack_positions(checked, [], "seq").drop("first"),
+    }
+    return snapshot.write(append=routed)
 
 
 def validate_feed(feed: DataFrame, location: str) -> StreamJob:
     """Append valid records cleaned, and invalid ones raw with their reasons."""
-    return StreamJob(first_deliveries(feed), location, _route_batch)
+    return StreamJob(feed, location, _route_batch)
 
 
 def routing_totals(spark: SparkSession, location: str) -> DataFrame:
