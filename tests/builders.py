@@ -19,6 +19,8 @@ SCHEMAS = {
     "feed_records": schema.FEED_RECORDS,
     "export_files": schema.EXPORT_FILES,
     "load_runs": schema.LOAD_RUNS,
+    "download_chunks": schema.DOWNLOAD_CHUNKS,
+    "pending_records": schema.FEED_RECORDS,
 }
 
 

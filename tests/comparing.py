@@ -6,15 +6,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tests.builders import SCHEMAS
 from voltledger.definitions import sql_definition
 
-TABLES = ("export_files", "feed_records", "registrations", "load_runs")
-
 
 def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
-    for table in TABLES:
+    for table in SCHEMAS:
         connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
     return connection
 

@@ -9,7 +9,7 @@ import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from tests.builders import export_body, export_files, run
+from tests.builders import START, export_body, export_files, run
 from voltledger.schema import BEV, KEY, PHEV, POINT, RAW_FIELDS
 
 NO_BREAK = "\N{NO-BREAK SPACE}"
@@ -138,8 +138,19 @@ def _export(dice):
     return export_body(descriptors, records)
 
 
+def _chunks(dice, bodies):
+    pieces = [
+        {"download_id": 2 * number, "content": body[start : start + 97]}
+        for number, body in enumerate(filter(None, bodies))
+        for start in range(0, len(body), 97)
+    ]
+    for number, piece in enumerate(pieces, start=5):
+        piece.update(chunk_id=number, fetched_at=START + timedelta(minutes=dice.randrange(999)))
+    return dice.sample(pieces, len(pieces))
+
+
 def odd_tables(seed):
-    """Rows for all four tables."""
+    """Rows for all tables."""
     dice = random.Random(seed)
     bodies = [_export(dice) for _ in range(25)]
     broken = [None, "", "<html>busy</html>", bodies[0][:-9], bodies[1] + "{}", "[]", '{"data":[]}']
@@ -157,4 +168,6 @@ def odd_tables(seed):
             run(4, skip_reports=True),
             run(6, do_reset=True),
         ],
+        "download_chunks": _chunks(dice, bodies),
+        "pending_records": _feed(dice),
     }

@@ -5,6 +5,7 @@ import pytest
 from tests.builders import export_body, record, rows_of, write_tables
 from voltledger.catalog import named_queries
 from voltledger.cli import main
+from voltledger.plans.loading.importing import import_report
 from voltledger.schema import KEY
 from voltledger.sources.snapshots import Snapshot
 from voltledger.sources.stored_table import StoredTable
@@ -90,3 +91,41 @@ def test_queries_are_listed_and_run_by_name(spark, small_dir, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == [*named_queries()]
     assert call("query", "range_by_type", "--data", small_dir) == 0
     assert "median_range" in capsys.readouterr().out
+
+
+def test_a_named_file_loads_whatever_its_suffix_but_cannot_be_resumed(spark, tmp_path):
+    download, table = tmp_path / "download.txt", StoredTable(spark, tmp_path / "table")
+    download.write_text(export_body(FIELDS, [["1", "WA", "Ash"]]))
+    run = ["run", "--table", table.location, "--skip-reports", "--exports"]
+    assert call(*run, download, "--reset") == 0 and table.rows().count() == 1
+    with pytest.raises(SystemExit, match="2"):
+        call(*run, download, "--resume")
+
+    (tmp_path / "nothing").mkdir()
+    assert call(*run, tmp_path / "nothing", "--reset") == 1 and table.rows().count() == 1
+
+
+def test_a_failed_run_saves_every_reason(spark, tmp_path):
+    (tmp_path / "exports").mkdir()
+    for number in range(25):
+        (tmp_path / "exports" / f"{number}.json").write_text("{")
+    table = tmp_path / "table"
+    assert call("run", "--table", table, "--exports", tmp_path / "exports", "--skip-reports") == 1
+    assert call("compact", table, "load_report") == 0
+    assert Snapshot.latest(spark, table).read("load_report").count() == 25
+
+
+def test_an_import_that_repeats_an_id_or_key_is_refused_and_listed(spark, tmp_path):
+    table = StoredTable(spark, tmp_path / "table")
+
+    def offer(name, rows, *flags):
+        source = write_tables(tmp_path / name, registrations=rows)
+        return call("import", f"{source}/registrations.parquet", "--table", table.location, *flags)
+
+    assert offer("twice", [{"id": 4}, {"id": 4}], "--in-place") == 1 and table.rows().isEmpty()
+    assert rows_of(import_report(table)) == [("id", "4", 0, 2, 4, 4)]
+    assert offer("first", [{"id": 1, KEY: "A"}, {"id": 2}]) == 0
+    assert offer("clash", [{"id": 7, KEY: "A"}, {"id": 8}], "--add") == 1
+    assert rows_of(import_report(table)) == [(KEY, "A", 1, 1, 1, 7)]
+    assert offer("sound", [{"id": 9}], "--add") == 0 and table.rows().count() == 3
+    assert table.snapshot().properties["last_id"] == 9

@@ -28,5 +28,7 @@ def test_on_empty_tables(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)
     if name in DEFINED:
         assert_matches_definition(result, name, empty_dir)
+    elif name == "compact_table":
+        assert [row.table_rows for row in result.collect()] == [0, 0, 0]
     else:
         assert result.collect() == []

@@ -13,8 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from voltledger.catalog import named_queries
-from voltledger.functions.geo import z_order
-from voltledger.plans.loading.clustering import cluster_table
+from voltledger.plans.loading.importing import ImportRefused, add_rows, require_unique
 from voltledger.plans.loading.runs import LoadRejected, RunOptions, run_once
 from voltledger.plans.loading.staging import (
     StagedLoads,
@@ -26,7 +25,14 @@ from voltledger.plans.reports.adhoc import run_sql
 from voltledger.plans.reports.publishing import ReportLimits, publish_reports, read_report
 from voltledger.schema import FEED_RECORDS, REGISTRATIONS
 from voltledger.session import session_builder
-from voltledger.sources.landing import read_landed_records, stream_landed_exports
+from voltledger.sources.buckets import LOCATION, Layout
+from voltledger.sources.compaction import TARGET_FILE_BYTES, compact
+from voltledger.sources.landing import (
+    has_landed_files,
+    is_unnumbered_file,
+    read_landed_records,
+    stream_landed_exports,
+)
 from voltledger.sources.snapshots import Snapshot
 from voltledger.sources.stored_table import StoredTable
 from voltledger.sources.tables import stream_feed
@@ -44,6 +50,7 @@ _STREAMS = {
     "top-counties": (county_ranking.rank_counties, county_ranking.current_ranking),
     "utility-alerts": (utility_alerts.alert_on_utility_changes, utility_alerts.utility_alerts),
 }
+_APPENDED_PARTS = ("alerts", "clean", "ledger", "load_report", "quarantine", "records")
 _STREAMS_WITH_TABLE = ("top-counties", "utility-alerts")
 _log = logging.getLogger(__name__)
 
@@ -82,12 +89,21 @@ def _stage(args: argparse.Namespace) -> StagedLoads:
     return reject_repeated_keys(staged) if args.reject_repeated_keys else staged
 
 
+def _require_exports(args: argparse.Namespace) -> None:
+    if args.resume and is_unnumbered_file(_session(), args.exports):
+        args.refuse("--resume tells downloads apart by their numbers, so name the file like 7.json")
+    if not has_landed_files(_session(), args.exports):
+        raise FileNotFoundError(f"no export found at {args.exports}")
+
+
 def _run(args: argparse.Namespace) -> None:
     """Reset, create, load and report; the first failing stage ends the run."""
     if not (args.skip_load or args.exports or args.feed):
         args.refuse("give --exports or --feed, or --skip-load")
     if not (args.skip_reports or args.reports):
         args.refuse("give --reports or --skip-reports")
+    if args.exports and not args.skip_load:
+        _require_exports(args)
     options = RunOptions(
         reset=args.reset,
         skip_load=args.skip_load,
@@ -102,17 +118,27 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _import(args: argparse.Namespace) -> None:
-    """Start the stored table anew from Parquet rows that already have ids."""
-    table = _table(args).create()
+    """Fill the stored table from Parquet rows that have ids, unless an id or key is repeated."""
+    table, rows = _table(args).create(), _session().read.schema(REGISTRATIONS).parquet(args.source)
+    if args.add:
+        add_rows(table, rows)
+        return
+    require_unique(table, rows.limit(0), rows)
     if args.in_place:
         table.adopt_files(args.source)
     else:
-        table.import_rows(_session().read.schema(REGISTRATIONS).parquet(args.source))
+        table.import_rows(rows)
 
 
 def _cluster(args: argparse.Namespace) -> None:
-    """Sort the stored table so that selective queries skip most of its files."""
-    cluster_table(_table(args), *(args.by or [z_order()]))
+    """Sort the stored table, now and in every later load, so that selective queries skip most."""
+    _table(args).arrange(Layout(args.buckets, args.by or [LOCATION]))
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Merge the small files of a part that is only appended to, such as a quarantine."""
+    snapshot = Snapshot.latest(_session(), args.location)
+    compact(snapshot, args.part, max(1, args.file_mb) << 20)
 
 
 def _reports(args: argparse.Namespace) -> None:
@@ -133,18 +159,19 @@ def _stream(args: argparse.Namespace) -> None:
     if (args.job in _STREAMS_WITH_TABLE) != bool(args.table):
         args.refuse(f"--table goes with {' and '.join(_STREAMS_WITH_TABLE)}, which need it")
     spark, (define, read) = _session(), _STREAMS[args.job]
-    if args.job == "exports":
-        export_upsert.record_empty_files(spark, args.inbox, args.output)
-        source = stream_landed_exports(spark, args.inbox)
-    else:
-        source = stream_feed(spark, args.inbox)
+    source = (stream_landed_exports if args.job == "exports" else stream_feed)(spark, args.inbox)
     job = define(source, args.output, *([_table(args).rows()] if args.table else []))
 
+    def record_empty_files() -> None:
+        if args.job == "exports":
+            export_upsert.record_empty_files(spark, args.inbox, args.output)
+
+    record_empty_files()
     if args.every is None:
         job.run_available()
         read(spark, args.output).show(args.show, truncate=False)
     else:
-        job.run(processingTime=f"{args.every} seconds")
+        job.run_every(args.every, meanwhile=record_empty_files)
 
 
 def _show(args: argparse.Namespace) -> None:
@@ -156,6 +183,7 @@ def _show(args: argparse.Namespace) -> None:
     print(f"version {snapshot.version} {json.dumps(snapshot.properties)}")
     for part in snapshot.parts:
         print(f"{part}:", *snapshot.folders(part))
+    print("superseded:", *snapshot.superseded())
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -236,14 +264,23 @@ def build_parser() -> argparse.ArgumentParser:
 
     importing = command("import", _import)
     importing.add_argument("source", metavar="PATH")
-    importing.add_argument("--in-place", action="store_true", help="use the files without a copy")
+    how = importing.add_mutually_exclusive_group()
+    how.add_argument("--in-place", action="store_true", help="use the files without a copy")
+    how.add_argument("--add", action="store_true", help="keep the stored rows, and add these")
     _add_table(importing)
 
     cluster = command("cluster", _cluster)
     text = "columns to sort by (default: position on the map)"
     cluster.add_argument("--by", nargs="+", choices=REGISTRATIONS.names, metavar="NAME", help=text)
+    text = "least number of buckets; more make small loads cheaper (default %(default)s)"
+    cluster.add_argument("--buckets", type=_count, default=Layout.min_buckets, help=text)
     _add_table(cluster)
 
+    compacting = command("compact", _compact)
+    compacting.add_argument("location", metavar="DIR")
+    compacting.add_argument("part", choices=_APPENDED_PARTS)
+    compacting.add_argument("--file-mb", type=_count, default=TARGET_FILE_BYTES >> 20, metavar="N")
+
     reports = command("reports", _reports)
     _add_table(reports)
     _add_reports(reports, required=True)
@@ -283,7 +320,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("voltledger").setLevel(logging.INFO)
     try:
         args.action(args)
-    except (LoadRejected, FileNotFoundError) as failure:
+    except (LoadRejected, ImportRefused, FileNotFoundError) as failure:
         _log.error("%s", failure)
         return 1
     return 0

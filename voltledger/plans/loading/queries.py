@@ -5,17 +5,21 @@ session's shared checkpoint folder.
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltledger.functions.geo import z_order
+from voltledger.plans.geography.grids import Box
+from voltledger.plans.loading import holding, importing, lookups, record_log
 from voltledger.plans.loading.cleaning import check_records, clean_records, is_valid
 from voltledger.plans.loading.clustering import cluster_table
 from voltledger.plans.loading.loads import apply_loads
 from voltledger.plans.loading.quarantine import load_valid_records
 from voltledger.plans.loading.resuming import draft_pending_loads, resume_loads
 from voltledger.plans.loading.runs import RunOptions, run_once, run_schedule
+from voltledger.plans.loading.small_load import apply_and_account
 from voltledger.plans.loading.staging import (
     StagedLoads,
     publish_export_records,
@@ -24,14 +28,18 @@ from voltledger.plans.loading.staging import (
 )
 from voltledger.plans.reports.publishing import stack_reports
 from voltledger.schema import RAW_FIELDS
-from voltledger.sources.landing import land_exports, read_landed_records
+from voltledger.sources.buckets import LOCATION, Layout
+from voltledger.sources.compaction import TARGET_FILE_BYTES
+from voltledger.sources.landing import land_downloads, land_exports, read_landed_records
 from voltledger.sources.scratch import job_folder
 from voltledger.sources.stored_table import StoredTable, working_table
 from voltledger.sources.tables import (
     distinct_records,
+    read_download_chunks,
     read_export_archive,
     read_feed,
     read_load_runs,
+    read_pending_records,
     read_registrations,
 )
 
@@ -152,3 +160,82 @@ def exports_to_reports(spark: SparkSession, data_dir: str, out_dir: str | None =
         RunOptions(reset=True, skip_rejected=True),
     )
     return stack_reports(reports)
+
+
+def load_one_large_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Land each download of the whole registry as one file, and upsert it whole or not at all."""
+    folder = job_folder(spark, out_dir)
+    land_downloads(read_download_chunks(spark, data_dir), f"{folder}/landing")
+    staged = stage_exports(read_landed_records(spark, f"{folder}/landing"))
+    return apply_loads(working_table(spark, data_dir, folder), staged)
+
+
+def hold_drifting_loads(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    fields: Sequence[str] = holding.REPORTED_FIELDS,
+    threshold: float = 0.1,
+) -> DataFrame:
+    """Upsert the pending loads, but hold back those whose mix of values has shifted."""
+    table = working_table(spark, data_dir, job_folder(spark, out_dir))
+    pending = read_pending_records(spark, data_dir)
+    return holding.load_unless_drifted(table, pending, fields, threshold)
+
+
+def upsert_small_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = 128
+) -> DataFrame:
+    """Load the newest sound export after all others, and show how few rows it has rewritten."""
+    folder = job_folder(spark, out_dir)
+    table = working_table(spark, data_dir, folder)
+    staged = stage_exports(_landed_records(spark, data_dir, folder))
+    newest = staged.accepted().where("records > 0").agg(F.max("load_id")).first()[0]
+    is_newest = F.col("load_id").eqNullSafe(newest)
+    apply_loads(table, staged.where(~is_newest))
+    return apply_and_account(table.arrange(Layout(buckets)), staged.where(is_newest))
+
+
+def lookups_after_loads(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    key: str = "999999999",
+    box: Box = Box(),
+    county: str = "Prellugarth",
+    zip_code: str = "70624",
+    city_model: tuple[str, str, str] = ("Orvicombe", "ORVELVION", "VASKIXOR"),
+) -> DataFrame:
+    """Load the feed into a table that is kept in map order, and find vehicles in five ways."""
+    table = working_table(spark, data_dir, job_folder(spark, out_dir))
+    city, make, model = city_model
+
+    def look_up(moment: str) -> DataFrame:
+        rows = table.rows()
+        found = {
+            "key": lookups.rows_with_key(table.snapshot(), key),
+            "box": rows.where(box.contains()),
+            "county": lookups.rows_with(rows, county=county),
+            "zip": lookups.rows_with(rows, zip_code=zip_code),
+            "city_model": lookups.rows_with(rows, city=city, make=make, model=model),
+        }
+        lookups.report_reads(found, rows, moment)
+        return lookups.stack_lookups(found)
+
+    table.arrange(Layout(order=[LOCATION]))
+    look_up("before the loads")
+    apply_loads(table, _staged_feed(spark, data_dir))
+    return look_up("after the loads")
+
+
+def compact_table(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    target_bytes: int = TARGET_FILE_BYTES,
+) -> DataFrame:
+    """Append the feed load by load, merge the small files, and show that no row has changed."""
+    appended = record_log.append_loads(read_feed(spark, data_dir), job_folder(spark, out_dir))
+    return record_log.compact_twice(appended, target_bytes)

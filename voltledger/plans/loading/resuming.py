@@ -18,7 +18,7 @@ from voltledger.sources.stored_table import ROWS, StoredTable
 LEDGER = "ledger"
 
 
-def _ledger_entries(loads: DataFrame, stored: DataFrame, inserted: DataFrame) -> DataFrame:
+def ledger_entries(loads: DataFrame, stored: DataFrame, inserted: DataFrame) -> DataFrame:
     """The table's size just after each load, from the rows before and those that each one added."""
     measures = (
         F.count("*").alias("rows"),
@@ -59,7 +59,7 @@ def draft_pending_loads(snapshot: Snapshot, staged: StagedLoads) -> Snapshot | N
         if LEDGER in snapshot.parts and staged.loads.isEmpty():
             return None
         draft, inserted = draft_loads(snapshot, staged)
-        entries = _ledger_entries(staged.loads, snapshot.read(ROWS), inserted)
+        entries = ledger_entries(staged.loads, snapshot.read(ROWS), inserted)
         return draft.write(append={LEDGER: entries})
 
 

@@ -1,6 +1,6 @@
 """Size checks, by which operators choose between a plain way and one that holds at any scale.
 
-They look at the sizes of a DataFrame's files, as ``explain("cost")`` shows them, and run no job.
+The checks look at the sizes of a DataFrame's files, as ``explain("cost")`` shows them.
 """
 
 import re
@@ -52,3 +52,10 @@ def use_all_cores(table: DataFrame) -> DataFrame:
     cores = table.sparkSession.sparkContext.defaultParallelism
     leaves_cores_idle = size_in_bytes(table) < cores * _LEAST_SPLIT_BYTES / 2
     return table.repartition(cores) if leaves_cores_idle else table
+
+
+def rows_scanned(table: DataFrame) -> int:
+    """Run a filter on one table, and return how many rows its scan could not skip."""
+    execution = table.select("*")._jdf.queryExecution()
+    execution.toRdd().count()
+    return execution.executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
