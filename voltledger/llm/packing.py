@@ -2,7 +2,8 @@
 
 Ding et al., "Fewer Truncations Improve Language Modeling", 2024. Only documents that exceed a
 window are cut. The pieces are dealt by hash into shards of bounded size. Each shard places its
-pieces from the longest down, each in the open window that it fills most tightly.
+pieces from the longest down, each in the open window that it fills most tightly. Only the lengths
+pass through that step; the tokens are joined to their places afterwards.
 """
 
 from collections import defaultdict
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltledger.llm.arrays import binary_column, offsets_of, ranges
+from voltledger.llm.keys import join_facts
 from voltledger.llm.tasks import Batches, Columns, map_batches, map_texts
 from voltledger.llm.tokenizing import TOKEN, shared_encoder
 from voltledger.sources.scratch import materialize
@@ -106,8 +108,9 @@ def pack_pieces(
     retries. Equal rows are each placed. All columns are carried along, and earlier ``sequence_id``
     and ``offset`` are replaced. An empty table gives no rows.
     """
-    own = pieces.drop("sequence_id", "offset")
-    rows = materialize(own.select("length", F.xxhash64("*").alias("tie"), F.struct("*").alias("row")))
+    whole = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
+    key = F.monotonically_increasing_id().alias("key")
+    rows = materialize(whole.select("row", "row.length", F.xxhash64("row").alias("tie"), key))
     shards = rows.count() // shard_pieces + 1
 
     def best_fit(batches: Batches) -> Iterator[Columns]:
@@ -120,12 +123,12 @@ def pack_pieces(
                 window, offset = windows.place(length)
                 sequences.append(window * shards + shard)
                 offsets.append(offset)
-            yield batch["row"], sequences, offsets
+            yield batch["key"], sequences, offsets
 
-    dealt = rows.withColumn("shard", F.pmod("tie", F.lit(shards))).repartition("shard")
-    ordered = dealt.sortWithinPartitions("shard", F.desc("length"), "tie")
-    schema = f"row struct<{own.schema.toNullable().toDDL()}>, sequence_id long, offset long"
-    return map_batches(ordered, best_fit, schema).select("row.*", "sequence_id", "offset")
+    dealt = rows.drop("row").withColumn("shard", F.pmod("tie", F.lit(shards))).repartition("shard")
+    ordered = dealt.sortWithinPartitions("shard", F.desc("length"), "tie", "key")
+    places = map_batches(ordered, best_fit, "key long, sequence_id long, offset long")
+    return join_facts(rows, places).select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:

@@ -16,7 +16,7 @@ from voltledger.llm.words import NOT_SPACE, byte_class, cut_words, in_class
 
 TOKEN = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 300_000
 _REMEMBERED_LENGTH = 32
 _LETTER = byte_class(rb"[A-Za-z]")
 _SIGN = byte_class(rb"[!#$%&*,.:;?]")
