@@ -68,7 +68,8 @@ def jaccard_join(docs, width, threshold):
 
     def are_linked(left, right):
         shared = len(sets[left] & sets[right])
-        return shared and shared >= Fraction(threshold) * (len(sets[left]) + len(sets[right]) - shared)
+        union = len(sets[left]) + len(sets[right]) - shared
+        return shared and shared >= Fraction(threshold) * union
 
     return [(doc, len(own), *found) for doc, own, found in zip(ids, sets, classes(ids, are_linked))]
 

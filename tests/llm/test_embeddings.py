@@ -30,7 +30,8 @@ def test_large_groups_are_counted_exactly_across_cliques_and_tiles(vectors, no_b
     expected = plain.classes(ids, lambda left, right: cosines[left, right] >= 0.95)
     table = vectors(enumerate(matrix.tolist()))
     found = near_duplicate_vectors(table, recall=1 - 1e-7, slice_items=16).collect()
-    assert_same_rows(found, [(n, links, least, n == least) for n, (least, links) in zip(ids, expected)])
+    rows = [(n, links, least, n == least) for n, (least, links) in enumerate(expected)]
+    assert_same_rows(found, rows)
 
 
 def test_pairs_just_above_the_threshold_are_found_and_none_just_below(vectors):
@@ -39,7 +40,8 @@ def test_pairs_just_above_the_threshold_are_found_and_none_just_below(vectors):
     aside = unit(aside - first * (first * aside).sum(axis=1, keepdims=True))
     cosine = np.where(np.arange(1000) % 2, 0.950001, 0.949999)[:, None]
     matrix = np.vstack([first, cosine * first + np.sqrt(1 - cosine**2) * aside])
-    found = rows_of(near_duplicate_vectors(vectors(enumerate(matrix.tolist()))), "vec_id", "n_links")
+    table = vectors(enumerate(matrix.tolist()))
+    found = rows_of(near_duplicate_vectors(table), "vec_id", "n_links")
     assert not any(links for number, links in found if number % 2 == 0)
     assert sum(links for _, links in found) >= 0.99 * 1000
 

@@ -5,7 +5,7 @@ import pytest
 from tests.builders import rows_of
 from voltledger.llm.extraction import extract_main_text, main_blocks
 
-FIRST = "The river rose overnight, and by morning the lower town stood under water. Nobody was hurt."
+FIRST = "The river rose overnight, and by morning the town stood under water. Nobody was hurt."
 SECOND = "Engineers expect the level to fall by Friday, although more rain is forecast, they said."
 BODY = f"<p>{FIRST}</p><h2>Outlook</h2><ul><li>Dry<li>Wet</ul><p>{SECOND}<p>Ends."
 ARTICLE = [FIRST, "Outlook", "Dry", "Wet", SECOND, "Ends."]

@@ -25,7 +25,8 @@ def test_unseen_clean_texts_are_kept_and_junk_is_not(documents, frames):
 
 
 def test_three_times_the_weight_wins_three_times_in_four(spark):
-    heavy, light = gumbel_noise(2 * F.col("id"), 0) + math.log(3), gumbel_noise(2 * F.col("id") + 1, 0)
+    heavy = gumbel_noise(2 * F.col("id"), 0) + math.log(3)
+    light = gumbel_noise(2 * F.col("id") + 1, 0)
     wins = spark.range(40_000).agg(F.avg((heavy > light).cast("int"))).first()[0]
     assert wins == pytest.approx(0.75, abs=0.01)
 

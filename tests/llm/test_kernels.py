@@ -43,7 +43,8 @@ def test_ranges_may_overlap(spans):
 
 
 def test_groups_that_span_batches_arrive_whole():
-    batches = [pa.record_batch({"k": pa.array(k, "int64")}) for k in ([1, 1], [1, 2], [], [2, 3, 4])]
+    keys = ([1, 1], [1, 2], [], [2, 3, 4])
+    batches = [pa.record_batch({"k": pa.array(own, "int64")}) for own in keys]
     groups = [
         part.tolist()
         for rows, offsets in arrays.whole_groups(batches, ["k"])
@@ -57,7 +58,8 @@ def test_the_sparse_product_counts_shared_values(universe, size):
     random = np.random.default_rng(0)
     sets = [set(random.integers(universe, size=size).tolist()) for _ in range(50)]
     left, right = [set(), *sets[:20]], sets[15:]
-    assert overlaps(lists(left), lists(right)).tolist() == [[len(a & b) for b in right] for a in left]
+    expected = [[len(own & other) for other in right] for own in left]
+    assert overlaps(lists(left), lists(right)).tolist() == expected
 
 
 @unhurried

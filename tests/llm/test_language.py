@@ -24,7 +24,8 @@ def predictions(documents, model, texts):
 
 @pytest.fixture(scope="module", params=[4, 9])
 def model(frames, request):
-    rows = [(speech(f"l{n}", seed, 80), f"l{n}") for n in range(request.param) for seed in range(30)]
+    names = [f"l{number}" for number in range(request.param)]
+    rows = [(speech(name, seed, 80), name) for name in names for seed in range(30)]
     rows += [(None, "l0"), ("1 2", "digits"), ("unlabelled", None), rows[0]]
     return learn_languages(frames.of(LABELLED, rows), max_examples=20)
 

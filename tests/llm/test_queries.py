@@ -36,7 +36,9 @@ def test_pseudonymized_documents(spark, medium_dir, sample):
 
 def test_repeated_bytes(spark, medium_dir, sample):
     cut = plain.remove_repeats(sample("documents", "doc_id", "text"), 200)
-    expected = [(doc, n, n - len(kept), len(spans), plain.sha256(kept)) for doc, n, spans, kept in cut]
+    expected = [
+        (doc, n, n - len(kept), len(spans), plain.sha256(kept)) for doc, n, spans, kept in cut
+    ]
     assert_same_rows(queries.repeated_bytes(spark, medium_dir).collect(), expected)
 
 
@@ -72,8 +74,9 @@ def test_packed_pieces(spark, medium_dir, sample):
 
 
 def test_text_scores(spark, medium_dir, sample):
-    rows, docs = queries.text_scores(spark, medium_dir).collect(), sample("documents", "doc_id", "text")
-    assert_same_rows([row[:6] for row in rows], plain.unigram_scores(docs, lambda n: fold(n, 7) == 2))
+    rows = queries.text_scores(spark, medium_dir).collect()
+    base = plain.unigram_scores(sample("documents", "doc_id", "text"), lambda n: fold(n, 7) == 2)
+    assert_same_rows([row[:6] for row in rows], base)
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
 
 

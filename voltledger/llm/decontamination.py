@@ -146,7 +146,8 @@ def find_contamination(
     no_spans = F.array().cast("array<struct<start: long, stop: long>>")
     found = docs.withColumns({"spans": no_spans, "item_ids": F.array().cast("array<string>")})
     for done, matcher in enumerate(_matchers(items, width, automaton_words)):
-        found = _scan(materialize(found.drop("clean_text")) if done else found, matcher, text_column)
+        so_far = materialize(found.drop("clean_text")) if done else found
+        found = _scan(so_far, matcher, text_column)
     above, below = Fraction(max_coverage).limit_denominator(10**6).as_integer_ratio()
     hits = F.col("n_hit")
     return found.withColumns(

@@ -179,7 +179,7 @@ def identify_languages(
     """Add ``lang_pred``, its ``score`` from 0 to 1, and ``ambiguous``, from the whole text alone.
 
     A text is ambiguous if its language's score leads the next by less than ``min_lead``; a tie goes
-    to the first language by name. A text that is null or has no letter is ``und``, with the score 0,
+    to the first language by name. A text that is null or has no letter is ``und``, with score 0,
     and ambiguous. Rows are independent, so repeated rows get equal results. Other columns stay,
     unless they bear one of the added names, and an empty table gives no rows.
     """
