@@ -165,7 +165,8 @@ def test_a_feed_file_that_is_long_out_of_date_is_still_read(spark, inbox, output
 
 def test_a_running_stream_sees_old_and_empty_exports(spark, inbox, output):
     def note_ids(state, batch):
-        return state.write(append={"rejected_files": batch.select("file_id", F.lit("x").alias("r"))})
+        noted = batch.select("file_id", F.lit("x").alias("reason"))
+        return state.write(append={"rejected_files": noted})
 
     def meanwhile():
         export_upsert.record_empty_files(spark, inbox, output)

@@ -59,10 +59,9 @@ def test_a_keyless_row_is_matched_only_by_a_sole_candidate(result):
 def test_a_misspelling_yields_only_to_a_name_ten_times_as_common(result):
     cities = ["Ashby"] * 9 + [" ASHBY", "Ashbi", "Ashly", "Ashly", " "]
     rows = vehicles(*({"county": "X", "city": city} for city in cities))
-    assert_same_rows(
-        [row[1:] for row in result("city_spelling_map", registrations=rows)],
-        [("Ashby", 9, "Ashby"), (" ASHBY", 1, "Ashby"), ("Ashbi", 1, "Ashby"), ("Ashly", 2, "Ashly")],
-    )
+    merged = [("X", city, n, "Ashby") for city, n in (("Ashby", 9), (" ASHBY", 1), ("Ashbi", 1))]
+    found = result("city_spelling_map", registrations=rows)
+    assert_same_rows(found, [*merged, ("X", "Ashly", 2, "Ashly")])
 
 
 def test_equal_prices_share_a_decile(result):

@@ -1,4 +1,4 @@
-"""Plain imports of rows that bring their own ids, guarded as unique constraints would guard them."""
+"""Plain imports of rows that bring their own ids, guarded against repeated ids and keys."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from voltledger.functions.geo import z_order
 from voltledger.plans.geography.grids import Box
-from voltledger.plans.loading import holding, importing, lookups, record_log
+from voltledger.plans.loading import holding, lookups, record_log
 from voltledger.plans.loading.cleaning import check_records, clean_records, is_valid
 from voltledger.plans.loading.clustering import cluster_table
 from voltledger.plans.loading.loads import apply_loads

@@ -16,7 +16,7 @@ _log = logging.getLogger(__name__)
 
 
 def apply_and_account(table: StoredTable, staged: StagedLoads) -> DataFrame:
-    """Apply the loads. Return every row with its ``load_action``, and whether it was ``rewritten``."""
+    """Apply the loads, and return every row with its ``load_action`` and a ``rewritten`` flag."""
     before = table.snapshot()
     rows = apply_loads(table, staged).withColumn("rewritten", written_in_version() > before.version)
     offered = table.snapshot().properties["last_id"] - before.properties["last_id"]

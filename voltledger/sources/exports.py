@@ -72,8 +72,10 @@ def _sections() -> Column:
     """
 
     def restored(sections: Column) -> Column:
-        records = F.transform(sections["records"], lambda row: F.transform(row, json.restore_numbers))
-        return sections.withField("records", records)
+        def restore(cells: Column) -> Column:
+            return F.transform(cells, json.restore_numbers)
+
+        return sections.withField("records", F.transform(sections["records"], restore))
 
     def parse(text: Column) -> Column:
         is_marked = text.contains(json.NUMBER_MARK)

@@ -114,7 +114,7 @@ def _frame_records(frames: DataFrame) -> DataFrame:
 
 
 def _piece_records(pieces: DataFrame, frames: DataFrame, tasks: int) -> DataFrame:
-    """A frame that lacks a section is no verdict yet: a piece may show that it is no JSON at all."""
+    """A frame that lacks a section is no verdict yet: a piece may prove to be no JSON."""
     sound = frames.where(~F.col("file_fault").eqNullSafe("not_json")).drop("file_fault", "records")
     body = F.concat(F.lit(_BEFORE_PIECE), F.col("body").cast("string"), F.lit(_AFTER_PIECE))
     two_commas_in_a_row = F.when(F.size("records") == 0, "not_json")

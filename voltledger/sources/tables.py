@@ -39,7 +39,8 @@ def read_export_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_download_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Large JSON exports as they were received, one row per piece."""
-    return spark.read.schema(schema.DOWNLOAD_CHUNKS).parquet(table_path(data_dir, "download_chunks"))
+    path = table_path(data_dir, "download_chunks")
+    return spark.read.schema(schema.DOWNLOAD_CHUNKS).parquet(path)
 
 
 def read_pending_records(spark: SparkSession, data_dir: str) -> DataFrame:
