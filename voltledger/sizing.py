@@ -55,7 +55,8 @@ def use_all_cores(table: DataFrame) -> DataFrame:
 
 
 def rows_scanned(table: DataFrame) -> int:
-    """Run a filter on one table, and return how many rows its scan could not skip."""
+    """Run a filter on one table, and return how many rows its scan, if any, could not skip."""
     execution = table.select("*")._jdf.queryExecution()
     execution.toRdd().count()
-    return execution.executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+    scanned = execution.executedPlan().collectLeaves().head().metrics().get("numOutputRows")
+    return scanned.get().value() if scanned.isDefined() else 0
