@@ -24,6 +24,25 @@ def test_unseen_clean_texts_are_kept_and_junk_is_not(documents, frames):
     assert sorted(rows_of(again, "doc_id", "kept", "draw_no")) == sorted(rows)
 
 
+def kept_ids(docs, target_ids, size):
+    result = importance_resample(docs, docs.where(F.col("doc_id").isin(*target_ids)), size)
+    return {doc for doc, kept in rows_of(result, "doc_id", "kept") if kept}
+
+
+def test_a_word_seen_once_is_judged_by_its_stem(documents):
+    # A made-up rude stem, with another ending in every text.
+    rude = {n: [f"dimwit{n}"] for n in range(200, 300)}
+    docs = documents((n, " ".join(plain.prose(n, 120) + rude.get(n, []))) for n in range(300))
+    assert kept_ids(docs, range(100), size=200) == set(range(200))
+
+
+def test_chanted_words_are_junk_and_prose_with_them_is_not(documents):
+    # Made-up junk: one ordinary word, said over and over.
+    chants = {n: plain.prose(n, 1) * 2000 for n in range(200, 300)}
+    docs = documents((n, " ".join(chants.get(n) or plain.prose(n, 120))) for n in range(300))
+    assert kept_ids(docs, range(100), size=200) == set(range(200))
+
+
 def test_three_times_the_weight_wins_three_times_in_four(spark):
     heavy = gumbel_noise(2 * F.col("id"), 0) + math.log(3)
     light = gumbel_noise(2 * F.col("id") + 1, 0)

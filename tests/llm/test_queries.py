@@ -54,8 +54,9 @@ def test_vector_classes(spark, medium_dir, sample):
 def test_quality_sample(spark, medium_dir, sample):
     kept = dict(rows_of(queries.quality_sample(spark, medium_dir), "doc_id", "kept"))
     labels = sample("labels", "doc_id", "quality", "toxic")
-    assert np.mean([kept[doc] for doc, quality, toxic in labels if quality and not toxic]) > 0.9
-    assert np.mean([kept[doc] for doc, quality, toxic in labels if toxic or not quality]) < 0.2
+    assert np.mean([kept[doc] for doc, quality, toxic in labels if quality and not toxic]) > 0.95
+    assert np.mean([kept[doc] for doc, quality, _ in labels if not quality]) < 0.1
+    assert np.mean([kept[doc] for doc, _, toxic in labels if toxic]) < 0.1
 
 
 def test_packed_pieces(spark, medium_dir, sample):

@@ -1,9 +1,13 @@
 """Quality selection by importance resampling.
 
 Xie et al., "Data Selection for Language Models via Importance Resampling", 2023. Target text and
-raw text are each modelled as a bag of hashed unigrams and bigrams. A document's weight is the ratio
-of its probabilities under the two models, and the documents with the greatest log weights plus
-Gumbel noise are a sample without replacement in proportion to those weights.
+raw text are each modelled as a bag of hashed n-grams. A document's weight is the ratio of its
+probabilities under the two models, and the documents with the greatest log weights plus Gumbel
+noise are a sample without replacement in proportion to those weights.
+
+Beside token unigrams and bigrams, the bag holds each token's leading byte n-grams, so that a rare
+inflection is judged by its stem, and the number of distinct tokens in each short stretch, which
+tells prose from a few ordinary words said over and over.
 """
 
 from collections.abc import Iterator
@@ -13,40 +17,88 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltledger.llm.arrays import Lists, changes, item_sums, joined_bytes, mix
+from voltledger.llm.arrays import Lists, changes, item_sums, joined_bytes, mix, owners, ranges
 from voltledger.llm.keys import key_rows
 from voltledger.llm.tasks import Columns, annotate, sum_slots
-from voltledger.llm.words import ALPHANUMERIC, NOT_SPACE, cut_words, in_class
+from voltledger.llm.words import ALPHANUMERIC, NOT_SPACE, Words, cut_words, in_class
 from voltledger.operators.ordered import ordered_scan, rows_before
 from voltledger.sources.scratch import materialize
 
 MAX_EXAMPLES = 200_000
 
-# Unigrams have buckets of their own, or the many bigrams would drown the rare telling words.
-_UNIGRAM_BUCKETS, _BIGRAM_BUCKETS = 2**20, 2**18
+_STEM_BYTES = range(3, 9)
+_STRETCH_TOKENS = 16
+
+# Each kind has buckets of its own, or the many bigrams would drown the rare telling words.
+_UNIGRAM_BITS, _BIGRAM_BITS, _STEM_BITS = 20, 18, 20
+_FIRST_BIGRAM = 2**_UNIGRAM_BITS
+_FIRST_STEM = _FIRST_BIGRAM + 2**_BIGRAM_BITS
+_FIRST_VARIETY = _FIRST_STEM + 2**_STEM_BITS
+_BUCKETS = _FIRST_VARIETY + _STRETCH_TOKENS
+
+# Within one text a count levels off here, so a word that junk chants is not held against prose.
+_SATURATION = 12
+
 _COMMON_BUCKETS = 200
 _SMOOTHING = 0.5
-_LEAST_EVIDENCE = 5.0
+_LEAST_EVIDENCE = 8.0
+
+# Pairs of equally long arrays: the text in which a feature occurs, and its bucket.
+Occurrences = Iterator[tuple[np.ndarray, np.ndarray]]
+
+
+def _bucket(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return (hashes >> np.uint64(64 - bits)).view(np.int64)
+
 
+def _token_grams(tokens: Words) -> Occurrences:
+    text, hashes = owners(tokens.offsets), tokens.hashes()
+    previous = np.where(changes(text), np.uint64(1), np.roll(hashes, 1))
+    yield text, _bucket(hashes, _UNIGRAM_BITS)
+    yield text, _FIRST_BIGRAM + _bucket(mix(previous) + hashes, _BIGRAM_BITS)
 
-def _features(texts: pa.Array) -> Lists:
-    """Two buckets per token, a run of letters and figures or of signs: its unigram and bigram."""
+
+def _stems(tokens: Words) -> Occurrences:
+    data, offsets = joined_bytes(tokens.vocabulary)
+    letters = np.frombuffer(data + bytes(_STEM_BYTES.stop), np.uint8)
+    text, sizes = owners(tokens.offsets), tokens.stops - tokens.starts
+    hashes = np.zeros(len(tokens.vocabulary), np.uint64)
+    for size in range(1, _STEM_BYTES.stop):
+        hashes = mix(hashes + letters[offsets[:-1] + size - 1])
+        if size in _STEM_BYTES:
+            fitting = np.flatnonzero(sizes >= size)
+            yield text[fitting], _FIRST_STEM + _bucket(hashes, _STEM_BITS)[tokens.codes[fitting]]
+
+
+def _variety(tokens: Words) -> Occurrences:
+    counts = np.diff(tokens.offsets) // _STRETCH_TOKENS
+    codes = tokens.codes[ranges(tokens.offsets[:-1], counts * _STRETCH_TOKENS)]
+    further_kinds = np.count_nonzero(np.diff(np.sort(codes.reshape(-1, _STRETCH_TOKENS))), axis=1)
+    yield np.repeat(np.arange(len(counts)), counts), _FIRST_VARIETY + further_kinds
+
+
+def _tokens(texts: pa.Array) -> Words:
+    """Runs of letters and figures, and runs of signs."""
     data, offsets = joined_bytes(texts)
     breaks = np.flatnonzero(changes(in_class(data, ALPHANUMERIC)))
-    tokens = cut_words(data.lower(), offsets, NOT_SPACE, breaks)
-    hashes = tokens.hashes()
-    previous = np.roll(hashes, 1)
-    previous[tokens.offsets[tokens.offsets < len(hashes)]] = 1
-    bigrams = _UNIGRAM_BUCKETS + (mix(previous) + hashes & _BIGRAM_BUCKETS - 1)
-    buckets = np.column_stack([hashes & _UNIGRAM_BUCKETS - 1, bigrams])
-    return Lists(buckets.ravel().view(np.int64), 2 * tokens.offsets)
+    return cut_words(data.lower(), offsets, NOT_SPACE, breaks)
+
+
+def _bags(tokens: Words) -> Lists:
+    """Each text's buckets, once for every occurrence up to the saturation."""
+    found = (part for kind in (_token_grams, _stems, _variety) for part in kind(tokens))
+    cells = np.sort(np.concatenate([text * _BUCKETS + bucket for text, bucket in found]))
+    counted = np.ones(len(cells), bool)
+    counted[_SATURATION:] = cells[_SATURATION:] != cells[:-_SATURATION]
+    text, bucket = np.divmod(cells[counted], _BUCKETS)
+    return Lists(bucket, np.searchsorted(text, np.arange(len(tokens.offsets))))
 
 
 def _bucket_counts(texts: DataFrame) -> np.ndarray:
     def tally(chunk: pa.Array) -> Iterator[tuple[np.ndarray, int]]:
-        yield _features(chunk).values, 1
+        yield _bags(_tokens(chunk)).values, 1
 
-    return sum_slots(texts, tally, _UNIGRAM_BUCKETS + _BIGRAM_BUCKETS)
+    return sum_slots(texts, tally, _BUCKETS)
 
 
 def log_ratios(target: np.ndarray, raw: np.ndarray, min_factor: float) -> np.ndarray:
@@ -103,8 +155,9 @@ def importance_resample(
     ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(*counts, min_factor))
 
     def weigh(texts: pa.Array) -> Columns:
-        features = _features(texts)
-        return features.lengths // 2, item_sums(ratios.value[features.values], features.offsets)
+        tokens = _tokens(texts)
+        bags = _bags(tokens)
+        return np.diff(tokens.offsets), item_sums(ratios.value[bags.values], bags.offsets)
 
     rows = key_rows(docs, id_column, text_column).rows
     weighed = annotate(rows, ["value"], weigh, "n_tokens long, log_weight double")
