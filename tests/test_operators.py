@@ -15,7 +15,7 @@ from tests.brute_force import kilometres, least_mean_distance, page_rank_limit
 from tests.builders import rows_of
 from tests.comparing import assert_same_rows, duck
 from voltledger.definitions import sql_definition
-from voltledger.operators import ordered
+from voltledger.operators import median_point, ordered
 from voltledger.operators.graph import connected_components, page_rank
 from voltledger.operators.joins import lookup_join, salted_join
 from voltledger.operators.kmeans import kmeans
@@ -260,6 +260,25 @@ def test_kmeans_parts_even_the_closest_points_but_not_equal_ones(frames):
     assert kmeans(points, [F.col("x")], F.lit(1), 5, 0.5) == [(0.1,), (0.1000001,), (0.1000002,)]
 
 
+def test_kmeans_starts_from_the_seeding_that_costs_least_on_all_points(frames, monkeypatch):
+    # Both ways to halve a long rectangle are stable, so no later pass makes up for a bad choice.
+    lengthwise, across = [(-1.0, -10.0), (1.0, -10.0)], [(0.0, -20.0), (0.0, 0.0)]
+    seedings = iter([lengthwise, across])
+    monkeypatch.setattr(
+        "voltledger.operators.kmeans._seeding", lambda *_: next(seedings, lengthwise)
+    )
+    corners = frames.of("x double, y double", [(x, y) for x in (-1.0, 1.0) for y in (-20.0, 0.0)])
+    assert kmeans(corners, [F.col("x"), F.col("y")], F.lit(1), 2, 1e-6) == across
+
+
+def test_a_geometric_median_that_has_not_settled_is_refused(frames, monkeypatch):
+    rows = [("a", 0.0, 0.0, 5), ("a", 1.0, 0.0, 1), ("a", 100.0, 100.0, 1)]
+    points = frames.of("area string, x double, y double, weight long", rows)
+    monkeypatch.setattr(median_point, "_MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        geometric_medians(points, "area")
+
+
 def test_geometric_medians_are_as_good_as_brute_force(frames, dice):
     cloud = [(dice.gauss(0, 3), dice.gauss(0, 9), dice.randrange(1, 9)) for _ in range(1500)]
     groups = {

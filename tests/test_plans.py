@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from tests.builders import record
 from voltledger.catalog import named_queries
+from voltledger.plans.geography.zip_areas import vehicles_near_centres
 from voltledger.plans.history.changes import field_changes
-from voltledger.sources.tables import read_feed
+from voltledger.sources.tables import read_feed, read_registrations
 
 QUERIES = named_queries()
 
@@ -56,6 +58,27 @@ def test_history_shuffles_whole_records_once_and_by_slice(spark, large_dir):
     assert [re.findall(r"(\w+)#", keys) for keys in exchanges] == [["dol_vehicle_id", "_slice"]]
 
 
+def test_records_carried_between_slices_obey_the_broadcast_threshold(frames, no_broadcast):
+    feed = frames.feed(*(record(seq, "7", city=f"Town {seq}") for seq in range(1, 501)))
+    changes = field_changes(feed)
+    plan = executed_plan(changes)
+    assert "Join" in plan and "Broadcast" not in plan
+    assert changes.count() == 499
+
+
+def test_the_radius_counts_read_each_vehicle_once(spark, small_dir):
+    vehicles = read_registrations(spark, small_dir)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    assert vehicles_near_centres(vehicles.mapInArrow(count_rows, vehicles.schema)).collect()
+    assert rows_read.value == vehicles.count()
+
+
 def test_the_range_report_needs_no_join(plan_of):
     assert "Join" not in plan_of("range_by_type")
 
