@@ -21,6 +21,25 @@ PAGES = {
     f'<div class="c">{BODY}</div><div class="d"><p>All rights reserved.</p></div>',
     "table": f'<table><tr><td class="l">{LINKS}<p>Call us.<td class="m">{BODY}</table>',
     "wrapped": f'<form><div class="with-sidebar"><main>{BODY}</main><div>{RANT}</div></div></form>',
+    "state in a class": f'<body><div class="content has-sidebar comments-open">{BODY}</div>',
+    "topics in a class": f'<article class="post tag-social category-search">{BODY}</article>',
+    "layout": f'<div class="sidebar-layout"><div>{BODY}</div><div class="sidebar">{RANT}</div>',
+    "site name": f'<body><div id="header"><h1>Daily</h1><p>{FIRST}</div><div>{BODY}</div>',
+    "inner articles": f"<article>{BODY}<section><article>{RANT}</article></section></article>",
+    "beside the article": f"<main><article>{BODY}</article><section>{RANT}</section></main>",
+    "hidden and unclosed": f"<article><p hidden>No.{BODY}<ul><li hidden>No.<li></ul></article>",
+    "inline advert": f'<article>{BODY} <span class="advert">Buy!</span></article>',
+}
+
+LONG = " ".join([FIRST] * 8)
+DIVIDED = {
+    "in an article": f'<article><div><h1>Flood</h1><div class="a"><p>{LONG}</div>'
+    '<div class="b"><h2>Outlook</h2><p>Ends.</div></div></article>',
+    "in sections": f"<main><h1>Flood</h1><section><p>{LONG}</section>"
+    '<section class="b"><h2>Outlook</h2><p>Ends.</section></main>',
+    "below its title": f'<body><div><h1>Flood</h1><div class="a"><p>{LONG}<h2>Outlook</h2>'
+    '<p>Ends.</div></div><div class="b">Welcome.</div>',
+    "without paragraphs": f"<body><div><h1>Flood</h1><div>{LONG}</div><h2>Outlook</h2><div>Ends.",
 }
 
 
@@ -29,6 +48,15 @@ def test_only_the_article_is_kept(make):
     assert main_blocks(PAGES[make], 0.35) == ARTICLE
 
 
+@pytest.mark.parametrize("make", DIVIDED)
+def test_a_divided_article_keeps_its_headings_and_short_parts(make):
+    assert main_blocks(DIVIDED[make], 0.35) == ["Flood", LONG, "Outlook", "Ends."]
+
+
+def test_a_custom_element_does_not_break_its_paragraph():
+    assert main_blocks("<p>One, <x-term>two</x-term>, three.", 0.35) == ["One, two, three."]
+
+
 def test_markup_references_and_white_space():
     html = (
         '<head><title>No.</title><style>p{}</style><script>a="</p><p>No, no."</script></head>'

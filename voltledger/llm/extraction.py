@@ -7,26 +7,28 @@ fused into one value and held against the page's best.
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Callable
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltledger.llm.html_blocks import Block, TagPath, read_blocks
+from voltledger.llm.html_blocks import ADVERT_NAMES, Block, TagPath, read_blocks
 from voltledger.llm.tasks import Columns, annotate
 
 # Tags, and words in a class, id or role, by which pages mark what is not their article.
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright disqus footer gdpr header "
-    "login masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
-    "recommended related replies reply respond search share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar widget".split()
+_FURNITURE_NAMES = ADVERT_NAMES | frozenset(
+    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies copyright disqus footer gdpr header login masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo recommended related replies reply respond search "
+    "share sharing sidebar signup social subscribe toolbar widget".split()
 )
-_ARTICLE_TAGS = frozenset({"article", "main"})
-_CONTAINER_TAGS = _ARTICLE_TAGS | {"", "body", "center", "div", "form", "html", "section", "td"}
+_PAGE_TAGS = frozenset({"", "body", "html"})
+_CONTAINER_TAGS = _PAGE_TAGS | {"article", "center", "div", "form", "main", "section", "td"}
+_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _PUNCTUATION = re.compile("[.,;:!?…。、，；：！？।؟،]")
 
@@ -37,25 +39,62 @@ _OUTSIDE_ARTICLE = 0.02
 Ratios = dict[TagPath, float]
 
 
-def _credit(blocks: list[Block], paths: list[TagPath]) -> Ratios:
-    """How far each path's text counts: not at all in furniture, and little beside an article."""
-    holds_main = {path for path in paths if path.tag in ("main", "h1")}
-    for path in reversed(paths):
-        if path in holds_main and path.tag not in _FURNITURE_TAGS:
-            holds_main.add(path.parent)
-    furniture, in_article = set(), set()
+def _within(paths: list[TagPath], is_root: Callable[[TagPath], bool]) -> set[TagPath]:
+    """The paths that meet the condition, and all below them."""
+    found = set()
     for path in paths:
-        is_named = path.tag == "form" or not path.names.isdisjoint(_FURNITURE_NAMES)
-        wraps_page = path in holds_main or path.tag in ("html", "body")
-        if path.parent in furniture or path.tag in _FURNITURE_TAGS or is_named and not wraps_page:
-            furniture.add(path)
-        elif path.parent in in_article or path.tag in _ARTICLE_TAGS:
-            in_article.add(path)
-    outside = _OUTSIDE_ARTICLE if any(block.path in in_article for block in blocks) else 1.0
-    return {p: 0.0 if p in furniture else 1.0 if p in in_article else outside for p in paths}
+        if path.parent in found or is_root(path):
+            found.add(path)
+    return found
+
+
+def _holding(paths: list[TagPath], tag: str) -> set[TagPath]:
+    """The paths with this tag, and those above them up to the first furniture tag."""
+    found = {path for path in paths if path.tag == tag}
+    for path in reversed(paths):
+        if path in found and path.tag not in _FURNITURE_TAGS:
+            found.add(path.parent)
+    return found
+
 
+def _furniture(blocks: list[Block], paths: list[TagPath]) -> set[TagPath]:
+    """What tags and names mark as no part of the article.
+
+    A name is not held against a wrapper of ``main``, nor of the title and most of the other text.
+    """
+    named = {
+        path
+        for path in paths
+        if path.tag == "form" or path.tag not in _PAGE_TAGS and path.names & _FURNITURE_NAMES
+    } - _holding(paths, "main")
+    untitled = named - _holding(paths, "h1")
+    certain = _within(paths, lambda path: path.tag in _FURNITURE_TAGS or path in untitled)
+    held = Counter()
+    for block in blocks:
+        held[block.path] += 0 if block.path in certain else len(block.text) - block.linked
+    for path in reversed(paths[1:]):
+        held[path.parent] += held[path]
+    banners = named - _within(paths, lambda path: path.tag in ("article", "main"))
+    return certain | _within(paths, lambda p: p in banners and 2 * held[p] < held[paths[0]])
 
-def _path_ratios(blocks: list[Block], credit: Ratios) -> tuple[Ratios, Ratios, Ratios]:
+
+def _marked_article(blocks: list[Block], paths: list[TagPath]) -> set[TagPath]:
+    """The paths in ``article``, or else in ``main``; none if the page marks no text that way.
+
+    An untitled article within another is a reader's comment, as the HTML standard suggests.
+    """
+    articles = _within(paths, lambda path: path.tag == "article")
+    inner = {path for path in articles if path.tag == "article" and path.parent in articles}
+    comments = inner - _holding(paths, "h1")
+    articles -= _within(paths, lambda path: path in comments)
+    rest_of_main = _within(paths, lambda path: path.tag == "main") - articles
+    used = {block.path for block in blocks}
+    if used.isdisjoint(articles) or any(path.tag == "h1" for path in used & rest_of_main):
+        articles |= rest_of_main
+    return set() if used.isdisjoint(articles) else articles
+
+
+def _path_ratios(blocks: list[Block], marked: set[TagPath]) -> tuple[Ratios, Ratios, Ratios]:
     """Per path: its text ratio, its punctuation ratio, and the share of its text outside links.
 
     A ratio is the geometric mean of the path's total and of its amount per block.
@@ -68,38 +107,56 @@ def _path_ratios(blocks: list[Block], credit: Ratios) -> tuple[Ratios, Ratios, R
         length = sum(len(block.text) for block in own)
         marks = sum(len(_PUNCTUATION.findall(block.text)) for block in own)
         plain[path] = 1 - sum(block.linked for block in own) / length
-        scale = credit[path] * plain[path] / len(own) ** 0.5
+        scale = (1.0 if path in marked else _OUTSIDE_ARTICLE) * plain[path] / len(own) ** 0.5
         text[path], punctuation[path] = length * scale, (marks + 1 + length / 200) * scale
     return text, punctuation, plain
 
 
-def _passage(path: TagPath, outward: bool) -> float:
-    """The share of a ratio that passes between a path and its parent."""
-    if path.tag not in _CONTAINER_TAGS or path.parent.tag == "article" != path.tag:
-        return 1.0
-    if outward or path.parent.tag in ("", "body", "html"):
-        return _OUTWARD
-    return 1.0 if path.tag == "td" else _INWARD
+def _passages(paths: list[TagPath], marked: set[TagPath]) -> dict[TagPath, tuple[float, float]]:
+    """The shares of a ratio that pass from each path out to its parent, and back in."""
+    in_article = marked & _within(paths, lambda path: path.tag == "article")
+
+    def shares(path: TagPath) -> tuple[float, float]:
+        whole = marked if path.tag == "section" else in_article
+        if path.tag not in _CONTAINER_TAGS or path in marked and path.parent in whole:
+            return 1.0, 1.0
+        if path.parent.tag in _PAGE_TAGS or path.parent in marked and path not in marked:
+            return _OUTWARD, _OUTWARD
+        return _OUTWARD, 1.0 if path.tag == "td" else _INWARD
 
+    return {path: shares(path) for path in paths[1:]}
 
-def _smoothed(ratios: Ratios, paths: list[TagPath]) -> Ratios:
+
+def _smoothed(ratios: Ratios, passages: dict[TagPath, tuple[float, float]]) -> Ratios:
     """Raise each path to what reaches it from its relatives, up the tree and down again."""
-    smoothed = dict.fromkeys(paths, 0.0) | ratios
-    for path in reversed(paths[1:]):
-        smoothed[path.parent] = max(smoothed[path.parent], smoothed[path] * _passage(path, True))
-    for path in paths[1:]:
-        smoothed[path] = max(smoothed[path], smoothed[path.parent] * _passage(path, False))
+    smoothed = defaultdict(float, ratios)
+    for path, (outward, _) in reversed(passages.items()):
+        smoothed[path.parent] = max(smoothed[path.parent], smoothed[path] * outward)
+    for path, (_, inward) in passages.items():
+        smoothed[path] = max(smoothed[path], smoothed[path.parent] * inward)
     return smoothed
 
 
+def _introduces(heading: TagPath, following: TagPath) -> bool:
+    """Whether a heading stands beside the next block, or beside that block's container."""
+    is_heading = heading.tag in _HEADING_TAGS and heading.parent.tag not in _PAGE_TAGS
+    container = following.parent or following
+    return is_heading and heading.parent in (container, container.parent)
+
+
 def main_blocks(html: str, threshold: float) -> list[str]:
     """The texts of the blocks whose path reaches ``threshold`` times the best fused ratio."""
     blocks, paths = read_blocks(html)
-    credit = _credit(blocks, paths)
-    blocks = [block for block in blocks if credit[block.path]]
-    text, punctuation, plain = _path_ratios(blocks, credit)
-    text, punctuation = _smoothed(text, paths), _smoothed(punctuation, paths)
+    furniture = _furniture(blocks, paths)
+    blocks = [block for block in blocks if block.path not in furniture]
+    marked = _marked_article(blocks, paths)
+    text, punctuation, plain = _path_ratios(blocks, marked)
+    passages = _passages(paths, marked)
+    text, punctuation = _smoothed(text, passages), _smoothed(punctuation, passages)
     fused = {path: (text[path] * punctuation[path]) ** 0.5 * plain[path] for path in plain}
+    for following, path in pairwise(block.path for block in reversed(blocks)):
+        if _introduces(path, following):
+            fused[path] = max(fused[path], fused[following] * plain[path])
     least = threshold * max(fused.values(), default=0)
     return [block.text for block in blocks if fused[block.path] >= least > 0]
 

@@ -31,6 +31,16 @@ _ENDS = {
     "body": ("head",),
 }
 
+# Words in a class or id by which pages mark adverts, even in the middle of a sentence.
+ADVERT_NAMES = frozenset(
+    "ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored".split()
+)
+
+# Labels such as has-sidebar or tag-social tell an element's state or topic, not what it is.
+_QUALIFIER = re.compile(
+    r"^(?:category|has|no|tag|topic|with|without)[-_A-Z]|^layout|-(?:enabled|layout|open)$"
+)
+
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -55,8 +65,13 @@ class Block:
 
 
 @lru_cache(maxsize=4096)
-def _names(labels: str) -> frozenset[str]:
-    return frozenset(part.lower() for part in _NAME_PART.findall(labels))
+def _label_words(labels: str) -> frozenset[str]:
+    naming = " ".join(label for label in labels.split() if not _QUALIFIER.search(label))
+    return frozenset(part.lower() for part in _NAME_PART.findall(naming))
+
+
+def _names(attributes: dict[str, str | None]) -> frozenset[str]:
+    return _label_words(" ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
@@ -94,18 +109,26 @@ class _BlockReader(HTMLParser):
         self._open_tags[tag] -= 1
         return tag
 
-    def _open_block(self, tag: str, attributes: dict[str, str | None]) -> None:
+    def _is_inline(self, tag: str) -> bool:
+        """A custom element is inline within a paragraph, and a container elsewhere."""
+        return tag in _INLINE or not tag.isalnum() and self._open[-1][0] == "p"
+
+    def _end_implied(self, tag: str) -> None:
         while self._open[-1][0] == "p" or self._open[-1][0] in _ENDS.get(tag, ()):
             self._pop()
+
+    def _open_block(self, tag: str, names: frozenset[str]) -> None:
         self.end_block()
         parent = self._open[-1][1]
-        names = _names(" ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
         if (tag, names) not in parent.children:
             parent.children[tag, names] = TagPath(tag, names, parent)
             self.paths.append(parent.children[tag, names])
         self._push(tag, parent.children[tag, names])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        is_inline = self._is_inline(tag)
+        if not (is_inline or tag in _VOID or tag in _UNSEEN):
+            self._end_implied(tag)
         attributes, is_seen = dict(attrs), self._open[-1][1] is not None
         if tag == "br":
             self.handle_data(" ")
@@ -115,10 +138,12 @@ class _BlockReader(HTMLParser):
             return
         elif not is_seen or tag in _UNSEEN or attrs and _is_hidden(attributes):
             self._push(tag, None)
+        elif not is_inline:
+            self._open_block(tag, _names(attributes))
+        elif attrs and not ADVERT_NAMES.isdisjoint(_names(attributes)):
+            self._push(tag, None)
         elif tag == "a":
             self._in_link = "href" in attributes
-        elif tag not in _INLINE:
-            self._open_block(tag, attributes)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
