@@ -34,7 +34,27 @@ _DATE_FORMATS = (
 )
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 _YEAR = r"(?:19|20)\d\d"
-_CLASSES = (string.digits, string.ascii_uppercase, string.ascii_lowercase)
+
+# First and last code points of the runs within which a character is replaced: ASCII figures and
+# letters, then accented Latin, Greek, Cyrillic, Hebrew and Arabic letters.
+_CLASSES = (
+    (0x0030, 0x0039),
+    (0x0041, 0x005A),
+    (0x0061, 0x007A),
+    (0x00C0, 0x00D6),
+    (0x00D8, 0x00DE),
+    (0x00DF, 0x00F6),
+    (0x00F8, 0x00FF),
+    (0x0100, 0x024F),
+    (0x0391, 0x03A1),
+    (0x03A3, 0x03AB),
+    (0x03AC, 0x03CE),
+    (0x0400, 0x042F),
+    (0x0430, 0x045F),
+    (0x05D0, 0x05EA),
+    (0x0621, 0x064A),
+)
+_CHARACTER = f"[{''.join(f'{chr(first)}-{chr(last)}' for first, last in _CLASSES)}]"
 
 
 def _digit(value: Column, radix: Column | int) -> Column:
@@ -75,26 +95,28 @@ def _replace_each(text: Column, pattern: str, replacements: Column) -> Column:
     return F.array_join(F.zip_with(gaps, replacements, lambda a, b: F.concat_ws("", a, b)), "")
 
 
-def _by_class(character: Column, pick: Callable[[str], int]) -> Column:
-    return F.coalesce(*(F.when(character <= members[-1], pick(members)) for members in _CLASSES))
+def _class_of(character: Column) -> Column:
+    """The first and last code point of the character's class."""
+    classes = F.lit([list(bounds) for bounds in _CLASSES])
+    return F.filter(classes, lambda bounds: F.ascii(character) <= bounds[1])[0]
 
 
-def _class_start(character: Column) -> Column:
-    return _by_class(character, lambda members: ord(members[0]))
+def _read_characters(text: Column) -> Column:
+    """A digit per letter or figure, which ranges over the characters of its class."""
 
+    def read(character: Column) -> Column:
+        code = F.ascii(character)
+        return let(_class_of(character), lambda run: _digit(code - run[0], run[1] - run[0] + 1))
 
-def _read_characters(text: Column) -> Column:
-    """A digit per ASCII letter or figure, which ranges over the characters of its class."""
-    return F.transform(
-        _found(text, "[0-9A-Za-z]"),
-        lambda each: _digit(F.ascii(each) - _class_start(each), _by_class(each, len)),
-    )
+    return F.transform(_found(text, _CHARACTER), read)
 
 
 def _write_characters(text: Column, values: Column) -> Column:
-    old = _found(text, "[0-9A-Za-z]")
-    new = F.zip_with(old, values, lambda each, value: F.char(_class_start(each) + value))
-    return _replace_each(text, "[0-9A-Za-z]", new)
+    def write(character: Column, value: Column) -> Column:
+        code = _class_of(character)[0] + value
+        return F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
+
+    return _replace_each(text, _CHARACTER, F.zip_with(_found(text, _CHARACTER), values, write))
 
 
 def _luhn_remainder(number: Column) -> Column:
@@ -207,7 +229,7 @@ _SECRET_LABEL = r"(?i:password|passwd|secret|token|api[_-]?key)[\"']? ?[=:] ?[\"
 KINDS = {
     "email": Kind(
         r"[\p{L}\d_.%+-]{1,64}+@[\p{L}\d-]{1,63}(?:\.[\p{L}\d-]{1,63}){1,8}",
-        _matches(r"\.\p{L}[\p{L}\d-]+$"),
+        _matches(rf"{_CHARACTER}.*@.*\.\p{{L}}[\p{{L}}\d-]+$"),
         suffix="@.*",
     ),
     "iban": Kind(
@@ -287,6 +309,8 @@ def pseudonymize(
     (1900 to 2099) the calendar, and social security numbers and IP addresses their ranges; what
     fails is left alone. Pseudonyms pass the same tests, and keep separators, a card's first digit,
     country codes and mail domains. A date with slashes is read month first where that is possible.
+    In mail names, figures and Latin, Greek, Cyrillic, Hebrew and Arabic letters are replaced within
+    their script. Other characters stay, and a name that has only such is not listed as replaced.
 
     Anyone who knows ``secret``, or can read the query's plan, can undo the replacement.
 
