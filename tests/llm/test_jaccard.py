@@ -15,6 +15,16 @@ def test_on_a_tangled_corpus(documents, no_broadcast, width, threshold, slice_it
     assert_same_rows(found.collect(), plain.jaccard_join(docs, width, threshold))
 
 
+@pytest.mark.parametrize("width, threshold", [(5, "0.8"), (4, "0.9")])
+def test_dropping_keeps_the_least_of_each_class_in_crowded_blocks(documents, width, threshold):
+    drift = plain.prose("drift", 500)
+    chain = [(1000 + step, " ".join(drift[4 * step :][:200])) for step in range(70)]
+    docs = plain.tangled_corpus() + chain
+    kept = drop_near_duplicates(documents(docs), width, float(threshold), slice_items=8)
+    least = {(component,) for _, _, component, _ in plain.jaccard_join(docs, width, threshold)}
+    assert_same_rows(rows_of(kept, "doc_id"), list(least))
+
+
 def test_a_pair_just_at_the_threshold_links_and_links_chain(documents):
     def words(count):
         return " ".join(f"w{number}" for number in range(count))

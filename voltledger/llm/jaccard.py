@@ -130,13 +130,15 @@ def _is_tight(left: Column, right: Column, threshold: Fraction) -> Column:
     return shared * (above + below) >= (F.size(left) + F.size(right)).cast("long") * above
 
 
-def _classes(docs: Keyed, width: int, threshold: float, slice_items: int) -> DataFrame:
+def _classes(
+    docs: Keyed, width: int, threshold: float, slice_items: int, *, count: bool
+) -> DataFrame:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(10**6)
     steps = (partial(step, threshold=exact) for step in (_column_blocks, _links, _is_tight))
-    similarity = Similarity(*steps)
-    return settle(lambda: link_rows(_matrix_rows(docs.rows, width, exact), similarity, slice_items))
+    link = partial(link_rows, similarity=Similarity(*steps), slice_items=slice_items, count=count)
+    return settle(lambda: link(_matrix_rows(docs.rows, width, exact)))
 
 
 def jaccard_join(
@@ -159,7 +161,7 @@ def jaccard_join(
     empty table gives no rows.
     """
     keyed = key_rows(docs, id_column, text_column)
-    classes = _classes(keyed, width, threshold, slice_items)
+    classes = _classes(keyed, width, threshold, slice_items, count=True)
     named = keyed.with_id_of(classes, "component", "component_id")
     return named.select(F.col("id").alias(id_column), "n_shingles", "component_id", "n_links")
 
@@ -171,9 +173,13 @@ def drop_near_duplicates(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
+    slice_items: int = SLICE_ITEMS,
 ) -> DataFrame:
-    """One row of every class of ``jaccard_join``, with all its columns: one with the least id."""
+    """One row of every class of ``jaccard_join``, with all its columns: one with the least id.
+
+    Links are not counted, so near copies that are already connected are not compared again.
+    """
     keyed = key_rows(docs, id_column, text_column)
-    classes = _classes(keyed, width, threshold, SLICE_ITEMS)
+    classes = _classes(keyed, width, threshold, slice_items, count=False)
     surplus = classes.where(F.col("key") != F.col("component")).select("key")
     return join_facts(keyed.rows, surplus, how="anti").select("row.*")

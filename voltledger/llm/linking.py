@@ -9,6 +9,10 @@ block in which one of them resides. Three things keep a very large block harmles
 - The rest is cut into slices of bounded size, and each pair of slices, a *tile*, is compared as a
   matrix on any executor.
 - A tile returns one row per linked item: its number of links and one edge of a spanning forest.
+
+Where only the classes are wanted, items that are known to be connected need no comparison either.
+A first pass compares each slice of a large block with at most three others. What that connects
+takes the place of a clique, so the work on a group of near copies grows only with its size.
 """
 
 from collections.abc import Callable, Iterator
@@ -36,6 +40,9 @@ _VALUES_PER_ITEM = 512
 # A few full tiles would leave most cores idle, so up to so many slices are cut so many times finer.
 _FINE_SLICES, _FINENESS = 24, 10
 
+# Given a slice and the number of slices that it may meet, those that it does meet.
+Pairing = Callable[[Column, Column], Column]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -51,16 +58,21 @@ class Similarity:
     is_tight: Callable[[Column, Column], Column]
 
 
-def _cliques(
-    members: DataFrame, items: DataFrame, similarity: Similarity, slice_items: int
-) -> DataFrame:
-    """``item``, ``copies`` and ``clique`` for items that lie close to a large block's leader."""
-    leaders = materialize(
+def _leaders(members: DataFrame, slice_items: int) -> DataFrame:
+    """Each ``block`` that exceeds one slice, with one of its items as ``leader``."""
+    return materialize(
         members.groupBy("block")
         .agg(F.sum("room").alias("room"), F.min_by("item", F.xxhash64("item")).alias("leader"))
         .where(F.col("room") > slice_items)
         .drop("room")
     )
+
+
+def _cliques(
+    members: DataFrame, items: DataFrame, similarity: Similarity, slice_items: int
+) -> DataFrame:
+    """``item``, ``copies`` and ``clique`` for items that lie close to a large block's leader."""
+    leaders = _leaders(members, slice_items)
     if leaders.isEmpty():
         return items.select("item", "copies", F.col("item").alias("clique")).limit(0)
     led = lookup_join(members, leaders, ["block"]).select("item", "leader").distinct()
@@ -97,7 +109,17 @@ def _slicing(members: DataFrame, slice_items: int) -> DataFrame:
     )
 
 
-def _tiles(members: DataFrame, items: DataFrame, slice_items: int) -> DataFrame:
+def _all_slices(_: Column, count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)
+
+
+def _adjacent_slices(own: Column, count: Column) -> Column:
+    """A slice's parent and children in a binary tree. The root is its own parent."""
+    family = F.array(F.shiftright(F.greatest(own - 1, F.lit(0)), 1), 2 * own + 1, 2 * own + 2)
+    return F.filter(family, lambda other: other < count)
+
+
+def _tiles(members: DataFrame, items: DataFrame, slice_items: int, meets: Pairing) -> DataFrame:
     """Each item once per tile (``block``, ``low``, ``high``), with its lesser blocks."""
     seat = F.struct("block", "resides", "core", "core_slices", "outer_slices")
     seats = (
@@ -109,7 +131,7 @@ def _tiles(members: DataFrame, items: DataFrame, slice_items: int) -> DataFrame:
     draw, outer, core = F.xxhash64("block", "item"), F.col("outer_slices"), F.col("core_slices")
     in_core = F.col("clique") == F.col("core")
     own = F.when(in_core, outer + F.pmod(draw, core)).otherwise(F.pmod(draw, outer))
-    others = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1)
+    others = meets(own, F.when(in_core, outer).otherwise(outer + core))
     lesser = F.filter("seats", lambda other: other["block"] < F.col("block"))
     return seated.withColumns({"slice": own, "other": F.explode(others)}).select(
         "block",
@@ -167,29 +189,59 @@ def _tile_links(
     return item[counts > 0], counts[counts > 0], roots[counts > 0]
 
 
-def _item_links(items: DataFrame, similarity: Similarity, slice_items: int) -> DataFrame:
+def _compared(tiles: DataFrame, links: Callable[[Lists, Lists], np.ndarray]) -> DataFrame:
     """Rows of ``item``, a part of its ``links``, and an item ``root`` that it is connected to."""
-    room = F.least(F.ceil(F.col("size") / _VALUES_PER_ITEM), F.lit(max(1, slice_items // 8)))
-    members = materialize(similarity.blocks(items).withColumn("room", room).drop("size"))
-    cliques = _cliques(members, items, similarity, slice_items)
-    tiles = _tiles(members.join(cliques.drop("copies"), "item", "left"), items, slice_items)
-    links = similarity.links
 
     def compare_tiles(rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
         yield _tile_links(rows, offsets, links)
 
     schema = "item long, links long, root long"
-    compared = map_groups(tiles, ["block", "low", "high"], ["slice", "item"], compare_tiles, schema)
+    return map_groups(tiles, ["block", "low", "high"], ["slice", "item"], compare_tiles, schema)
+
+
+def _components(found: DataFrame) -> DataFrame:
+    return connected_components(found.select("item", "root").toDF("source", "target"))
+
+
+def _all_links(
+    members: DataFrame, items: DataFrame, similarity: Similarity, slice_items: int
+) -> DataFrame:
+    """Rows as of ``_compared``, whose ``links`` add up to all that an item has with other items."""
+    cliques = _cliques(members, items, similarity, slice_items)
+    grouped = members.join(cliques.drop("copies"), "item", "left")
+    compared = _compared(_tiles(grouped, items, slice_items, _all_slices), similarity.links)
     totals = cliques.groupBy("clique").agg(F.sum("copies").alias("total"))
     counted = lookup_join(cliques, totals, ["clique"])
     return compared.union(counted.select("item", F.col("total") - F.col("copies"), "clique"))
 
 
-def link_rows(rows: DataFrame, similarity: Similarity, slice_items: int = SLICE_ITEMS) -> DataFrame:
+def _connecting_links(
+    members: DataFrame, items: DataFrame, similarity: Similarity, slice_items: int
+) -> DataFrame:
+    """Rows as of ``_compared``, with enough of the links to connect every class."""
+
+    def compared(grouped: DataFrame, meets: Pairing) -> DataFrame:
+        return _compared(_tiles(grouped, items, slice_items, meets), similarity.links)
+
+    large = _leaders(members, slice_items).select("block")
+    ungrouped = members.withColumn("clique", F.lit(None).cast("long"))
+    if large.isEmpty():
+        return compared(ungrouped, _all_slices)
+    crowded = lookup_join(ungrouped, large, ["block"], "semi")
+    known = _components(compared(crowded, _adjacent_slices)).toDF("item", "clique")
+    groups = known.union(known.select("clique").distinct().select("clique", "clique"))
+    rest = compared(join_facts(members, groups, "item"), _all_slices)
+    return rest.union(known.select("item", F.lit(0), "clique"))
+
+
+def link_rows(
+    rows: DataFrame, similarity: Similarity, slice_items: int = SLICE_ITEMS, count: bool = True
+) -> DataFrame:
     """Replace ``digest`` and ``payload`` by ``n_links`` and ``component``, the least linked key.
 
     ``rows`` has a unique ``key``. Rows with the same ``digest`` have the same ``payload`` and link
-    with each other; a null digest links with nothing.
+    with each other; a null digest links with nothing. Without ``count``, there is no ``n_links``,
+    and the same components take less work.
     """
     rows = materialize(rows)
     comparable = rows.where(F.col("digest").isNotNull())
@@ -199,11 +251,13 @@ def link_rows(rows: DataFrame, similarity: Similarity, slice_items: int = SLICE_
         .toDF("digest", "item", "copies", "payload")
         .withColumn("size", F.size("payload"))
     )
-    found = materialize(_item_links(items, similarity, slice_items))
-    components = connected_components(found.select("item", "root").toDF("source", "target"))
+    room = F.least(F.ceil(F.col("size") / _VALUES_PER_ITEM), F.lit(max(1, slice_items // 8)))
+    members = materialize(similarity.blocks(items).withColumn("room", room).drop("size"))
+    find = _all_links if count else _connecting_links
+    found = materialize(find(members, items, similarity, slice_items))
     classes = (
         items.join(found.groupBy("item").agg(F.sum("links").alias("links")), "item", "left")
-        .join(components.toDF("item", "component"), "item", "left")
+        .join(_components(found).toDF("item", "component"), "item", "left")
         .select(
             "digest",
             (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
@@ -213,4 +267,5 @@ def link_rows(rows: DataFrame, similarity: Similarity, slice_items: int = SLICE_
     linked = lookup_join(comparable.drop("payload"), classes, ["digest"])
     alone = rows.where(F.col("digest").isNull()).drop("payload")
     alone = alone.withColumns({"n_links": F.lit(0).cast("long"), "component": F.col("key")})
-    return linked.unionByName(alone).drop("digest")
+    result = linked.unionByName(alone).drop("digest")
+    return result if count else result.drop("n_links")
