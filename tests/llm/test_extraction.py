@@ -1,5 +1,7 @@
 """The article is found in pages of several makes. All pages here are made up."""
 
+import random
+
 import pytest
 
 from tests.builders import rows_of
@@ -28,6 +30,7 @@ PAGES = {
     "inner articles": f"<article>{BODY}<section><article>{RANT}</article></section></article>",
     "beside the article": f"<main><article>{BODY}</article><section>{RANT}</section></main>",
     "hidden and unclosed": f"<article><p hidden>No.{BODY}<ul><li hidden>No.<li></ul></article>",
+    "teaser": f'<article>{BODY}</p><a href="/"><h3>More</h3><div>{FIRST}</div></a></article>',
     "inline advert": f'<article>{BODY} <span class="advert">Buy!</span></article>',
 }
 
@@ -67,6 +70,18 @@ def test_markup_references_and_white_space():
     assert main_blocks(html, 0.35) == expected
 
 
+def test_any_tag_soup_gives_trimmed_blocks_in_page_order():
+    tags = "a article body div form h1 h2 header li main nav p section span svg td x-y".split()
+    extras = ["", "", " hidden", ' class="ad"', ' id="header"', ' href="/"']
+    marks = [f"<{tag}{extra}>" for tag in tags for extra in extras] + 4 * [f"</{t}>" for t in tags]
+    draw = random.Random(0)
+    for _ in range(2000):
+        html = "".join(f" {n} {mark}" for n, mark in enumerate(draw.choices(marks, k=20)))
+        blocks = main_blocks(html, 0.35)
+        numbers = [int(word) for block in blocks for word in block.split(" ")]
+        assert numbers == sorted(set(numbers))
+
+
 def test_odd_pages(frames, with_clashes):
     cases = [
         (None, ""),

@@ -88,6 +88,7 @@ class _BlockReader(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._text: list[str] = []
         self._linked, self._in_link = 0, False
+        self._blocks_before_link: int | None = None
 
     def end_block(self) -> None:
         """Close the running text, under the innermost path that can be seen."""
@@ -125,6 +126,13 @@ class _BlockReader(HTMLParser):
             self.paths.append(parent.children[tag, names])
         self._push(tag, parent.children[tag, names])
 
+    def _end_link(self) -> None:
+        """A link reaches beyond its first block only if it is closed, lest it swallow the page."""
+        if self._blocks_before_link is not None:
+            later = slice(self._blocks_before_link + 1, None)
+            self.blocks[later] = [Block(b.path, b.text, len(b.text)) for b in self.blocks[later]]
+        self._in_link, self._blocks_before_link = False, None
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_inline = self._is_inline(tag)
         if not (is_inline or tag in _VOID or tag in _UNSEEN):
@@ -144,10 +152,11 @@ class _BlockReader(HTMLParser):
             self._push(tag, None)
         elif tag == "a":
             self._in_link = "href" in attributes
+            self._blocks_before_link = len(self.blocks) if self._in_link else None
 
     def handle_endtag(self, tag: str) -> None:
-        if tag == "a":
-            self._in_link = False
+        if tag == "a" and self._open[-1][1]:
+            self._end_link()
         while self._open_tags.get(tag) and self._pop() != tag:
             continue
 
