@@ -1,13 +1,16 @@
 """The base score is exact, and the tree's score is a better probability of unseen text."""
 
 import itertools
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.llm import plain
-from voltledger.llm.scoring import TreeSettings, score_texts
+from voltledger.llm.scoring import END, FIRST_WORD, RARE, TreeSettings, score_texts
+from voltledger.llm.suffix_tree import START, SuffixTree
 
 
 def test_counts_are_exact_and_contexts_help_on_held_out_texts(documents, no_broadcast):
@@ -32,3 +35,39 @@ def test_the_probabilities_of_all_texts_add_up_to_nearly_one(documents):
 def test_without_training_rows(documents, docs):
     rows = score_texts(documents(docs), F.lit(True)).collect()
     assert_same_rows(rows, [(*row, 0.0) for row in plain.unigram_scores(docs, lambda _: True)])
+
+
+def test_a_phrase_seen_five_times_is_learned_among_millions_of_tokens(spark):
+    text = F.when(F.col("id") < 6, "ka lo mi su").otherwise(F.repeat(F.lit("x "), 100_000))
+    docs = spark.range(66).select(F.col("id").alias("doc_id"), text.alias("text"))
+    phrase = score_texts(docs, F.col("doc_id") == 0).where("held_out").first()
+    assert phrase.train_tokens > 6_000_000 and phrase.base_score < -25
+    assert phrase.score > -2
+
+
+def gains_in_memory(docs, is_held_out):
+    """What contexts add to each text's score, by a tree that is held whole."""
+    training = [text for doc, text in docs if not is_held_out(doc)]
+    words = Counter(word for text in training for word in plain.words_of(text))
+    symbols = dict(zip((word for word in words if words[word] >= 4), itertools.count(FIRST_WORD)))
+
+    def encode(text):
+        return np.array([START, *(symbols.get(word, RARE) for word in plain.words_of(text)), END])
+
+    stream = np.concatenate([encode(text) for text in training])
+    smoothed = np.bincount(stream) + 1
+    smoothed[RARE] += len(words) - len(symbols)
+    tree = root = SuffixTree.root(np.bincount(stream), smoothed / smoothed[END:].sum())
+    for _ in range(3):
+        codes, counts = np.unique(tree.candidates(stream), return_counts=True)
+        tree = tree.grown(codes[counts >= 4], counts[counts >= 4], penalty=1.0)
+    streams = {doc: encode(text) for doc, text in docs}
+    return {doc: sum(tree.log_chances(own) - root.log_chances(own)) for doc, own in streams.items()}
+
+
+def test_the_tables_score_like_one_tree_in_memory_even_with_very_long_words(documents):
+    docs = [*plain.tangled_corpus(), *((1000 + n, f"{'long' * 30} ka") for n in range(10))]
+    rows = score_texts(documents(docs).repartition(5), F.col("doc_id") % 5 == 0).collect()
+    expected = gains_in_memory(docs, lambda doc: doc % 5 == 0)
+    found = {row.doc_id: row.score - row.base_score for row in rows}
+    assert found == pytest.approx(expected, rel=1e-9, abs=1e-9)

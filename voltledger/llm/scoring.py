@@ -1,50 +1,65 @@
 """Language-model scores of whole texts, from a probabilistic suffix tree over their words.
 
-Every word of the training texts is counted, and that vocabulary stays a table. The frequent words
-are the tree's symbols; all others share the symbol ``RARE``, whose probability is divided among
-them by their own counts. The tree grows by one level per pass over all training texts. As each
-level holds only strings with a least share of the tokens, its size has a bound at any corpus size.
+The model is that of ``suffix_tree``, with the vocabulary and every level held as tables, so that it
+can grow with the corpus. Words seen fewer than ``min_count`` times share the symbol ``RARE``, whose
+probability is divided among them by their own counts.
+
+A string is a pair of ids from the level before: its ``head``, the context, lacks the last symbol,
+and its ``tail`` the first. Level by level, blocks of texts count their strings, the divergence test
+runs on the totals, and each block looks up what the new level adds to the scores of its texts.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltledger.llm.arrays import binary_column, item_sums, joined_bytes, list_column, ranges
+from voltledger.llm.arrays import item_sums, list_column, owners, ranges
 from voltledger.llm.keys import join_facts, key_rows
-from voltledger.llm.suffix_tree import START, SuffixTree
-from voltledger.llm.tasks import Columns, annotate, map_texts
+from voltledger.llm.shards import (
+    CELLS,
+    Arrays,
+    count_pairs,
+    deliver,
+    gather,
+    look_up_pairs,
+    map_cells,
+    pack,
+)
+from voltledger.llm.suffix_tree import DISCOUNT, START
+from voltledger.llm.tasks import Columns, map_texts
 from voltledger.llm.words import split_words
-from voltledger.operators.joins import lookup_join
+from voltledger.session import local_frame, shuffle_partitions
 from voltledger.sources.scratch import materialize, settle
 
 END, RARE, FIRST_WORD = START + 1, START + 2, START + 3
 
-_SYMBOL = np.dtype("<i4")
-_LONGEST_SYMBOL = 64
+# No string has this tail, so it is free to mark the entry of a context itself.
+_ANY_TAIL = START
+_SHARD_TOKENS = 2**20
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """Contexts have up to ``depth`` words. ``penalty`` is the strictness of the divergence test.
 
-    A string enters the tree if it occurs ``min_count`` times and makes up ``min_share`` of the
-    tokens, so no level has more than ``1 / min_share`` strings.
+    Every string that occurs ``min_count`` times is put to that test, however large the corpus.
     """
 
     depth: int = 3
-    min_share: float = 1e-6
     min_count: int = 4
     penalty: float = 1.0
 
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """``counts`` by word, the number of training texts and tokens, and of distinct tokens."""
+    """``id`` and ``n`` by word, the number of training texts and tokens, and of distinct tokens."""
 
     counts: DataFrame
     texts: int
@@ -57,108 +72,184 @@ class _Vocabulary:
         return self.tokens + self.distinct + 1
 
 
-def _count_words(training: DataFrame) -> _Vocabulary:
-    def count_words(texts: pa.Array) -> Columns:
-        words = split_words(texts)
-        return words.vocabulary, np.bincount(words.codes)
-
-    partial = map_texts(training.select("value"), count_words, "word binary, n long")
-    counts = materialize(partial.groupBy("word").agg(F.sum("n").alias("n")))
-    distinct, words = counts.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
-    texts = training.count()
-    return _Vocabulary(counts, texts, words + texts, distinct + min(texts, 1))
-
-
-def _root(vocabulary: _Vocabulary, least: int) -> tuple[dict[bytes, int], SuffixTree]:
-    """The symbols of the words that occur ``least`` times, and their add-one distribution."""
-    is_symbol = (F.col("n") >= least) & (F.length("word") <= _LONGEST_SYMBOL)
-    frequent = vocabulary.counts.where(is_symbol).toArrow().sort_by("word")
-    counts = np.concatenate([np.zeros(FIRST_WORD, np.int64), frequent["n"].to_numpy()])
-    counts[END] = vocabulary.texts
-    smoothed = counts + 1
-    smoothed[RARE] = vocabulary.smoothed_total - smoothed[END] - smoothed[FIRST_WORD:].sum()
-    counts[RARE], counts[START] = vocabulary.tokens - counts.sum(), vocabulary.texts
-    symbols = {word: n for n, word in enumerate(frequent["word"].to_pylist(), FIRST_WORD)}
-    return symbols, SuffixTree.root(counts, smoothed.clip(1) / vocabulary.smoothed_total)
-
-
-def _encode(rows: DataFrame, symbols: dict[bytes, int]) -> DataFrame:
-    """Replace each text by its ``symbols``, ``n_tokens`` and the list of its ``rare`` words."""
-    known = rows.sparkSession.sparkContext.broadcast(symbols)
-
-    def encode(texts: pa.Array) -> Columns:
-        words = split_words(texts)
-        numbers, lengths = words.numbers(known.value, RARE), np.diff(words.offsets)
-        offsets = words.offsets + 2 * np.arange(len(texts) + 1)
-        stream = np.full(offsets[-1], END, _SYMBOL)
-        stream[offsets[:-1]], stream[ranges(offsets[:-1] + 1, lengths)] = START, numbers
-        places = np.flatnonzero(numbers == RARE)
-        rare = words.vocabulary.take(words.codes[places])
-        rare = list_column(rare, np.searchsorted(places, words.offsets))
-        return binary_column(stream, offsets), lengths + 1, rare
-
-    schema = "symbols binary, n_tokens long, rare array<binary>"
-    return annotate(rows, ["value"], encode, schema).drop("value")
-
+class _Block(NamedTuple):
+    """A chunk of texts, with their results so far.
 
-def _frequent_strings(training: DataFrame, tree: SuffixTree, least: int) -> pa.Table:
-    """``code`` and ``n`` of the strings that belong in the tree's next level."""
-    shared = training.sparkSession.sparkContext.broadcast(tree)
-
-    def count_strings(streams: pa.Array) -> Columns:
-        symbols = np.frombuffer(joined_bytes(streams)[0], _SYMBOL)
-        return np.unique(shared.value.candidates(symbols), return_counts=True)
+    ``states`` holds, for each place, the id of the newest level's string that ends there, or -1.
+    """
 
-    partial = map_texts(training.select("symbols"), count_strings, "code long, n long")
-    frequent = partial.groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return materialize(frequent).toArrow().sort_by("code")
+    states: np.ndarray
+    offsets: np.ndarray
+    keys: np.ndarray
+    held_out: np.ndarray
+    n_known: np.ndarray
+    base_scores: np.ndarray
+    gains: np.ndarray
 
+    def string_ends(self) -> np.ndarray:
+        """Where the strings end, one symbol longer, whose head and tail are both in the level."""
+        return np.flatnonzero((self.states[:-1] >= 0) & (self.states[1:] > START)) + 1
 
-def _symbol_scores(encoded: DataFrame, tree: SuffixTree) -> DataFrame:
-    """Add ``frequent``, the base score without the rare words, and the ``gain`` of the contexts."""
-    shared = encoded.sparkSession.sparkContext.broadcast(tree)
 
-    def score_symbols(streams: pa.Array) -> Columns:
-        data, offsets = joined_bytes(streams)
-        symbols, offsets = np.frombuffer(data, _SYMBOL), offsets // _SYMBOL.itemsize
-        alone = SuffixTree(shared.value.levels[:1]).log_chances(symbols)
-        gains = shared.value.log_chances(symbols) - alone
-        return item_sums(alone * (symbols != RARE), offsets), item_sums(gains, offsets)
+def _new_id() -> Column:
+    return F.monotonically_increasing_id() + FIRST_WORD
 
-    return annotate(encoded, ["symbols"], score_symbols, "frequent double, gain double")
 
+def _split(rows: DataFrame) -> DataFrame:
+    """Blocks whose states point into their own ``word`` list, with its training counts ``n``."""
 
-def _rare_scores(encoded: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
-    """Per ``key``, the base score of its ``rare`` words and how many of them are ``unknown``."""
-    words = encoded.select("key", F.explode("rare").alias("word"))
-    chance = (F.zeroifnull("n") + 1) / float(vocabulary.smoothed_total)
-    return (
-        lookup_join(words, vocabulary.counts, ["word"], "left")
-        .groupBy("key")
-        .agg(F.sum(F.log10(chance)).alias("rare"), F.count_if(F.isnull("n")).alias("unknown"))
-    )
+    def split(texts: pa.Array, keys: pa.Array, flags: pa.Array) -> Columns:
+        words, held_out = split_words(texts), flags.to_numpy(zero_copy_only=False)
+        offsets = words.offsets + 2 * np.arange(len(texts) + 1)
+        states = np.full(offsets[-1], END)
+        states[offsets[:-1]] = START
+        states[ranges(offsets[:-1] + 1, np.diff(words.offsets))] = FIRST_WORD + words.codes
+        block = _Block(states, offsets, keys.to_numpy(), held_out, *np.zeros((3, len(texts))))
+        whole = np.array([0, len(words.vocabulary)])
+        counts = np.bincount(words.codes[~held_out[owners(words.offsets)]], minlength=whole[1])
+        lists = (list_column(values, whole) for values in (words.vocabulary, counts))
+        return keys[:1], [pack(*block)], *lists, [np.count_nonzero(~held_out)], [len(states)]
+
+    schema = f"{CELLS}, word array<binary>, n array<long>, texts long, places long"
+    return materialize(map_texts(rows.select("value", "key", "held_out"), split, schema))
+
+
+def _count_words(words: DataFrame, texts: int, min_count: int) -> _Vocabulary:
+    totals = words.where(F.col("n") > 0).groupBy("word").agg(F.sum("n").alias("n"))
+    symbol = F.when(F.col("n") >= min_count, _new_id()).otherwise(RARE)
+    counts = materialize(totals.withColumn("id", symbol))
+    distinct, total = counts.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
+    return _Vocabulary(counts, texts, total + texts, distinct + min(texts, 1))
+
+
+def _root(vocabulary: _Vocabulary) -> DataFrame:
+    """``id``, ``n`` and add-one ``chance`` of every symbol."""
+    own = vocabulary.counts.where(F.col("id") != RARE).withColumn("smoothed", F.col("n") + 1)
+    own, texts = own.drop("word"), vocabulary.texts
+    distinct, total = own.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
+    left_over = vocabulary.smoothed_total - (texts + 1) - (total + distinct)
+    marks = [
+        {"id": START, "n": texts, "smoothed": 0},
+        {"id": END, "n": texts, "smoothed": texts + 1},
+        {"id": RARE, "n": vocabulary.tokens - texts - total, "smoothed": left_over},
+    ]
+    chance = (F.col("smoothed") / float(vocabulary.smoothed_total)).alias("chance")
+    return own.union(local_frame(own.sparkSession, marks, own.schema)).select("id", "n", chance)
+
+
+def _encode(blocks: DataFrame, words: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
+    """The blocks with symbols as their states, and with ``n_known`` and the base scores."""
+    texts, total = vocabulary.texts, vocabulary.smoothed_total
+
+    def encode(part: int, arrays: Arrays, found: list[Arrays]) -> Iterator[tuple[int, bytes]]:
+        block = _Block(*arrays)
+        size = block.states.max() + 1
+        symbols, counts = np.minimum(np.arange(size), RARE), np.zeros(size, np.int64)
+        counts[END] = texts
+        for slots, ids, totals in found:
+            symbols[FIRST_WORD + slots], counts[FIRST_WORD + slots] = ids, totals
+        log_chances = np.log10((counts + 1) / total)
+        log_chances[START] = 0.0
+        encoded = block._replace(
+            states=symbols[block.states],
+            n_known=item_sums(np.sign(counts)[block.states], block.offsets),
+            base_scores=item_sums(log_chances[block.states], block.offsets),
+        )
+        yield part, pack(*encoded)
+
+    # A word has at most one row per block, so the common ones need no salt.
+    known = join_facts(words.drop("n"), vocabulary.counts, "word", "inner")
+    return deliver(blocks, gather(known.select("part", "slot", "id", "n")), encode)
+
+
+def _training_strings(arrays: Arrays) -> Arrays:
+    block = _Block(*arrays)
+    ends = block.string_ends()
+    ends = ends[np.repeat(block.held_out == 0, np.diff(block.offsets))[ends]]
+    return [block.states[ends - 1], block.states[ends]]
+
+
+def _next_level(strings: DataFrame, last: DataFrame, price: float) -> DataFrame:
+    """Give each string an ``id``, its ``chance``, and the ``backoff`` of its context, if retained.
+
+    ``weight`` is the log10 of the chance over what backing off would give. A context's count times
+    its divergence from its parent must exceed ``price`` for each probability that it states.
+    """
+    n, seen, inherited, backoff = map(F.col, ("n", "seen", "inherited", "backoff"))
+    strings = join_facts(strings, last.select("id", "n").toDF("head", "seen"), "head")
+    strings = join_facts(strings, last.select("id", "chance").toDF("tail", "inherited"), "tail")
+    strings = materialize(strings.withColumn("id", _new_id()))
+    gain, own = n * F.log(n / (seen * inherited)), (n - DISCOUNT) / seen
+    differs = gain - (n - seen * inherited) > price
+
+    others = seen - F.sum(n)
+    others_before = F.greatest(1 - F.sum(inherited), F.lit(math.ulp(1.0)))
+    divergence = F.sum(gain) + others * F.log(F.greatest(others, F.lit(1)) / seen / others_before)
+    share = F.when(divergence > price * F.count("*"), (1 - F.sum(own)) / others_before)
+    contexts = strings.where(differs).groupBy("head", "seen").agg(share.alias("backoff"))
+
+    backed_off = inherited * F.coalesce(backoff, F.lit(1.0))
+    chance = F.when(differs & backoff.isNotNull(), own).otherwise(backed_off)
+    added = {"chance": chance, "weight": F.log10(chance / backed_off)}
+    level = join_facts(strings, contexts.drop("seen"), "head").withColumns(added)
+    return level.drop("seen", "inherited")
+
+
+def _descend(blocks: DataFrame, level: DataFrame, shards: int) -> DataFrame:
+    """Move the blocks' states on to this level, and add its weights and backoffs to their gains."""
+
+    def strings_and_contexts(arrays: Arrays) -> Arrays:
+        block = _Block(*arrays)
+        ends, contexts = block.string_ends(), block.states[block.states >= 0]
+        tails = np.append(block.states[ends], np.full(len(contexts), _ANY_TAIL))
+        return [np.append(block.states[ends - 1], contexts), tails]
+
+    def update(arrays: Arrays, ids: np.ndarray, weights: np.ndarray) -> _Block:
+        block = _Block(*arrays)
+        ends, size = block.string_ends(), len(block.states)
+        states, gains = np.full(size, -1), np.zeros(size)
+        states[ends], gains[ends] = ids[: len(ends)], weights[: len(ends)]
+        gains[block.states >= 0] += weights[len(ends) :]
+        return block._replace(states=states, gains=block.gains + item_sums(gains, block.offsets))
+
+    retained = level.where(F.isnotnull("backoff")).groupBy("head").agg(F.max("backoff").alias("by"))
+    backoffs = retained.select("head", F.lit(_ANY_TAIL), F.lit(-1), F.log10("by"))
+    entries = level.select("head", "tail", "id", "weight").union(backoffs)
+    return look_up_pairs(blocks, strings_and_contexts, shards, entries, update)
+
+
+def _results(_: int, arrays: Arrays) -> Columns:
+    block = _Block(*arrays)
+    n_tokens, scores = np.diff(block.offsets) - 1, block.base_scores + block.gains
+    return block.keys, n_tokens, block.n_known, block.base_scores, scores
 
 
 def _scores(rows: DataFrame, settings: TreeSettings) -> DataFrame:
-    vocabulary = _count_words(rows.where(~F.col("held_out")))
-    least = max(settings.min_count, math.ceil(settings.min_share * vocabulary.tokens))
-    symbols, tree = _root(vocabulary, least)
-    encoded = materialize(_encode(rows, symbols))
+    split = _split(rows)
+    texts, places = split.agg(*(F.zeroifnull(F.sum(name)) for name in ("texts", "places"))).first()
+    listed = split.select("part", F.posexplode(F.arrays_zip("word", "n")).alias("slot", "entry"))
+    words = listed.select("part", "slot", "entry.word", "entry.n")
+    vocabulary = _count_words(words, texts, settings.min_count)
+    blocks = materialize(_encode(split.select("part", "cell"), words, vocabulary))
+
+    shards = max(shuffle_partitions(rows.sparkSession), math.ceil(places / _SHARD_TOKENS))
+    level, price = _root(vocabulary), settings.penalty * math.log(max(vocabulary.tokens + texts, 1))
     for _ in range(settings.depth):
-        found = _frequent_strings(encoded.where(~F.col("held_out")), tree, least)
-        if not len(found):
+        strings = count_pairs(blocks, _training_strings, shards, settings.min_count)
+        level = settle(partial(_next_level, strings, level, price))
+        if level.isEmpty():
             break
-        tree = tree.grown(found["code"].to_numpy(), found["n"].to_numpy(), settings.penalty)
-    base_score, unknown_ends = F.col("frequent") + F.zeroifnull("rare"), int(not vocabulary.texts)
-    scored = _symbol_scores(encoded.drop("rare"), tree)
-    return join_facts(scored, _rare_scores(encoded, vocabulary)).select(
+        blocks = materialize(_descend(blocks, level, shards))
+
+    schema = "key long, n_tokens long, n_known long, base_score double, score double"
+    return join_facts(rows.drop("value"), map_cells(blocks, _results, schema)).select(
         "id",
         "held_out",
         "n_tokens",
-        (F.col("n_tokens") - F.zeroifnull("unknown") - unknown_ends).alias("n_known"),
+        "n_known",
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-        base_score.alias("base_score"),
-        (base_score + F.col("gain")).alias("score"),
+        "base_score",
+        "score",
     )
 
 
@@ -181,8 +272,6 @@ def score_texts(
     token and all scores are 0. Every row counts on its own, even if its id is null or repeated.
     Other columns are ignored, and an empty table gives no rows.
     """
-    if settings.min_share <= 0:
-        raise ValueError("min_share must be positive, as it bounds the size of the tree")
     marked = docs.select(id_column, text_column, held_out.eqNullSafe(True))
     keyed = key_rows(marked.toDF("id", "value", "held_out"), "id", "value")
     rows = keyed.rows.select("key", "id", "value", "row.held_out")

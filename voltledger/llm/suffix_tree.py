@@ -14,8 +14,7 @@ import numpy as np
 import pandas as pd
 
 START = 0
-
-_DISCOUNT = 0.75
+DISCOUNT = 0.75
 
 
 @dataclass(frozen=True)
@@ -103,7 +102,7 @@ class SuffixTree:
         divergence = per_context(gains) + others * np.log(surprise)
         stated &= (divergence > price * per_context(1))[context]
 
-        own = (counts - _DISCOUNT) / seen
+        own = (counts - DISCOUNT) / seen
         is_retained = per_context(1) > 0
         backoffs = np.where(is_retained, (1 - per_context(own)) / others_before, 1.0)
         chances = np.where(stated, own, inherited * backoffs[context])
