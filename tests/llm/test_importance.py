@@ -43,6 +43,16 @@ def test_chanted_words_are_junk_and_prose_with_them_is_not(documents):
     assert kept_ids(docs, range(100), size=200) == set(range(200))
 
 
+def test_every_occurrence_weighs(documents):
+    # Made-up junk: prose that ends in a rude word, said 32, 64 or 96 times.
+    clean = [(n, " ".join(plain.prose(n, 128))) for n in range(100)]
+    rude = [(-n, " ".join(plain.prose(0, 128) + ["dimwit"] * 32 * n)) for n in (1, 2, 3)]
+    result = importance_resample(documents(clean + rude), documents(clean), size=100)
+    weights = dict(rows_of(result, "doc_id", "log_weight"))
+    assert weights[-2] - weights[-1] < -32 * math.log(100)
+    assert weights[-3] - weights[-2] == pytest.approx(weights[-2] - weights[-1])
+
+
 def test_three_times_the_weight_wins_three_times_in_four(spark):
     heavy = gumbel_noise(2 * F.col("id"), 0) + math.log(3)
     light = gumbel_noise(2 * F.col("id") + 1, 0)

@@ -36,9 +36,6 @@ _FIRST_STEM = _FIRST_BIGRAM + 2**_BIGRAM_BITS
 _FIRST_VARIETY = _FIRST_STEM + 2**_STEM_BITS
 _BUCKETS = _FIRST_VARIETY + _STRETCH_TOKENS
 
-# Within one text a count levels off here, so a word that junk chants is not held against prose.
-_SATURATION = 12
-
 _COMMON_BUCKETS = 200
 _SMOOTHING = 0.5
 _LEAST_EVIDENCE = 8.0
@@ -84,19 +81,20 @@ def _tokens(texts: pa.Array) -> Words:
     return cut_words(data.lower(), offsets, NOT_SPACE, breaks)
 
 
-def _bags(tokens: Words) -> Lists:
-    """Each text's buckets, once for every occurrence up to the saturation."""
+def _bags(tokens: Words, saturation: int | None) -> Lists:
+    """Each text's buckets, once for every occurrence up to the saturation, if there is one."""
     found = (part for kind in (_token_grams, _stems, _variety) for part in kind(tokens))
     cells = np.sort(np.concatenate([text * _BUCKETS + bucket for text, bucket in found]))
     counted = np.ones(len(cells), bool)
-    counted[_SATURATION:] = cells[_SATURATION:] != cells[:-_SATURATION]
+    if saturation is not None:
+        counted[saturation:] = cells[saturation:] != cells[:-saturation]
     text, bucket = np.divmod(cells[counted], _BUCKETS)
     return Lists(bucket, np.searchsorted(text, np.arange(len(tokens.offsets))))
 
 
-def _bucket_counts(texts: DataFrame) -> np.ndarray:
+def _bucket_counts(texts: DataFrame, saturation: int | None) -> np.ndarray:
     def tally(chunk: pa.Array) -> Iterator[tuple[np.ndarray, int]]:
-        yield _bags(_tokens(chunk)).values, 1
+        yield _bags(_tokens(chunk), saturation).values, 1
 
     return sum_slots(texts, tally, _BUCKETS)
 
@@ -137,6 +135,7 @@ def importance_resample(
     size: int,
     *,
     min_factor: float = 4.0,
+    saturation: int | None = None,
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -144,19 +143,23 @@ def importance_resample(
     """Per row: its id, ``n_tokens``, ``log_weight``, ``draw_no`` from 1 and ``kept``.
 
     The first ``size`` draws are kept. The raw model counts all of ``docs``, and the target model
-    all of ``target``, which needs only the text column.
+    all of ``target``, which needs only the text column. Every occurrence of a feature counts, in
+    both models and in ``log_weight``. A ``saturation`` limits that to so many per text, so that a
+    word that junk chants is held less against prose.
 
     Null and empty texts have no tokens and the log weight 0, as have all texts if the target is
     empty. Texts without tokens are drawn last. Every row is drawn on its own, even if its id is
     null or repeated, and ties go to the lower id. Other columns are ignored, and an empty table
     gives no rows.
     """
-    counts = (_bucket_counts(side.select(text_column)) for side in (target, docs))
+    if saturation is not None and saturation < 1:
+        raise ValueError("saturation must be at least 1, or None to count every occurrence")
+    counts = (_bucket_counts(side.select(text_column), saturation) for side in (target, docs))
     ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(*counts, min_factor))
 
     def weigh(texts: pa.Array) -> Columns:
         tokens = _tokens(texts)
-        bags = _bags(tokens)
+        bags = _bags(tokens, saturation)
         return np.diff(tokens.offsets), item_sums(ratios.value[bags.values], bags.offsets)
 
     rows = key_rows(docs, id_column, text_column).rows
