@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.llm import plain
+from voltledger.llm import scoring
 from voltledger.llm.scoring import END, FIRST_WORD, RARE, TreeSettings, score_texts
+from voltledger.llm.shards import pack, unpack
 from voltledger.llm.suffix_tree import START, SuffixTree
+from voltledger.sources import scratch
+from voltledger.sources.files import SharedPath
 
 
 def test_counts_are_exact_and_contexts_help_on_held_out_texts(documents, no_broadcast):
@@ -71,3 +75,37 @@ def test_the_tables_score_like_one_tree_in_memory_even_with_very_long_words(docu
     expected = gains_in_memory(docs, lambda doc: doc % 5 == 0)
     found = {row.doc_id: row.score - row.base_score for row in rows}
     assert found == pytest.approx(expected, rel=1e-9, abs=1e-9)
+
+
+def test_the_copies_of_the_corpus_on_disk_do_not_grow_with_the_depth(spark, documents, monkeypatch):
+    write, copies, held = scratch._write, [], []
+
+    def watched(rows, owner):
+        written = write(rows, owner)
+        if "cell" in written.columns:
+            copies.append(SharedPath(spark, written.inputFiles()[0]))
+            held.append(sum(copy.exists() for copy in copies))
+        return written
+
+    monkeypatch.setattr(scratch, "_write", watched)
+    docs = documents([(n, "ka lo mi su") for n in range(-9, 9)])
+    assert score_texts(docs, F.lit(False)).where("score > -1").count() == 18
+    assert len(held) >= 5 and max(held) <= 3
+
+
+def test_a_block_joins_many_chunks_of_text_under_one_word_list(spark):
+    text = F.repeat(F.concat(F.lit("shared own"), "id", F.lit(" ")), 100_000)
+    rows = spark.range(0, 6, 1, 1).select(text, "id", F.col("id") == 0)
+    blocks = scoring._split(rows.toDF("value", "key", "held_out")).orderBy("part").collect()
+    own = [(f"own{n}".encode(), 100_000 * (n > 0)) for n in range(6)]
+    assert [sorted(zip(block.word, block.n)) for block in blocks] == [
+        [*own[:4], (b"shared", 300_000)],
+        [*own[4:], (b"shared", 200_000)],
+    ]
+
+
+def test_cells_keep_every_bit():
+    arrays = [np.array([-(2**63), -1, 2**63 - 1]), np.array([2**40, 1]), np.zeros(3, np.int64)]
+    arrays += [np.arange(0), np.array([-0.1, 1e300, 0.0]), np.arange(600)[::2]]
+    found = unpack(pack(*arrays))
+    assert [(own.dtype, list(own)) for own in found] == [(own.dtype, list(own)) for own in arrays]

@@ -5,44 +5,46 @@ can grow with the corpus. Words seen fewer than ``min_count`` times share the sy
 probability is divided among them by their own counts.
 
 A string is a pair of ids from the level before: its ``head``, the context, lacks the last symbol,
-and its ``tail`` the first. Level by level, blocks of texts count their strings, the divergence test
-runs on the totals, and each block looks up what the new level adds to the scores of its texts.
+and its ``tail`` the first. Level by level, blocks of texts have their strings counted and numbered,
+and keep for each place only the longest frequent string that ends there. That string names all the
+shorter ones, so one last lookup gives what the whole tree adds to the scores of a block's texts.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
+from functools import partial, reduce
+from typing import NamedTuple, Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltledger.llm.arrays import item_sums, list_column, owners, ranges
+from voltledger.llm.arrays import item_sums, list_column, offsets_of, ranges, text_slices
 from voltledger.llm.keys import join_facts, key_rows
 from voltledger.llm.shards import (
     CELLS,
     Arrays,
-    count_pairs,
     deliver,
     gather,
-    look_up_pairs,
+    look_up,
     map_cells,
+    number_pairs,
     pack,
 )
 from voltledger.llm.suffix_tree import DISCOUNT, START
-from voltledger.llm.tasks import Columns, map_texts
+from voltledger.llm.tasks import Batches, Columns, map_batches
 from voltledger.llm.words import split_words
 from voltledger.session import local_frame, shuffle_partitions
-from voltledger.sources.scratch import materialize, settle
+from voltledger.sources.scratch import materialize, release, settle
 
 END, RARE, FIRST_WORD = START + 1, START + 2, START + 3
 
-# No string has this tail, so it is free to mark the entry of a context itself.
-_ANY_TAIL = START
-_SHARD_TOKENS = 2**20
+# Every block sends a cell to every shard, so both are as large as a task can comfortably hold.
+_BLOCK_TOKENS = 3 * 2**18
+_SHARD_TOKENS = 3 * 2**19
 
 
 @dataclass(frozen=True)
@@ -73,45 +75,69 @@ class _Vocabulary:
 
 
 class _Block(NamedTuple):
-    """A chunk of texts, with their results so far.
+    """A run of texts, with their results so far.
 
-    ``states`` holds, for each place, the id of the newest level's string that ends there, or -1.
+    ``states`` points, for each place, into the distinct ``ids``: to the longest string so far that
+    ends there. Every level has greater ids than the one before.
     """
 
     states: np.ndarray
+    ids: np.ndarray
     offsets: np.ndarray
     keys: np.ndarray
     held_out: np.ndarray
     n_known: np.ndarray
     base_scores: np.ndarray
-    gains: np.ndarray
 
-    def string_ends(self) -> np.ndarray:
-        """Where the strings end, one symbol longer, whose head and tail are both in the level."""
-        return np.flatnonzero((self.states[:-1] >= 0) & (self.states[1:] > START)) + 1
+    def moved_to(self, states: np.ndarray, ids: np.ndarray) -> Self:
+        """The block with these states, and with those of the ids that they use."""
+        used = np.zeros(len(ids), bool)
+        used[states] = True
+        return self._replace(states=(used.cumsum() - 1)[states], ids=ids[used])
 
 
 def _new_id() -> Column:
     return F.monotonically_increasing_id() + FIRST_WORD
 
 
+def _joined_block(chunks: list[tuple]) -> Columns:
+    vocabularies, codes, *per_text = zip(*chunks)
+    lengths, keys, held_out = map(np.concatenate, per_text)
+    merged = pa.concat_arrays(vocabularies).dictionary_encode()
+    starts, slots = offsets_of([len(own) for own in vocabularies]), merged.indices.to_numpy()
+    words = np.concatenate([slots[start:][own] for start, own in zip(starts, codes)])
+    offsets = offsets_of(lengths + 2)
+    states = np.full(offsets[-1], END)
+    states[offsets[:-1]] = START
+    states[ranges(offsets[:-1] + 1, lengths)] = FIRST_WORD + words
+    block = _Block(states, np.arange(0), offsets, keys, held_out, *np.zeros((2, len(keys))))
+    whole = np.array([0, len(merged.dictionary)])
+    counts = np.bincount(words[np.repeat(~held_out, lengths)], minlength=whole[1])
+    lists = (list_column(values, whole) for values in (merged.dictionary, counts))
+    return [pack(*block)], *lists, [np.count_nonzero(~held_out)], [len(states)]
+
+
 def _split(rows: DataFrame) -> DataFrame:
     """Blocks whose states point into their own ``word`` list, with its training counts ``n``."""
 
-    def split(texts: pa.Array, keys: pa.Array, flags: pa.Array) -> Columns:
-        words, held_out = split_words(texts), flags.to_numpy(zero_copy_only=False)
-        offsets = words.offsets + 2 * np.arange(len(texts) + 1)
-        states = np.full(offsets[-1], END)
-        states[offsets[:-1]] = START
-        states[ranges(offsets[:-1] + 1, np.diff(words.offsets))] = FIRST_WORD + words.codes
-        block = _Block(states, offsets, keys.to_numpy(), held_out, *np.zeros((3, len(texts))))
-        whole = np.array([0, len(words.vocabulary)])
-        counts = np.bincount(words.codes[~held_out[owners(words.offsets)]], minlength=whole[1])
-        lists = (list_column(values, whole) for values in (words.vocabulary, counts))
-        return keys[:1], [pack(*block)], *lists, [np.count_nonzero(~held_out)], [len(states)]
-
-    schema = f"{CELLS}, word array<binary>, n array<long>, texts long, places long"
-    return materialize(map_texts(rows.select("value", "key", "held_out"), split, schema))
+    def split(batches: Batches) -> Iterator[Columns]:
+        chunks, places = [], 0
+        for chunk in (batch[part] for batch in batches for part in text_slices(batch["value"])):
+            words = split_words(chunk["value"])
+            labels = (np.array(chunk[name]) for name in ("key", "held_out"))
+            chunks.append((words.vocabulary, words.codes, np.diff(words.offsets), *labels))
+            places += len(words.codes) + 2 * len(chunk)
+            if places >= _BLOCK_TOKENS:
+                yield _joined_block(chunks)
+                chunks, places = [], 0
+        if chunks:
+            yield _joined_block(chunks)
+        # The worker lives on, and its later tasks need their memory in numpy, not in Arrow.
+        pa.default_memory_pool().release_unused()
+
+    schema = "cell binary, word array<binary>, n array<long>, texts long, places long"
+    blocks = map_batches(rows.select("value", "key", "held_out"), split, schema)
+    return materialize(blocks.withColumn("part", F.monotonically_increasing_id()))
 
 
 def _count_words(words: DataFrame, texts: int, min_count: int) -> _Vocabulary:
@@ -150,8 +176,10 @@ def _encode(blocks: DataFrame, words: DataFrame, vocabulary: _Vocabulary) -> Dat
             symbols[FIRST_WORD + slots], counts[FIRST_WORD + slots] = ids, totals
         log_chances = np.log10((counts + 1) / total)
         log_chances[START] = 0.0
+        codes, ids = pd.factorize(symbols)
         encoded = block._replace(
-            states=symbols[block.states],
+            states=codes[block.states],
+            ids=ids,
             n_known=item_sums(np.sign(counts)[block.states], block.offsets),
             base_scores=item_sums(log_chances[block.states], block.offsets),
         )
@@ -159,18 +187,34 @@ def _encode(blocks: DataFrame, words: DataFrame, vocabulary: _Vocabulary) -> Dat
 
     # A word has at most one row per block, so the common ones need no salt.
     known = join_facts(words.drop("n"), vocabulary.counts, "word", "inner")
-    return deliver(blocks, gather(known.select("part", "slot", "id", "n")), encode)
+    return deliver(blocks, materialize(gather(known.select("part", "slot", "id", "n"))), encode)
 
 
-def _training_strings(arrays: Arrays) -> Arrays:
+def _strings(first_id: int, arrays: Arrays) -> Arrays:
+    """The strings whose head and tail are both in the newest level, which begins at ``first_id``.
+
+    Heads, tails and training counts of the distinct ones; then where one ends, and which it is.
+    """
     block = _Block(*arrays)
-    ends = block.string_ends()
-    ends = ends[np.repeat(block.held_out == 0, np.diff(block.offsets))[ends]]
-    return [block.states[ends - 1], block.states[ends]]
+    states, newest = block.states, block.ids >= first_id
+    ends = np.flatnonzero(newest[states[:-1]] & (newest & (block.ids != START))[states[1:]]) + 1
+    codes, pairs = pd.factorize(states[ends - 1] * len(block.ids) + states[ends])
+    training = np.repeat(block.held_out == 0, np.diff(block.offsets))[ends]
+    heads, tails = (block.ids[own] for own in np.divmod(pairs, len(block.ids)))
+    counts = np.bincount(codes[training], minlength=len(pairs))
+    return [heads, tails, *(own.astype(np.int32) for own in (counts, ends, codes))]
+
+
+def _descend(arrays: Arrays, strings: Arrays, ids: np.ndarray) -> _Block:
+    """Move every place at which a frequent one of the ``strings`` ends on to that string."""
+    block, (*_, ends, codes) = _Block(*arrays), strings
+    frequent = (ids >= 0)[codes]
+    block.states[ends[frequent]] = len(block.ids) + codes[frequent]
+    return block.moved_to(block.states, np.append(block.ids, ids))
 
 
 def _next_level(strings: DataFrame, last: DataFrame, price: float) -> DataFrame:
-    """Give each string an ``id``, its ``chance``, and the ``backoff`` of its context, if retained.
+    """Give each string its ``chance``, and the ``backoff`` of its context, if retained.
 
     ``weight`` is the log10 of the chance over what backing off would give. A context's count times
     its divergence from its parent must exceed ``price`` for each probability that it states.
@@ -178,7 +222,7 @@ def _next_level(strings: DataFrame, last: DataFrame, price: float) -> DataFrame:
     n, seen, inherited, backoff = map(F.col, ("n", "seen", "inherited", "backoff"))
     strings = join_facts(strings, last.select("id", "n").toDF("head", "seen"), "head")
     strings = join_facts(strings, last.select("id", "chance").toDF("tail", "inherited"), "tail")
-    strings = materialize(strings.withColumn("id", _new_id()))
+    strings = materialize(strings)
     gain, own = n * F.log(n / (seen * inherited)), (n - DISCOUNT) / seen
     differs = gain - (n - seen * inherited) > price
 
@@ -195,33 +239,37 @@ def _next_level(strings: DataFrame, last: DataFrame, price: float) -> DataFrame:
     return level.drop("seen", "inherited")
 
 
-def _descend(blocks: DataFrame, level: DataFrame, shards: int) -> DataFrame:
-    """Move the blocks' states on to this level, and add its weights and backoffs to their gains."""
+def _weights(levels: list[DataFrame]) -> DataFrame:
+    """By ``id``, the ``weight`` that a string and all its tails add to a score, unless that is 0.
 
-    def strings_and_contexts(arrays: Arrays) -> Arrays:
-        block = _Block(*arrays)
-        ends, contexts = block.string_ends(), block.states[block.states >= 0]
-        tails = np.append(block.states[ends], np.full(len(contexts), _ANY_TAIL))
-        return [np.append(block.states[ends - 1], contexts), tails]
+    Each adds its own weight, and the backoff that it imposes as the context of the next symbol.
+    """
+    totals = []
+    for level, deeper in zip(levels, [*levels[1:], None]):
+        terms = [level.select("id", "weight").where(F.col("weight") != 0)]
+        if deeper is not None:
+            retained = deeper.where(F.isnotnull("backoff")).groupBy("head")
+            terms.append(retained.agg(F.log10(F.max("backoff"))))
+        if totals:
+            tails, shorter = level.select("id", "tail"), totals[-1].toDF("tail", "weight")
+            terms.append(join_facts(tails, shorter, "tail", "inner").drop("tail"))
+        summed = reduce(DataFrame.union, terms).groupBy("id").agg(F.sum("weight").alias("weight"))
+        totals.append(materialize(summed))
+    return reduce(DataFrame.union, totals)
 
-    def update(arrays: Arrays, ids: np.ndarray, weights: np.ndarray) -> _Block:
-        block = _Block(*arrays)
-        ends, size = block.string_ends(), len(block.states)
-        states, gains = np.full(size, -1), np.zeros(size)
-        states[ends], gains[ends] = ids[: len(ends)], weights[: len(ends)]
-        gains[block.states >= 0] += weights[len(ends) :]
-        return block._replace(states=states, gains=block.gains + item_sums(gains, block.offsets))
 
-    retained = level.where(F.isnotnull("backoff")).groupBy("head").agg(F.max("backoff").alias("by"))
-    backoffs = retained.select("head", F.lit(_ANY_TAIL), F.lit(-1), F.log10("by"))
-    entries = level.select("head", "tail", "id", "weight").union(backoffs)
-    return look_up_pairs(blocks, strings_and_contexts, shards, entries, update)
+def _ids(arrays: Arrays) -> np.ndarray:
+    return _Block(*arrays).ids
 
 
-def _results(_: int, arrays: Arrays) -> Columns:
+def _scored(arrays: Arrays, weights: np.ndarray) -> Arrays:
     block = _Block(*arrays)
-    n_tokens, scores = np.diff(block.offsets) - 1, block.base_scores + block.gains
-    return block.keys, n_tokens, block.n_known, block.base_scores, scores
+    scores = block.base_scores + item_sums(weights[block.states], block.offsets)
+    return [block.keys, np.diff(block.offsets) - 1, block.n_known, block.base_scores, scores]
+
+
+def _results(_: int, scored: Arrays) -> Columns:
+    return scored
 
 
 def _scores(rows: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -230,19 +278,26 @@ def _scores(rows: DataFrame, settings: TreeSettings) -> DataFrame:
     listed = split.select("part", F.posexplode(F.arrays_zip("word", "n")).alias("slot", "entry"))
     words = listed.select("part", "slot", "entry.word", "entry.n")
     vocabulary = _count_words(words, texts, settings.min_count)
-    blocks = materialize(_encode(split.select("part", "cell"), words, vocabulary))
+    blocks = settle(partial(_encode, split.select("part", "cell"), words, vocabulary))
+    release(split)
 
     shards = max(shuffle_partitions(rows.sparkSession), math.ceil(places / _SHARD_TOKENS))
-    level, price = _root(vocabulary), settings.penalty * math.log(max(vocabulary.tokens + texts, 1))
+    price = settings.penalty * math.log(max(vocabulary.tokens + texts, 1))
+    levels = [_root(vocabulary).withColumn("weight", F.lit(0.0))]
+    first_id, last_id = START, levels[0].agg(F.max("id")).first()[0]
     for _ in range(settings.depth):
-        strings = count_pairs(blocks, _training_strings, shards, settings.min_count)
-        level = settle(partial(_next_level, strings, level, price))
-        if level.isEmpty():
+        candidates, first_id = partial(_strings, first_id), last_id + 1
+        numbered = number_pairs(blocks, candidates, _descend, shards, settings.min_count, first_id)
+        release(blocks)
+        blocks, strings = numbered
+        if (last_id := strings.agg(F.max("id")).first()[0]) is None:
             break
-        blocks = materialize(_descend(blocks, level, shards))
+        levels.append(settle(partial(_next_level, strings, levels[-1], price)))
+        release(strings)
 
+    scored = look_up(blocks, _ids, _scored, shards, _weights(levels))
     schema = "key long, n_tokens long, n_known long, base_score double, score double"
-    return join_facts(rows.drop("value"), map_cells(blocks, _results, schema)).select(
+    return join_facts(rows.drop("value"), map_cells(scored, _results, schema)).select(
         "id",
         "held_out",
         "n_tokens",

@@ -1,12 +1,14 @@
-"""Counting and looking up pairs of numbers, in tables too large for any one machine.
+"""Numbering pairs and looking up numbers, in tables too large for any one machine.
 
 Numbers travel in rows of ``part`` and ``cell``, where a cell holds a few compressed arrays. A block
 of input names each of its distinct pairs once, to the shard that a hash of the pair picks. So even
-the commonest pair adds only one entry per block to its shard.
+the commonest pair adds only one entry per block to its shard. A shard replies in the order in which
+it was asked, so that no pair travels twice.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -16,33 +18,51 @@ from pyspark.sql import functions as F
 
 from voltledger.llm.arrays import changes
 from voltledger.llm.tasks import Batches, Columns, map_batches, map_groups
+from voltledger.sources.scratch import materialize, release
 
 Arrays = list[np.ndarray]
 
 CELLS = "part long, cell binary"
 
 _PRIME = 2**31 - 1
+_NO_BLOCK = -1
 
 
 def pack(*arrays: np.ndarray) -> bytes:
-    """One cell of whole or floating numbers. Bytes of equal rank lie together, to compress well."""
-    floating = [array.dtype == np.float64 for array in arrays]
-    bits = (array.view(np.int64) if flag else array for array, flag in zip(arrays, floating))
-    header = [len(arrays), *floating, *map(len, arrays)]
-    data = np.concatenate([header, *bits], dtype="<i8").view(np.uint8).reshape(-1, 8).T.ravel()
+    """One cell of whole or floating numbers.
+
+    Bytes of equal rank lie together, to compress well, and ranks that hold only zeros are left out.
+    """
+    header, planes = [len(arrays)], []
+    for array in arrays:
+        floating = array.dtype == np.float64
+        bits = np.ascontiguousarray(array.view(np.int64) if floating else array, "<i8")
+        used = int(np.bitwise_or.reduce(bits))
+        header += [floating, len(bits), used]
+        planes += [bits.view(np.uint8)[rank::8] for rank in _ranks(used)]
+    data = np.concatenate([np.array(header, "<i8").view(np.uint8), *planes])
     return len(data).to_bytes(8) + pa.compress(data, "zstd", asbytes=True)
 
 
 def unpack(cell: bytes) -> Arrays:
     """The arrays of a cell, as 64-bit numbers."""
-    data = np.frombuffer(pa.decompress(cell[8:], int.from_bytes(cell[:8]), "zstd"), np.uint8)
-    numbers = np.stack(data.reshape(8, -1), axis=1).view("<i8").ravel()
-    floating, lengths, values = np.split(numbers[1:], [numbers[0], 2 * numbers[0]])
-    arrays = np.split(values, lengths.cumsum()[:-1])
-    return [array.view(np.float64) if flag else array for array, flag in zip(arrays, floating)]
+    size = int.from_bytes(cell[:8])
+    data = np.frombuffer(pa.decompress(cell[8:], size, "zstd", asbytes=True), np.uint8)
+    arrays, start = [], 8 + 24 * int(data[:8].view("<i8")[0])
+    for floating, length, used in data[8:start].view("<i8").reshape(-1, 3).tolist():
+        whole = np.zeros(8 * length, np.uint8)
+        for rank in _ranks(used):
+            whole[rank::8] = data[start : start + length]
+            start += length
+        arrays.append(whole.view("<f8" if floating else "<i8"))
+    return arrays
+
 
+def _ranks(bits: int) -> list[int]:
+    return [rank for rank in range(8) if (bits >> 8 * rank) & 0xFF]
 
-def _shard(head: Column | np.ndarray, tail: Column | np.ndarray, count: int) -> Column | np.ndarray:
+
+def _shard(head: Column | np.ndarray, tail: np.ndarray | int, count: int) -> Column | np.ndarray:
     return (head % _PRIME * 663_608_941 + tail % _PRIME * 889_516_853) % _PRIME % count
 
 
@@ -55,16 +75,27 @@ def _numbered(heads: np.ndarray, tails: np.ndarray) -> tuple[np.ndarray, np.ndar
     return codes, places
 
 
-def _dealt(shards: int, *columns: np.ndarray, label: int = 0) -> Columns:
-    """A cell of the label and columns for each shard. The first two columns hold the pairs."""
-    shard = _shard(*columns[:2], shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
+def _order(shard: np.ndarray) -> np.ndarray:
+    return np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
+
+
+def _dealt(sender: int, shard: np.ndarray, *columns: np.ndarray) -> Columns:
+    """For each shard, a cell of the sender and of its share of the columns."""
+    order = _order(shard)
     starts = np.flatnonzero(changes(shard[order]))
     picks = (order[start:stop] for start, stop in pairwise([*starts, len(order)]))
-    cells = [pack(np.array([label]), *(column[own] for column in columns)) for own in picks]
+    cells = [pack(np.array([sender]), *(column[own] for column in columns)) for own in picks]
     return shard[order[starts]], cells
 
 
+def _undealt(shard: np.ndarray, replies: dict[int, np.ndarray], dtype: type) -> np.ndarray:
+    """The shards' replies to what was dealt, in the first order; 0 where a shard gave none."""
+    order, values = _order(shard), np.zeros(len(shard), dtype)
+    for start, reply in zip(np.searchsorted(shard[order], list(replies)), replies.values()):
+        values[order[start : start + len(reply)]] = reply
+    return values
+
+
 def map_cells(
     cells: DataFrame, compute: Callable[[int, Arrays], Columns], schema: str
 ) -> DataFrame:
@@ -109,64 +140,100 @@ def deliver(
     return map_groups(both, ["part"], ["is_sent"], run, CELLS)
 
 
-def count_pairs(
-    blocks: DataFrame, pairs_of: Callable[[Arrays], Arrays], shards: int, min_count: int
-) -> DataFrame:
-    """``head``, ``tail`` and ``n`` of every pair that occurs ``min_count`` times in all blocks."""
+class Numbered(NamedTuple):
+    """The new ``blocks``, and ``id``, ``head``, ``tail`` and ``n`` of the frequent ``pairs``."""
+
+    blocks: DataFrame
+    pairs: DataFrame
 
-    def count_in_block(_: int, block: Arrays) -> Columns:
-        heads, tails = pairs_of(block)
-        codes, places = _numbered(heads, tails)
-        return _dealt(shards, heads[places], tails[places], np.bincount(codes))
+
+def number_pairs(
+    blocks: DataFrame,
+    pairs_of: Callable[[Arrays], Arrays],
+    update: Callable[[Arrays, Arrays, np.ndarray], Iterable[np.ndarray]],
+    shards: int,
+    min_count: int,
+    first_id: int,
+) -> Numbered:
+    """Give an id, from ``first_id`` on, to every pair that all blocks count ``min_count`` times.
+
+    ``pairs_of(block)`` begins with the heads, tails and counts of a block's distinct pairs. Then
+    ``update(block, pairs, ids)`` makes the new block, where id -1 marks a pair that is too rare.
+    No block's ``part`` may be negative.
+    """
+
+    def ask(part: int, block: Arrays) -> Columns:
+        heads, tails, counts, *_ = pairs_of(block)
+        return _dealt(part, _shard(heads, tails, shards), heads, tails, counts)
+
+    def ids_of(places: np.ndarray, shard: int) -> np.ndarray:
+        return np.where(places > 0, first_id + (places - 1) * shards + shard, -1)
+
+    def reply(shard: int, questions: Iterable[Arrays]) -> Columns:
+        senders, *columns = zip(*questions)
+        cuts = np.cumsum([len(own) for own in columns[0]])[:-1]
+        heads, tails, counts = (np.concatenate(columns.pop(0)) for _ in range(3))
+        codes, firsts = _numbered(heads, tails)
+        totals = np.bincount(codes, counts).astype(np.int64)
+        kept = totals >= max(min_count, 1)
+        places = kept.cumsum() * kept
+        cells = [pack(np.array([shard]), own) for own in np.split(places[codes], cuts)]
+        rows = firsts[kept]
+        frequent = pack(ids_of(places[kept], shard), heads[rows], tails[rows], totals[kept])
+        return np.append(senders, _NO_BLOCK), [*cells, frequent]
 
     def add_up(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
         for start, stop in pairwise(offsets):
-            cells = (unpack(cell.as_py()) for cell in batch["cell"][start:stop])
-            _, heads, tails, counts = map(np.concatenate, zip(*cells))
-            codes, places = _numbered(heads, tails)
-            totals = np.bincount(codes, counts).astype(np.int64)
-            kept = totals >= min_count
-            yield heads[places[kept]], tails[places[kept]], totals[kept]
+            questions = (unpack(cell.as_py()) for cell in batch["cell"][start:stop])
+            yield reply(batch["part"][start].as_py(), questions)
+
+    def take_in(part: int, block: Arrays, replies: list[Arrays]) -> Iterator[tuple[int, bytes]]:
+        pairs = pairs_of(block)
+        by_shard = {shard: ids_of(places, shard) for (shard,), places in replies}
+        ids = _undealt(_shard(*pairs[:2], shards), by_shard, np.int64)
+        yield part, pack(*update(block, pairs, ids))
 
-    partial = map_cells(blocks, count_in_block, CELLS)
-    return map_groups(partial, ["part"], [], add_up, "head long, tail long, n long")
+    def list_pairs(_: int, frequent: Arrays) -> Columns:
+        return frequent
 
+    counted = materialize(map_groups(map_cells(blocks, ask, CELLS), ["part"], [], add_up, CELLS))
+    is_reply = F.col("part") != _NO_BLOCK
+    pairs = map_cells(counted.where(~is_reply), list_pairs, "id long, head long, tail long, n long")
+    updated = deliver(blocks, counted.where(is_reply), take_in)
+    numbered = Numbered(materialize(updated), materialize(pairs))
+    release(counted)
+    return numbered
 
-def look_up_pairs(
+
+def look_up(
     blocks: DataFrame,
-    pairs_of: Callable[[Arrays], Arrays],
+    ids_of: Callable[[Arrays], np.ndarray],
+    update: Callable[[Arrays, np.ndarray], Iterable[np.ndarray]],
     shards: int,
     table: DataFrame,
-    update: Callable[[Arrays, np.ndarray, np.ndarray], Iterable[np.ndarray]],
 ) -> DataFrame:
-    """The blocks after ``update(block, ids, weights)``, which gets one entry for each pair.
+    """The blocks after ``update(block, weights)``, with a weight for each of a block's ids.
 
-    ``table`` has one ``id`` and ``weight`` per ``head`` and ``tail``. Other pairs get -1 and 0.
+    ``table`` has one ``weight`` per ``id``. Other ids get 0.
     """
 
     def ask(part: int, block: Arrays) -> Columns:
-        heads, tails = pairs_of(block)
-        _, places = _numbered(heads, tails)
-        return _dealt(shards, heads[places], tails[places], np.arange(len(places)), label=part)
+        ids = ids_of(block)
+        return _dealt(part, _shard(ids, 0, shards), ids)
 
-    def answer(_: int, shard: Arrays, questions: list[Arrays]) -> Iterator[tuple[int, bytes]]:
+    def reply(shard: int, stored: Arrays, questions: list[Arrays]) -> Iterator[tuple[int, bytes]]:
         if not questions:
             return
-        own_heads, own_tails, ids, weights = shard
-        senders, heads, tails, slots = zip(*questions)
-        codes, _ = _numbered(np.hstack([own_heads, *heads]), np.hstack([own_tails, *tails]))
-        matches = np.split(codes[len(ids) :], np.cumsum([len(own) for own in slots])[:-1])
-        for (sender,), own, rows in zip(senders, slots, matches):
-            if len(found := np.flatnonzero(rows < len(ids))):
-                yield sender, pack(own[found], ids[rows[found]], weights[rows[found]])
-
-    def take_in(part: int, block: Arrays, answers: list[Arrays]) -> Iterator[tuple[int, bytes]]:
-        codes, places = _numbered(*pairs_of(block))
-        ids, weights = np.full(len(places), -1), np.zeros(len(places))
-        for slots, found_ids, found_weights in answers:
-            ids[slots], weights[slots] = found_ids, found_weights
-        yield part, pack(*update(block, ids[codes], weights[codes]))
-
-    part = _shard(F.col("head"), F.col("tail"), shards).alias("part")
-    stored = gather(table.select(part, "head", "tail", "id", "weight"))
-    return deliver(blocks, deliver(stored, map_cells(blocks, ask, CELLS), answer), take_in)
+        senders, asked = zip(*questions)
+        weights = np.append(stored[1], 0.0)[pd.Index(stored[0]).get_indexer(np.concatenate(asked))]
+        cuts = np.cumsum([len(own) for own in asked])[:-1]
+        for (sender,), own in zip(senders, np.split(weights, cuts)):
+            yield sender, pack(np.array([shard]), own)
+
+    def take_in(part: int, block: Arrays, replies: list[Arrays]) -> Iterator[tuple[int, bytes]]:
+        by_shard = {shard: weights for (shard,), weights in replies}
+        weights = _undealt(_shard(ids_of(block), 0, shards), by_shard, np.float64)
+        yield part, pack(*update(block, weights))
+
+    stored = gather(table.select(_shard(F.col("id"), 0, shards).alias("part"), "id", "weight"))
+    return deliver(blocks, deliver(stored, map_cells(blocks, ask, CELLS), reply), take_in)

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from voltledger.session import session_defaults
 from voltledger.sources.files import TemporaryFolder
 
 _scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 # Once rows are written, nothing reads the shuffles that made them again.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -56,7 +58,9 @@ def _write(rows: DataFrame, owner: list[TemporaryFolder]) -> DataFrame:
     owner.append(folder)
     with session_defaults(spark, _FREE_SHUFFLES):
         rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    written = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folders[written] = folder
+    return written
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -68,6 +72,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write(rows, _scope.get([]))
 
 
+def release(*tables: DataFrame) -> None:
+    """Free these results of ``materialize`` or ``settle`` now. They cannot be read afterwards."""
+    for table in tables:
+        _folders.pop(table).remove()
+
+
 def settle(build: Callable[[], DataFrame]) -> DataFrame:
     """Materialize the result of ``build``, and free all that it materialized on the way."""
     owner = _scope.get([])
