@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from voltledger.schema import KEY
 from voltledger.session import run_together
 from voltledger.sizing import rows_scanned
-from voltledger.sources.buckets import ROWS, buckets_of
+from voltledger.sources.buckets import ROWS, buckets_holding
 from voltledger.sources.snapshots import Snapshot
 
 _SHOWN = ("id", KEY, "county", "city", "zip_code", "latitude", "longitude", "make", "model")
@@ -19,8 +19,8 @@ _log = logging.getLogger(__name__)
 
 def rows_with_key(snapshot: Snapshot, key: str) -> DataFrame:
     """The rows of one vehicle key, from its bucket alone if the table has buckets."""
-    buckets = buckets_of(snapshot, snapshot.spark.range(1).select(F.lit(key).alias(KEY)))
-    rows = buckets.read() if buckets.chosen else snapshot.read(ROWS)
+    buckets = buckets_holding(snapshot, snapshot.spark.range(1).select(F.lit(key).alias(KEY)))
+    rows = buckets.read() if buckets else snapshot.read(ROWS)
     return rows.where(F.col(KEY) == key)
 
 

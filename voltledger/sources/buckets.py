@@ -11,7 +11,7 @@ import re
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,9 @@ ROWS = "registrations"
 LOCATION = "location"
 BUCKET_BYTES = 2**27
 
+# One task sorts a bucket, and a row that takes 25 bytes in its file takes hundreds there.
+BUCKET_ROWS = 250_000
+
 _MAX_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 _BUCKET_FILE = re.compile(r"part-.*_(\d+)\.c\d+[^_/]*parquet")
 _OUTGROWN = 4
@@ -125,10 +128,12 @@ class Buckets:
         return draft
 
 
-def _fitting_count(snapshot: Snapshot, added_bytes: int = 0) -> int:
-    by_size = math.ceil((size_in_bytes(snapshot.read(ROWS)) + added_bytes) / BUCKET_BYTES)
+def _fitting_count(snapshot: Snapshot, *added: DataFrame) -> int:
+    tables = [snapshot.read(ROWS), *added]
+    by_size = math.ceil(sum(map(size_in_bytes, tables)) / BUCKET_BYTES)
+    rows = reduce(DataFrame.union, (table.select() for table in tables)).count()
     most = int(snapshot.spark.conf.get(_MAX_BUCKETS))
-    return min(most, max(_layout(snapshot).min_buckets, by_size))
+    return min(most, max(_layout(snapshot).min_buckets, by_size, math.ceil(rows / BUCKET_ROWS)))
 
 
 def all_buckets(snapshot: Snapshot) -> Buckets:
@@ -136,11 +141,17 @@ def all_buckets(snapshot: Snapshot) -> Buckets:
     return Buckets(snapshot, _fitting_count(snapshot))
 
 
+def buckets_holding(snapshot: Snapshot, rows: DataFrame) -> Buckets | None:
+    """The buckets of these rows' keys as the table lies now; None if it has no buckets."""
+    if not (count := snapshot.parts[ROWS].get("buckets")):
+        return None
+    numbers = rows.where(F.isnotnull(KEY)).select(_bucket_of(KEY, count)).distinct()
+    return Buckets(snapshot, count, {number for (number,) in numbers.collect()})
+
+
 def buckets_of(snapshot: Snapshot, rows: DataFrame) -> Buckets:
     """The buckets of these rows' keys; the whole table if it has none, or has outgrown them."""
-    count = snapshot.parts[ROWS].get("buckets", 0)
-    fitting = _fitting_count(snapshot, size_in_bytes(rows))
-    if fitting > _OUTGROWN * count:
+    fitting = _fitting_count(snapshot, rows)
+    if fitting > _OUTGROWN * snapshot.parts[ROWS].get("buckets", 0):
         return Buckets(snapshot, fitting)
-    numbers = rows.where(F.isnotnull(KEY)).select(_bucket_of(KEY, count)).distinct()
-    return Buckets(snapshot, count, {number for (number,) in numbers.collect()})
+    return buckets_holding(snapshot, rows)
