@@ -48,3 +48,21 @@ def assert_small_buckets(spark, data_dir, tmp_path, monkeypatch):
 
 def test_a_table_in_map_order_has_buckets_for_its_rows(assert_small_buckets):
     assert_small_buckets(queries.lookups_after_loads)
+
+
+def test_a_lenient_load_reduces_its_records_in_many_tasks(
+    spark, assert_small_buckets, settings, monkeypatch
+):
+    files = []
+
+    def watched(rows):
+        written = scratch.materialize(rows)
+        files.append(len(written.inputFiles()))
+        return written
+
+    monkeypatch.setattr(sizing, "TASK_ROWS", 2, raising=False)
+    monkeypatch.setattr(loads, "materialize", watched)
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        before = dict(spark.conf.getAll)
+        assert_small_buckets(queries.load_with_quarantine)
+        assert files[-1] > 12 and dict(spark.conf.getAll) == before

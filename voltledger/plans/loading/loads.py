@@ -19,6 +19,7 @@ from voltledger.operators.numbering import number_positions
 from voltledger.plans.loading.cleaning import clean_records
 from voltledger.plans.loading.staging import ORIGIN, StagedLoads
 from voltledger.schema import KEY, REGISTRATIONS
+from voltledger.sizing import bounded_tasks
 from voltledger.sources.buckets import buckets_of
 from voltledger.sources.scratch import materialize, scratch_scope
 from voltledger.sources.snapshots import Snapshot
@@ -75,7 +76,8 @@ def draft_loads(snapshot: Snapshot, staged: StagedLoads) -> DraftedLoads:
         return DraftedLoads(snapshot.write(append=report), nothing)
 
     cleaned = clean_records(net_changes(staged.accepted_records(), KEY, ORIGIN))
-    changes = materialize(draw_ids(cleaned, staged, last_id).drop("record_no"))
+    with bounded_tasks(cleaned.sparkSession, accepted):
+        changes = materialize(draw_ids(cleaned, staged, last_id).drop("record_no"))
     rows, buckets = changes.select(REGISTRATIONS.names), buckets_of(snapshot, changes)
     keyed = rows.where(has_key()).repartition(buckets.count, KEY)
     merged = upsert(buckets.read(), keyed, KEY, lasting=["id", "created_at"])

@@ -3,14 +3,23 @@
 The checks look at the sizes of a DataFrame's files, as ``explain("cost")`` shows them.
 """
 
+import math
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from voltledger.session import shuffle_partitions
 
 # Compressed files grow many times over in memory, so a generous session threshold is not followed.
 MAX_BROADCAST_BYTES = 16 * 2**20
 
+# What one task may have to sort: so many shuffled rows, or so much of compressed files.
+TASK_ROWS = 500_000
+TASK_FILE_BYTES = 16 * 2**20
+
 # By default Spark makes no file split smaller than this.
 _LEAST_SPLIT_BYTES = 2**22
 
@@ -54,6 +63,30 @@ def use_all_cores(table: DataFrame) -> DataFrame:
     return table.repartition(cores) if leaves_cores_idle else table
 
 
+@contextmanager
+def bounded_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Within the block, cut scans, and shuffles of so many rows, into tasks that sort in memory.
+
+    A session that asks for even smaller tasks gets them.
+    """
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    bounds = {
+        "spark.sql.files.maxPartitionBytes": min(split_bytes, TASK_FILE_BYTES),
+        "spark.sql.shuffle.partitions": max(shuffle_partitions(spark), math.ceil(rows / TASK_ROWS)),
+    }
+    before = {key: spark.conf.get(key, None) for key in bounds}
+    try:
+        for key, value in bounds.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def rows_scanned(table: DataFrame) -> int:
     """Run a filter on one table, and return how many rows its scan, if any, could not skip."""
     execution = table.select("*")._jdf.queryExecution()
