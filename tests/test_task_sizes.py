@@ -66,3 +66,16 @@ def test_a_lenient_load_reduces_its_records_in_many_tasks(
         before = dict(spark.conf.getAll)
         assert_small_buckets(queries.load_with_quarantine)
         assert files[-1] > 12 and dict(spark.conf.getAll) == before
+
+
+def test_the_ledger_compares_keys_in_many_tasks(spark, assert_small_buckets, monkeypatch):
+    widths = []
+
+    def watched(rows):
+        widths.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return scratch.materialize(rows)
+
+    monkeypatch.setattr(sizing, "TASK_ROWS", 20, raising=False)
+    monkeypatch.setattr(resuming, "materialize", watched)
+    assert_small_buckets(queries.resume_stopped_loads)
+    assert max(widths) == 20

@@ -11,6 +11,7 @@ from voltledger.functions.vehicles import has_key
 from voltledger.operators.ordered import max_before, ordered_scan, sum_before
 from voltledger.plans.loading.loads import draft_loads
 from voltledger.plans.loading.staging import StagedLoads
+from voltledger.sizing import bounded_tasks
 from voltledger.sources.scratch import materialize, scratch_scope
 from voltledger.sources.snapshots import Snapshot
 from voltledger.sources.stored_table import ROWS, StoredTable
@@ -27,8 +28,10 @@ def ledger_entries(loads: DataFrame, stored: DataFrame, inserted: DataFrame) ->
     )
     start = stored.agg(*measures).first()
     added = loads.join(inserted.groupBy("load_id").agg(*measures), "load_id", "left")
+    with bounded_tasks(added.sparkSession, start.rows):
+        added = materialize(added.fillna(0, ["rows", "keyless"]))
     running = ordered_scan(
-        materialize(added.fillna(0, ["rows", "keyless"])),
+        added,
         [],
         ["load_id"],
         earlier_rows=sum_before("rows"),
