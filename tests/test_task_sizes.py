@@ -79,3 +79,7 @@ def test_the_ledger_compares_keys_in_many_tasks(spark, assert_small_buckets, mon
     monkeypatch.setattr(resuming, "materialize", watched)
     assert_small_buckets(queries.resume_stopped_loads)
     assert max(widths) == 20
+
+
+def test_a_feed_load_makes_buckets_for_its_rows(assert_small_buckets):
+    assert_small_buckets(queries.load_feed_records)
