@@ -83,3 +83,7 @@ def test_the_ledger_compares_keys_in_many_tasks(spark, assert_small_buckets, mon
 
 def test_a_feed_load_makes_buckets_for_its_rows(assert_small_buckets):
     assert_small_buckets(queries.load_feed_records)
+
+
+def test_an_export_load_makes_buckets_for_its_rows(assert_small_buckets):
+    assert_small_buckets(queries.load_export_files)
