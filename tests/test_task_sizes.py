@@ -87,3 +87,7 @@ def test_a_feed_load_makes_buckets_for_its_rows(assert_small_buckets):
 
 def test_an_export_load_makes_buckets_for_its_rows(assert_small_buckets):
     assert_small_buckets(queries.load_export_files)
+
+
+def test_a_small_load_finds_more_than_the_least_number_of_buckets(assert_small_buckets):
+    assert_small_buckets(queries.upsert_small_load, buckets=8)
