@@ -91,3 +91,19 @@ def test_an_export_load_makes_buckets_for_its_rows(assert_small_buckets):
 
 def test_a_small_load_finds_more_than_the_least_number_of_buckets(assert_small_buckets):
     assert_small_buckets(queries.upsert_small_load, buckets=8)
+
+
+def test_small_and_large_exports_come_from_one_listing(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    (inbox / "1.json").write_text("{}")
+    (inbox / "2.json").write_text(" " * 100)
+    files, found = landing.stream_landed_exports(spark, inbox, chunk_bytes=1), []
+
+    def keep(batch, _):
+        found.extend(rows_of(batch, "file_id", "body", "length", F.isnotnull("uri")))
+
+    writer = files.writeStream.option("checkpointLocation", str(tmp_path / "progress"))
+    query = writer.foreachBatch(keep).trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sorted(found) == [(1, "{}", None, False), (2, None, 100, True)]
+    assert len(query.lastProgress["sources"]) == 1

@@ -36,6 +36,14 @@ _FOLDER_OPTIONS = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
 _FILE_NAME = r"/(-?[0-9]+)(?:_([^/]+))?\.json$"
 _CHUNKS_IN_LARGE_FILE = 8
 
+# A union of two DataFrames would make two sources of one stream, and each would list every file.
+_TWO_READS_OF_ONE_SOURCE = """
+    WITH found AS (SELECT * FROM {files})
+    SELECT path, modificationTime, content, NULL AS uri, NULL AS length FROM found WHERE is_small
+    UNION ALL
+    SELECT path, modificationTime, NULL, uri, length FROM found
+"""
+
 # Hadoop's names for the scheme that Arrow calls s3.
 _S3_SCHEMES = r"\As3[an]:"
 
@@ -145,9 +153,9 @@ def _is_large(chunk_bytes: int) -> Column:
     return F.col("length") > _CHUNKS_IN_LARGE_FILE * chunk_bytes
 
 
-def _with_addresses(found: DataFrame, folder: str) -> DataFrame:
+def _with_addresses(found: DataFrame, folder: str, *columns: Column) -> DataFrame:
     uri = F.regexp_replace("uri", _S3_SCHEMES, "s3:")
-    return _identified(found, folder, uri.alias("uri"), "length")
+    return _identified(found, folder, *columns, uri.alias("uri"), "length")
 
 
 def read_landed_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,9 +207,10 @@ def stream_landed_exports(
     """
     options = _FOLDER_OPTIONS | FILES_OF_ANY_AGE
     files = spark.readStream.load(str(folder), "binaryFile", _FILE_SCHEMA, **options)
-    small = _with_bodies(files.where(~_is_large(chunk_bytes)), folder)
+    is_large = _is_large(chunk_bytes)
+    files = files.withColumns({"uri": F.col("_metadata.file_path"), "is_small": ~is_large})
+    both = spark.sql(_TWO_READS_OF_ONE_SOURCE, files=files)
 
     # This filter must stay out of the scan, which recurses for every file that it passes over.
-    sized = with_fenced_column(_without_content(files), "is_large", _is_large(chunk_bytes))
-    large = _with_addresses(sized.where("is_large"), folder)
-    return small.unionByName(large, allowMissingColumns=True)
+    once = with_fenced_column(both, "is_wanted", F.isnull("uri") | is_large).where("is_wanted")
+    return _with_addresses(once, folder, F.col("content").cast("string").alias("body"))

@@ -19,6 +19,9 @@ from voltledger.streaming.keyed_part import KeyedPart
 _REJECTED = "rejected_files"
 _EMPTY = "empty_files"
 
+# A task reads hundreds of small files, so the driver need not be told on which hosts each one lies.
+_SETTINGS = {**SMALL_FILE_SETTINGS, "spark.sql.sources.ignoreDataLocality": "true"}
+
 # A record without a key stands for itself. A late file loses because its number is lower.
 _ORIGIN = ("file_id", "record_no")
 _VEHICLES = KeyedPart("vehicles", keys=(KEY, "keyless_origin"), version=_ORIGIN)
@@ -51,7 +54,7 @@ def _upsert_batch(snapshot: Snapshot, files: DataFrame) -> Snapshot:
 
 def upsert_exports(files: DataFrame, location: str) -> StreamJob:
     """Validate each arriving file as a whole, and upsert the records of the sound ones."""
-    return StreamJob(files, location, _upsert_batch, SMALL_FILE_SETTINGS)
+    return StreamJob(files, location, _upsert_batch, _SETTINGS)
 
 
 def record_empty_files(spark: SparkSession, inbox: str, location: str) -> None:
