@@ -107,3 +107,20 @@ def test_small_and_large_exports_come_from_one_listing(spark, tmp_path):
     query.awaitTermination()
     assert sorted(found) == [(1, "{}", None, False), (2, None, 100, True)]
     assert len(query.lastProgress["sources"]) == 1
+
+
+def test_a_download_lands_whole_without_sorting_its_content(frames, tmp_path, monkeypatch):
+    write, sorted_sizes = landing._write_files, []
+
+    def watched(pieces, folder, **options):
+        sorted_sizes.extend(len(str(row)) for row in pieces.collect())
+        write(pieces, folder, **options)
+
+    monkeypatch.setattr(landing, "_write_files", watched)
+    texts = [f"{n}é" * 2000 * (n != 4) for n in range(12)]
+    rows = [(n % 2, n, START, texts[n]) for n in (7, 2, 9, 0, 11, 4, 1, 6, 3, 10, 5, 8)]
+    schema = "download_id long, chunk_id long, fetched_at timestamp_ntz, content string"
+    landing.land_downloads(frames.of(schema, rows).repartition(3), tmp_path / "in box")
+    landed = [path.read_bytes() for path in sorted((tmp_path / "in box").iterdir())]
+    assert landed == ["".join(texts[first::2]).encode() for first in (0, 1)]
+    assert len(sorted_sizes) == 12 and max(sorted_sizes) < 1000

@@ -23,7 +23,7 @@ from voltledger.functions.columns import with_fenced_column
 from voltledger.operators.joins import lookup_join
 from voltledger.session import session_defaults
 from voltledger.sources.exports import export_records
-from voltledger.sources.files import SharedPath, listed_files
+from voltledger.sources.files import SharedPath, TemporaryFolder, listed_files
 from voltledger.sources.large_exports import CHUNK_BYTES, large_export_records
 from voltledger.sources.scratch import materialize
 from voltledger.sources.tables import FILES_OF_ANY_AGE
@@ -52,14 +52,49 @@ _S3_SCHEMES = r"\As3[an]:"
 _IN_TIME, _IN_NAME = " :", "T_"
 
 
-def _write_files(pieces: DataFrame, folder: str) -> None:
+def _arrow_uri(path: SharedPath) -> str:
+    return quote(re.sub(_S3_SCHEMES, "s3:", str(path)), safe=":/@")
+
+
+def _spool(pieces: DataFrame, folder: SharedPath) -> DataFrame:
+    """Each task writes its rows' ``body`` to a file of its own, and leaves its place instead."""
+    uri = _arrow_uri(folder)
+    place = pa.struct({"path": pa.string(), "start": pa.int64(), "length": pa.int64()})
+
+    def spool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = FileSystem.from_uri(uri)
+        path, start = f"{root}/{uuid.uuid4().hex}", 0
+        with storage.open_output_stream(path) as stream:
+            for batch in filter(len, batches):
+                places = []
+                for content in (body.as_buffer() for body in batch["body"]):
+                    stream.write(content)
+                    places.append({"path": path, "start": start, "length": len(content)})
+                    start += len(content)
+                yield batch.drop_columns("body").append_column("body", pa.array(places, place))
+
+    others = pieces.drop("body").schema.toDDL()
+    return pieces.mapInArrow(spool, f"{others}, body struct<path string, start long, length long>")
+
+
+def _write_files(pieces: DataFrame, folder: str, spooled: bool = False) -> None:
     """Write each run of rows with one ``name`` to that file, ``body`` after ``body``.
 
+    If the rows are ``spooled``, each body is fetched from the place that ``_spool`` left for it.
     Spark's writers cannot name their files or leave one empty. A file gets its name only once it
     is complete, and a retried task writes the same bytes under the same name.
     """
-    target = str(SharedPath(pieces.sparkSession, folder).make_folder())
-    uri = quote(re.sub(_S3_SCHEMES, "s3:", target), safe=":/@")
+    uri = _arrow_uri(SharedPath(pieces.sparkSession, folder).make_folder())
+
+    def contents(storage: FileSystem, bodies: Iterator[pa.Scalar]) -> Iterator[pa.Buffer]:
+        if not spooled:
+            yield from (body.as_buffer() for body in bodies)
+            return
+        for path, places in groupby((body.as_py() for body in bodies), itemgetter("path")):
+            with storage.open_input_file(path) as spool:
+                for place in places:
+                    spool.seek(place["start"])
+                    yield spool.read_buffer(place["length"])
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = FileSystem.from_uri(uri)
@@ -70,8 +105,8 @@ def _write_files(pieces: DataFrame, folder: str) -> None:
             pending = f"{parent}/.{uuid.uuid4().hex}.pending"
             create_once(parent)
             with storage.open_output_stream(pending) as stream:
-                for _, body in parts:
-                    stream.write(body.as_buffer())
+                for content in contents(storage, (body for _, body in parts)):
+                    stream.write(content)
             storage.move(pending, f"{root}/{name}")
         return iter(())
 
@@ -93,15 +128,19 @@ def land_exports(exports: DataFrame, folder: str, subfolder: Column | None = Non
 def land_downloads(chunks: DataFrame, folder: str) -> None:
     """Join each download's chunks into one file, dated by the last to arrive.
 
-    A file can have only one writer, so one task copies it, chunk by chunk.
+    Many tasks spool the chunks where they read them, and only their places are shuffled and sorted.
+    A file can have only one writer, so one task then copies it, holding one chunk at a time.
     """
     arrivals = chunks.groupBy("download_id").agg(F.max("fetched_at").alias("fetched_at"))
-    ordered = (
-        lookup_join(chunks.drop("fetched_at"), arrivals, ["download_id"])
-        .repartition("download_id")
-        .sortWithinPartitions("download_id", "chunk_id")
-    )
-    _write_files(ordered.select(_file_name("download_id"), "content").toDF("name", "body"), folder)
+    dated = lookup_join(chunks.drop("fetched_at"), arrivals, ["download_id"])
+    named = dated.select(_file_name("download_id"), "chunk_id", "content")
+    spools = TemporaryFolder(chunks.sparkSession, folder, "_spools")
+    try:
+        places = _spool(named.toDF("name", "chunk_id", "body"), spools)
+        ordered = places.repartition("name").sortWithinPartitions("name", "chunk_id")
+        _write_files(ordered, folder, spooled=True)
+    finally:
+        spools.remove()
 
 
 def is_unnumbered_file(spark: SparkSession, path: str) -> bool:
