@@ -124,3 +124,7 @@ def test_a_download_lands_whole_without_sorting_its_content(frames, tmp_path, mo
     landed = [path.read_bytes() for path in sorted((tmp_path / "in box").iterdir())]
     assert landed == ["".join(texts[first::2]).encode() for first in (0, 1)]
     assert len(sorted_sizes) == 12 and max(sorted_sizes) < 1000
+
+
+def test_a_guarded_load_makes_buckets_for_its_rows(assert_small_buckets):
+    assert_small_buckets(queries.hold_drifting_loads, fields=["state"])
