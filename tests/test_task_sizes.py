@@ -128,3 +128,21 @@ def test_a_download_lands_whole_without_sorting_its_content(frames, tmp_path, mo
 
 def test_a_guarded_load_makes_buckets_for_its_rows(assert_small_buckets):
     assert_small_buckets(queries.hold_drifting_loads, fields=["state"])
+
+
+def test_fingerprints_of_keyed_vehicles_are_not_written_out(frames, any_size, monkeypatch):
+    write, counts = scratch._write, []
+
+    def watched(rows, owner):
+        written = write(rows, owner)
+        counts.append(written.count())
+        return written
+
+    monkeypatch.setattr(scratch, "_write", watched)
+    alike = {"base_msrp": "5", "zip_code": "1", "city": "Birchwood"}
+    twins = (record(n, str(n), vin_1_10="TWIN", **alike) for n in range(3, 51))
+    own = [record(1, "1", vin_1_10="AAAA", **alike), record(2, None, vin_1_10="AAAA", **alike)]
+    resolved = resolve_identities(frames.vehicles(), frames.feed(*own, *twins))
+    expected = [(n, f"key:{1 if n == 2 else n}") for n in range(1, 51)]
+    assert sorted(rows_of(resolved, "record_id", "vehicle_id")) == expected
+    assert max(counts) == 50

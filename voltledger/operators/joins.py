@@ -13,6 +13,7 @@ ROWS_PER_SALT = 20_000
 SALTS_PER_PARTITION = 4
 
 _SAMPLED_PER_SALT = 200
+_SIEVE_WORDS = 2**19
 
 
 def _require_same_types(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> None:
@@ -45,6 +46,23 @@ def lookup_join(
     return salted_join(rows, lookup, on, how)
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Thin ``rows`` out without a shuffle, ahead of an exact join with ``wanted``.
+
+    Every row that has a match stays, and so do some others. The hashes of the wanted keys are
+    marked in a bitmap of bounded size. Where the session forbids broadcasting it, all rows stay.
+    """
+    _require_same_types(rows, wanted, on)
+    tag = F.xxhash64(*on)
+    word, bit = F.pmod(tag, F.lit(_SIEVE_WORDS)), F.shiftrightunsigned(tag, 58).cast("int")
+    marks = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    bitmap = materialize(wanted.groupBy(word.alias("_word")).agg(marks.alias("_bits")))
+    if not fits_broadcast(bitmap):
+        return rows
+    is_marked = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
+    return rows.join(F.broadcast(bitmap), is_marked, "semi")
+
+
 def _hot_keys(rows: DataFrame, tag: Column, rows_per_salt: int) -> DataFrame | None:
     """``_tag`` and ``_salts`` of the largest keys, if any needs salt.
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from voltledger.functions.geo import is_usable
 from voltledger.functions.text import plain_label, strip
 from voltledger.operators.graph import connected_components
-from voltledger.operators.joins import lookup_join
+from voltledger.operators.joins import lookup_join, sieve
 from voltledger.plans.loading.cleaning import clean_records
 from voltledger.schema import KEY, RAW_FIELDS
+from voltledger.sizing import bounded_tasks
 from voltledger.sources.scratch import materialize
 from voltledger.sources.tables import distinct_records
 
@@ -30,7 +31,6 @@ def _sightings(registrations: DataFrame, feed: DataFrame) -> DataFrame:
         return rows.select(
             F.lit(source).alias("source"),
             F.col(number).alias("record_id"),
-            F.concat(F.lit(f"{source}:"), number).alias("node"),
             KEY,
             _code(KEY).alias("key"),
             plain_label("vin_1_10").alias("vin"),
@@ -70,7 +70,7 @@ def _fingerprints(sightings: DataFrame, owner: str) -> DataFrame:
 def _sole_holders(loose: DataFrame, keyed: DataFrame) -> DataFrame:
     """``node`` and ``holder`` where a sighting's best known fingerprint belongs to just one key."""
     holders = (
-        lookup_join(keyed, loose.select(_FINGERPRINT).distinct(), _FINGERPRINT, "semi")
+        sieve(keyed, loose, _FINGERPRINT)
         .groupBy(_FINGERPRINT)
         .agg(F.when(F.min("key") == F.max("key"), F.min("key")).alias("holder"))
     )
@@ -89,10 +89,13 @@ def resolve_identities(registrations: DataFrame, feed: DataFrame) -> DataFrame:
     any keyed vehicle ever had belongs to just one. The rest are ``unkeyed`` vehicles, each made of
     the sightings that fingerprints connect. Two trusted keys are never merged.
     """
-    sightings = _without_placeholders(materialize(_sightings(registrations, feed)))
-    trusted = F.col("key").isNotNull()
-    loose = materialize(_fingerprints(sightings.where(~trusted), "node"))
-    matches = _sole_holders(loose, _fingerprints(sightings.where(trusted), "key"))
+    trusted, node = F.col("key").isNotNull(), F.concat("source", F.lit(":"), "record_id")
+    with bounded_tasks(registrations.sparkSession, registrations.count() + feed.count()):
+        sightings = _without_placeholders(materialize(_sightings(registrations, feed)))
+        keyed, others = sightings.where(trusted), sightings.where(~trusted).withColumn("node", node)
+        others = materialize(others)
+        loose = materialize(_fingerprints(others, "node"))
+        matches = _sole_holders(loose, _fingerprints(keyed, "key"))
 
     unmatched = loose.join(matches, "node", "anti").withColumnRenamed("node", "source")
     firsts = unmatched.groupBy(_FINGERPRINT).agg(F.min("source").alias("target"))
@@ -102,7 +105,7 @@ def resolve_identities(registrations: DataFrame, feed: DataFrame) -> DataFrame:
     vehicle_id = F.coalesce(by_key, "component", "node")
     matched_by = F.when(trusted, "key").when(F.col("holder").isNotNull(), "fingerprint")
     placed = matches.unionByName(clusters, allowMissingColumns=True)
-    return sightings.join(placed, "node", "left").select(
+    return keyed.unionByName(others.join(placed, "node", "left"), allowMissingColumns=True).select(
         "source",
         "record_id",
         KEY,
