@@ -146,3 +146,7 @@ def test_fingerprints_of_keyed_vehicles_are_not_written_out(frames, any_size, mo
     expected = [(n, f"key:{1 if n == 2 else n}") for n in range(1, 51)]
     assert sorted(rows_of(resolved, "record_id", "vehicle_id")) == expected
     assert max(counts) == 50
+
+
+def test_scheduled_loads_make_buckets_for_their_rows(assert_small_buckets):
+    assert_small_buckets(queries.run_scheduled_loads)
