@@ -150,3 +150,20 @@ def test_fingerprints_of_keyed_vehicles_are_not_written_out(frames, any_size, mo
 
 def test_scheduled_loads_make_buckets_for_their_rows(assert_small_buckets):
     assert_small_buckets(queries.run_scheduled_loads)
+
+
+def test_retiring_does_not_shuffle_the_table_for_each_part(frames, any_size, tmp_path, monkeypatch):
+    write, plans = Snapshot.write, []
+
+    def watched(snapshot, replace, append):
+        parts = [*replace.values(), *append.values()]
+        plans.extend(rows._jdf.queryExecution().executedPlan().toString() for rows in parts)
+        return write(snapshot, replace, append)
+
+    stored = frames.vehicles({"id": 1}, *({"id": n // 2, KEY: str(n)} for n in range(300)))
+    table = StoredTable(frames.spark, tmp_path).import_rows(stored.repartition(2))
+    monkeypatch.setattr(Snapshot, "write", watched)
+    archive = retire_unmentioned(table, frames.feed(*(record(n, str(n)) for n in range(0, 300, 3))))
+    assert sorted(rows_of(archive, KEY)) == sorted((str(n),) for n in range(300) if n % 3)
+    assert table.rows().count() == 101 and stored.exceptAll(table.rows().union(archive)).isEmpty()
+    assert len(plans) == 2 and not any("hashpartitioning" in plan for plan in plans)

@@ -57,6 +57,14 @@ def number_positions(rows: DataFrame, words: DataFrame, key: str, position: str)
     )
 
 
+def mark_positions(rows: DataFrame, words: DataFrame, key: str, position: str) -> DataFrame:
+    """Add ``is_marked``: whether the row's position is among the packed ``words`` of its key."""
+    placed = rows.select("*", _word(position))
+    joined = lookup_join(placed, words.select(key, "word", "bits"), [key, "word"], "left")
+    is_marked = F.getbit(F.zeroifnull("bits"), _bit(position)) == 1
+    return joined.select(*rows.columns, is_marked.alias("is_marked"))
+
+
 def without_positions(rows: DataFrame, words: DataFrame, position: str) -> DataFrame:
     """The rows whose position is in none of the packed ``words``, which may repeat a word."""
     wanted = rows.select(_word(position)).distinct()

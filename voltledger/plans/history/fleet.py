@@ -7,11 +7,13 @@ from voltledger.functions.columns import count_true, names_where
 from voltledger.functions.text import or_unknown
 from voltledger.functions.vehicles import has_key
 from voltledger.operators.joins import lookup_join
+from voltledger.operators.numbering import mark_positions, pack_positions
 from voltledger.operators.ordered import ordered_scan, sum_before
 from voltledger.operators.ranking import latest_per_key
 from voltledger.plans.loading.cleaning import check_records, clean_records, is_valid
 from voltledger.schema import ATTRIBUTES, KEY, RAW_FIELDS
-from voltledger.sources.scratch import materialize
+from voltledger.sizing import fits_broadcast
+from voltledger.sources.scratch import materialize, scratch_scope
 from voltledger.sources.stored_table import ROWS, StoredTable
 
 ARCHIVE = "archive"
@@ -135,11 +137,21 @@ def county_fleet_by_run(registrations: DataFrame, feed: DataFrame, runs: DataFra
 def retire_unmentioned(table: StoredTable, feed: DataFrame) -> DataFrame:
     """Move keyed rows that the feed never mentions to the table's archive, and return the archive.
 
-    Archive and table are published together, so a row is always in exactly one of them.
+    Archive and table are published together, so a row is always in exactly one of them. Only keys
+    are joined. The outcome goes back to the whole rows as one bit for each place in their files.
     """
     snapshot = table.snapshot()
     rows = snapshot.read(ROWS)
-    keyed, mentioned = rows.where(has_key()), materialize(feed.select(KEY).distinct())
-    retired = lookup_join(keyed, mentioned, [KEY], "anti").select(rows.columns)
-    remaining = rows.where(~has_key()).unionByName(lookup_join(keyed, mentioned, [KEY], "semi"))
-    return table.publish(snapshot.write({ROWS: remaining}, append={ARCHIVE: retired})).read(ARCHIVE)
+    place = {"file": F.xxhash64("_metadata.file_path"), "place": F.col("_metadata.row_index")}
+    placed = rows.withColumns(place)
+    with scratch_scope():
+        keys = placed.where(has_key()).select(KEY, *place)
+        unmentioned = lookup_join(keys, materialize(feed.select(KEY).distinct()), [KEY], "anti")
+        words = materialize(pack_positions(unmentioned, ["file"], "place").drop("first"))
+        marked = mark_positions(placed, words, "file", "place").drop(*place)
+        if not fits_broadcast(words):
+            marked = materialize(marked)
+        retired = marked.where("is_marked").select(rows.columns)
+        remaining = marked.where("NOT is_marked").select(rows.columns)
+        draft = snapshot.write({ROWS: remaining}, append={ARCHIVE: retired})
+    return table.publish(draft).read(ARCHIVE)
