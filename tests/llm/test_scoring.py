@@ -93,6 +93,25 @@ def test_the_copies_of_the_corpus_on_disk_do_not_grow_with_the_depth(spark, docu
     assert len(held) >= 5 and max(held) <= 3
 
 
+def test_texts_are_scored_in_turns_once_counts_and_levels_are_freed(spark, documents, monkeypatch):
+    write, model, turns = scratch._write, [], []
+
+    def watched(rows, owner):
+        written = write(rows, owner)
+        if "n" in written.columns:
+            model.append(SharedPath(spark, written.inputFiles()[0]))
+        if "score" in written.columns:
+            turns.append((written.count(), sum(table.exists() for table in model)))
+        return written
+
+    monkeypatch.setattr(scratch, "_write", watched)
+    docs = documents([(n, "ka lo mi su") for n in range(24)]).repartition(8)
+    assert score_texts(docs, F.lit(False)).where("score > -1").count() == 24
+    texts, held = zip(*turns)
+    assert len(model) >= 5 and not any(held)
+    assert sum(texts[:-1]) == 24 and max(texts[:-1]) < 24
+
+
 def test_a_block_joins_many_chunks_of_text_under_one_word_list(spark):
     text = F.repeat(F.concat(F.lit("shared own"), "id", F.lit(" ")), 100_000)
     rows = spark.range(0, 6, 1, 1).select(text, "id", F.col("id") == 0)

@@ -33,6 +33,7 @@ from voltledger.llm.shards import (
     map_cells,
     number_pairs,
     pack,
+    shard_weights,
 )
 from voltledger.llm.suffix_tree import DISCOUNT, START
 from voltledger.llm.tasks import Batches, Columns, map_batches
@@ -46,6 +47,9 @@ END, RARE, FIRST_WORD = START + 1, START + 2, START + 3
 _BLOCK_TOKENS = 3 * 2**18
 _SHARD_TOKENS = 3 * 2**19
 
+# The weights sent to a block take more disk than the block, so only some blocks ask at a time.
+_TURNS = 2
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -187,7 +191,11 @@ def _encode(blocks: DataFrame, words: DataFrame, vocabulary: _Vocabulary) -> Dat
 
     # A word has at most one row per block, so the common ones need no salt.
     known = join_facts(words.drop("n"), vocabulary.counts, "word", "inner")
-    return deliver(blocks, materialize(gather(known.select("part", "slot", "id", "n"))), encode)
+    # Writing the join frees its shuffles before the next one begins.
+    known = materialize(known.select("part", "slot", "id", "n"))
+    found = materialize(gather(known))
+    release(known)
+    return deliver(blocks, found, encode)
 
 
 def _strings(first_id: int, arrays: Arrays) -> Arrays:
@@ -272,6 +280,17 @@ def _results(_: int, scored: Arrays) -> Columns:
     return scored
 
 
+def _score_blocks(blocks: DataFrame, weights: DataFrame, shards: int) -> DataFrame:
+    """Every text's results by its ``key``. Each turn's shuffles are freed before the next."""
+    schema = "key long, n_tokens long, n_known long, base_score double, score double"
+    results = []
+    for turn in range(_TURNS):
+        own = blocks.where(F.pmod(F.xxhash64("part"), F.lit(_TURNS)) == turn)
+        scored = look_up(own, _ids, _scored, shards, weights)
+        results.append(materialize(map_cells(scored, _results, schema)))
+    return reduce(DataFrame.union, results)
+
+
 def _scores(rows: DataFrame, settings: TreeSettings) -> DataFrame:
     split = _split(rows)
     texts, places = split.agg(*(F.zeroifnull(F.sum(name)) for name in ("texts", "places"))).first()
@@ -279,11 +298,11 @@ def _scores(rows: DataFrame, settings: TreeSettings) -> DataFrame:
     words = listed.select("part", "slot", "entry.word", "entry.n")
     vocabulary = _count_words(words, texts, settings.min_count)
     blocks = settle(partial(_encode, split.select("part", "cell"), words, vocabulary))
-    release(split)
+    levels = [materialize(_root(vocabulary).withColumn("weight", F.lit(0.0)))]
+    release(split, vocabulary.counts)
 
     shards = max(shuffle_partitions(rows.sparkSession), math.ceil(places / _SHARD_TOKENS))
     price = settings.penalty * math.log(max(vocabulary.tokens + texts, 1))
-    levels = [_root(vocabulary).withColumn("weight", F.lit(0.0))]
     first_id, last_id = START, levels[0].agg(F.max("id")).first()[0]
     for _ in range(settings.depth):
         candidates, first_id = partial(_strings, first_id), last_id + 1
@@ -295,9 +314,9 @@ def _scores(rows: DataFrame, settings: TreeSettings) -> DataFrame:
         levels.append(settle(partial(_next_level, strings, levels[-1], price)))
         release(strings)
 
-    scored = look_up(blocks, _ids, _scored, shards, _weights(levels))
-    schema = "key long, n_tokens long, n_known long, base_score double, score double"
-    return join_facts(rows.drop("value"), map_cells(scored, _results, schema)).select(
+    weights = settle(lambda: shard_weights(_weights(levels), shards))
+    release(*levels)
+    return join_facts(rows.drop("value"), _score_blocks(blocks, weights, shards)).select(
         "id",
         "held_out",
         "n_tokens",

@@ -205,27 +205,32 @@ def number_pairs(
     return numbered
 
 
+def shard_weights(table: DataFrame, shards: int) -> DataFrame:
+    """One cell for each shard of a table that has one ``weight`` per ``id``."""
+    return gather(table.select(_shard(F.col("id"), 0, shards).alias("part"), "id", "weight"))
+
+
 def look_up(
     blocks: DataFrame,
     ids_of: Callable[[Arrays], np.ndarray],
     update: Callable[[Arrays, np.ndarray], Iterable[np.ndarray]],
     shards: int,
-    table: DataFrame,
+    stored: DataFrame,
 ) -> DataFrame:
     """The blocks after ``update(block, weights)``, with a weight for each of a block's ids.
 
-    ``table`` has one ``weight`` per ``id``. Other ids get 0.
+    ``stored`` comes from ``shard_weights``. Ids that it lacks get 0.
     """
 
     def ask(part: int, block: Arrays) -> Columns:
         ids = ids_of(block)
         return _dealt(part, _shard(ids, 0, shards), ids)
 
-    def reply(shard: int, stored: Arrays, questions: list[Arrays]) -> Iterator[tuple[int, bytes]]:
+    def reply(shard: int, known: Arrays, questions: list[Arrays]) -> Iterator[tuple[int, bytes]]:
         if not questions:
             return
         senders, asked = zip(*questions)
-        weights = np.append(stored[1], 0.0)[pd.Index(stored[0]).get_indexer(np.concatenate(asked))]
+        weights = np.append(known[1], 0.0)[pd.Index(known[0]).get_indexer(np.concatenate(asked))]
         cuts = np.cumsum([len(own) for own in asked])[:-1]
         for (sender,), own in zip(senders, np.split(weights, cuts)):
             yield sender, pack(np.array([shard]), own)
@@ -235,5 +240,4 @@ def look_up(
         weights = _undealt(_shard(ids_of(block), 0, shards), by_shard, np.float64)
         yield part, pack(*update(block, weights))
 
-    stored = gather(table.select(_shard(F.col("id"), 0, shards).alias("part"), "id", "weight"))
     return deliver(blocks, deliver(stored, map_cells(blocks, ask, CELLS), reply), take_in)
