@@ -85,6 +85,16 @@ def _hot_keys(rows: DataFrame, tag: Column, rows_per_salt: int) -> DataFrame | N
     return local_frame(rows.sparkSession, largest, hot.schema) if largest else None
 
 
+def split_hot_keys(rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the ordinary keys, and those of the hot ones, if any. No key is on both sides."""
+    tag = F.xxhash64(key)
+    hot = _hot_keys(rows, tag, ROWS_PER_SALT)
+    if hot is None:
+        return rows, None
+    tags, is_hot = F.broadcast(hot.select("_tag")), tag == F.col("_tag")
+    return rows.join(tags, is_hot, "anti"), rows.join(tags, is_hot, "semi")
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -5,24 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltledger.operators.groups import reduce_groups
 
-def net_changes(incoming: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+
+def net_changes(incoming: DataFrame, key: str, order: Sequence[str], count: int = 0) -> DataFrame:
     """One row per key, with its last values and its first ``order``, which are integer columns.
 
-    Rows with a null key all stay. Rows with the same ``order`` are copies and count once. Each task
-    reduces its own rows before the shuffle.
+    Rows with a null key all stay. Rows with the same ``order`` are copies and count once. Given
+    ``count``, roughly the number of rows, a large input is dealt out before any task sorts it.
     """
     # A row without a key is known by its order, so that such rows do not gather in one task.
     by_key, by_order = F.concat(key, F.lit("=")), F.concat_ws(",", *reversed(order))
+    group = F.coalesce(by_key, by_order)
     values = [name for name in incoming.columns if name not in order]
-    return (
-        incoming.groupBy(F.coalesce(by_key, by_order))
-        .agg(
-            F.min(F.struct(*order)).alias("first"),
-            F.max_by(F.struct(*values), F.struct(*order)).alias("last"),
-        )
-        .select("first.*", "last.*")
-    )
+    first = F.min(F.struct(*order)).alias("first")
+    last = F.max_by(F.struct(*values), F.struct(*order)).alias("last")
+
+    def reduce(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(group).agg(first, last).select("first.*", "last.*")
+
+    return reduce_groups(incoming, group, reduce, count)
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: str, lasting: Sequence[str]) -> DataFrame:

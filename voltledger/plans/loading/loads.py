@@ -75,7 +75,7 @@ def draft_loads(snapshot: Snapshot, staged: StagedLoads) -> DraftedLoads:
         nothing = stored.limit(0).withColumn("load_id", F.lit(None).cast("long"))
         return DraftedLoads(snapshot.write(append=report), nothing)
 
-    cleaned = clean_records(net_changes(staged.accepted_records(), KEY, ORIGIN))
+    cleaned = clean_records(net_changes(staged.accepted_records(), KEY, ORIGIN, accepted))
     with bounded_tasks(cleaned.sparkSession, accepted):
         changes = materialize(draw_ids(cleaned, staged, last_id).drop("record_no"))
     rows, buckets = changes.select(REGISTRATIONS.names), buckets_of(snapshot, changes)

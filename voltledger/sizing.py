@@ -63,6 +63,11 @@ def use_all_cores(table: DataFrame) -> DataFrame:
     return table.repartition(cores) if leaves_cores_idle else table
 
 
+def tasks_for(rows: int) -> int:
+    """How many tasks it takes to sort so many rows in memory."""
+    return math.ceil(rows / TASK_ROWS)
+
+
 @contextmanager
 def bounded_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
     """Within the block, cut scans, and shuffles of so many rows, into tasks that sort in memory.
@@ -72,8 +77,11 @@ def bounded_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     bounds = {
         "spark.sql.files.maxPartitionBytes": min(split_bytes, TASK_FILE_BYTES),
-        "spark.sql.shuffle.partitions": max(shuffle_partitions(spark), math.ceil(rows / TASK_ROWS)),
+        "spark.sql.shuffle.partitions": max(shuffle_partitions(spark), tasks_for(rows)),
     }
+    # Spark merges partitions by their compressed size, down to one per core, whatever their rows.
+    if tasks_for(rows) > spark.sparkContext.defaultParallelism:
+        bounds["spark.sql.adaptive.coalescePartitions.enabled"] = False
     before = {key: spark.conf.get(key, None) for key in bounds}
     try:
         for key, value in bounds.items():
