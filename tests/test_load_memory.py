@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.builders import record, rows_of, write_tables
+from tests.builders import export_body, export_files, record, rows_of, write_tables
 from voltledger import sizing
 from voltledger.operators import joins
 from voltledger.plans.loading import queries
@@ -56,3 +56,13 @@ def test_bounded_tasks_are_not_merged_again(spark, monkeypatch):
     with sizing.bounded_tasks(spark, rows):
         tasks = rows_of(spark.range(rows).repartition("id"), F.spark_partition_id())
     assert max(map(tasks.count, set(tasks))) < 200
+
+
+def test_exports_are_dealt_out_before_they_are_sorted(spark, tmp_path, unbounded_steps):
+    cells = [[str(n % 15), str(n)] for n in range(45)]
+    exports = export_files(export_body([KEY, "city"], cells))
+    data_dir = write_tables(tmp_path / "data", export_files=exports)
+    table = queries.load_export_files(spark, data_dir, str(tmp_path / "out"))
+    expected = [(n + 1, str(n), str(n + 30)) for n in range(15)]
+    assert sorted(rows_of(table, "id", KEY, "city")) == expected
+    assert unbounded_steps == []
