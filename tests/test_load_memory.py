@@ -11,6 +11,9 @@ from voltledger import sizing
 from voltledger.operators import joins
 from voltledger.plans.loading import queries
 from voltledger.schema import KEY
+from voltledger.session import session_defaults
+from voltledger.sources import buckets
+from voltledger.sources.stored_table import StoredTable
 
 
 def steps_holding_a_scan(node, above=()):
@@ -66,3 +69,20 @@ def test_exports_are_dealt_out_before_they_are_sorted(spark, tmp_path, unbounded
     expected = [(n + 1, str(n), str(n + 30)) for n in range(15)]
     assert sorted(rows_of(table, "id", KEY, "city")) == expected
     assert unbounded_steps == []
+
+
+def test_a_table_is_dealt_to_its_buckets_from_small_splits(frames, tmp_path, monkeypatch):
+    write, splits = buckets.Buckets._write_keyed, []
+
+    def watched(chosen, *arguments):
+        splits.append(chosen.snapshot.read(buckets.ROWS).rdd.getNumPartitions())
+        return write(chosen, *arguments)
+
+    stored = frames.vehicles(*({"id": n, KEY: str(n)} for n in range(400)))
+    table = StoredTable(frames.spark, tmp_path).import_rows(stored.repartition(4))
+    monkeypatch.setattr(sizing, "TASK_FILE_BYTES", 4096)
+    monkeypatch.setattr(buckets.Buckets, "_write_keyed", watched)
+    with session_defaults(frames.spark, {"spark.sql.files.minPartitionNum": "1"}):
+        table.arrange(buckets.Layout(16))
+    assert min(splits) >= 4
+    assert sorted(rows_of(table.rows(), "id", KEY)) == [(n, str(n)) for n in range(400)]

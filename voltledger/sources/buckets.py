@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from voltledger.functions.geo import z_order
 from voltledger.schema import KEY, REGISTRATIONS
 from voltledger.session import run_together, session_defaults
-from voltledger.sizing import size_in_bytes
+from voltledger.sizing import bounded_tasks, size_in_bytes
 from voltledger.sources.files import SharedPath
 from voltledger.sources.snapshots import Snapshot, one_pattern
 
@@ -121,7 +121,9 @@ class Buckets:
             kept = [path for n, path in _bucket_files(snapshot).items() if n not in self.chosen]
             write_rest = partial(snapshot.write, append={ROWS: added_keyless, **appended})
         write_keyed = partial(self._write_keyed, keyed, table_rows)
-        files, draft = run_together(snapshot.spark, [write_keyed, write_rest])
+        # A task that deals rows to several hundred buckets holds all that it has read.
+        with bounded_tasks(snapshot.spark, rows=0):
+            files, draft = run_together(snapshot.spark, [write_keyed, write_rest])
         draft = draft.with_part(ROWS, buckets=self.count, files=[*kept, *files])
         if len(_bucket_files(draft)) != len(kept) + len(files):
             raise ValueError("the rows must come in one partition for each of these buckets")
