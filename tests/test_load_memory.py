@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import export_body, export_files, record, rows_of, write_tables
 from voltledger import sizing
 from voltledger.operators import joins
-from voltledger.plans.loading import queries
+from voltledger.plans.loading import holding, queries
 from voltledger.schema import KEY
 from voltledger.session import session_defaults
 from voltledger.sources import buckets
@@ -86,3 +86,17 @@ def test_a_table_is_dealt_to_its_buckets_from_small_splits(frames, tmp_path, mon
         table.arrange(buckets.Layout(16))
     assert min(splits) >= 4
     assert sorted(rows_of(table.rows(), "id", KEY)) == [(n, str(n)) for n in range(400)]
+
+
+def test_a_guarded_load_deals_out_records_and_stored_keys(spark, tmp_path, unbounded_steps):
+    stored = [{"id": n, KEY: str(n // 2), "state": "WA"} for n in range(40)]
+    usual = [record(n, str(n), state="WA") for n in range(10, 40)]
+    shifted = [record(n, str(n), load_id=2, state="OR") for n in range(40, 70)]
+    pending = [*usual, *shifted, *shifted[:1] * 30]
+    data_dir = write_tables(tmp_path / "data", registrations=stored, pending_records=pending)
+    report = queries.hold_drifting_loads(spark, data_dir, str(tmp_path / "out"), ["state"])
+    found = rows_of(report, "load_id", "records", "status", "table_rows")
+    assert sorted(found) == [(1, 30, "loaded", 60), (2, 30, "held", 60)]
+    held = StoredTable(spark, tmp_path / "out/table").snapshot().read(holding.HELD)
+    assert sorted(rows_of(held, "seq")) == [(n,) for n in range(40, 70)]
+    assert unbounded_steps == []

@@ -10,6 +10,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltledger.operators.groups import reduce_groups
 from voltledger.operators.joins import lookup_join
 from voltledger.operators.ordered import ordered_scan, rows_before
 from voltledger.plans.loading.cleaning import clean_records
@@ -80,6 +81,10 @@ def value_gaps(
     )
 
 
+def _without_copies(feed: DataFrame) -> DataFrame:
+    return distinct_records(feed, "load_id", *RAW_FIELDS)
+
+
 def load_unless_drifted(
     table: StoredTable,
     feed: DataFrame,
@@ -93,8 +98,8 @@ def load_unless_drifted(
     snapshot = table.snapshot()
     stored = snapshot.read(ROWS)
     with scratch_scope():
-        staged = stage_feed(feed)
-        records = clean_records(distinct_records(feed, "load_id", *RAW_FIELDS))
+        staged, offered = stage_feed(feed), feed.count()
+        records = clean_records(reduce_groups(feed, F.col("seq"), _without_copies, offered))
         gaps = materialize(value_gaps(stored, records, fields, threshold))
         names = F.array_join(F.sort_array(F.collect_list("field_name")), ",")
         drift = gaps.where("drifted").groupBy("load_id").agg(names.alias("drift"))
@@ -107,5 +112,6 @@ def load_unless_drifted(
         sizes = ledger_entries(verdicts, stored, inserted).select("load_id", "table_rows")
         report = gaps.join(verdicts.select("load_id", "status"), "load_id").join(sizes, "load_id")
         held = lookup_join(feed, verdicts.where("status = 'held'"), ["load_id"], "semi")
-        draft = draft.write({DRIFT_REPORT: report}, append={HELD: held.distinct()})
+        held = reduce_groups(held, F.col("seq"), lambda rows: rows.distinct(), offered)
+        draft = draft.write({DRIFT_REPORT: report}, append={HELD: held})
     return table.publish(draft).read(DRIFT_REPORT)

@@ -80,9 +80,11 @@ def draft_loads(snapshot: Snapshot, staged: StagedLoads) -> DraftedLoads:
         changes = materialize(draw_ids(cleaned, staged, last_id).drop("record_no"))
     rows, buckets = changes.select(REGISTRATIONS.names), buckets_of(snapshot, changes)
     keyed = rows.where(has_key()).repartition(buckets.count, KEY)
-    merged = upsert(buckets.read(), keyed, KEY, lasting=["id", "created_at"])
+    touched = buckets.read()
+    merged = upsert(touched, keyed, KEY, lasting=["id", "created_at"])
     draft = buckets.write(merged, rows.where(~has_key()), **report)
-    new_keys = changes.where(has_key()).join(stored.select(KEY).distinct(), KEY, "anti")
+    offered = changes.where(has_key()).repartition(buckets.count, KEY)
+    new_keys = offered.join(touched.select(KEY).hint("merge"), KEY, "anti")
     inserted = changes.where(~has_key()).unionByName(new_keys)
     return DraftedLoads(draft.with_properties(last_id=last_id + accepted), inserted)
 
