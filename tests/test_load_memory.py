@@ -2,11 +2,12 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.builders import export_body, export_files, record, rows_of, write_tables
+from tests.builders import export_body, export_files, record, rows_of, run, write_tables
 from voltledger import sizing
 from voltledger.operators import joins
 from voltledger.plans.loading import holding, queries
@@ -100,3 +101,15 @@ def test_a_guarded_load_deals_out_records_and_stored_keys(spark, tmp_path, unbou
     held = StoredTable(spark, tmp_path / "out/table").snapshot().read(holding.HELD)
     assert sorted(rows_of(held, "seq")) == [(n,) for n in range(40, 70)]
     assert unbounded_steps == []
+
+
+def test_buckets_stay_within_a_task_as_runs_fill_the_table(spark, tmp_path, monkeypatch):
+    room = 20 * sizing.TASK_ROWS // buckets.BUCKET_ROWS
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 20)
+    feed = [record(n, str(n), load_id=1 if n < 100 else 2) for n in range(600)]
+    runs = [run(load, skip_reports=True) for load in (1, 2)]
+    data_dir = write_tables(tmp_path / "data", feed_records=feed, load_runs=runs)
+    queries.run_scheduled_loads(spark, data_dir, str(tmp_path / "out"))
+    files = StoredTable(spark, tmp_path / "out/table").snapshot().parts[buckets.ROWS]["files"]
+    sizes = [pq.read_metadata(tmp_path / "out/table" / name).num_rows for name in files]
+    assert sum(sizes) == 600 and max(sizes) <= room

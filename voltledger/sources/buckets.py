@@ -32,9 +32,11 @@ BUCKET_ROWS = 250_000
 
 _MAX_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 _BUCKET_FILE = re.compile(r"part-.*_(\d+)\.c\d+[^_/]*parquet")
-_OUTGROWN = 4
 _GROUPS_PER_FILE, _LEAST_GROUP_ROWS = 64, 200
 
+# A table that has doubled is dealt anew, because its buckets are then as much as a task may sort.
+_OUTGROWN = 2
+
 # A planned write would put its own sort, by bucket alone, in place of ours.
 _KEEP_ORDER = {"spark.sql.optimizer.plannedWrite.enabled": "false"}
 
