@@ -14,6 +14,7 @@ from voltledger.plans.loading import holding, queries
 from voltledger.schema import KEY
 from voltledger.session import session_defaults
 from voltledger.sources import buckets
+from voltledger.sources.files import SharedPath
 from voltledger.sources.stored_table import StoredTable
 
 
@@ -44,6 +45,21 @@ def unbounded_steps(monkeypatch):
     return found
 
 
+@pytest.fixture
+def dealt_files(monkeypatch):
+    """Gathers the files that are dealt to buckets, each with the rows of its largest row group."""
+    write, found = buckets.Buckets._write_keyed, {}
+
+    def watched(chosen, rows, *arguments):
+        for uri in rows.inputFiles():
+            groups = pq.read_metadata(uri).to_dict()["row_groups"]
+            found[uri] = max((group["num_rows"] for group in groups), default=0)
+        return write(chosen, rows, *arguments)
+
+    monkeypatch.setattr(buckets.Buckets, "_write_keyed", watched)
+    return found
+
+
 def test_a_feed_is_dealt_out_before_it_is_sorted(spark, tmp_path, unbounded_steps):
     keys = ["hot", None, "", "7", *["hot"] * 30, "7", None]
     feed = [record(seq, key, city=str(seq)) for seq, key in enumerate(keys, 1)]
@@ -89,6 +105,36 @@ def test_a_table_is_dealt_to_its_buckets_from_small_splits(frames, tmp_path, mon
     assert sorted(rows_of(table.rows(), "id", KEY)) == [(n, str(n)) for n in range(400)]
 
 
+def test_a_load_cuts_up_a_large_row_group_for_many_buckets(
+    spark, tmp_path, monkeypatch, dealt_files
+):
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 2)
+    keys = [*map(str, range(400)), "7", "", None, None]
+    stored = [{"id": n, KEY: key, "city": "old"} for n, key in enumerate(keys)]
+    exports = export_files(export_body([KEY, "city"], [["7", "new"], ["400", "new"]]))
+    data_dir = write_tables(tmp_path / "data", registrations=stored, export_files=exports)
+    table = queries.load_export_files(spark, data_dir, str(tmp_path / "out"))
+    expected = [(n, key, "new" if key == "7" else "old") for n, key in enumerate(keys)]
+    assert sorted(rows_of(table, "id", KEY, "city")) == [*expected, (405, "400", "new")]
+    assert max(dealt_files.values()) == 2
+    assert not any(SharedPath(spark, uri).exists() for uri in dealt_files)
+
+
+@pytest.mark.parametrize(("count", "rows", "held"), [(201, 400, 20), (201, 50, 50), (16, 400, 400)])
+def test_arranging_copies_only_what_a_task_could_not_hold(
+    frames, tmp_path, monkeypatch, dealt_files, count, rows, held
+):
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 20)
+    stored = frames.vehicles(*({"id": n, KEY: str(n)} for n in range(rows)))
+    table = StoredTable(frames.spark, tmp_path).import_rows(stored.coalesce(1))
+    imported = set(table.rows().inputFiles())
+    table.arrange(buckets.Layout(count))
+    assert sorted(rows_of(table.rows(), "id", KEY)) == [(n, str(n)) for n in range(rows)]
+    assert max(dealt_files.values()) == held
+    left = {uri for uri in {*dealt_files, *imported} if SharedPath(frames.spark, uri).exists()}
+    assert left == imported
+
+
 def test_a_guarded_load_deals_out_records_and_stored_keys(spark, tmp_path, unbounded_steps):
     stored = [{"id": n, KEY: str(n // 2), "state": "WA"} for n in range(40)]
     usual = [record(n, str(n), state="WA") for n in range(10, 40)]

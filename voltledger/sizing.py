@@ -10,6 +10,7 @@ from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltledger.session import shuffle_partitions
 
@@ -95,6 +96,21 @@ def bounded_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def rows_held_to_deal(scan: DataFrame, partitions: int) -> int:
+    """The most rows that one of the ``bounded_tasks`` holds to deal a scan to so many partitions.
+
+    To few partitions Spark writes rows as they come. For more, it gathers all that a task has
+    read, and however small the splits are cut, that is at least one Parquet row group.
+    """
+    spark = scan.sparkSession
+    few = spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200")
+    if partitions <= int(few):
+        return 0
+    with bounded_tasks(spark, rows=0):
+        splits = scan.groupBy(F.spark_partition_id()).count()
+        return splits.agg(F.zeroifnull(F.max("count"))).first()[0]
+
+
 def rows_scanned(table: DataFrame) -> int:
     """Run a filter on one table, and return how many rows its scan, if any, could not skip."""
     execution = table.select("*")._jdf.queryExecution()

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from voltledger.functions.geo import z_order
 from voltledger.schema import KEY, REGISTRATIONS
 from voltledger.session import run_together, session_defaults
-from voltledger.sizing import bounded_tasks, size_in_bytes
+from voltledger.sizing import bounded_tasks, rows_held_to_deal, size_in_bytes
 from voltledger.sources.files import SharedPath
+from voltledger.sources.scratch import materialize
 from voltledger.sources.snapshots import Snapshot, one_pattern
 
 ROWS = "registrations"
@@ -37,6 +38,9 @@ _GROUPS_PER_FILE, _LEAST_GROUP_ROWS = 64, 200
 # A table that has doubled is dealt anew, because its buckets are then as much as a task may sort.
 _OUTGROWN = 2
 
+# A task that only deals rows may hold this many buckets' worth, which ordinary splits stay within.
+_BUCKETS_HELD_TO_DEAL = 6
+
 # A planned write would put its own sort, by bucket alone, in place of ours.
 _KEEP_ORDER = {"spark.sql.optimizer.plannedWrite.enabled": "false"}
 
@@ -67,6 +71,16 @@ def _bucket_files(snapshot: Snapshot) -> dict[int, str]:
     return {int(_BUCKET_FILE.search(path)[1]): path for path in paths}
 
 
+def _dealt(scan: DataFrame, count: int) -> DataFrame:
+    """The rows in one partition per bucket, however their files are laid out.
+
+    If a task would hold too many, they are first streamed into small files, which many tasks deal.
+    """
+    if rows_held_to_deal(scan, count) > _BUCKETS_HELD_TO_DEAL * BUCKET_ROWS:
+        scan = materialize(scan, maxRecordsPerFile=BUCKET_ROWS)
+    return scan.repartition(count, KEY)
+
+
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
     """Spark knows buckets only in catalog tables. Dropping an external one leaves its files."""
@@ -91,7 +105,7 @@ class Buckets:
         paths = [f"{self.snapshot.location}/{files[n]}" for n in self.chosen or () if n in files]
         if not paths:
             wanted = F.isnotnull(KEY) & F.lit(self.chosen is None)
-            return self.snapshot.read(ROWS).where(wanted).repartition(self.count, KEY)
+            return _dealt(self.snapshot.read(ROWS).where(wanted), self.count)
         with _passing_name(spark) as name:
             spark.sql(
                 f"CREATE TABLE {name} ({REGISTRATIONS.toDDL()}) USING parquet "

@@ -52,24 +52,24 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def _write(rows: DataFrame, owner: list[TemporaryFolder]) -> DataFrame:
+def _write(rows: DataFrame, owner: list[TemporaryFolder], **options: int | str) -> DataFrame:
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_root(spark), "voltledger-scratch")
     owner.append(folder)
     with session_defaults(spark, _FREE_SHUFFLES):
-        rows.write.parquet(f"{folder}/rows")
+        rows.write.options(**options).parquet(f"{folder}/rows")
     written = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _folders[written] = folder
     return written
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows to shared scratch space and read them back.
+def materialize(rows: DataFrame, **options: int | str) -> DataFrame:
+    """Write the rows to shared scratch space, with any writer ``options``, and read them back.
 
     Unlike a cache, the result survives lost executors, cuts the lineage, can be read column by
     column and has a measured size for the planner.
     """
-    return _write(rows, _scope.get([]))
+    return _write(rows, _scope.get([]), **options)
 
 
 def release(*tables: DataFrame) -> None:
